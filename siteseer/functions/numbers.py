@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 import sys
 from collections.abc import Iterable
@@ -23,19 +24,34 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _finite_sql(name: str) -> str:
+    # As a range the test reaches the Parquet scan. NaN sorts above every number, so it fails too.
+    return f"{quoted(name)} >= {-sys.float_info.max!r}D AND {quoted(name)} <= {sys.float_info.max!r}D"
+
+
 def is_finite(value: Column | str) -> Column:
-    """False for NaN and the infinities, null for null. Written as a range so that it reaches the Parquet scan."""
-    return as_column(value).between(-sys.float_info.max, sys.float_info.max)
+    """False for NaN and the infinities, null for null."""
+    return F.expr(_finite_sql(value)) if isinstance(value, str) else F.abs(value) < math.inf
 
 
 def finite(value: Column | str) -> Column:
     """The value, with NaN and the infinities turned into null."""
-    value = as_column(value)
+    if isinstance(value, str):
+        return F.expr(f"if({_finite_sql(value)}, {quoted(value)}, NULL)")
     return F.when(is_finite(value), value)
 
 
 def all_finite(names: Iterable[str]) -> Column:
-    return all_of(is_finite(name) for name in names)
+    return F.expr(" AND ".join(map(_finite_sql, names)))
+
+
+def any_present(names: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
 def is_finite_array(values: Column | str, length: int) -> Column:

@@ -8,12 +8,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteseer.functions.parsing import EPOCH_SECONDS, parse_time
 from siteseer.operators import collection
 from siteseer.operators.collection import DEFAULT_SELECTIONS, Selection
+from siteseer.operators.series import Running, Series
 from siteseer.schema import DEFAULT_SPEC, STEP_SECONDS, TelemetrySpec
 from siteseer.session import materialize
 from siteseer.sources import exports
-from siteseer.sources.store import csv_format, store, write_table
+from siteseer.sources.store import Table, csv_format, store, write_table
 
 
 def write_run_snapshot(wide: DataFrame, output: str, run_at: datetime, spec: TelemetrySpec = DEFAULT_SPEC) -> str:
@@ -68,3 +70,30 @@ def salvage_exports(
     rows, skipped = exports.scan_tolerant(files, spec, separator)
     store(skipped, f"{output}/skipped_files")
     return rows
+
+
+def load_telemetry(
+    files: DataFrame, output: str, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = exports.SEPARATOR
+) -> DataFrame:
+    """Append the valid lines of exports that are not loaded yet to ``telemetry``, the input of the cleaning jobs.
+
+    Those jobs depend on load order, so ``row_id`` counts the lines of all files by modification time and path. An
+    export's ``run_at`` is read from its ``run_at_<epoch>`` folder, or else is its modification time.
+    """
+    telemetry = Table(files.sparkSession, f"{output}/telemetry")
+    loaded_lines = 0
+    if telemetry.exists():
+        files = files.join(telemetry.read().select("file_path").distinct(), "file_path", "left_anti")
+        loaded_lines = telemetry.read().agg(F.max("row_id")).first()[0] or 0
+
+    rows = materialize(exports.scan_strict(files, spec, separator)[0])
+    lengths = rows.groupBy("file_path").agg(F.max("line_no").alias("_lines")).join(files.drop("file_text"), "file_path")
+    in_order = Series.of(files, [], ["modified_at", "file_path"])
+    placed = in_order.running(lengths, {"_end": Running("sum", F.col("_lines"))})
+    stamp = F.regexp_extract("file_path", f"(?:^|/)run_at_({EPOCH_SECONDS})/", 1)
+    identity = {
+        "row_id": F.col("_end") - F.col("_lines") + F.col("line_no") + loaded_lines,
+        "run_at": F.coalesce(parse_time(stamp), "modified_at"),
+    }
+    telemetry.append(rows.join(placed, "file_path").withColumns(identity).select(*spec.types, "file_path"))
+    return telemetry.read()

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from siteseer.functions.losses import loss_named
 from siteseer.functions.numbers import is_finite_array
-from siteseer.jobs.publishing import entries_table
+from siteseer.jobs.publishing import publish_predictions
 from siteseer.models import linear
 from siteseer.models.linear import Linear
-from siteseer.operators.forecasts import explode_forecast, future_timestamps, no_forecast, score_windows
-from siteseer.operators.runs import metric_entry, to_run_entries
+from siteseer.operators.forecasts import explode_forecast, no_forecast, score_windows
 from siteseer.operators.sampling import READING_ORDER, channel_of, latest_window, node_windows, usable_readings
 from siteseer.operators.scaling import StandardScaler
-from siteseer.operators.series import dedup_ordered
 from siteseer.operators.training_data import DEFAULT_SHAPE, TrainingData, WindowShape
 from siteseer.schema import CHANNELS, TARGET
 from siteseer.session import local_frame, materialize
@@ -83,10 +81,10 @@ def fit_decomposed_linear(
     grams, windows = linear.channel_grams(data.windows("train"), len(channels), shape.seq_len, shape.pred_len)
     settings = json.dumps({"seq_len": shape.seq_len, "pred_len": shape.pred_len, "kernel": kernel})
     steps, models = [], []
-    for channel, mean, products in zip(channels if windows else (), data.scaler.means, grams):
-        matrix = linear.solve(products, shape.seq_len)
-        seasonal, trend = linear.split_weights(matrix[:, :-1], kernel)
-        bias = data.scaler.restore(matrix[:, -1], channel) - mean * matrix[:, :-1].sum(axis=1)
+    for index, channel in enumerate(channels if windows else ()):
+        fitted = Linear(linear.solve(grams[index], shape.seq_len).ravel(), shape.seq_len)
+        matrix = fitted.unscaled(data.scaler.means[index], data.scaler.deviations[index]).matrix
+        (seasonal, trend), bias = linear.split_weights(matrix[:, :-1], kernel), matrix[:, -1]
         steps += [(channel, step + 1, seasonal[step], trend[step], bias[step], windows) for step in range(len(bias))]
         blocks = np.column_stack([seasonal, np.zeros_like(bias)]), np.column_stack([trend, bias])
         models.append((f"dlinear_{channel}", np.ravel(blocks), settings))
@@ -127,10 +125,17 @@ def load_linear(
     decomposed = name.startswith("dlinear")
     if not decomposed and name not in CENTRED:
         raise ValueError(f"{name!r} is not a linear model.")
-    weights = registry.fetch_weights(models, name, (shape.seq_len + 1) * shape.pred_len * (1 + decomposed), version)
-    if weights is None:
+    row = registry.fetch_usable(models, name, (shape.seq_len + 1) * shape.pred_len * (1 + decomposed), version)
+    if row is None:
         return None
-    return linear.DecomposedLinear(weights, shape.seq_len) if decomposed else Linear(weights, shape.seq_len, CENTRED[name])
+    return linear.DecomposedLinear(row.weights, shape.seq_len) if decomposed else _for_target(row, shape)
+
+
+def _for_target(registered: Row, shape: WindowShape) -> Linear:
+    """A plain linear model in the target's own units. One that was fitted here carries the scaler it was fitted with."""
+    model = Linear(registered.weights, shape.seq_len, CENTRED[registered.model_name])
+    scaler = json.loads(registered.asDict().get("settings") or "{}").get("scaler")
+    return model.unscaled(scaler["means"][-1], scaler["deviations"][-1]) if scaler else model
 
 
 def promote_linear_models(
@@ -145,10 +150,10 @@ def promote_linear_models(
     known = stored.read().unionByName(stored.unseen(models), allowMissingColumns=True) if stored.exists() else models
     competing = F.col("model_name").isin(*CENTRED)
     intact = is_finite_array("weights", (shape.seq_len + 1) * shape.pred_len)
-    entrants = known.where(competing & intact).select("model_id", "model_name", "weights").collect()
+    entrants = known.where(competing & intact).collect()
 
     windows = node_windows(readings, TARGET, shape.seq_len, shape.pred_len, shape.split)
-    forecasters = [Linear(row.weights, shape.seq_len, CENTRED[row.model_name]) for row in entrants]
+    forecasters = [_for_target(row, shape) for row in entrants]
     losses = linear.mean_losses(windows.where(F.col("split_name") == "val"), forecasters, loss_named(loss))
     scores = local_frame(spark, zip([row.model_id for row in entrants], losses), "model_id bigint, loss double")
 
@@ -167,18 +172,8 @@ def publish_node_forecasts(
     shape: WindowShape = DEFAULT_SHAPE,
     every_seconds: int = 60,
 ) -> DataFrame:
-    """Forecast from each node's newest readings, store the ``predictions`` and publish them as metrics of ``run_id``.
-
-    A metric is named after the node up to its first underscore; among nodes that share that name the last one wins.
-    """
-    model = load_linear(models, model_name, version, shape)
+    """Forecast from each node's newest readings with a linear model, and publish that as metrics of ``run_id``."""
+    model = load_linear(models, model_name, version, shape) or no_forecast
     rows = usable_readings(readings, [TARGET])
     windows = latest_window(rows, ["node"], READING_ORDER, F.col(TARGET), shape.seq_len, newest=["ts"])
-    key = F.format_string("prediction_%s_step%d", F.substring_index("node", "_", 1), "step").alias("metric_key")
-    steps = future_timestamps(explode_forecast((model or no_forecast)(windows, shape.pred_len)), every_seconds)
-    predictions = store(steps.select("node", "step", "forecast_ts", key, "prediction"), f"{output}/predictions")
-
-    named = dedup_ordered(predictions, ["metric_key"], ["node"], keep="last").withColumn("run_id", F.lit(run_id))
-    entries = to_run_entries(named, metric_entry(F.col("metric_key"), F.col("prediction")))
-    entries_table(readings.sparkSession, output).upsert(entries)
-    return predictions
+    return publish_predictions(model(windows, shape.pred_len), output, run_id, every_seconds)

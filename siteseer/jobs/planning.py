@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteseer.functions.clock import DAY
-from siteseer.functions.numbers import all_of
+from siteseer.functions.numbers import all_of, any_present
 from siteseer.functions.quality import DEFAULT_THRESHOLDS, Thresholds
 from siteseer.jobs import latency_models
 from siteseer.jobs.latency_models import LATENCY_SHAPE
@@ -24,7 +24,7 @@ from siteseer.operators.forecasts import Forecaster, explode_forecast, future_ti
 from siteseer.operators.series import Series
 from siteseer.operators.timeline import merge_timeline
 from siteseer.operators.training_data import WindowShape
-from siteseer.schema import EXPORT
+from siteseer.schema import EXPORT, USAGE
 from siteseer.session import materialize
 from siteseer.sources.store import Table, store_new
 
@@ -128,7 +128,8 @@ def _saved_forecaster(means: DataFrame, output: str, shape: WindowShape) -> Fore
     saved = latency_models.load_latency_model(means.sparkSession, output)
     if saved is not None:
         return saved
-    timeline = merge_timeline(means.select("app", "cluster_id", "ts", "latency").na.drop(), ["app"])
+    clean = means.where(~F.col("status_gap") & any_present(USAGE))
+    timeline = merge_timeline(clean.select("app", "cluster_id", "ts", "latency"), ["app"])
     windows = latency_models.timeline_windows(timeline, Series.of(means, ["app"], ["ts"]), shape)
     return latency_models.fit_and_save(materialize(windows), output, shape) or forecast_naive
 

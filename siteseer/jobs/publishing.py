@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from siteseer.functions.parsing import parse_decimal
 from siteseer.operators import placement, runs as run_history
-from siteseer.operators.forecasts import usable_forecasts
+from siteseer.operators.forecasts import explode_forecast, future_timestamps, usable_forecasts
 from siteseer.operators.runs import indexed, metric_entry, param_entry, to_run_entries
+from siteseer.operators.series import dedup_ordered
 from siteseer.schema import LATENCY
 from siteseer.session import materialize
 from siteseer.sources import exports
-from siteseer.sources.store import Table
+from siteseer.sources.store import Table, store
 
 
 class NoInput(ValueError):
@@ -100,3 +101,18 @@ def publish_node_scores(runs: DataFrame, output: str, experiment: str = run_hist
     entries = to_run_entries(summary, *[metric_entry(key, F.col(column)) for key, column in sources.items()])
     entries_table(runs.sparkSession, output).upsert(entries)
     return summary
+
+
+def publish_predictions(forecasts: DataFrame, output: str, run_id: str, every_seconds: int) -> DataFrame:
+    """Store each node's ``forecast`` from time ``ts`` in ``predictions``, and publish it as metrics of ``run_id``.
+
+    A metric is named after the node up to its first underscore; among nodes that share that name the last one wins.
+    """
+    steps = future_timestamps(explode_forecast(forecasts), every_seconds)
+    key = F.format_string("prediction_%s_step%d", F.substring_index("node", "_", 1), "step").alias("metric_key")
+    predictions = store(steps.select("node", "step", "forecast_ts", key, "prediction"), f"{output}/predictions")
+
+    named = dedup_ordered(predictions, ["metric_key"], ["node"], keep="last").withColumn("run_id", F.lit(run_id))
+    entries = to_run_entries(named, metric_entry(F.col("metric_key"), F.col("prediction")))
+    entries_table(forecasts.sparkSession, output).upsert(entries)
+    return predictions

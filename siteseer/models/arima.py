@@ -69,8 +69,10 @@ def _fit_integrated(values: np.ndarray, pred_len: int, max_order: int, season: i
         taken.append((lag, needed, values))
         values = np.where(needed[:, None], values - _lagged(values, lag), values)
 
-    undifferenced = ~np.any([needed for _, needed, _ in taken], axis=0)
-    mean = np.where(undifferenced, np.nanmean(values, axis=1), 0.0)[:, None]
+    # After differencing a mean is a drift, which is continued only if it stands out from the noise.
+    mean, undifferenced = np.nanmean(values, axis=1), ~np.any([needed for _, needed, _ in taken], axis=0)
+    significant = np.abs(mean) * np.sqrt(_count(values)) > 2 * np.nanstd(values, axis=1)
+    mean = np.where(undifferenced | significant, mean, 0.0)[:, None]
     forecast, ar_order, ma_order = _fit_arma(values - mean, pred_len, max_order, season)
     forecast += mean
     for lag, needed, earlier in reversed(taken):

@@ -44,6 +44,12 @@ class Linear:
             return weighted_sum([*inputs, "1"], factors)
         return weighted_sum([*(f"{value} - {inputs[-1]}" for value in inputs), "1", inputs[-1]], [*factors, 1.0])
 
+    def unscaled(self, mean: float, deviation: float) -> Linear:
+        """The model for original units, given that this one was fitted on ``(value - mean) / deviation``."""
+        factors, bias = self.matrix[:, :-1], self.matrix[:, -1] * deviation
+        bias = bias if self.centred else bias + mean * (1 - factors.sum(axis=1))
+        return Linear(np.column_stack([factors, bias]).ravel(), self.seq_len, self.centred)
+
     def steps(self) -> list[Column]:
         """One expression over ``history`` per step."""
         return [self._step(row) for row in self.matrix]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, TimestampType
 
-from siteseer.functions.numbers import any_of, finite
+from siteseer.functions.numbers import any_present, finite
 from siteseer.functions.parsing import parse_decimal, parse_time
 from siteseer.operators.series import Series, join_null_safe
 from siteseer.schema import DEFAULT_SPEC, EXPORT, LATENCY, NO_CLUSTER, TelemetrySpec
@@ -87,7 +87,7 @@ def is_stream_row() -> Column:
 
 
 def is_usage_row(spec: TelemetrySpec = DEFAULT_SPEC) -> Column:
-    return any_of(F.col(name).isNotNull() for name in spec.usage)
+    return any_present(spec.usage)
 
 
 def split_row_kinds(df: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame]:

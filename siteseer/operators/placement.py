@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteseer.functions.clock import ceil_time
 from siteseer.functions.numbers import is_finite
 from siteseer.functions.quality import DEFAULT_THRESHOLDS, Thresholds, placement_rule
 from siteseer.operators.cleaning import fill_qos_defaults
 from siteseer.operators.series import ROW_NO, SERIES_ROWS, Series
-from siteseer.schema import EXPORT, LATENCY
+from siteseer.schema import CYCLE_SECONDS, EXPORT, LATENCY
 
 WORKER_PREFIX = "Worker cluster"
 NAME_SEPARATOR = " - "
@@ -116,3 +117,21 @@ def decisions_to_json(running: DataFrame, runs: DataFrame, thresholds: Threshold
         F.coalesce(F.array_size("_all"), F.lit(0)).alias("services"),
         F.coalesce(F.to_json(F.map_from_entries("_all")), F.lit("{}")).alias("decisions"),
     )
+
+
+def best_cluster(predictions: DataFrame, every_seconds: int = CYCLE_SECONDS) -> DataFrame:
+    """At each check, the cluster with the highest mean predicted quality since the last, and the spread of all.
+
+    The first cluster wins a tie.
+    """
+    due = predictions.groupBy(ceil_time("ts", every_seconds).alias("check_at"), "cluster_id")
+    return (
+        due.agg(F.avg("prediction").alias("quality"))
+        .groupBy("check_at")
+        .agg(
+            F.count("*").alias("clusters"),
+            F.min_by("cluster_id", F.struct(-F.col("quality"), "cluster_id")).alias("best_cluster"),
+            F.max("quality").alias("best_quality"),
+            F.stddev_pop("quality").alias("std_population"),
+        )
+    )

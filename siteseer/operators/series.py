@@ -82,13 +82,16 @@ class Series:
         """Find the long series of ``df`` with one pass over a sample of its key columns."""
         block_rows = int(df.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         fraction = min(1.0, _SAMPLED_PER_BLOCK / block_rows)
-        sizes = df.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
-        rows, longest = sizes.agg(F.sum("_rows"), F.max("_rows")).collect()[0]
-        block_rows = max(block_rows, math.ceil((rows or 0) / MAX_BLOCKS))
-        if (longest or 0) <= block_rows:
+        sample = df.select(*keys).sample(fraction, seed=0)
+        sizes = sample.groupBy(*keys).agg(F.count("*").alias("_sampled"))
+        if sizes.where(f"_sampled > {block_rows * fraction}").isEmpty():
             return cls(tuple(keys), tuple(order), block_rows)
-        long_keys = sizes.where(F.col("_rows") > block_rows).withColumn(SERIES_ID, F.monotonically_increasing_id())
-        return cls(tuple(keys), tuple(order), block_rows, materialize(long_keys.drop("_rows")))
+        sizes = materialize(sizes)
+        rows = (sizes.agg(F.sum("_sampled")).first()[0] or 0) / fraction
+        block_rows = max(block_rows, math.ceil(rows / MAX_BLOCKS))
+        long_keys = sizes.where(f"_sampled > {block_rows * fraction}").drop("_sampled")
+        numbered = materialize(long_keys.withColumn(SERIES_ID, F.monotonically_increasing_id()))
+        return cls(tuple(keys), tuple(order), block_rows, numbered)
 
     def refine(self, df: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None) -> Series:
         """Divide every series of ``df`` by further ``keys``. Parts of short series need no measuring."""

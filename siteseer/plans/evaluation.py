@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteseer.jobs.linear_models import load_linear
 from siteseer.models.smoothing import Smoothing, forecast_naive
 from siteseer.operators import evaluation, forecasts, sampling
 from siteseer.schema import CHANNELS, TARGET
@@ -64,3 +65,12 @@ def rolling_backtest(spark: SparkSession, folder: str) -> DataFrame:
     forecasters = {"naive": forecast_naive, "smoothing": Smoothing()}
     errors = evaluation.backtest(_test_windows(spark, folder, TARGET), forecasters, ["node"], PRED_LEN)
     return errors.select("node", "forecaster", "windows", "mae", "mse", "rmse", "mape", "rse")
+
+
+def production_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Test errors of the usable production model of each linear family over all nodes, beside the last-value's."""
+    models = read_table(spark, folder, "shared_models")
+    loaded = {name: load_linear(models, name) for name in ("linear", "nlinear", "dlinear")}
+    forecasters = {"naive": forecast_naive} | {name: model for name, model in loaded.items() if model is not None}
+    errors = evaluation.backtest(_test_windows(spark, folder, TARGET), forecasters, [], PRED_LEN)
+    return errors.select("forecaster", "windows", "mae", "mse", "rmse", "rse")

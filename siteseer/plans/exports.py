@@ -25,6 +25,11 @@ def export_tolerant_scan(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.salvage_exports(read_table(spark, folder, "export_files"), scratch_folder(spark, "salvaged"))
 
 
+def export_telemetry_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid export lines as rows of the telemetry table, with their load order, application and export time."""
+    return ingest.load_telemetry(read_table(spark, folder, "export_files"), scratch_folder(spark, "telemetry"))
+
+
 def reactive_qos_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Mean latency per cluster in each application's newest export, published with its worst cluster."""
     files = read_table(spark, folder, "export_files")

@@ -18,7 +18,7 @@ from siteseer.operators.forecasts import explode_forecast
 from siteseer.operators.sampling import READING_ORDER
 from siteseer.schema import CHANNELS, TARGET
 from siteseer.session import local_frame, scratch_folder
-from siteseer.sources.registry import fetch_weights
+from siteseer.sources.registry import fetch_usable
 from siteseer.sources.tables import read_table, read_tables
 
 SEQ_LEN = 10
@@ -78,10 +78,11 @@ def custom_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Every multichannel window scored by a user-supplied function, here the registered dense network."""
     readings, models = read_tables(spark, folder, "node_series", "shared_models")
     shape = DenseShape(inputs=SEQ_LEN * len(CHANNELS), hidden=8, outputs=PRED_LEN)
-    weights = fetch_weights(models, "dense", shape.weight_count)
-    if weights is None:
+    model = fetch_usable(models, "dense", shape.weight_count)
+    if model is None:
         return _without_model(spark, ["prediction"])
-    scored = forecasts.score_windows(sampling.node_windows(readings, CHANNELS, SEQ_LEN), partial(shape.predict, weights))
+    windows = sampling.node_windows(readings, CHANNELS, SEQ_LEN)
+    scored = forecasts.score_windows(windows, partial(shape.predict, model.weights))
     return explode_forecast(scored).select("origin_id", "step", "node", "prediction")
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteseer.functions.quality import sla_breach
-from siteseer.jobs import planning
+from siteseer.jobs import cluster_models, planning
 from siteseer.operators import placement
 from siteseer.schema import EXPORT
 from siteseer.session import materialize, scratch_folder
+from siteseer.sources.registry import resolve_models
 from siteseer.sources.tables import read_table, read_tables
 
 
@@ -54,6 +55,12 @@ def node_placement_recommend(spark: SparkSession, folder: str) -> DataFrame:
     return planning.recommend_hosts(runs, hosts, scratch_folder(spark, "hosts"))
 
 
+def predicted_cluster_recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """Every five minutes, the cluster whose production model predicts the best quality."""
+    history, models = read_tables(spark, folder, "qos_history", "cluster_models")
+    return placement.best_cluster(cluster_models.predicted_quality(history, resolve_models(models, "cluster_id")))
+
+
 def worst_cluster_sla(spark: SparkSession, folder: str) -> DataFrame:
     """The single-limit policy: each export's worst cluster, and whether its latency calls for a migration."""
     telemetry = read_table(spark, folder, "telemetry")

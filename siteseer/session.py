@@ -17,11 +17,13 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 
 def build_session(name: str = "siteseer") -> SparkSession:
-    """The session of the command line. Master, memory and parallelism come from ``spark-submit``."""
-    return (
+    """The running session or a new one. Master, memory and parallelism come from ``spark-submit``."""
+    return SparkSession.getActiveSession() or (
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Recording the Python line of every column expression makes building a plan several times slower.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 

@@ -25,6 +25,8 @@ TABLE_NAMES = {"timestamp": "ts", "cluster": "cluster_id"}
 
 ACCEPTED_LAYOUTS = ("full", "usage_only")
 
+LARGE_FILE_BYTES = 4 * 1024 * 1024
+
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -92,11 +94,19 @@ def _fields(line: Column | str, separator: str) -> Column:
 
 
 def _data_lines(files: DataFrame) -> DataFrame:
-    """Replace the text by one row per non-empty ``line`` after the header, with its ``line_no`` from 1."""
+    """Replace the text by one row per non-empty ``line`` after the header, with its ``line_no`` from 1.
+
+    Ordinary files are parsed where they are read. The lines of a large one are dealt out over the cluster first.
+    """
     others = [name for name in files.columns if name != "file_text"]
-    lines = files.select(*others, F.posexplode(_lines()).alias("_index", "line"))
-    data = lines.where((F.col("_index") > 0) & (F.col("line") != ""))
-    return data.withColumn("line_no", F.col("_index").cast("long") + 1).drop("_index")
+
+    def lines_of(chosen: DataFrame) -> DataFrame:
+        lines = chosen.select(*others, F.posexplode(_lines()).alias("_index", "line"))
+        return lines.where("_index > 0 AND line != ''").selectExpr(*others, "line", "_index + 1L AS line_no")
+
+    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
+    dealt = lines_of(files.where(is_large)).repartition("file_path", "line_no")
+    return lines_of(files.where(~is_large)).unionByName(dealt)
 
 
 def header_verdict(spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR) -> Column:

@@ -43,10 +43,10 @@ def fetch_model(models: DataFrame, name: str, version: int | None = None, stage:
     return named.orderBy(F.desc("version_no"), F.desc("model_id")).first()
 
 
-def fetch_weights(models: DataFrame, name: str, count: int, version: int | None = None) -> list[float] | None:
-    """The weights of a shared model, if it has ``count`` finite ones. An older version never stands in."""
-    model = fetch_model(models.withColumn("usable", is_finite_array("weights", count)), name, version)
-    return model.weights if model is not None and model.usable else None
+def fetch_usable(models: DataFrame, name: str, weight_count: int, version: int | None = None) -> Row | None:
+    """The shared model of :func:`fetch_model`, if it has that many finite weights. No other version stands in."""
+    model = fetch_model(models.withColumn("usable", is_finite_array("weights", weight_count)), name, version)
+    return model if model is not None and model.usable else None
 
 
 def register(registry: Table, models: DataFrame, key: str) -> DataFrame:

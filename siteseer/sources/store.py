@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,6 +73,13 @@ class Table:
     file_format: FileFormat = PARQUET
     partition_by: Sequence[str] = ()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """An existing table, with the keys and the format that it was last written with."""
+        table = cls(spark, path)
+        described = table._description(table._live()[-1])
+        return cls(spark, path, described["keys"], FileFormat(**described["format"]), described["partition_by"])
+
     def replace(self, df: DataFrame, tag: str = "") -> Commit:
         """Make ``df`` the whole content."""
         return self._commit(df, "replace", tag)
@@ -133,9 +140,11 @@ class Table:
         start = max((i for i, commit in enumerate(commits) if commit.kind == "replace"), default=0)
         return commits[start:]
 
+    def _description(self, commit: Commit) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.folder(commit)}/_table.json"))
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        text = files.read_text(self.spark, f"{self.folder(commits[-1])}/_schema.json")
-        schema = StructType.fromJson(json.loads(text)).add("commit", "long")
+        schema = StructType.fromJson(self._description(commits[-1])["schema"]).add("commit", "long")
         reader = self.spark.read.format(self.file_format.name).options(basePath=self.path, **self.file_format.options)
         return reader.schema(schema).load([self.folder(commit) for commit in commits]).select(*schema.names)
 
@@ -144,7 +153,13 @@ class Table:
         taken = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
         commit = Commit(max((int(folder[1]) for folder in taken), default=0) + 1, kind, tag)
         write_table(df, self.folder(commit), self.file_format, self.partition_by)
-        files.write_text(self.spark, f"{self.folder(commit)}/_schema.json", df.schema.json())
+        description = {
+            "schema": df.schema.jsonValue(),
+            "keys": list(self.keys),
+            "format": asdict(self.file_format),
+            "partition_by": list(self.partition_by),
+        }
+        files.write_text(self.spark, f"{self.folder(commit)}/_table.json", json.dumps(description))
         files.write_text(self.spark, f"{self.path}/_commit-{commit.number}-{kind}-{tag}", "")
         return commit
 

@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from siteseer.sources.tables import SCHEMAS
+from tests.odd_tables import write_odd_tables
 from tests.support import block_rows
 
 
@@ -18,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.log.level", "ERROR")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # An awkward zone, so that any dependence on the session's time zone shows.
@@ -33,6 +36,11 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), SCHEMAS)
+
+
 @pytest.fixture(params=["whole series", "split series"])
 def any_series_length(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test twice: with every series in one task, and with all but the shortest cut into blocks."""

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
 import math
-import pkgutil
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -19,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from siteseer import plans
 from siteseer.operators.series import BLOCK_ROWS_SETTING
+from siteseer.sources.store import Table
 from siteseer.sources.tables import SCHEMAS
 
 NAN, INF = math.nan, math.inf
@@ -31,16 +28,6 @@ def at(seconds: float) -> datetime:
     return ORIGIN + timedelta(seconds=seconds)
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 @contextmanager
 def block_rows(spark: SparkSession, rows: int) -> Iterator[None]:
     spark.conf.set(BLOCK_ROWS_SETTING, rows)
@@ -59,6 +46,10 @@ def table(spark: SparkSession, name: str, records: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, records), SCHEMAS[name])
 
 
+def stored(spark: SparkSession, path: Path) -> DataFrame:
+    return Table.open(spark, str(path)).read()
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns as sorted tuples, with times in UTC."""
     ordered = df.select(*(columns or df.columns))

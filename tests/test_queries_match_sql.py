@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import pytest
 
-from siteseer.plans import reference_sql
-from tests.support import all_queries, assert_same_rows, run_sql
+from siteseer.plans import catalog, reference_sql
+from tests.support import assert_same_rows, block_rows, run_sql
 
-QUERIES = {name: query for name, query in all_queries().items() if reference_sql(name)}
+QUERIES = {name: query for name, query in catalog().items() if reference_sql(name)}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, data_dir, name):
-    folder = data_dir / "sf0.01"
+def check(spark, name, folder):
     expected = run_sql(reference_sql(name), folder)
     assert expected.num_rows > 0
     assert_same_rows(QUERIES[name](spark, str(folder)).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_sample_tables(spark, data_dir, name):
+    check(spark, name, data_dir / "sf0.01")
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_odd_tables_with_long_series_split(spark, odd_dir, name):
+    with block_rows(spark, 16):
+        check(spark, name, odd_dir)
