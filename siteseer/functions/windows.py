@@ -7,28 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siteseer.functions.numbers import as_column
-
 # Added to a window's variance so that a constant window can be normalised.
 VARIANCE_FLOOR = 1e-5
 
 
-def mean(values: Column | str) -> Column:
-    """The mean, taken relative to the first value so that a constant window gives exactly that value."""
-    values = as_column(values)
-    first = values[0]
-    return first + F.aggregate(values, F.lit(0.0), lambda excess, value: excess + (value - first)) / F.size(values)
+def elements(name: str, length: int) -> list[str]:
+    """SQL for each value of an array column."""
+    return [f"get({name}, {i})" for i in range(length)]
+
+
+def _sum_sql(terms: Sequence[str]) -> str:
+    """A balanced sum. A chain of hundreds of additions would overflow the stack of Spark's parser."""
+    middle = len(terms) // 2
+    return f"({_sum_sql(terms[:middle])} + {_sum_sql(terms[middle:])})" if middle else f"({terms[0]})"
 
 
-def elements(name: str, length: int, channel: int | None = None) -> list[str]:
-    """SQL for each value of an array column, or for one channel of an array of rows."""
-    return [f"{name}[{i}]" if channel is None else f"{name}[{i}][{channel}]" for i in range(length)]
+def weighted_sum(terms: Sequence[str], factors: Sequence[float]) -> Column:
+    """SQL terms times constant factors. Spelled out it is compiled, whereas a lambda over an array is interpreted."""
+    return F.expr(_sum_sql([f"({term}) * ({float(factor)!r}D)" for term, factor in zip(terms, factors, strict=True)]))
 
 
-def weighted_sum(terms: Sequence[str], factors: Sequence[float | str]) -> Column:
-    """SQL terms times numbers or other SQL terms. Spelled out it is compiled; a lambda over an array is interpreted."""
-    spelled = [factor if isinstance(factor, str) else f"{float(factor)!r}D" for factor in factors]
-    return F.expr(" + ".join(f"({term}) * ({factor})" for term, factor in zip(terms, spelled, strict=True)))
+def window_mean(name: str, length: int) -> Column:
+    """The mean of an array column, taken relative to its first value so that a constant window gives exactly that."""
+    values = elements(name, length)
+    return F.expr(f"{values[0]} + {_sum_sql([f'{value} - {values[0]}' for value in values])} / {length}")
 
 
 def decoder_input(values: Column | str, label_len: int, pred_len: int, fill: Column | float) -> Column:

@@ -31,7 +31,8 @@ def write_run_snapshot(wide: DataFrame, output: str, run_at: datetime, spec: Tel
     )
     folder = f"{output}/run_at_{int(run_at.timestamp())}"
     # Usage rows sort first: in an export, a time whose last row has no stream counts as idle.
-    write_table(lines.sortWithinPartitions("timestamp", "cluster", "pipeline_id"), folder, csv_format(exports.SEPARATOR))
+    ordered = lines.sortWithinPartitions("timestamp", "cluster", "pipeline_id")
+    write_table(ordered, folder, csv_format(exports.SEPARATOR))
     return folder
 
 

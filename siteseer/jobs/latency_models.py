@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +56,7 @@ def load_latency_model(spark: SparkSession, output: str) -> HorizonModel | None:
 def train_latency_model(
     telemetry: DataFrame, output: str, shape: WindowShape = LATENCY_SHAPE, settings: RegressorSettings = DEFAULT_FOREST
 ) -> DataFrame:
-    """Train and save the forecaster on the timelines of all applications. Stores test ``predictions`` and ``metrics``."""
+    """Train and save the forecaster on all applications' timelines. Stores test ``predictions`` and ``metrics``."""
     windows = materialize(timeline_windows(*app_timelines(telemetry), shape))
     model = fit_and_save(windows, output, shape, settings)
     test = windows.where(F.col("split_name") == "test")
@@ -65,17 +67,10 @@ def train_latency_model(
     return predictions
 
 
-def forecast_steps(
-    telemetry: DataFrame,
-    forecaster: Forecaster,
-    shape: WindowShape = LATENCY_SHAPE,
-    spec: TelemetrySpec = DEFAULT_SPEC,
-    gates: Gates = DEFAULT_GATES,
-) -> DataFrame:
-    """The forecast of every export that has a valid cluster, one row per step, for the cluster it ends on."""
-    forecasts = forecaster(forecast_inputs(telemetry, shape.seq_len, spec, gates), shape.pred_len)
-    steps = future_timestamps(explode_forecast(forecasts))
-    return steps.select(*EXPORT, "step", "target_epoch", "cluster_id", F.col("prediction").alias("predicted_latency"))
+def forecast_steps(windows: DataFrame, by: Sequence[str], forecaster: Forecaster, pred_len: int) -> DataFrame:
+    """The forecast of each timeline window as one stamped row per step, for the cluster that the window ends on."""
+    steps = future_timestamps(explode_forecast(forecaster(windows, pred_len)))
+    return steps.select(*by, "step", "target_epoch", "cluster_id", F.col("prediction").alias("predicted_latency"))
 
 
 def forecast_exports(
@@ -87,7 +82,8 @@ def forecast_exports(
     gates: Gates = DEFAULT_GATES,
 ) -> DataFrame:
     """Forecast every export into the CSV table ``forecasts``, and list those without a valid cluster in ``skipped``."""
-    steps = materialize(forecast_steps(telemetry, forecaster, shape, spec, gates))
+    windows = forecast_inputs(telemetry, shape.seq_len, spec, gates)
+    steps = materialize(forecast_steps(windows, EXPORT, forecaster, shape.pred_len))
     names = {"target_epoch": "timestamp", "cluster_id": "cluster", "predicted_latency": spec.latency}
     published = Table(telemetry.sparkSession, f"{output}/forecasts", file_format=csv_format(SEPARATOR))
     published.replace(steps.select(*names, *EXPORT).withColumnsRenamed(names))

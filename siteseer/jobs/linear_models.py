@@ -61,7 +61,7 @@ def fit_centred_linear(
 ) -> DataFrame:
     """Fit and register the last-value-centred forecaster under ``loss``. The loss of every pass goes to ``passes``."""
     spark, data = readings.sparkSession, TrainingData.of(readings, [target], shape)
-    training = materialize(data.windows("train").select(*[F.flatten(name).alias(name) for name in ("history", "future")]))
+    training = materialize(data.windows("train").selectExpr("flatten(history) AS history", "flatten(future) AS future"))
     model, windows, losses = linear.fit_centred(training, shape.seq_len, shape.pred_len, loss_named(loss), max_passes)
     store(local_frame(spark, enumerate(losses), "pass_no int, loss double"), f"{output}/passes")
     if windows:
@@ -105,7 +105,7 @@ def fit_lag_regression(
     if model is None:
         forecasts = test.withColumn("forecast", F.array_repeat(F.lit(None).cast("double"), shape.pred_len))
     else:
-        stored = _register(readings.sparkSession, output, "lag_regression", model.weights, shape, scaler=vars(data.scaler))
+        stored = _register(test.sparkSession, output, "lag_regression", model.weights, shape, scaler=vars(data.scaler))
         forecasts = forecast_with_regression(test, stored.first())
     return explode_forecast(forecasts).select("origin_id", "step", "node", "actual", "prediction")
 
@@ -115,7 +115,8 @@ def forecast_with_regression(windows: DataFrame, registered: Row) -> DataFrame:
     settings = json.loads(registered.settings)
     scaler = StandardScaler(**settings["scaler"])
     model = Linear(registered.weights, settings["seq_len"] * len(scaler.columns))
-    return score_windows(windows, lambda history: scaler.restore(model.predict(scaler.scale(history)), scaler.columns[-1]))
+    target = scaler.columns[-1]
+    return score_windows(windows, lambda history: scaler.restore(model.predict(scaler.scale(history)), target))
 
 
 def load_linear(
@@ -132,7 +133,7 @@ def load_linear(
 
 
 def _for_target(registered: Row, shape: WindowShape) -> Linear:
-    """A plain linear model in the target's own units. One that was fitted here carries the scaler it was fitted with."""
+    """A plain linear model in the target's own units. One that was fitted here carries its scaler."""
     model = Linear(registered.weights, shape.seq_len, CENTRED[registered.model_name])
     scaler = json.loads(registered.asDict().get("settings") or "{}").get("scaler")
     return model.unscaled(scaler["means"][-1], scaler["deviations"][-1]) if scaler else model

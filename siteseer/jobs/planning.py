@@ -6,21 +6,24 @@ out is left to whoever reads the table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteseer.functions.clock import DAY
-from siteseer.functions.numbers import all_of, any_present
+from siteseer.functions.numbers import any_present
 from siteseer.functions.quality import DEFAULT_THRESHOLDS, Thresholds
 from siteseer.jobs import latency_models
 from siteseer.jobs.latency_models import LATENCY_SHAPE
 from siteseer.models.smoothing import Smoothing, forecast_naive
-from siteseer.operators import cycles, placement, runs as run_history
+from siteseer.operators import cycles, placement
+from siteseer.operators import runs as run_history
 from siteseer.operators.collection import cycle_latency
-from siteseer.operators.forecasts import Forecaster, explode_forecast, future_timestamps
+from siteseer.operators.forecasts import Forecaster
+from siteseer.operators.preparation import forecast_inputs
 from siteseer.operators.series import Series
 from siteseer.operators.timeline import merge_timeline
 from siteseer.operators.training_data import WindowShape
@@ -35,19 +38,25 @@ DEFAULT_FORECASTER = Smoothing()
 _VERDICT = ("cluster_id", "latency", "migrate", "destination")
 
 
-def _in_range(first: datetime | None, last: datetime | None) -> Column:
-    cycle = F.col("cycle_at")
-    return all_of([cycle >= first] * (first is not None) + [cycle <= last] * (last is not None))
+def _cycles_between(df: DataFrame, first: datetime | None, last: datetime | None) -> DataFrame:
+    since = df if first is None else df.where(F.col("cycle_at") >= first)
+    return since if last is None else since.where(F.col("cycle_at") <= last)
 
 
-def _deciding(latencies: DataFrame, aggregate: Aggregate) -> DataFrame:
+def _expected_latency(steps: DataFrame, by: Sequence[str], aggregate: Aggregate) -> DataFrame:
+    """Reduce the steps of each forecast to the one ``latency`` that decides."""
     if aggregate not in ("avg", "max"):
         raise ValueError(f"Forecasts are reduced by 'avg' or 'max', not by {aggregate!r}.")
-    return latencies.withColumn("latency", F.col(f"{aggregate}_latency"))
+    latencies = placement.qos_by_cluster(steps, by, latency="predicted_latency")
+    return latencies.withColumnRenamed(f"{aggregate}_latency", "latency")
 
 
 def plan_from_exports(
-    telemetry: DataFrame, sites: DataFrame, services: DataFrame, output: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    telemetry: DataFrame,
+    sites: DataFrame,
+    services: DataFrame,
+    output: str,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Decide the services of every export from the latency observed in it. Returns all stored ``decisions``."""
     decisions = placement.recommend_migrations(telemetry, sites, services, thresholds)
@@ -64,10 +73,9 @@ def plan_from_forecasts(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     shape: WindowShape = LATENCY_SHAPE,
 ) -> DataFrame:
-    """Forecast every export into ``forecasts`` and decide on their mean or maximum. Returns all stored ``decisions``."""
-    steps = latency_models.forecast_steps(telemetry, forecaster, shape)
-    stored = store_new(steps, f"{output}/forecasts", [*EXPORT, "step"])
-    latencies = _deciding(placement.qos_by_cluster(stored, EXPORT, latency="predicted_latency"), aggregate)
+    """Forecast every export into ``forecasts`` and decide on their mean or maximum. Returns all ``decisions``."""
+    steps = latency_models.forecast_steps(forecast_inputs(telemetry, shape.seq_len), EXPORT, forecaster, shape.pred_len)
+    latencies = _expected_latency(store_new(steps, f"{output}/forecasts", [*EXPORT, "step"]), EXPORT, aggregate)
     decisions = placement.decide_migrations(latencies, sites, services, thresholds)
     return store_new(decisions.select(*EXPORT, *_VERDICT), f"{output}/decisions", EXPORT)
 
@@ -87,7 +95,7 @@ def run_reactive_cycles(
     """
     key = ["cycle_at", "app", "cluster_id"]
     latencies = store_new(cycle_latency(samples, first, last), f"{output}/latencies", key)
-    decisions = placement.decide_migrations(latencies.where(_in_range(first, last)), sites, services, thresholds)
+    decisions = placement.decide_migrations(_cycles_between(latencies, first, last), sites, services, thresholds)
     return store_new(decisions.select("cycle_at", "app", *_VERDICT), f"{output}/decisions", key)
 
 
@@ -113,12 +121,10 @@ def run_proactive_cycles(
     forecaster = forecaster or _saved_forecaster(means, output, shape)
 
     key = ["cycle_at", "app"]
-    windows = cycles.cycle_inputs(means, shape.seq_len).where(_in_range(first, last))
-    steps = future_timestamps(explode_forecast(forecaster(windows, shape.pred_len))).select(
-        *key, "step", "target_epoch", "cluster_id", F.col("prediction").alias("predicted_latency")
-    )
-    published = store_new(steps, f"{output}/forecasts", [*key, "step"]).where(_in_range(first, last))
-    latencies = _deciding(placement.qos_by_cluster(published, key, latency="predicted_latency"), aggregate)
+    windows = _cycles_between(cycles.cycle_inputs(means, shape.seq_len), first, last)
+    steps = latency_models.forecast_steps(windows, key, forecaster, shape.pred_len)
+    published = store_new(steps, f"{output}/forecasts", [*key, "step"])
+    latencies = _expected_latency(_cycles_between(published, first, last), key, aggregate)
     decisions = placement.decide_migrations(latencies, sites, services, thresholds)
     return store_new(decisions.select(*key, *_VERDICT), f"{output}/decisions", key)
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteseer.functions.parsing import parse_decimal
-from siteseer.operators import placement, runs as run_history
+from siteseer.operators import placement
+from siteseer.operators import runs as run_history
 from siteseer.operators.forecasts import explode_forecast, future_timestamps, usable_forecasts
 from siteseer.operators.runs import indexed, metric_entry, param_entry, to_run_entries
 from siteseer.operators.series import dedup_ordered

@@ -41,10 +41,10 @@ class RegressorSettings:
     """Which regressor to train, on how many ``components`` of the horizon. The tree settings apply to the forest."""
 
     kind: Literal["random_forest", "linear_regression"] = "random_forest"
-    components: int = 3
+    components: int = 2
     trees: int = 100
     depth: int = 10
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 40
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -88,7 +88,7 @@ class HorizonModel:
     def fit(
         cls, windows: DataFrame, seq_len: int, pred_len: int, settings: RegressorSettings = DEFAULT_FOREST
     ) -> HorizonModel | None:
-        """Learn ``future`` from ``history``. None without windows. They are read many times and should be materialized."""
+        """Learn ``future`` from ``history``. None without windows, which should be materialized."""
         low, high = windows.agg(F.min(F.array_min("future")), F.max(F.array_max("future"))).first()
         if low is None:
             return None

@@ -7,17 +7,21 @@ small system is solved at the end.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteseer.functions.losses import Loss
 from siteseer.functions.windows import elements, weighted_sum
 from siteseer.operators.decomposition import trend_matrix
-from siteseer.operators.tensors import sum_batches
+from siteseer.operators.forecasts import score_windows
+from siteseer.operators.tensors import map_tensors, sum_batches
+
+# A longer sum of products is too large for the JVM to compile, and a matrix product per batch is faster.
+_MAX_SPELLED_TERMS = 40
 
 # Directions of a Gram matrix that are this much weaker than its strongest are rounding noise.
 _RANK_TOLERANCE = 1e-13
@@ -25,6 +29,9 @@ _RANK_TOLERANCE = 1e-13
 # Reweighting divides by the error, so errors count as at least this large.
 _MIN_ERROR = 1e-6
 
+# Reweighted steps fall short. Lengthening them by any share below 1 still descends, and saves passes.
+_OVERSHOOT = 0.7
+
 
 @dataclass(frozen=True)
 class Linear:
@@ -38,31 +45,22 @@ class Linear:
     def matrix(self) -> np.ndarray:
         return np.reshape(self.weights, (-1, self.seq_len + 1))
 
-    def _step(self, factors: Sequence[float | str], channel: int | None = None) -> Column:
-        inputs = elements("history", self.seq_len, channel)
-        if not self.centred:
-            return weighted_sum([*inputs, "1"], factors)
-        return weighted_sum([*(f"{value} - {inputs[-1]}" for value in inputs), "1", inputs[-1]], [*factors, 1.0])
-
     def unscaled(self, mean: float, deviation: float) -> Linear:
         """The model for original units, given that this one was fitted on ``(value - mean) / deviation``."""
         factors, bias = self.matrix[:, :-1], self.matrix[:, -1] * deviation
         bias = bias if self.centred else bias + mean * (1 - factors.sum(axis=1))
         return Linear(np.column_stack([factors, bias]).ravel(), self.seq_len, self.centred)
 
-    def steps(self) -> list[Column]:
-        """One expression over ``history`` per step."""
-        return [self._step(row) for row in self.matrix]
-
     def per_channel(self, windows: DataFrame, channels: Sequence[str]) -> DataFrame:
         """Forecast every channel of windows of rows with the same weights: a row per ``step``, a column per channel."""
-        steps = windows.select("*", F.posexplode(F.lit(self.matrix.tolist())).alias("step", "_factors"))
-        factors = elements("_factors", self.seq_len + 1)
-        forecasts = {name: self._step(factors, index) for index, name in enumerate(channels)}
-        return steps.withColumns({"step": F.col("step") + 1, **forecasts}).drop("history", "_factors")
+
+        def predict_channels(history: np.ndarray) -> list[np.ndarray]:
+            return [self.predict(history[:, :, index]) for index in range(len(channels))]
+
+        return _steps_side_by_side(windows, predict_channels, channels)
 
     def predict(self, history: np.ndarray) -> np.ndarray:
-        """The same map on a batch of windows. Windows of rows are read row by row."""
+        """Forecast a batch of windows. Windows of rows are read row by row."""
         inputs = history.reshape(len(history), -1)
         centre = inputs[:, -1:] if self.centred else 0.0
         return with_bias(inputs - centre) @ self.matrix.T + centre
@@ -70,7 +68,13 @@ class Linear:
     def __call__(self, windows: DataFrame, pred_len: int) -> DataFrame:
         if pred_len > len(self.matrix):
             raise ValueError(f"The model forecasts {len(self.matrix)} steps, not {pred_len}.")
-        return windows.withColumn("forecast", F.array(*self.steps()[:pred_len]))
+        if pred_len * self.seq_len > _MAX_SPELLED_TERMS:
+            return score_windows(windows, lambda history: self.predict(history)[:, :pred_len])
+        inputs = elements("history", self.seq_len)
+        centre = inputs[-1] if self.centred else "0"
+        terms = [*(f"{value} - {centre}" for value in inputs), "1", centre]
+        steps = [weighted_sum(terms, [*row, 1]) for row in self.matrix[:pred_len]]
+        return windows.withColumn("forecast", F.array(*steps))
 
 
 @dataclass(frozen=True)
@@ -92,11 +96,8 @@ class DecomposedLinear:
 
     def explain(self, windows: DataFrame) -> DataFrame:
         """One row per ``step`` with the ``seasonal_part`` and the ``trend_part`` that add up to its ``prediction``."""
-        steps = [
-            F.struct(F.lit(step).alias("step"), seasonal.alias("seasonal_part"), trend.alias("trend_part"))
-            for step, (seasonal, trend) in enumerate(zip(*[part.steps() for part in self.parts()]), start=1)
-        ]
-        parts = windows.select("*", F.inline(F.array(*steps))).drop("history")
+        maps, names = self.parts(), ["seasonal_part", "trend_part"]
+        parts = _steps_side_by_side(windows, lambda history: [part.predict(history) for part in maps], names)
         return parts.withColumn("prediction", F.col("seasonal_part") + F.col("trend_part"))
 
     def __call__(self, windows: DataFrame, pred_len: int) -> DataFrame:
@@ -104,6 +105,20 @@ class DecomposedLinear:
         return Linear(seasonal.weights + trend.weights, self.seq_len)(windows, pred_len)
 
 
+def _steps_side_by_side(
+    windows: DataFrame, predict: Callable[[np.ndarray], Sequence[np.ndarray]], names: Sequence[str]
+) -> DataFrame:
+    """One row per window and ``step``, with a column for each of the forecasts that ``predict`` returns."""
+
+    def kernel(history: np.ndarray) -> dict[str, np.ndarray]:
+        return {"_steps": np.stack(predict(history), axis=-1)}
+
+    tables = map_tensors(windows, "history", kernel, "_steps array<array<double>>")
+    steps = tables.select("*", F.posexplode("_steps").alias("step", "_values"))
+    columns = {name: F.col("_values")[index] for index, name in enumerate(names)}
+    return steps.withColumns({"step": F.col("step") + 1, **columns}).drop("_steps", "_values")
+
+
 def with_bias(inputs: np.ndarray) -> np.ndarray:
     return np.concatenate([inputs, np.ones((*inputs.shape[:-1], 1))], axis=-1)
 
@@ -186,8 +201,9 @@ def fit_centred(
         # Least squares may be worse than the all-zero start, so only later passes can show convergence.
         if len(losses) > 2 and losses[-2] - losses[-1] <= tolerance * losses[-1]:
             break
-        weights = [solve(products, seq_len) for products in np.reshape(grams, (pred_len, size, size))]
-        candidate = Linear(np.ravel(weights), seq_len, centred=True)
+        lowest = np.ravel([solve(products, seq_len) for products in np.reshape(grams, (pred_len, size, size))])
+        overshoot = _OVERSHOOT * (lowest - candidate.weights) if len(losses) > 1 else 0.0
+        candidate = Linear(lowest + overshoot, seq_len, centred=True)
     return best, round(count), losses
 
 

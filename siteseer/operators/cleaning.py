@@ -73,7 +73,7 @@ def conform(telemetry: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFra
     configured = project_configured(telemetry, spec)
     found = {column.name: column.dataType for column in configured.schema}
     problems = [
-        f"{name} is {found[name].simpleString()}, not {wanted.simpleString()}" if name in found else f"{name} is missing"
+        f"{name} is {found[name].typeName()}, not {wanted.typeName()}" if name in found else f"{name} is missing"
         for name, wanted in spec.types.items()
         if found.get(name) != wanted
     ]

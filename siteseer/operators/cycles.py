@@ -25,9 +25,10 @@ _AVERAGED = (AVG_FPS, AVG_LATENCY, LATENCY)
 
 
 def stepped_means(samples: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-    """Per application, cluster and grid time: mean ``latency``, whether a status is missing, and the cluster's usage."""
+    """Per application, cluster and grid time: mean ``latency``, whether a status is missing, and the usage."""
     selections = [selection for selection in DEFAULT_SELECTIONS if selection.column in (*_AVERAGED, *USAGE)]
-    wide = materialize(collect_telemetry(samples, selections, start=start, end=end, stream_labels=("app", "pipeline_id")))
+    labels = ("app", "pipeline_id")
+    wide = materialize(collect_telemetry(samples, selections, start=start, end=end, stream_labels=labels))
     streams, usage = split_row_kinds(wide)
     means = (
         streams.na.drop(subset=["app", "cluster_id"])
@@ -51,38 +52,52 @@ def cycle_inputs(
     """
     if lookback % cycle:
         raise ValueError("The lookback must be a whole number of cycles.")
-    reach = lookback * MICROS
+    summaries = _with_silent_cycles(materialize(_summarise_cycles(means, seq_len, cycle)), cycle, lookback)
+    accepted = _look_back(summaries, seq_len, gates, lookback).where(F.col("reason").isNull())
+    rows = accepted.select("app", F.timestamp_micros("_cycle").alias("cycle_at"), "cluster_id", F.inline("_recent"))
+    by = ["app", "cycle_at"]
+    timeline = merge_timeline(rows, by)
+    windows = latest_window(timeline, by, ["ts"], F.col("latency"), seq_len, newest=["ts", "cluster_id"])
+    return windows.where(ceil_time("ts", cycle) == F.col("cycle_at"))
 
-    def newest(rows: Column) -> Column:
-        return F.slice(F.sort_array(rows, asc=False), 1, seq_len)
 
-    summaries = means.groupBy("app", "cluster_id", F.unix_micros(ceil_time("ts", cycle)).alias("_cycle")).agg(
+def _newest(rows: Column, count: int) -> Column:
+    return F.slice(F.sort_array(rows, asc=False), 1, count)
+
+
+def _summarise_cycles(means: DataFrame, seq_len: int, cycle: int) -> DataFrame:
+    """What the gates and the forecaster need to know of the few grid times that a cluster has in one cycle."""
+    return means.groupBy("app", "cluster_id", F.unix_micros(ceil_time("ts", cycle)).alias("_cycle")).agg(
         F.count("*").alias("_times"),
         F.min("ts").alias("_first"),
         F.max("ts").alias("_last"),
         F.bool_or("status_gap").alias("status_gap"),
         *[F.count(name).alias(name) for name in USAGE],
-        newest(F.collect_list(F.struct("ts", "latency"))).alias("_rows"),
+        _newest(F.collect_list(F.struct("ts", "latency")), seq_len).alias("_rows"),
     )
-    # A cluster that has fallen silent still counts for a day, in the cycles in which its application is active.
-    active = summaries.select("app", "_cycle").distinct()
-    days = summaries.groupBy("app", "cluster_id", floor_multiple(F.col("_cycle"), reach)).agg(
+
+
+def _with_silent_cycles(summaries: DataFrame, cycle: int, lookback: int) -> DataFrame:
+    """Add an empty summary wherever an application is active and a cluster that it recently used is not."""
+    reach = lookback * MICROS
+    spans = summaries.groupBy("app", "cluster_id", floor_multiple(F.col("_cycle"), reach)).agg(
         grid_micros(F.min("_cycle"), F.max("_cycle") + reach, cycle).alias("_cycles")
     )
-    due = days.select("app", "cluster_id", F.explode("_cycles").alias("_cycle")).join(active, ["app", "_cycle"], "semi")
-    timeline = due.distinct().join(summaries, ["app", "cluster_id", "_cycle"], "left")
+    remembered = spans.select("app", "cluster_id", F.explode("_cycles").alias("_cycle"))
+    due = remembered.join(summaries.select("app", "_cycle").distinct(), ["app", "_cycle"], "left_semi")
+    return due.distinct().join(summaries, ["app", "cluster_id", "_cycle"], "left")
+
 
-    own_day = floor_multiple(F.col("_cycle"), reach)
-    past = Window.partitionBy("app", "cluster_id", "_day").orderBy("_cycle").rangeBetween(1 - reach, 0)
+def _look_back(summaries: DataFrame, seq_len: int, gates: Gates, lookback: int) -> DataFrame:
+    """Add each cluster's ``reason`` for exclusion and its ``_recent`` rows. A task sees two lookbacks at most."""
+    reach = lookback * MICROS
+    own_period = floor_multiple(F.col("_cycle"), reach)
+    past = Window.partitionBy("app", "cluster_id", "_period").orderBy("_cycle").rangeBetween(1 - reach, 0)
     has_nulls = F.bool_or("status_gap").over(past) | any_of(F.sum(name).over(past) == 0 for name in USAGE)
     span = seconds_between(F.min("_first").over(past), F.max("_last").over(past))
-    accepted = (
-        timeline.withColumn("_day", F.explode(F.array(own_day, own_day + reach)))
+    return (
+        summaries.withColumn("_period", F.explode(F.array(own_period, own_period + reach)))
         .withColumn("reason", gates.reason(has_nulls, F.sum("_times").over(past), span))
-        .withColumn("_recent", newest(F.flatten(F.collect_list("_rows").over(past))))
-        .where((F.col("_day") == own_day) & F.col("reason").isNull())
-        .select("app", F.timestamp_micros("_cycle").alias("cycle_at"), "cluster_id", F.inline("_recent"))
+        .withColumn("_recent", _newest(F.flatten(F.collect_list("_rows").over(past)), seq_len))
+        .where(F.col("_period") == own_period)
     )
-    by = ["app", "cycle_at"]
-    windows = latest_window(merge_timeline(accepted, by), by, ["ts"], F.col("latency"), seq_len, newest=["ts", "cluster_id"])
-    return windows.where(ceil_time("ts", cycle) == F.col("cycle_at"))

@@ -22,7 +22,9 @@ def _half(kernel: int) -> int:
     return kernel // 2
 
 
-def decompose_series(df: DataFrame, series: Series, columns: Sequence[str], kernels: Sequence[int] = (25,)) -> DataFrame:
+def decompose_series(
+    df: DataFrame, series: Series, columns: Sequence[str], kernels: Sequence[int] = (25,)
+) -> DataFrame:
     """Add ``<column>_trend`` and ``<column>_seasonal``, its remainder.
 
     The trend is the mean of one centred moving average per kernel size. Beyond its ends a series repeats its end
@@ -31,21 +33,25 @@ def decompose_series(df: DataFrame, series: Series, columns: Sequence[str], kern
     halves = [_half(kernel) for kernel in kernels]
     reach = max(halves)
 
-    def trend(name: str, in_order: WindowSpec) -> Column:
-        widest = in_order.rowsBetween(-reach, reach)
-        first, last = F.first(name).over(widest), F.last(name).over(widest)
-        averages = []
-        for half in halves:
-            before_start = F.greatest(half - F.col(ROW_NO), F.lit(0))
-            after_end = F.greatest(F.col(ROW_NO) + half + 1 - F.col(SERIES_ROWS), F.lit(0))
-            inside = F.sum(name).over(in_order.rowsBetween(-half, half))
-            averages.append((inside + before_start * first + after_end * last) / (2 * half + 1))
-        return sum(averages) / len(averages)
-
-    trends = series.over(
-        df, lambda in_order: {f"{name}_trend": trend(name, in_order) for name in columns}, before=reach, after=reach
-    )
-    return trends.withColumns({f"{name}_seasonal": F.col(name) - F.col(f"{name}_trend") for name in columns})
+    def frames(in_order: WindowSpec) -> dict[str, Column]:
+        found, around = {}, {half: in_order.rowsBetween(-half, half) for half in halves}
+        for index, name in enumerate(columns):
+            found[f"_first{index}"] = F.first(name).over(around[reach])
+            found[f"_last{index}"] = F.last(name).over(around[reach])
+            found |= {f"_sum{index}_{half}": F.sum(name).over(frame) for half, frame in around.items()}
+        return found
+
+    def average(index: int, half: int) -> str:
+        before_start = f"greatest({half} - {ROW_NO}, 0) * _first{index}"
+        after_end = f"greatest({ROW_NO} + {half + 1} - {SERIES_ROWS}, 0) * _last{index}"
+        return f"(_sum{index}_{half} + {before_start} + {after_end}) / {2 * half + 1}"
+
+    trends = {
+        f"{name}_trend": F.expr(f"({' + '.join(average(index, half) for half in halves)}) / {len(halves)}")
+        for index, name in enumerate(columns)
+    }
+    parts = series.over(df, frames, before=reach, after=reach).withColumns(trends).select(*df.columns, *trends)
+    return parts.withColumns({f"{name}_seasonal": F.col(name) - F.col(f"{name}_trend") for name in columns})
 
 
 def trend_matrix(seq_len: int, kernel: int = 25) -> np.ndarray:

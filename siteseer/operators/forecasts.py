@@ -57,7 +57,9 @@ def future_timestamps(steps: DataFrame, every_seconds: int = STEP_SECONDS) -> Da
 
 def newest_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], channels: Sequence[str]) -> DataFrame:
     """Per key and ``channel``, the newest finite value as a ``history`` of one, with the ``order`` of its row."""
-    newest = [F.max(F.when(is_finite(name), F.struct(*order, F.col(name).alias("value")))).alias(name) for name in channels]
+    newest = [
+        F.max(F.when(is_finite(name), F.struct(*order, F.col(name).alias("value")))).alias(name) for name in channels
+    ]
     long = df.groupBy(*keys).agg(*newest).unpivot(list(keys), list(channels), "channel", "_newest")
     found = long.where(F.col("_newest").isNotNull()).select(*keys, "channel", "_newest.*")
     return found.withColumn("history", F.array("value")).drop("value")
@@ -80,6 +82,7 @@ def trim_forecasts(forecast_log: DataFrame, output_len: int = 10, every_seconds:
     return (
         top_rows(rows, ["run_id"], [F.desc("step")], output_len)
         .join(runs, "run_id")
-        .withColumns({"output_no": (earlier + 1).cast("int"), "stamped_epoch": F.col("_start") + earlier * every_seconds})
+        .withColumn("output_no", (earlier + 1).cast("int"))
+        .withColumn("stamped_epoch", F.col("_start") + earlier * every_seconds)
         .select("run_id", "output_no", "step", "stamped_epoch", "target_epoch", "cluster_id", "predicted_latency")
     )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteseer.functions.numbers import quoted
 from siteseer.operators.series import ROW_NO, SERIES_ROWS, Running, Series
 
 
@@ -21,17 +22,12 @@ def fill_gaps(df: DataFrame, series: Series, columns: Sequence[str]) -> DataFram
 
 
 def _fill(df: DataFrame, series: Series, columns: Sequence[str], leading: bool) -> DataFrame:
-    nearest = {}
-    for name in columns:
-        known = F.when(F.col(name).isNotNull(), F.struct(ROW_NO, F.col(name).alias("value")))
-        nearest[f"_left_{name}"] = Running("last", known)
-        nearest[f"_right_{name}"] = Running("last", known, backward=True)
-
-    def filled(name: str) -> Column:
-        left, right = F.col(f"_left_{name}"), F.col(f"_right_{name}")
-        progress = F.try_divide(F.col(ROW_NO) - left[ROW_NO], right[ROW_NO] - left[ROW_NO])
-        inner = left["value"] + (right["value"] - left["value"]) * progress
-        return F.coalesce(name, inner, left["value"], right["value"] if leading else F.lit(None))
-
-    surrounded = series.running(df, nearest)
-    return surrounded.withColumns({name: filled(name) for name in columns}).drop(*nearest, ROW_NO, SERIES_ROWS)
+    nearest, filled = {}, {}
+    for index, name in enumerate(columns):
+        left, right, value = f"_left{index}", f"_right{index}", F.col(name)
+        position = F.expr(f"if({quoted(name)} IS NULL, NULL, {ROW_NO})")
+        nearest |= {left: Running("last", value), right: Running("last", value, backward=True)}
+        nearest |= {f"{left}_at": Running("max", position), f"{right}_at": Running("min", position, backward=True)}
+        inner = f"{left} + ({right} - {left}) * try_divide({ROW_NO} - {left}_at, {right}_at - {left}_at)"
+        filled[name] = F.expr(f"coalesce({quoted(name)}, {inner}, {left}, {right if leading else 'NULL'})")
+    return series.running(df, nearest).withColumns(filled).drop(*nearest, ROW_NO, SERIES_ROWS)

@@ -55,13 +55,14 @@ def worker_sites(sites: DataFrame) -> DataFrame:
 
 
 def next_site(workers: DataFrame) -> DataFrame:
-    """Add ``next_site``, the successor in the list. The last site wraps to the first, and a lone one to itself."""
+    """Close the list of sites into a ring: add each site's ``ring_no``, the ``ring_size`` and its ``next_site``."""
     order = ["list_position", "cluster_id"]
     first = workers.agg(F.min_by("cluster_id", F.struct(*order))).scalar()
     followed = Series.of(workers, [], order).over(
         workers, lambda in_order: {"next_site": F.lead("cluster_id").over(in_order)}, after=1
     )
-    return followed.select(*workers.columns, F.coalesce("next_site", first).alias("next_site"))
+    closed = followed.withColumn("next_site", F.coalesce("next_site", first))
+    return closed.withColumnsRenamed({ROW_NO: "ring_no", SERIES_ROWS: "ring_size"})
 
 
 def lookup_running_services(latencies: DataFrame, workers: DataFrame, services: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def apply_rule(latencies: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
     """Turn ``latency``, ``cluster_type`` and ``next_site`` into ``migrate`` and ``destination``."""
     migrate = placement_rule("latency", "cluster_type", thresholds)
     decided = latencies.withColumns({"migrate": migrate, "destination": F.when(migrate, F.col("next_site"))})
-    return decided.drop("next_site")
+    return decided.drop("next_site", "ring_no", "ring_size")
 
 
 def decide_migrations(
@@ -111,7 +112,8 @@ def decisions_to_json(running: DataFrame, runs: DataFrame, thresholds: Threshold
     """
     outcome = F.when(F.bool_or(placement_rule("latency", thresholds=thresholds)), "migrate").otherwise("stay")
     outcomes = running.groupBy("run_id", "service_name").agg(outcome.alias("outcome"))
-    per_run = outcomes.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("service_name", "outcome"))).alias("_all"))
+    in_order = F.sort_array(F.collect_list(F.struct("service_name", "outcome")))
+    per_run = outcomes.groupBy("run_id").agg(in_order.alias("_all"))
     return runs.join(per_run, "run_id", "left").select(
         "run_id",
         F.coalesce(F.array_size("_all"), F.lit(0)).alias("services"),

@@ -91,7 +91,8 @@ def latest_run(
             )
         ),
     )
-    questions = F.array(sweep("started", floor_div(asked, age), asked), sweep("unexpired", floor_div(asked, age), -asked))
+    period = floor_div(asked, age)
+    questions = F.array(sweep("started", period, asked), sweep("unexpired", period, -asked))
     export_events = exports.select("app", "run_at").distinct().select("*", F.inline(questions))
     events = union_frames([run_events, export_events])
 
@@ -146,6 +147,7 @@ def recommend_node(
     """At each check, take the newest of ``runs`` since the last one and name its best host if that is good enough."""
     due = runs.withColumn("check_at", ceil_time(F.timestamp_millis("start_time"), every_seconds))
     newest = top_rows(due, ["check_at"], [F.desc("start_time"), F.asc("run_id")], 1)
+    hosts = hosts.groupBy("node_index").agg(F.min("hostname").alias("hostname"))
     return (
         newest.join(best_node(node_scores(newest)), "run_id", "left")
         .withColumn("recommend", F.coalesce(F.col("max_score") > service_level, F.lit(False)))

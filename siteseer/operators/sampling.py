@@ -7,7 +7,7 @@ Windows multiply the data by their length, so they are built after the last shuf
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -89,14 +89,15 @@ def node_windows(
     seq_len: int,
     pred_len: int = 0,
     split: Split = DEFAULT_SPLIT,
+    pack: Callable[..., Column] = F.array,
 ) -> DataFrame:
     """The windows of every node, named by ``origin_id``, the last input's reading, and labelled with ``split_name``.
 
-    One channel name gives arrays of numbers; a list of names gives arrays of rows.
+    One channel name gives arrays of numbers; a list of names gives arrays of rows, each built by ``pack``.
     """
     single = isinstance(channels, str)
     rows, nodes = node_series(readings, [channels] if single else channels)
-    packed = rows.select("node", *READING_ORDER, (F.col(channels) if single else F.array(*channels)).alias("_value"))
+    packed = rows.select("node", *READING_ORDER, (F.col(channels) if single else pack(*channels)).alias("_value"))
     windows = cut_windows(packed, nodes, F.col("_value"), seq_len, pred_len)
     targets = ["future", split.of_window(pred_len).alias("split_name")] if pred_len else []
     return windows.select(F.col("reading_id").alias("origin_id"), "node", "history", *targets)
@@ -108,10 +109,13 @@ def channel_of(rows: Column | str, index: Column | int) -> Column:
 
 
 def by_channel(windows: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """Turn each window of rows into one window of numbers per ``channel``."""
-    named = windows.select("*", F.posexplode(F.lit(list(channels))).alias("_index", "channel"))
-    parts = [name for name in ("history", "future") if name in windows.columns]
-    return named.withColumns({name: channel_of(name, F.col("_index")) for name in parts}).drop("_index")
+    """Turn each window whose rows are structs into one window of numbers per ``channel``."""
+    parts = [part for part in ("history", "future") if part in windows.columns]
+    others = [name for name in windows.columns if name not in parts]
+    each = [
+        F.struct(F.lit(name).alias("channel"), *[F.col(part)[name].alias(part) for part in parts]) for name in channels
+    ]
+    return windows.select(*others, F.inline(F.array(*each)))
 
 
 def latest_window(
@@ -154,16 +158,11 @@ def seq2seq_windows(
         raise ValueError("The label rows are the end of the input rows, so there cannot be more of them.")
     marks = F.array(*time_features("ts", frequency).values())
     packed = rows.withColumn("_row", F.struct(F.array(*channels).alias("values"), marks.alias("marks")))
-    spans = series.over(
-        packed.drop(*channels),
-        lambda in_order: {"_span": F.collect_list("_row").over(in_order.rowsBetween(1 - seq_len, pred_len))},
-        before=seq_len - 1,
-        after=pred_len,
-    ).where(F.size("_span") == seq_len + pred_len)
-    encoder = F.slice("_span", 1, seq_len)
-    decoder = F.slice("_span", seq_len - label_len + 1, label_len + pred_len)
+    windows = cut_windows(packed.drop(*channels), series, F.col("_row"), seq_len, pred_len)
+    encoder = F.col("history")
+    decoder = F.concat(F.slice("history", seq_len - label_len + 1, label_len), "future")
     parts = {"x": encoder["values"], "y": decoder["values"], "x_marks": encoder["marks"], "y_marks": decoder["marks"]}
-    return spans.withColumns({"window_no": F.col(ROW_NO) - (seq_len - 1), **parts}).drop("_row", "_span")
+    return windows.withColumns({"window_no": F.col(ROW_NO) - (seq_len - 1), **parts}).drop("_row", "history", "future")
 
 
 def next_step_samples(
@@ -192,7 +191,7 @@ def next_step_samples(
 
 
 def split_chronological(df: DataFrame, series: Series, test: float = 0.2, val: float = 0.1) -> DataFrame:
-    """Add ``split_name``: the last ``test`` share of a series tests, and the last ``val`` share of the rest validates."""
+    """Add ``split_name``: the last ``test`` share of a series tests, the last ``val`` share of the rest validates."""
     test_start = share(SERIES_ROWS, 1 - test)
     position = F.col(ROW_NO)
     name = F.when(position < share(test_start, 1 - val), "train").when(position < test_start, "val").otherwise("test")
@@ -206,7 +205,11 @@ def split_with_lookback(numbered: DataFrame, seq_len: int = 10, split: Split = D
     with fewer training rows than that are dropped.
     """
     train_end, test_start, test_end = split.bounds()
-    spans = {"train": (0, train_end), "val": (train_end - seq_len, test_start), "test": (test_start - seq_len, test_end)}
+    spans = {
+        "train": (0, train_end),
+        "val": (train_end - seq_len, test_start),
+        "test": (test_start - seq_len, test_end),
+    }
     position = F.col(ROW_NO)
     names = F.array(*[F.when((position >= start) & (position < end), name) for name, (start, end) in spans.items()])
     labelled = numbered.where(train_end >= seq_len).withColumn("split_name", F.explode(names))

@@ -11,9 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteseer.functions import windows as window_functions
 from siteseer.functions.numbers import as_column
-from siteseer.functions.windows import VARIANCE_FLOOR
+from siteseer.functions.windows import VARIANCE_FLOOR, elements, weighted_sum, window_mean
 from siteseer.operators.series import ROW_NO, Series
 
 FeatureMode = Literal["all_to_all", "all_to_target", "target_only"]
@@ -44,18 +43,19 @@ def fit_minmax(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
     )
 
 
-def _range(index: int, min_range: float) -> Column:
+def minmax_range(index: int, min_range: float = 0.0) -> Column:
+    """The divisor for entry ``index`` of a row's bounds. It is 1 for a constant measure, which is only shifted."""
     width = F.col("scale_max")[index] - F.col("scale_min")[index]
     return F.when((width == 0) | (F.abs(width) < min_range), 1.0).otherwise(width)
 
 
 def minmax_scaled(value: Column | str, index: int, min_range: float = 0.0) -> Column:
-    """A value scaled by entry ``index`` of its row's bounds, without clipping. A constant measure is only shifted."""
-    return (as_column(value) - F.col("scale_min")[index]) / _range(index, min_range)
+    """A value scaled by entry ``index`` of its row's bounds, without clipping."""
+    return (as_column(value) - F.col("scale_min")[index]) / minmax_range(index, min_range)
 
 
 def minmax_restored(value: Column | str, index: int, min_range: float = 0.0) -> Column:
-    return as_column(value) * _range(index, min_range) + F.col("scale_min")[index]
+    return as_column(value) * minmax_range(index, min_range) + F.col("scale_min")[index]
 
 
 def minmax_scale(df: DataFrame, keys: Sequence[str], columns: Sequence[str], bounds: DataFrame) -> DataFrame:
@@ -104,17 +104,15 @@ class StandardScaler:
 
 
 def instance_norm(
-    windows: DataFrame, subtract_last: bool = False, weight: float = 1.0, bias: float = 0.0
+    windows: DataFrame, seq_len: int, subtract_last: bool = False, weight: float = 1.0, bias: float = 0.0
 ) -> DataFrame:
     """Normalise each ``history`` by its own ``centre`` and ``spread``, which removes drift between windows."""
-    mean = F.col("_mean")
-    squares = F.aggregate("history", F.lit(0.0), lambda subtotal, value: subtotal + (value - mean) * (value - mean))
-    statistics = {
-        "centre": F.element_at("history", -1) if subtract_last else mean,
-        "spread": F.sqrt(squares / F.size("history") + VARIANCE_FLOOR),
-    }
-    normalised = F.transform("history", lambda value: (value - F.col("centre")) / F.col("spread") * weight + bias)
-    with_mean = windows.withColumn("_mean", window_functions.mean("history"))
+    values = elements("history", seq_len)
+    variance = weighted_sum([f"pow({value} - _mean, 2)" for value in values], [1 / seq_len] * seq_len)
+    centre = F.expr(values[-1] if subtract_last else "_mean")
+    statistics = {"centre": centre, "spread": F.sqrt(variance + VARIANCE_FLOOR)}
+    normalised = F.array(*[weighted_sum([f"({value} - centre) / spread", "1"], [weight, bias]) for value in values])
+    with_mean = windows.withColumn("_mean", window_mean("history", seq_len))
     return with_mean.withColumns(statistics).withColumn("normalised", normalised).drop("_mean")
 
 
@@ -140,7 +138,8 @@ def is_among_earliest(df: DataFrame, order: Sequence[str], fraction: float) -> C
     bracket = df.where(leading.between(low, high)).select(*order)
     position = wanted - 1 - df.where(leading < low).count()
     last = Series.of(bracket, [], order).number(bracket).where(F.col(ROW_NO) == position)
-    return F.struct(*order) <= last.select(F.struct(*order)).scalar()
+    (boundary,) = last.select(*order).toArrow().to_pylist()
+    return F.struct(*order) <= F.struct(*[F.lit(value).alias(name) for name, value in boundary.items()])
 
 
 def fit_vocabulary(df: DataFrame, column: str) -> DataFrame:

@@ -154,6 +154,7 @@ class Series:
         group = [*self.keys, *by]
         if self.long_keys is None:
             return df.withColumns({name: total.over(Window.partitionBy(*group)) for name, total in totals.items()})
+        df = materialize(df)
         summary = df.groupBy(*group).agg(*[total.alias(name) for name, total in totals.items()])
         return join_null_safe(df, summary, group)
 
@@ -170,7 +171,7 @@ class Series:
             return on_short(self._number_short(df))
         if not self.keys:
             return on_long(self._number_long(df.withColumn(SERIES_ID, F.lit(0)))).drop(SERIES_ID, BLOCK)
-        tagged = join_null_safe(df, F.broadcast(self.long_keys), self.keys)
+        tagged = materialize(join_null_safe(df, F.broadcast(self.long_keys), self.keys))
         short = self._number_short(tagged.where(F.col(SERIES_ID).isNull()).drop(SERIES_ID))
         long = self._number_long(tagged.where(F.col(SERIES_ID).isNotNull()))
         return on_short(short).unionByName(on_long(long).drop(SERIES_ID, BLOCK))

@@ -38,7 +38,8 @@ class TrainingData:
     def of(cls, readings: DataFrame, channels: Sequence[str], shape: WindowShape = DEFAULT_SHAPE) -> TrainingData:
         rows, nodes = node_series(readings, channels)
         train_end, _, _ = shape.split.bounds()
-        return cls(rows, nodes, shape, StandardScaler.fit(nodes.number(rows).where(F.col(ROW_NO) < train_end), channels))
+        scaler = StandardScaler.fit(nodes.number(rows).where(F.col(ROW_NO) < train_end), channels)
+        return cls(rows, nodes, shape, scaler)
 
     def windows(self, *splits: str, scaled: bool = True, leading: Sequence[Column] = ()) -> DataFrame:
         """The windows of the named splits. Each of their rows holds the ``leading`` values and then the channels."""

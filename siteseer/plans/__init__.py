@@ -26,7 +26,7 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def reference_sql(query: str) -> str | None:
+def sql_statement(query: str) -> str | None:
     """The SQL statement of what a query returns, or None if it has none."""
     file = resources.files(__name__) / "sql" / f"{query}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

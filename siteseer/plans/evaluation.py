@@ -22,7 +22,8 @@ def _logged_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _test_windows(spark: SparkSession, folder: str, channels: str | tuple[str, ...]) -> DataFrame:
-    windows = sampling.node_windows(read_table(spark, folder, "node_series"), channels, SEQ_LEN, PRED_LEN)
+    readings = read_table(spark, folder, "node_series")
+    windows = sampling.node_windows(readings, channels, SEQ_LEN, PRED_LEN, pack=F.struct)
     return windows.where(F.col("split_name") == "test")
 
 
@@ -56,7 +57,8 @@ def forecast_decision_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation scores of the last-value forecast on the test windows, per step and averaged over channels."""
     test = _test_windows(spark, folder, CHANNELS)
-    windows = sampling.by_channel(materialize(test.select(F.slice("history", -1, 1).alias("history"), "future")), CHANNELS)
+    last_inputs = materialize(test.select(F.slice("history", -1, 1).alias("history"), "future"))
+    windows = sampling.by_channel(last_inputs, CHANNELS)
     return evaluation.forecast_corr(forecasts.explode_forecast(forecast_naive(windows, PRED_LEN)))
 
 

@@ -57,15 +57,16 @@ def seq2seq_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def decoder_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """A decoder's start sequence for every window: six known values, then three placeholders of each kind."""
-    fills = {"with_zeros": 0.0, "with_ones": 1.0, "with_mean": windows.mean("history")}
+    fills = {"with_zeros": 0.0, "with_ones": 1.0, "with_mean": windows.window_mean("history", SHORT_WINDOW)}
     starts = [windows.decoder_input("history", 6, 3, fill).alias(name) for name, fill in fills.items()]
     return sampling.node_windows(_readings(spark, folder), TARGET, SHORT_WINDOW).select("origin_id", "node", *starts)
 
 
 def window_instance_norm(spark: SparkSession, folder: str) -> DataFrame:
     """Every window and channel normalised by its own statistics, which are kept for scaling forecasts back."""
-    samples = sampling.by_channel(sampling.node_windows(_readings(spark, folder), CHANNELS, SHORT_WINDOW), CHANNELS)
-    return scaling.instance_norm(samples).select("origin_id", "channel", "node", "centre", "spread", "normalised")
+    samples = sampling.node_windows(_readings(spark, folder), CHANNELS, SHORT_WINDOW, pack=F.struct)
+    normalised = scaling.instance_norm(sampling.by_channel(samples, CHANNELS), SHORT_WINDOW)
+    return normalised.select("origin_id", "channel", "node", "centre", "spread", "normalised")
 
 
 def window_patches(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteseer.jobs import linear_models
+from siteseer.models import smoothing
 from siteseer.models.arima import Arima
 from siteseer.models.boosting import BoostedTrees
 from siteseer.models.dense import DenseShape
-from siteseer.models import smoothing
 from siteseer.operators import forecasts, sampling
 from siteseer.operators.forecasts import explode_forecast
 from siteseer.operators.sampling import READING_ORDER
 from siteseer.schema import CHANNELS, TARGET
-from siteseer.session import local_frame, scratch_folder
+from siteseer.session import local_frame, scratch_folder, shuffle_partitions
 from siteseer.sources.registry import fetch_usable
 from siteseer.sources.tables import read_table, read_tables
 
@@ -30,8 +30,9 @@ SEASON = 24
 def _newest(spark: SparkSession, folder: str, channels: Sequence[str], rows: int, min_rows: int) -> DataFrame:
     """Each node's newest window, once per channel."""
     readings = sampling.usable_readings(read_table(spark, folder, "node_series"), channels)
-    windows = sampling.latest_window(readings, ["node"], READING_ORDER, F.array(*channels), rows, min_rows)
-    return sampling.by_channel(windows, channels)
+    windows = sampling.latest_window(readings, ["node"], READING_ORDER, F.struct(*channels), rows, min_rows)
+    # The windows are small but costly to fit, so they are dealt out instead of being merged into few partitions.
+    return sampling.by_channel(windows.repartition(shuffle_partitions(spark)), channels)
 
 
 def _without_model(spark: SparkSession, values: Sequence[str]) -> DataFrame:
@@ -43,7 +44,8 @@ def forecast_naive(spark: SparkSession, folder: str) -> DataFrame:
     """The baseline: every node's newest value of each channel, repeated over ten 30-second steps."""
     newest = forecasts.newest_values(read_table(spark, folder, "node_series"), ["node"], READING_ORDER, CHANNELS)
     steps = explode_forecast(smoothing.forecast_naive(newest.where(F.col("node").isNotNull()), 10))
-    return forecasts.future_timestamps(steps).select("node", "channel", "step", "forecast_ts", "target_epoch", "prediction")
+    stamped = forecasts.future_timestamps(steps)
+    return stamped.select("node", "channel", "step", "forecast_ts", "target_epoch", "prediction")
 
 
 def forecast_linear(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +95,7 @@ def global_forecast_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_smoothing(spark: SparkSession, folder: str) -> DataFrame:
-    """Exponential smoothing with a trend along each node's whole series, forecasting one and ten steps from each row."""
+    """Exponential smoothing with a trend along each node's series, forecasting one and ten steps from each row."""
     rows, nodes = sampling.node_series(read_table(spark, folder, "node_series"), [TARGET])
     states = smoothing.Smoothing(alpha=0.5, beta=0.1).along(rows, nodes, TARGET)
     ahead = [(F.col("level") + steps * F.col("trend")).alias(f"forecast_{steps}") for steps in (1, 10)]

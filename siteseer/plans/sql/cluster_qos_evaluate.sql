@@ -50,4 +50,4 @@ SELECT cluster_id, version_no, count(*) AS samples, avg(abs(estimate - truth)) A
     avg((estimate - truth) ^ 2) AS mse, if(var_pop(truth) < 1e-12, NULL, 1 - mse / var_pop(truth)) AS r2
 FROM scored
 WHERE sample_no >= train_samples
-GROUP BY cluster_id, version_no
+GROUP BY model_id, cluster_id, version_no

@@ -37,7 +37,8 @@ attached AS (
 cells AS (
     SELECT *
     FROM (
-        SELECT row_id, app, run_at, cluster_id, row_number() OVER (PARTITION BY app, run_at, cluster_id ORDER BY row_id) AS pos,
+        SELECT row_id, app, run_at, cluster_id,
+            row_number() OVER (PARTITION BY app, run_at, cluster_id ORDER BY row_id) AS pos,
             node_cpu_usage, node_mem_usage, pipelines_server_cpu_usage, pipelines_server_mem_usage
         FROM attached
     ) UNPIVOT INCLUDE NULLS (val FOR col IN (

@@ -25,7 +25,8 @@ workers AS (
 ),
 decided AS (
     SELECT l.*, l.app || ' - ' || w.display_name AS service_name, w.cluster_type,
-        coalesce(cluster_type = 'edge' AND latency > 0.2 OR cluster_type = 'cloud' AND latency < 0.045, false) AS migrate,
+        coalesce(cluster_type = 'edge' AND latency > 0.2 OR cluster_type = 'cloud' AND latency < 0.045, false)
+            AS migrate,
         CASE WHEN migrate THEN w.next_site END AS destination
     FROM latencies l JOIN workers w ON w.site_id = l.cluster_id
     WHERE EXISTS (

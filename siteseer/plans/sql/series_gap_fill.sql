@@ -12,7 +12,8 @@ WITH readings AS (
 cells AS (
     SELECT *
     FROM (
-        SELECT reading_id, node, row_number() OVER (PARTITION BY node ORDER BY ts, reading_id) AS pos,
+        SELECT reading_id, node,
+            row_number() OVER (PARTITION BY node ORDER BY ts, reading_id) AS pos,
             cpu_usage, mem_usage, net_rate, request_rate, prediction_time
         FROM readings
     ) UNPIVOT INCLUDE NULLS (val FOR col IN (

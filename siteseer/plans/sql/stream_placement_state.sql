@@ -1,9 +1,7 @@
 -- Each application's way along the ring of sites.
 WITH RECURSIVE means AS (
-    SELECT to_timestamp(epoch_us(ts) // 300000000 * 300) AS window_start, app,
-        coalesce(cluster_id, 'no_cluster') AS cluster_id, count(*) AS readings,
-        avg(pipelines_status_realtime_pipeline_latency) AS avg_latency,
-        max(pipelines_status_realtime_pipeline_latency) AS max_latency
+    SELECT to_timestamp(epoch_us(ts) // 300000000 * 300) AS window_start, app, cluster_id,
+        avg(pipelines_status_realtime_pipeline_latency) AS avg_latency
     FROM telemetry
     WHERE isfinite(pipelines_status_realtime_pipeline_latency)
     GROUP BY 1, 2, 3
@@ -17,7 +15,8 @@ workers AS (
 ),
 options AS (
     SELECT app, window_start, cluster_id, avg_latency AS latency,
-        coalesce(cluster_type = 'edge' AND latency > 0.2 OR cluster_type = 'cloud' AND latency < 0.045, false) AS migrate,
+        coalesce(cluster_type = 'edge' AND latency > 0.2 OR cluster_type = 'cloud' AND latency < 0.045, false)
+            AS migrate,
         if(migrate, next_site, NULL) AS destination,
         dense_rank() OVER (PARTITION BY app ORDER BY window_start) AS window_no
     FROM means JOIN workers ON site_id = cluster_id

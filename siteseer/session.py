@@ -22,6 +22,7 @@ def build_session(name: str = "siteseer") -> SparkSession:
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the Python line of every column expression makes building a plan several times slower.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
@@ -67,6 +68,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """:func:`materialize` as Parquet, for bulky rows: readers skip unused columns, and joins see the true size."""
+    folder = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[object]], columns: str) -> DataFrame:
     """A few rows from this process, such as fitted weights, as a table. Passed as Arrow they need no Python task."""
     schema = StructType.fromDDL(columns)

@@ -37,7 +37,7 @@ def layouts(spec: TelemetrySpec = DEFAULT_SPEC) -> dict[str, list[str]]:
 
 
 def scan_folder(spark: SparkSession, folder: str, app: str | None = None) -> DataFrame:
-    """The ``.csv`` files anywhere under ``folder``. Unless ``app`` is given, the top subfolder names the application."""
+    """The ``.csv`` files anywhere under ``folder``. Without ``app``, the top subfolder names the application."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.csv")
     return _as_file_table(reader.load(_existing(spark, folder)), folder, app)
 
@@ -111,7 +111,8 @@ def _data_lines(files: DataFrame) -> DataFrame:
 
 def header_verdict(spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR) -> Column:
     """The name of a file's layout, or ``unreadable``, ``empty`` or ``other``."""
-    known = F.create_map(*[F.lit(text) for name, names in layouts(spec).items() for text in (separator.join(names), name)])
+    headers = {separator.join(names): name for name, names in layouts(spec).items()}
+    known = F.map_from_arrays(F.lit(list(headers)), F.lit(list(headers.values())))
     text = F.col("file_text")
     layout = F.coalesce(known[F.trim(_first_line())], F.lit("other"))
     return F.when(text.isNull(), "unreadable").when(text == "", "empty").otherwise(layout)

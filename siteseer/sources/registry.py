@@ -32,9 +32,12 @@ def _eligible(models: DataFrame, version: int | None, stage: str | None) -> Data
     return models if stage is None else models.where(F.col("stage") == stage)
 
 
-def resolve_models(models: DataFrame, key: str, version: int | None = None, stage: str | None = PRODUCTION) -> DataFrame:
+def resolve_models(
+    models: DataFrame, key: str, version: int | None = None, stage: str | None = PRODUCTION
+) -> DataFrame:
     """One model per ``key``: the pinned ``version``, else the highest in ``stage``, else the highest of all."""
-    return top_rows(_eligible(models, version, stage), [key], [F.desc("version_no"), F.desc("model_id")], 1).drop("rank")
+    newest_first = [F.desc("version_no"), F.desc("model_id")]
+    return top_rows(_eligible(models, version, stage), [key], newest_first, 1).drop("rank")
 
 
 def fetch_model(models: DataFrame, name: str, version: int | None = None, stage: str | None = PRODUCTION) -> Row | None:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteseer.functions.clock import seconds_between
 from siteseer.functions.quality import DEFAULT_THRESHOLDS, Thresholds
 from siteseer.operators import placement
 from siteseer.schema import CYCLE_SECONDS
@@ -30,29 +31,40 @@ def current_sites(decisions: DataFrame) -> DataFrame:
     return decisions.groupBy("app").agg(F.max_by(F.coalesce("destination", "cluster_id"), "window_start").alias("site"))
 
 
-def follow_moves(candidates: DataFrame) -> DataFrame:
-    """Of the would-be decisions for every cluster and window, keep those for the cluster the application is on.
+def follow_moves(means: DataFrame, ring: DataFrame, thresholds: Thresholds, seconds: int) -> DataFrame:
+    """Decide each window by the mean latency of the cluster that the application is on.
 
-    It starts on ``site`` or, where that is null, on the first cluster of its first window. The rows, already reduced
-    to one per window and cluster, pass by in order and only the current site is held in memory.
+    It starts on its ``site`` or, where that is null, on the first cluster of its first window. Since it advances by at
+    most one site per window, rows further along the ring cannot matter and are removed in parallel. What is left to
+    walk through in order depends on the time span alone, not on how much the application reports.
     """
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_app = site = decided = None
-        for batch in batches:
-            names = ("app", "site", "cluster_id", "destination")
-            rows = zip(batch["window_start"].cast(pa.int64()).to_pylist(), *[batch[name].to_pylist() for name in names])
-            kept = []
-            for window, app, start_site, cluster, destination in rows:
-                if app != current_app:
-                    current_app, site, decided = app, cluster if start_site is None else start_site, None
-                kept.append(cluster == site and window != decided)
-                if kept[-1]:
-                    site, decided = site if destination is None else destination, window
-            yield batch.filter(kept)
-
-    ordered = candidates.repartition("app").sortWithinPartitions(*_KEY, "cluster_id").select(*_DECISION, "site")
-    return ordered.mapInArrow(walk, ordered.schema).drop("site")
+    on_ring = means.join(ring, "cluster_id")
+    starts = on_ring.groupBy("app").agg(
+        F.min("window_start").alias("_since"),
+        F.coalesce(F.max("site"), F.min(F.struct("window_start", "cluster_id"))["cluster_id"]).alias("site"),
+    )
+    placed = starts.join(ring.select(F.col("cluster_id").alias("site"), F.col("ring_no").alias("_start_no")), "site")
+    moves_away = F.pmod(F.col("ring_no") - F.col("_start_no"), F.col("ring_size"))
+    windows_passed = seconds_between("_since", "window_start") / seconds
+    reachable = on_ring.drop("site").join(placed, "app").where(moves_away <= windows_passed)
+    candidates = placement.apply_rule(reachable, thresholds).select(*_DECISION, "site")
+    ordered = candidates.repartition("app").sortWithinPartitions(*_KEY)
+    return ordered.mapInArrow(_keep_current, ordered.schema).drop("site")
+
+
+def _keep_current(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current_app = site = decided = None
+    for batch in batches:
+        names = ("app", "site", "cluster_id", "destination")
+        rows = zip(batch["window_start"].cast(pa.int64()).to_pylist(), *[batch[name].to_pylist() for name in names])
+        kept = []
+        for window, app, start_site, cluster, destination in rows:
+            if app != current_app:
+                current_app, site, decided = app, start_site, None
+            kept.append(cluster == site and window != decided)
+            if kept[-1]:
+                site, decided = site if destination is None else destination, window
+        yield batch.filter(kept)
 
 
 def track_placement(
@@ -67,29 +79,28 @@ def track_placement(
     """Keep in ``decisions`` one row per application and window in which its current cluster reported."""
     latencies = Table(telemetry.sparkSession, f"{output}/latencies", [*_KEY, "cluster_id"])
     decisions = Table(telemetry.sparkSession, f"{output}/decisions", _KEY)
-    ring = placement.next_site(placement.worker_sites(sites)).select("cluster_id", "cluster_type", "next_site")
+    ring = materialize(placement.next_site(placement.worker_sites(sites)))
 
     def standing() -> DataFrame:
         return decisions.read().where(~F.col("withdrawn")).drop("withdrawn")
 
     def decide(means: DataFrame) -> DataFrame:
-        return follow_moves(placement.apply_rule(means.join(ring, "cluster_id"), thresholds))
+        return follow_moves(means, ring, thresholds, seconds).withColumn("withdrawn", F.lit(False))
 
-    def handle(batch: DataFrame, tag: str) -> None:
-        changed = write_once(latencies, batch, tag)
-        if not decisions.exists():
-            first = decide(changed.withColumn("site", F.lit(None).cast("string")))
-            write_once(decisions, first.withColumn("withdrawn", F.lit(False)), tag)
-            return
+    def revise(changed: DataFrame) -> DataFrame:
         replay = changed.groupBy("app").agg(F.min("window_start").alias("_from"))
         is_replayed = F.col("window_start") >= F.col("_from")
         earlier = standing().join(replay, "app")
         resumed = replay.join(current_sites(earlier.where(~is_replayed)), "app", "left")
-        redone = materialize(decide(latencies.read().join(resumed, "app").where(is_replayed)))
+        redone = materialize(decide(materialize(latencies.read().join(resumed, "app").where(is_replayed))))
         dropped = earlier.where(is_replayed).join(redone, list(_KEY), "left_anti").select(*_DECISION)
-        revised = redone.withColumn("withdrawn", F.lit(False)).unionByName(dropped.withColumn("withdrawn", F.lit(True)))
-        write_once(decisions, revised, tag)
+        return redone.unionByName(dropped.withColumn("withdrawn", F.lit(True)))
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        changed = write_once(latencies, batch, tag)
+        unplaced = changed.withColumn("site", F.lit(None).cast("string"))
+        write_once(decisions, revise(changed) if decisions.exists() else decide(unplaced), tag)
 
-    updates = windowed_latency(telemetry, seconds, lateness)
+    updates = windowed_latency(telemetry.where(F.col("cluster_id").isNotNull()), seconds, lateness)
     means = updates.select(*_KEY, "cluster_id", F.col("avg_latency").alias("latency"))
     return StreamJob(start(means, output, handle, every_seconds, "update"), standing)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +13,25 @@ from siteseer.functions.clock import floor_div
 from siteseer.functions.numbers import finite
 from siteseer.functions.quality import sla_breach
 from siteseer.operators.runs import ANALYSED, OPERATIONS, WORST_CLUSTER, has_param
+from siteseer.session import materialize
 from siteseer.sources.store import Table
-from siteseer.streaming.runner import StreamJob, start, with_lateness, write_once
+from siteseer.streaming.runner import StreamJob, near_in_time, start, with_lateness, write_once
 
 Sensor = Callable[[DataFrame], DataFrame]
 
+_STEP = ["run_id", "step"]
+
 
 def first_deliveries(forecast_log: DataFrame, lateness: str | None = None) -> DataFrame:
     """Each run and step the first time it arrives. Without ``lateness`` a step is remembered for good."""
-    stream, key = with_lateness(forecast_log, "logged_at", lateness), ["run_id", "step"]
-    return stream.dropDuplicates(key) if lateness is None else stream.dropDuplicatesWithinWatermark(key)
+    # Streaming deduplication has no map-side step, so all copies of a step would otherwise meet in one task.
+    stream = with_lateness(forecast_log.mapInArrow(_drop_nearby_copies, forecast_log.schema), "logged_at", lateness)
+    return stream.dropDuplicates(_STEP) if lateness is None else stream.dropDuplicatesWithinWatermark(_STEP)
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(~batch.select(_STEP).to_pandas().duplicated().to_numpy())
 
 
 def handle_once(
@@ -29,7 +40,7 @@ def handle_once(
     """Append every forecast step to ``handled`` exactly once, however often its file is delivered."""
     handled = Table(forecast_log.sparkSession, f"{output}/handled")
     steps = first_deliveries(forecast_log, lateness)
-    return StreamJob(start(steps, output, lambda batch, tag: write_once(handled, batch, tag), every_seconds), handled.read)
+    return StreamJob(start(steps, output, partial(write_once, handled), every_seconds), handled.read)
 
 
 def await_results(
@@ -46,27 +57,29 @@ def await_results(
     A run is listed as timed out as soon as it is seen and revised when its results turn up, so that neither a quiet
     stream nor a late file holds back or falsifies an outcome.
     """
-    outcomes = Table(runs.sparkSession, f"{output}/outcomes", ["run_id"])
-    starts = runs.where(F.col("run_name") == team).select("run_id", F.timestamp_millis("start_time").alias("started_at"))
+    outcomes = Table(runs.sparkSession, f"{output}/outcomes", ["run_id", "started_at"])
+    started_at = F.timestamp_millis("start_time").alias("started_at")
+    starts = runs.where(F.col("run_name") == team).select("run_id", started_at)
     arrivals = first_deliveries(forecast_log.select("run_id", "step", "logged_at"), lateness)
     deadline = F.col("started_at") + F.expr(f"INTERVAL {int(timeout_seconds)} SECONDS")
     in_time = (F.col("run_id") == F.col("_run_id")) & F.col("logged_at").between(F.col("started_at"), deadline)
     waited = floor_div(F.unix_micros("logged_at") - F.unix_micros("started_at"), 1000).alias("wait_ms")
-    matches = with_lateness(starts, "started_at", lateness).join(arrivals.withColumnRenamed("run_id", "_run_id"), in_time)
+    waiting = with_lateness(starts, "started_at", lateness)
+    matches = waiting.join(arrivals.withColumnRenamed("run_id", "_run_id"), in_time)
     events = matches.select("run_id", "started_at", waited).unionByName(starts, allowMissingColumns=True)
 
     def handle(batch: DataFrame, tag: str) -> None:
         tallies = batch.withColumn("steps_received", F.col("wait_ms").isNotNull().cast("long"))
-        tallies = tallies.withColumn("_new", F.lit(True))
         if outcomes.exists():
-            tallies = tallies.unionByName(outcomes.read(), allowMissingColumns=True)
-        merged = tallies.groupBy("run_id", "started_at").agg(
+            tallies = materialize(tallies)
+            nearby = outcomes.read().where(near_in_time(tallies, 0, "started_at")).drop("outcome")
+            tallies = tallies.unionByName(nearby.join(tallies, "run_id", "left_semi"))
+        merged = tallies.groupBy(*outcomes.keys).agg(
             F.when(F.sum("steps_received") > 0, "ready").otherwise("timed out").alias("outcome"),
             F.sum("steps_received").alias("steps_received"),
             F.min("wait_ms").alias("wait_ms"),
-            F.bool_or("_new").alias("_new"),
         )
-        write_once(outcomes, merged.where("_new").drop("_new"), tag)
+        write_once(outcomes, merged, tag)
 
     return StreamJob(start(events, output, handle, every_seconds), outcomes.read)
 

@@ -6,6 +6,8 @@ single readings, the readings are kept in a table instead, and each batch recomp
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,9 @@ def ingest_exports(files: DataFrame, output: str, every_seconds: int | None = No
     return StreamJob(start(files, output, handle, every_seconds), readings.read)
 
 
-def track_cluster_cpu(samples: DataFrame, output: str, seconds: int = 60, every_seconds: int | None = None) -> StreamJob:
+def track_cluster_cpu(
+    samples: DataFrame, output: str, seconds: int = 60, every_seconds: int | None = None
+) -> StreamJob:
     """Keep in ``usage`` the cores that each cluster spends in user mode, per window of ``seconds``."""
     points = Table(samples.sparkSession, f"{output}/points")
     usage = Table(samples.sparkSession, f"{output}/usage", ["window_start", "cluster_id"])
@@ -87,8 +91,7 @@ def track_cluster_latency(
     """Keep in ``latencies`` the mean and maximum latency per application, cluster and window of ``seconds``."""
     latencies = Table(telemetry.sparkSession, f"{output}/latencies", ["window_start", "app", "cluster_id"])
     updates = windowed_latency(telemetry, seconds, lateness)
-    query = start(updates, output, lambda batch, tag: write_once(latencies, batch, tag), every_seconds, "update")
-    return StreamJob(query, latencies.read)
+    return StreamJob(start(updates, output, partial(write_once, latencies), every_seconds, "update"), latencies.read)
 
 
 def forecast_latency(
@@ -111,8 +114,8 @@ def forecast_latency(
         return cycles.withColumn("cycle_at", F.timestamp_micros("cycle_at"))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        partial = batch.groupBy("app", "cluster_id", "ts").agg(F.sum("latency").alias("total"), F.count("*").alias("n"))
-        news = write_once(sums, partial, tag)
+        totals = batch.groupBy("app", "cluster_id", "ts").agg(F.sum("latency").alias("total"), F.count("*").alias("n"))
+        news = write_once(sums, totals, tag)
         nearby = sums.read().where(near_in_time(news, lookback))
         means = nearby.groupBy("app", "cluster_id", "ts").agg((F.sum("total") / F.sum("n")).alias("latency"))
         touched = in_cycles(means).join(in_cycles(news).select(*by).distinct(), by, "left_semi")

@@ -223,12 +223,14 @@ class Maker:
         columns = zip([*CLUSTERS, "unknown"], [*NAMES, "Dock"], [*descriptions, " Worker cluster"], strict=True)
         kinds = ["edge", "cloud", "edge", "Edge", None, "edge"]
         return [
-            {"site_id": site, "list_position": 3 * i, "display_name": name, "description": text, "cluster_type": kinds[i]}
+            {"site_id": site, "list_position": 3 * i, "cluster_type": kinds[i]}
+            | {"display_name": name, "description": text}
             for i, (site, name, text) in enumerate(columns)
         ]
 
     def deployed_services(self) -> list[dict]:
-        names = [(site, f"{app} - {name}") for site, name in zip([*CLUSTERS, "unknown"], [*NAMES, "Dock"]) for app in APPS]
+        sites = zip([*CLUSTERS, "unknown"], [*NAMES, "Dock"], strict=True)
+        names = [(site, f"{app} - {name}") for site, name in sites for app in APPS]
         names += [names[0], ("a", None), ("B", "CAM - Dock"), ("gone", "cam - Dock")]
         return self.repeated(
             [{"service_id": f"s{i}", "site_id": site, "service_name": name} for i, (site, name) in enumerate(names)]

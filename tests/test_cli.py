@@ -53,12 +53,14 @@ def test_times_and_selections_are_read_from_the_configuration(run_job, source):
 def test_a_forecaster_and_thresholds_are_chosen_by_name(run_job, source):
     inputs = {"telemetry": source("telemetry"), "sites": source("sites"), "services": source("deployed_services")}
     thresholds = {"edge_above": 9, "cloud_below": -9}
-    result = run_job("plan_from_forecasts", **inputs, forecaster={"kind": "smoothing", "beta": 0.2}, thresholds=thresholds)
+    forecaster = {"kind": "smoothing", "beta": 0.2}
+    result = run_job("plan_from_forecasts", **inputs, forecaster=forecaster, thresholds=thresholds)
     assert set(rows(result, "migrate")) == {(False,)}
 
 
 def test_one_job_reads_what_another_stored(spark, run_job, source, tmp_path):
-    shared = {"history": source("qos_history"), "settings": {"features": ["node_cpu_usage"], "target": "qos", "seq_len": 4, "train": 0.5}}
+    settings = {"features": ["node_cpu_usage"], "target": "qos", "seq_len": 4, "train": 0.5}
+    shared = {"history": source("qos_history"), "settings": settings}
     run_job("train_cluster_models", trainer={"kind": "ridge", "penalties": [2]}, **shared)
     scored = run_job("evaluate_cluster_models", models={"stored": str(tmp_path / "models")}, **shared)
     assert rows(scored, "cluster_id") == rows(stored(spark, tmp_path / "models"), "cluster_id")

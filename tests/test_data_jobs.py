@@ -53,7 +53,8 @@ def test_loading_sets_aside_what_fails(spark, tmp_path):
 
 def test_input_is_consumed_only_once_it_is_archived(spark, tmp_path):
     def run(*records):
-        return archive.score_and_archive(table(spark, "telemetry", [row for part in records for row in part]), str(tmp_path))
+        telemetry = table(spark, "telemetry", [row for part in records for row in part])
+        return archive.score_and_archive(telemetry, str(tmp_path))
 
     first, stale = export("a", 3), export("b", 2, begin=30)
     run(first)

@@ -13,12 +13,12 @@ from siteseer.jobs import cluster_models, linear_models, neural_models
 from siteseer.models.data_parallel import Schedule
 from siteseer.models.networks import AttentionNetwork, PatchNetwork, RecurrentNetwork
 from siteseer.models.per_key import RecurrentTrainer, RidgeTrainer
-from siteseer.plans import catalog, reference_sql
+from siteseer.plans import catalog, sql_statement
 from siteseer.schema import CHANNELS, MEASURES
 from siteseer.sources.tables import SCHEMAS, read_table, read_tables
 from tests.support import arrow_table, assert_same_rows, at, block_rows, column, rows, stored, table
 
-FITTED_QUERIES = {name: query for name, query in catalog().items() if not reference_sql(name)}
+FITTED_QUERIES = {name: query for name, query in catalog().items() if not sql_statement(name)}
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,8 @@ def test_retraining_adds_a_version_that_never_saw_held_out_rows(spark, tmp_path)
 def test_a_registered_model_predicts_what_training_predicted(spark, tmp_path):
     history = waves(spark)
     held_out = cluster_models.train_cluster_models(history, str(tmp_path))
-    scored = cluster_models.predict_cluster_quality(history, stored(spark, tmp_path / "models"), str(tmp_path), version=1)
+    models = stored(spark, tmp_path / "models")
+    scored = cluster_models.predict_cluster_quality(history, models, str(tmp_path), version=1)
     assert column(scored, "prediction", "ts")[112:] == pytest.approx(column(held_out, "prediction", "ts"))
     assert rows(stored(spark, tmp_path / "counts")) == [("a", 140)]
 
@@ -80,7 +81,8 @@ def test_a_user_supplied_trainer_is_used(spark, tmp_path):
 
 
 def test_clusters_without_a_usable_model_are_reported(spark, odd_dir, tmp_path):
-    cluster_models.predict_cluster_quality(*read_tables(spark, str(odd_dir), "qos_history", "cluster_models"), str(tmp_path))
+    history, models = read_tables(spark, str(odd_dir), "qos_history", "cluster_models")
+    cluster_models.predict_cluster_quality(history, models, str(tmp_path))
     expected = [("c c", 4, "unusable model"), ("no_cluster", None, "no model"), ("é", None, "no model")]
     assert rows(stored(spark, tmp_path / "errors")) == expected
 
@@ -127,7 +129,8 @@ def test_a_registered_network_forecasts_the_newest_readings(spark, odd_dir, tmp_
     forecasts = neural_models.forecast_nodes(readings, stored(spark, tmp_path / "models"), output, "run", "net")
     assert column(forecasts.where("node = 'Frozen'"), "prediction", "step") == pytest.approx([0.1] * 3, abs=0.05)
     published = stored(spark, tmp_path / "run_entries").where(F.col("entry_key").startswith("prediction_gate_"))
-    assert column(published, "metric_value", "entry_key") == column(forecasts.where("node = 'gate_2'"), "prediction", "step")
+    last_namesake = forecasts.where("node = 'gate_2'")
+    assert column(published, "metric_value", "entry_key") == column(last_namesake, "prediction", "step")
 
 
 @pytest.mark.parametrize("name", FITTED_QUERIES)

@@ -25,7 +25,7 @@ def random():
 
 
 def windows_of(spark, histories, futures=None):
-    records = [(i, list(history), list(futures[i]) if futures is not None else []) for i, history in enumerate(histories)]
+    records = [(i, list(history), [] if futures is None else list(futures[i])) for i, history in enumerate(histories)]
     return local_frame(spark, records, "id int, history array<double>, future array<double>")
 
 
@@ -57,7 +57,8 @@ def test_gradients_match_finite_differences(network, random):
 def test_averaged_training_learns_and_stops_when_validation_worsens(spark, random):
     x = random.normal(size=(900, 10, 1))
     # The validation targets contradict the training targets, so every epoch of progress makes them worse.
-    records = [(i, "train" if i < 800 else "val", x[i].tolist(), [x[i, 4, 0] * (1 if i < 800 else -1)]) for i in range(900)]
+    records = [(i, "train", x[i].tolist(), [x[i, 4, 0]]) for i in range(800)]
+    records += [(i, "val", x[i].tolist(), [-x[i, 4, 0]]) for i in range(800, 900)]
     samples = local_frame(spark, records, "origin_id int, split_name string, x array<array<double>>, y array<double>")
     network, schedule = PatchNetwork(pred_len=1), Schedule(patience=2, batch_size=50, min_partition_samples=200)
     epochs = list(train_network(samples, network, network.initial_weights((10, 1), 1), schedule))
@@ -69,7 +70,8 @@ def test_averaged_training_learns_and_stops_when_validation_worsens(spark, rando
 def test_a_planted_centred_model_is_recovered_under_every_loss(spark, random, loss):
     planted = linear.Linear([0.5, -0.25, 0.0, 2.0], seq_len=3, centred=True)
     histories = random.normal(size=(60, 3))
-    model, count, losses = linear.fit_centred(windows_of(spark, histories, planted.predict(histories)), 3, 1, LOSSES[loss])
+    windows = windows_of(spark, histories, planted.predict(histories))
+    model, count, losses = linear.fit_centred(windows, 3, 1, LOSSES[loss])
     assert (count, list(model.weights)) == (60, pytest.approx(planted.weights, abs=1e-6))
     assert len(losses) < 10
 

@@ -7,7 +7,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from siteseer.operators import cleaning, collection, decomposition, evaluation, metrics, placement, runs, sampling, scaling
+from siteseer.operators import (
+    cleaning,
+    collection,
+    decomposition,
+    evaluation,
+    metrics,
+    placement,
+    runs,
+    sampling,
+    scaling,
+)
 from siteseer.operators.collection import Selection
 from siteseer.operators.preparation import prepare_inference_table
 from siteseer.operators.scoring import prepare_scored_table
@@ -121,7 +131,8 @@ def test_a_planted_period_is_the_dominant_lag(spark):
 
 
 def test_standard_scaling_uses_the_population_deviation_and_inverts(spark):
-    fitted = scaling.StandardScaler.fit(spark.createDataFrame([(1.0, 7.0), (3.0, 7.0)], "a double, b double"), ["a", "b"])
+    training = spark.createDataFrame([(1.0, 7.0), (3.0, 7.0)], "a double, b double")
+    fitted = scaling.StandardScaler.fit(training, ["a", "b"])
     scaler = scaling.StandardScaler.from_frame(fitted.to_frame(spark))
     scaled = scaler.transform(spark.createDataFrame([(5.0, 9.0)], "a double, b double"))
     assert rows(scaled) == [(3, 2)]
@@ -132,7 +143,7 @@ def test_standard_scaling_uses_the_population_deviation_and_inverts(spark):
 @pytest.mark.parametrize("subtract_last", [False, True])
 def test_instance_normalisation_inverts(spark, subtract_last):
     windows = spark.createDataFrame([([1.0, 5.0, 9.0],), ([0.1] * 3,)], "history array<double>")
-    normalised = scaling.instance_norm(windows, subtract_last, weight=2.0, bias=0.5)
+    normalised = scaling.instance_norm(windows, 3, subtract_last, weight=2.0, bias=0.5)
     for row in normalised.withColumn("back", scaling.instance_denorm("normalised", 2.0, 0.5)).collect():
         assert row.back == pytest.approx(row.history)
         assert row.normalised[2 if subtract_last else 1] == 0.5
@@ -182,7 +193,9 @@ def test_the_first_cluster_wins_a_tie_and_zero_is_never_worst(spark):
 
 def test_run_search_takes_its_criteria_as_parameters(spark):
     records = [
-        {"run_id": f"{name}{i}", "experiment": name, "start_time": 1000 * i, "end_time": -i} for name in "xy" for i in range(9)
+        {"run_id": f"{name}{i}", "experiment": name, "start_time": 1000 * i, "end_time": -i}
+        for name in "xy"
+        for i in range(9)
     ]
     history, is_even = table(spark, "tracker_runs", records), F.col("end_time") % 2 == 0
     found = runs.search_runs(history, ["y"], is_even, 8, order_by=[F.desc("end_time")], limit=2, now_ms=10_000)

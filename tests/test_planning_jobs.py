@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from siteseer.jobs import latency_models, planning, publishing
 from siteseer.functions.quality import Thresholds
+from siteseer.jobs import latency_models, planning, publishing
 from siteseer.models.smoothing import forecast_naive
 from siteseer.operators import cycles
 from siteseer.schema import LATENCY, USAGE
@@ -86,7 +86,8 @@ def test_cycle_inputs_equal_a_fresh_look_back_in_every_cycle(spark):
     visits = [("a", 0, 1500, True), ("c", 900, 1320, True), ("b", 1470, 1650, True), ("b", 2400, 2640, True)]
     visits += [("d", 3000, 3600, False), ("a", 3150, 3240, True), ("a", 5100, 5700, True), ("b", 5400, 5910, True)]
     records = [
-        ("cam", cluster, at(time), float(time + ord(cluster)), (cluster, time) == ("a", 30), *[1.0 if seen else None] * 4)
+        ("cam", cluster, at(time), float(time + ord(cluster)), (cluster, time) == ("a", 30))
+        + (1.0 if seen else None,) * 4
         for cluster, begin, end, seen in visits
         for time in range(begin, end, 30)
     ]
@@ -129,7 +130,8 @@ def test_a_second_pass_decides_no_run_again(spark, tmp_path):
 def test_export_forecasts_are_published_as_text_and_the_rest_reported(spark, tmp_path):
     telemetry = table(spark, "telemetry", export("a", 10) + export("a", 4, begin=900))
     latency_models.forecast_exports(telemetry, str(tmp_path), forecast_naive)
-    lines = [line for file in (tmp_path / "forecasts").glob("*/*.csv") for line in file.read_text().splitlines()]
-    assert lines[0].startswith(f"timestamp;cluster;{LATENCY}")
-    assert lines[1].startswith(f"{at(300).timestamp():.0f};a;0.125;")
+    parts = [file.read_text().splitlines() for file in (tmp_path / "forecasts").glob("*/*.csv")]
+    assert {lines[0] for lines in parts} == {f"timestamp;cluster;{LATENCY};app;run_at"}
+    expected = [f"{at(time).timestamp():.0f};a;0.125;cam;2025-01-03 01:00:00" for time in range(300, 600, 30)]
+    assert sorted(line for lines in parts for line in lines[1:]) == expected
     assert rows(stored(spark, tmp_path / "skipped")) == [("cam", at(4500))]

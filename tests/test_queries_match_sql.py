@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from siteseer.plans import catalog, reference_sql
+from siteseer.plans import catalog, sql_statement
 from tests.support import assert_same_rows, block_rows, run_sql
 
-QUERIES = {name: query for name, query in catalog().items() if reference_sql(name)}
+QUERIES = {name: query for name, query in catalog().items() if sql_statement(name)}
 
 
 def check(spark, name, folder):
-    expected = run_sql(reference_sql(name), folder)
+    expected = run_sql(sql_statement(name), folder)
     assert expected.num_rows > 0
     assert_same_rows(QUERIES[name](spark, str(folder)).toArrow(), expected)
 

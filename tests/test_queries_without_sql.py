@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from siteseer.plans import forecasting, metrics, quality, reference_sql, telemetry, training
+from siteseer.plans import forecasting, metrics, quality, sql_statement, telemetry, training
 from siteseer.schema import CHANNELS, LATENCY, TARGET
 from tests.support import run_sql
 
@@ -37,7 +37,8 @@ def spans(values: np.ndarray, length: int) -> np.ndarray:
 
 
 def training_rows(folder: Path, channels) -> list[np.ndarray]:
-    return [rows[list(channels)].to_numpy()[: math.floor(0.7 * len(rows))] for rows in node_frames(folder, channels).values()]
+    series = [rows[list(channels)].to_numpy() for rows in node_frames(folder, channels).values()]
+    return [values[: math.floor(0.7 * len(values))] for values in series]
 
 
 def standardised_training_windows(folder: Path, channels) -> np.ndarray:
@@ -146,7 +147,7 @@ def test_attention_networks_beat_the_last_value(spark, folder):
 
 def test_cluster_models_beat_the_mean_training_label(spark, folder):
     result = quality.cluster_qos_train(spark, str(folder)).orderBy("cluster_id", "ts").toPandas()
-    buckets = run_sql(reference_sql("archive_resample_export"), folder).to_pandas().sort_values("ts")
+    buckets = run_sql(sql_statement("archive_resample_export"), folder).to_pandas().sort_values("ts")
     labels, baseline = [], []
     for _, rows in buckets.groupby("cluster_id"):
         own = rows.qos.to_numpy()[10:]
@@ -159,7 +160,7 @@ def test_cluster_models_beat_the_mean_training_label(spark, folder):
 
 def test_recurrent_models_beat_the_mean_training_label(spark, folder):
     result = quality.cluster_lstm_train(spark, str(folder)).toPandas().set_index("cluster_id")
-    buckets = run_sql(reference_sql("archive_resample_export"), folder).to_pandas().sort_values("ts")
+    buckets = run_sql(sql_statement("archive_resample_export"), folder).to_pandas().sort_values("ts")
     baseline, held_out = {}, {}
     for cluster, rows in buckets.groupby("cluster_id"):
         values = rows.qos.to_numpy()
@@ -174,7 +175,8 @@ def test_recurrent_models_beat_the_mean_training_label(spark, folder):
 
 def latency_means(folder: Path) -> pd.DataFrame:
     sql = f"""SELECT app, cluster_id, epoch(ts)::BIGINT AS target_epoch, avg({LATENCY}) AS latency FROM telemetry
-        WHERE pipeline_id IS NOT NULL AND cluster_id IS NOT NULL AND isfinite({LATENCY}) GROUP BY ALL ORDER BY 1, 3, 2"""
+        WHERE pipeline_id IS NOT NULL AND cluster_id IS NOT NULL AND isfinite({LATENCY})
+        GROUP BY ALL ORDER BY 1, 3, 2"""
     return run_sql(sql, folder).to_pandas()
 
 
@@ -194,8 +196,9 @@ def test_forest_forecasts_of_exports_beat_the_mean_latency(spark, folder):
     observed = latency_means(folder)
     pairs = result.merge(observed, on=["app", "cluster_id", "target_epoch"])
     assert np.isfinite(result.predicted_latency).all()
-    assert set(result.groupby(["app", "run_at"]).step.apply(lambda steps: tuple(sorted(steps)))) == {tuple(range(1, 11))}
-    error, baseline = ((pairs.latency - guess).abs().mean() for guess in (pairs.predicted_latency, observed.latency.mean()))
+    assert all(sorted(steps) == list(range(1, 11)) for _, steps in result.groupby(["app", "run_at"]).step)
+    guesses = pairs.predicted_latency, observed.latency.mean()
+    error, baseline = ((pairs.latency - guess).abs().mean() for guess in guesses)
     assert error < 0.8 * baseline
 
 
@@ -210,7 +213,8 @@ def median_errors(result: pd.DataFrame, series: dict[str, np.ndarray], steps: in
 
 def test_arima_beats_the_simple_baselines(spark, many_nodes):
     result = forecasting.forecast_auto_arima(spark, str(many_nodes)).toPandas()
-    series = {node: rows[TARGET].to_numpy() for node, rows in node_frames(many_nodes, CHANNELS).items() if len(rows) >= 33}
+    frames = node_frames(many_nodes, CHANNELS)
+    series = {node: rows[TARGET].to_numpy() for node, rows in frames.items() if len(rows) >= 33}
     own, last_value, mean = median_errors(result[result.channel == TARGET], series, 3)
     assert np.isfinite(result.prediction).all()
     assert result.differences.between(0, 2).all() and (result.ar_order + result.ma_order).between(0, 5).all()
@@ -219,7 +223,8 @@ def test_arima_beats_the_simple_baselines(spark, many_nodes):
 
 def test_seasonal_arima_beats_the_simple_baselines(spark, many_nodes):
     result = forecasting.forecast_seasonal_arima(spark, str(many_nodes)).toPandas()
-    series = {node: rows[TARGET].to_numpy() for node, rows in node_frames(many_nodes, [TARGET]).items() if len(rows) >= 120}
+    frames = node_frames(many_nodes, [TARGET])
+    series = {node: rows[TARGET].to_numpy() for node, rows in frames.items() if len(rows) >= 120}
     own, last_value, mean = median_errors(result, series, 24)
     assert own < min(mean, last_value)
 
@@ -249,8 +254,9 @@ def test_quantiles_lie_near_their_ranks(spark, folder):
 
 
 def test_cardinality_estimates_are_close(spark, many_nodes):
-    sql = """SELECT count(*) AS samples, count(DISTINCT (cluster_id, list_sort(map_entries(label_set)))) AS series_count,
-        count(DISTINCT cluster_id) AS cluster_count FROM metric_samples GROUP BY metric, ts::DATE ORDER BY metric, ts::DATE"""
+    sql = """SELECT count(*) AS samples, count(DISTINCT cluster_id) AS cluster_count,
+            count(DISTINCT (cluster_id, list_sort(map_entries(label_set)))) AS series_count
+        FROM metric_samples GROUP BY metric, ts::DATE ORDER BY metric, ts::DATE"""
     exact = run_sql(sql, many_nodes).to_pandas()
     result = metrics.series_cardinality_approx(spark, str(many_nodes)).orderBy("metric", "utc_day").toPandas()
     assert list(result.samples) == list(exact.samples)

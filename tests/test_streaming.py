@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from siteseer.plans import reference_sql
+from siteseer.plans import sql_statement
 from siteseer.sources import exports
 from siteseer.sources.store import Table
 from siteseer.sources.tables import read_table, stream_table
@@ -58,7 +58,8 @@ def test_shuffled_deliveries_with_a_crash_give_the_batch_result(spark, odd_dir,
 
     def drain():
         inputs = [stream_table(spark, str(tmp_path), source, files_per_batch=1) for source in streamed]
-        return job(*inputs, *[read_table(spark, str(odd_dir), source) for source in at_rest], str(tmp_path / "out")).finish()
+        inputs += [read_table(spark, str(odd_dir), source) for source in at_rest]
+        return job(*inputs, str(tmp_path / "out")).finish()
 
     for part in range(3):
         for seed, source in enumerate(streamed):
@@ -69,7 +70,7 @@ def test_shuffled_deliveries_with_a_crash_give_the_batch_result(spark, odd_dir,
     stop_after_next_write()
     with pytest.raises(StreamingQueryException, match="made up"):
         drain()
-    expected = run_sql(reference_sql(name), odd_dir)
+    expected = run_sql(sql_statement(name), odd_dir)
     assert_same_rows(drain().select(*expected.column_names).toArrow(), expected)
 
 
@@ -77,7 +78,8 @@ def test_placement_keeps_its_site_and_withdraws_what_late_rows_undo(spark, tmp_p
     def arrive(*records):
         deliver(tmp_path, "telemetry", arrow_table("telemetry", [row for part in records for row in part]))
         stream, (sites, _) = stream_table(spark, str(tmp_path), "telemetry"), edge_and_cloud(spark)
-        return rows(placement.track_placement(stream, sites, str(tmp_path)).finish(), "window_start", "cluster_id", "destination")
+        decisions = placement.track_placement(stream, sites, str(tmp_path)).finish()
+        return rows(decisions, "window_start", "cluster_id", "destination")
 
     assert arrive(export("a", 1, latency=0.5)) == [(at(0), "a", "b")]
     later = arrive(export("a", 1, begin=300), export("b", 1, begin=300), export("b", 1, begin=600))
@@ -97,7 +99,7 @@ def test_a_lateness_limit_drops_rows_behind_it(spark, tmp_path):
 def test_waiting_for_results_works_with_bounded_state(spark, odd_dir, tmp_path):
     inputs = [stream_table(spark, str(odd_dir), name) for name in ("tracker_runs", "forecast_log")]
     result = runs.await_results(*inputs, str(tmp_path), lateness="2 days").finish().drop("started_at")
-    assert_same_rows(result.toArrow(), run_sql(reference_sql("stream_await_results"), odd_dir))
+    assert_same_rows(result.toArrow(), run_sql(sql_statement("stream_await_results"), odd_dir))
 
 
 def test_files_are_taken_up_on_an_interval(spark, tmp_path):
@@ -119,5 +121,7 @@ def test_a_user_supplied_sensor_is_audited_under_its_name(spark, odd_dir, tmp_pa
     def report_status(batch):
         return batch.select("run_id", F.array("experiment").alias("nodes"), F.col("run_status").alias("message_value"))
 
-    audit = runs.audit_decisions(stream_table(spark, str(odd_dir), "tracker_runs"), str(tmp_path), report_status).finish()
-    assert set(rows(audit, "function_name", "message_value")) == {("report_status", "FAILED"), ("report_status", "FINISHED")}
+    history = stream_table(spark, str(odd_dir), "tracker_runs")
+    audit = runs.audit_decisions(history, str(tmp_path), report_status).finish()
+    expected = {("report_status", "FAILED"), ("report_status", "FINISHED")}
+    assert set(rows(audit, "function_name", "message_value")) == expected
