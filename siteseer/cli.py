@@ -40,6 +40,7 @@ JOBS = {
         datasets.encode_nodes,
         datasets.build_next_step_samples,
         cluster_models.train_cluster_models,
+        cluster_models.promote_cluster_models,
         cluster_models.fetch_cluster_models,
         cluster_models.predict_cluster_quality,
         cluster_models.evaluate_cluster_models,

@@ -2,8 +2,8 @@
 
 The keys are the job's parameter names, and its type hints say how to read each value:
 
-* a table is ``{"folder": ..., "table": ...}``, ``{"exports": <folder of files>}``, ``{"stored": <output table>}`` or
-  ``{"parquet": <path>}``; the first two take ``"stream": true``;
+* a table is ``{"folder": ..., "table": ...}``, ``{"exports": <folder of files>}``, ``{"stored": <output table>}``,
+  ``{"csv": <folder of telemetry dumps>}`` or ``{"parquet": <path>}``; the first two take ``"stream": true``;
 * a time is an ISO 8601 string, in UTC unless it says otherwise;
 * a settings class is an object with that class's fields;
 * a forecaster, trainer or network is such an object with a ``kind``.
@@ -69,7 +69,7 @@ def _convert(value: Any, hint: Any) -> Any:
     if value is None:
         return None
     if origin in (types.UnionType, typing.Union):
-        return _convert(value, members[0])
+        return value if type(value) in members else _convert(value, members[0])
     if origin in (tuple, Sequence):
         return tuple(_convert(item, members[0]) for item in value)
     if hint is DataFrame:
@@ -95,6 +95,8 @@ def _open_table(spark: SparkSession, source: Any) -> DataFrame:
             return scan(spark, folder, source.get("app"))
         case {"stored": path}:
             return Table.open(spark, path).read()
+        case {"csv": folder}:
+            return exports.scan_csv(spark, folder)
         case {"parquet": path}:
             return spark.read.parquet(path)
     raise ConfigError(f"{source!r} does not describe a table.")

@@ -54,7 +54,7 @@ def any_present(names: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
-def is_finite_array(values: Column | str, length: int) -> Column:
+def is_finite_array(values: Column | str, length: Column | int) -> Column:
     """True if the array has exactly ``length`` entries and all are finite. Never null."""
     return F.coalesce((F.size(values) == length) & F.forall(values, is_finite), F.lit(False))
 

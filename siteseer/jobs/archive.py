@@ -21,6 +21,9 @@ EMPTY = "no rows"
 STALE = "nothing newer than the archive"
 OTHER_SCHEMA = "columns or types differ from the archive"
 
+# Up to this many batch numbers are broadcast, which spares the history a shuffle on very few keys.
+_FEW_BATCHES = 1_000_000
+
 
 class BatchRefused(ValueError):
     """The archive did not take a batch. The message is the reason."""
@@ -91,8 +94,9 @@ def merge_batches(history: DataFrame, output: str) -> DataFrame:
     else:
         refusals.append(local_frame(spark, [(None, EMPTY)], "batch_no bigint, reason string"))
     if oldest is not None:
-        accepted = history.join(verdicts.where("accepted"), "batch_no", "left_semi")
-        _add(dedup_ordered(accepted, ARCHIVE_KEY, ["batch_no"]), archive, oldest)
+        accepted = verdicts.where("accepted").select("batch_no")
+        rows = history.join(F.broadcast(accepted) if offered <= _FEW_BATCHES else accepted, "batch_no", "left_semi")
+        _add(dedup_ordered(rows, ARCHIVE_KEY, ["batch_no"]), archive, oldest)
     return archive.read() if archive.exists() else history.where(F.lit(False))
 
 

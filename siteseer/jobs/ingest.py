@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from siteseer.functions.parsing import EPOCH_SECONDS, parse_time
 from siteseer.operators import collection
 from siteseer.operators.collection import DEFAULT_SELECTIONS, Selection
-from siteseer.operators.series import Running, Series
+from siteseer.operators.series import Running, Series, sort_series
 from siteseer.schema import DEFAULT_SPEC, STEP_SECONDS, TelemetrySpec
 from siteseer.session import materialize
 from siteseer.sources import exports
@@ -31,8 +31,7 @@ def write_run_snapshot(wide: DataFrame, output: str, run_at: datetime, spec: Tel
     )
     folder = f"{output}/run_at_{int(run_at.timestamp())}"
     # Usage rows sort first: in an export, a time whose last row has no stream counts as idle.
-    ordered = lines.sortWithinPartitions("timestamp", "cluster", "pipeline_id")
-    write_table(ordered, folder, csv_format(exports.SEPARATOR))
+    write_table(sort_series(lines, ["cluster"], ["timestamp", "pipeline_id"]), folder, csv_format(exports.SEPARATOR))
     return folder
 
 
@@ -52,12 +51,13 @@ def collect_snapshot(
 
 
 def load_exports(
-    files: DataFrame, output: str, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = exports.SEPARATOR
+    files: DataFrame | str, output: str, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = exports.SEPARATOR
 ) -> DataFrame:
     """Load exports strictly into ``rows``, listing ``rejected_files`` and keeping bad lines in ``quarantine``.
 
-    ``files`` is a table of files, such as :func:`siteseer.sources.exports.scan_folder` makes of a folder.
+    Here and below, ``files`` is a folder or a table of files.
     """
+    files = exports.as_files(files)
     rows, bad_lines = exports.scan_strict(files, spec, separator)
     store(exports.validate_headers(files, spec, separator).where(~F.col("accepted")), f"{output}/rejected_files")
     store(bad_lines, f"{output}/quarantine")
@@ -65,36 +65,33 @@ def load_exports(
 
 
 def salvage_exports(
-    files: DataFrame, output: str, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = exports.SEPARATOR
+    files: DataFrame | str, output: str, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = exports.SEPARATOR
 ) -> DataFrame:
     """Read whatever can be read from exports of mixed layouts, and list the ``skipped_files`` with their reasons."""
-    rows, skipped = exports.scan_tolerant(files, spec, separator)
+    rows, skipped = exports.scan_tolerant(exports.as_files(files), spec, separator)
     store(skipped, f"{output}/skipped_files")
     return rows
 
 
 def load_telemetry(
-    files: DataFrame, output: str, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = exports.SEPARATOR
+    files: DataFrame | str, output: str, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = exports.SEPARATOR
 ) -> DataFrame:
     """Append the valid lines of exports that are not loaded yet to ``telemetry``, the input of the cleaning jobs.
 
-    Those jobs depend on load order, so ``row_id`` counts the lines of all files by modification time and path. An
-    export's ``run_at`` is read from its ``run_at_<epoch>`` folder, or else is its modification time.
+    Those jobs depend on load order, so ``row_id`` counts the lines of the new files by export time and path. An
+    export's time, ``run_at``, is read from its ``run_at_<epoch>`` folder, or else is its modification time.
     """
+    files, loaded_lines = exports.as_files(files), 0
     telemetry = Table(files.sparkSession, f"{output}/telemetry")
-    loaded_lines = 0
     if telemetry.exists():
         files = files.join(telemetry.read().select("file_path").distinct(), "file_path", "left_anti")
         loaded_lines = telemetry.read().agg(F.max("row_id")).first()[0] or 0
 
     rows = materialize(exports.scan_strict(files, spec, separator)[0])
-    lengths = rows.groupBy("file_path").agg(F.max("line_no").alias("_lines")).join(files.drop("file_text"), "file_path")
-    in_order = Series.of(files, [], ["modified_at", "file_path"])
-    placed = in_order.running(lengths, {"_end": Running("sum", F.col("_lines"))})
     stamp = F.regexp_extract("file_path", f"(?:^|/)run_at_({EPOCH_SECONDS})/", 1)
-    identity = {
-        "row_id": F.col("_end") - F.col("_lines") + F.col("line_no") + loaded_lines,
-        "run_at": F.coalesce(parse_time(stamp), "modified_at"),
-    }
-    telemetry.append(rows.join(placed, "file_path").withColumns(identity).select(*spec.types, "file_path"))
+    listing = files.select("file_path", "app", F.coalesce(parse_time(stamp), "modified_at").alias("run_at"))
+    lengths = rows.groupBy("file_path").agg(F.max("line_no").alias("_lines")).join(listing, "file_path")
+    placed = Series.of(listing, [], ["run_at", "file_path"]).running(lengths, {"_end": Running("sum", F.col("_lines"))})
+    row_id = F.col("_end") - F.col("_lines") + F.col("line_no") + loaded_lines
+    telemetry.append(rows.join(placed, "file_path").withColumn("row_id", row_id).select(*spec.types, "file_path"))
     return telemetry.read()

@@ -141,12 +141,19 @@ def _saved_forecaster(means: DataFrame, output: str, shape: WindowShape) -> Fore
 
 
 def decide_pending_runs(
-    runs: DataFrame, sites: DataFrame, services: DataFrame, output: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    runs: DataFrame,
+    sites: DataFrame,
+    services: DataFrame,
+    output: str,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    entries: DataFrame | None = None,
 ) -> DataFrame:
     """Decide each experiment's newest run if it is complete and unhandled. Returns the decisions of this pass.
 
-    Runs are listed in ``analysed`` only after their ``decisions`` are stored.
+    ``entries`` are the ``run_entries`` of a publishing job that ``runs`` does not show yet. Runs are listed in
+    ``analysed`` only after their ``decisions`` are stored.
     """
+    runs = runs if entries is None else run_history.with_entries(runs, entries)
     analysed = Table(runs.sparkSession, f"{output}/analysed", ["run_id"])
     stored = Table(runs.sparkSession, f"{output}/decisions", ["run_id", "slot"])
     pending = materialize(analysed.unseen(run_history.pending_runs(runs.drop("run_tags"))))

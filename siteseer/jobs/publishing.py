@@ -27,7 +27,7 @@ def entries_table(spark: SparkSession, output: str) -> Table:
 
 
 def publish_observed_latency(
-    files: DataFrame,
+    files: DataFrame | str,
     output: str,
     separator: str = exports.SEPARATOR,
     app: str | None = None,
@@ -35,16 +35,16 @@ def publish_observed_latency(
 ) -> DataFrame:
     """Publish the mean latency per cluster, and the worst cluster, of each application's newest export.
 
-    The run is called ``<team>/<file_path>``. If the newest file is unusable nothing is published for the application,
-    because an older one would no longer say where it runs.
+    ``files`` is a folder or a table of files, and the run is called ``<team>/<file_path>``. If the newest file is
+    unusable nothing is published for the application, because an older one would no longer say where it runs.
     """
-    newest = exports.latest_files(files if app is None else files.where(F.col("app") == app))
+    newest = exports.latest_files(exports.as_files(files, app))
     readable = newest.where(exports.skip_reason(["cluster"], separator).isNull())
     flagged = readable.withColumn("_measured", exports.has_column(LATENCY, separator))
     latency = F.when(F.col("_measured"), parse_decimal(F.col(LATENCY))).otherwise(0.0)
     lines = exports.read_by_name(flagged, ["cluster", LATENCY], separator).withColumn(LATENCY, latency)
 
-    export = ["app", "file_path"]
+    export = ["app", "file_path", "modified_at"]
     means = materialize(placement.qos_by_cluster(lines, export).withColumnRenamed("avg_latency", "latency"))
     numbered = placement.number_clusters(means, export)
     worst = materialize(placement.worst_cluster(numbered, readable.select(*export)))
@@ -60,9 +60,10 @@ def publish_observed_latency(
         metric_entry("max_qos", F.col("max_latency")),
         metric_entry("max_idx", F.col("max_index")),
         param_entry(run_history.WORST_CLUSTER, F.col("max_cluster")),
-        param_entry("app", F.col("app")),
+        param_entry("experiment", F.col("app")),
+        param_entry("start_time", F.unix_millis("modified_at")),
     )
-    entries_table(files.sparkSession, output).upsert(per_cluster.unionByName(per_run))
+    entries_table(newest.sparkSession, output).upsert(per_cluster.unionByName(per_run))
     is_worst = (F.col("cluster_no") == F.col("max_index")).alias("is_worst")
     return numbered.join(worst, export).select("app", "cluster_id", "file_path", "cluster_no", "latency", is_worst)
 

@@ -188,3 +188,27 @@ def existing_entries(runs: DataFrame) -> DataFrame:
     key, value = F.col("key"), F.col("value")
     metrics = to_run_entries(runs.select("run_id", F.explode("metrics")), metric_entry(key, value))
     return metrics.unionByName(to_run_entries(runs.select("run_id", F.explode("params")), param_entry(key, value)))
+
+
+def with_entries(runs: DataFrame, entries: DataFrame) -> DataFrame:
+    """The runs as the tracker would show them after taking over the published ``entries``.
+
+    Entries of an unknown run make a new run, whose ``experiment`` and ``start_time`` come from params of those names.
+    """
+
+    def as_map(kind: str) -> Column:
+        entry = F.when(F.col("entry_kind") == kind, F.struct("entry_key", f"{kind}_value"))
+        return F.map_from_entries(F.collect_list(entry)).alias(f"_{kind}s")
+
+    def merged(name: str) -> Column:
+        kept = F.map_filter(name, lambda key, _: ~F.map_contains_key(f"_{name}", key))
+        return F.coalesce(F.map_concat(kept, f"_{name}"), name, f"_{name}")
+
+    published = entries.groupBy("run_id").agg(as_map("metric"), as_map("param"))
+    columns = {
+        "metrics": merged("metrics"),
+        "params": merged("params"),
+        "experiment": F.coalesce("experiment", F.col("_params")["experiment"]),
+        "start_time": F.coalesce("start_time", F.col("_params")["start_time"].try_cast("long")),
+    }
+    return runs.join(published, "run_id", "full").withColumns(columns).select(*runs.columns)

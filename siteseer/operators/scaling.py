@@ -38,29 +38,29 @@ def select_features(channels: Sequence[str], target: str, mode: FeatureMode) ->
 
 def fit_minmax(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, the arrays ``scale_min`` and ``scale_max`` with one entry per column."""
-    return df.groupBy(*keys).agg(
-        F.array(*map(F.min, columns)).alias("scale_min"), F.array(*map(F.max, columns)).alias("scale_max")
-    )
+    lows, highs = [F.min(name) for name in columns], [F.max(name) for name in columns]
+    highs = [F.when(high - low < MIN_RANGE, low).otherwise(high) for low, high in zip(lows, highs)]
+    return df.groupBy(*keys).agg(F.array(*lows).alias("scale_min"), F.array(*highs).alias("scale_max"))
 
 
-def minmax_range(index: int, min_range: float = 0.0) -> Column:
+def minmax_range(index: int) -> Column:
     """The divisor for entry ``index`` of a row's bounds. It is 1 for a constant measure, which is only shifted."""
     width = F.col("scale_max")[index] - F.col("scale_min")[index]
-    return F.when((width == 0) | (F.abs(width) < min_range), 1.0).otherwise(width)
+    return F.when(width == 0, 1.0).otherwise(width)
 
 
-def minmax_scaled(value: Column | str, index: int, min_range: float = 0.0) -> Column:
+def minmax_scaled(value: Column | str, index: int) -> Column:
     """A value scaled by entry ``index`` of its row's bounds, without clipping."""
-    return (as_column(value) - F.col("scale_min")[index]) / minmax_range(index, min_range)
+    return (as_column(value) - F.col("scale_min")[index]) / minmax_range(index)
 
 
-def minmax_restored(value: Column | str, index: int, min_range: float = 0.0) -> Column:
-    return as_column(value) * minmax_range(index, min_range) + F.col("scale_min")[index]
+def minmax_restored(value: Column | str, index: int) -> Column:
+    return as_column(value) * minmax_range(index) + F.col("scale_min")[index]
 
 
 def minmax_scale(df: DataFrame, keys: Sequence[str], columns: Sequence[str], bounds: DataFrame) -> DataFrame:
     """Scale ``columns`` with the bounds of each row's key. Keys without bounds give no rows."""
-    scaled = {name: minmax_scaled(name, index, MIN_RANGE) for index, name in enumerate(columns)}
+    scaled = {name: minmax_scaled(name, index) for index, name in enumerate(columns)}
     return df.join(bounds.select(*keys, "scale_min", "scale_max"), list(keys)).withColumns(scaled).select(*df.columns)
 
 

@@ -235,7 +235,7 @@ def top_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], limit:
     return ranked.where(F.col(rank) <= limit)
 
 
-def sort_series(df: DataFrame, keys: Sequence[str], time: str = "ts") -> DataFrame:
+def sort_series(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("ts",)) -> DataFrame:
     """Sort by key and time into evenly sized partitions, for writing. A hot key spreads over several."""
     partitions = shuffle_partitions(df.sparkSession)
-    return df.repartitionByRange(partitions, *keys, time).sortWithinPartitions(*keys, time)
+    return df.repartitionByRange(partitions, *keys, *order).sortWithinPartitions(*keys, *order)

@@ -30,8 +30,8 @@ def build_session(name: str = "siteseer") -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The parallelism that the session asks for after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The parallelism that the session asks for after a shuffle or, if it does not say, one partition per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from siteseer.functions.numbers import all_of
 from siteseer.functions.parsing import CLOCK_TIME, EPOCH_SECONDS, NUMBER, non_empty, parse_time, whole
-from siteseer.operators.cleaning import coerce_columns
+from siteseer.operators.cleaning import cast_to_schema, coerce_columns
 from siteseer.schema import DEFAULT_SPEC, TelemetrySpec
 from siteseer.sources import files as file_system
 
@@ -27,6 +27,7 @@ ACCEPTED_LAYOUTS = ("full", "usage_only")
 
 LARGE_FILE_BYTES = 4 * 1024 * 1024
 
+_ALL_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -37,17 +38,40 @@ def layouts(spec: TelemetrySpec = DEFAULT_SPEC) -> dict[str, list[str]]:
 
 
 def scan_folder(spark: SparkSession, folder: str, app: str | None = None) -> DataFrame:
-    """The ``.csv`` files anywhere under ``folder``. Without ``app``, the top subfolder names the application."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.csv")
+    """The ``.csv`` files anywhere under ``folder``. Without ``app``, the top subfolder names the application.
+
+    A file must be smaller than 2 GB, and Spark does not list files of length zero.
+    """
+    reader = spark.read.format("binaryFile").options(**_ALL_CSV_FILES)
     return _as_file_table(reader.load(_existing(spark, folder)), folder, app)
 
 
+def as_files(source: DataFrame | str, app: str | None = None) -> DataFrame:
+    """A table of files, given one or the folder that holds them. ``app`` selects from a table and names a folder."""
+    if isinstance(source, str):
+        return scan_folder(SparkSession.active(), source, app)
+    return source if app is None else source.where(F.col("app") == app)
+
+
+def scan_csv(
+    spark: SparkSession, folder: str, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR
+) -> DataFrame:
+    """Well-formed CSV files that share one header, in the declared types. A differing header or bad value is an error.
+
+    Unlike :func:`scan_folder` this splits files between tasks, so it suits dumps of any size.
+    """
+    options = {"header": "true", "sep": separator, "enforceSchema": "false", "mode": "FAILFAST"}
+    text = spark.read.options(**_ALL_CSV_FILES, **options).csv(_existing(spark, folder))
+    return cast_to_schema(text.withColumnsRenamed(TABLE_NAMES), spec)
+
+
 def stream_folder(
     spark: SparkSession, folder: str, app: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """:func:`scan_folder` as a stream that takes up each file once, as it lands."""
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    reader = reader.options(recursiveFileLookup="true", pathGlobFilter="*.csv", maxFileAge="36500d")
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = reader.options(**_ALL_CSV_FILES, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _as_file_table(reader.load(_existing(spark, folder)), folder, app)

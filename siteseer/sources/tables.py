@@ -50,8 +50,8 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream that takes up each of its files once."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Read a table as a stream that takes up each of its files once, however old."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream must be given a folder or a pattern. This pattern matches the table whichever form it has.

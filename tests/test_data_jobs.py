@@ -22,14 +22,14 @@ from tests.support import at, column, rows, stored, table
 def test_snapshots_load_back_as_telemetry_and_can_be_scored(spark, tmp_path):
     samples, landing = table(spark, "metric_samples", scrapes("a", range(0, 900, 15))), tmp_path / "landing"
     wide = ingest.collect_snapshot(samples, str(landing / "cam"), at(60), at(330), run_at=at(331))
-    loaded = ingest.load_telemetry(exports.scan_folder(spark, str(landing)), str(tmp_path))
+    loaded = ingest.load_telemetry(str(landing), str(tmp_path))
     shared = ["ts", "cluster_id", "pipeline_id", LATENCY, *USAGE]
     assert rows(loaded, *shared) == rows(wide, *shared)
 
     ingest.collect_snapshot(samples, str(landing / "cam"), at(360), at(630), run_at=at(631))
     with pytest.raises(AnalysisException, match="already exists"):
         ingest.write_run_snapshot(wide, str(landing / "cam"), at(331))
-    loaded = ingest.load_telemetry(exports.scan_folder(spark, str(landing)), str(tmp_path))
+    loaded = ingest.load_telemetry(str(landing), str(tmp_path))
     assert column(loaded, "run_at", "row_id") == [at(331)] * 20 + [at(631)] * 20
     assert rows(archive.score_and_archive(loaded, str(tmp_path)), "pipeline_id") == [("p",)] * 20
 

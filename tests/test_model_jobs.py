@@ -68,11 +68,26 @@ def test_sharding_does_not_change_a_linear_fit(spark, odd_dir, tmp_path):
     assert_same_rows(sharded.toArrow(), whole.toArrow())
 
 
-def test_a_sharded_network_learns(spark, tmp_path):
+def test_a_sharded_network_learns_and_predicts_again_from_the_registry(spark, tmp_path):
     trainer = RecurrentTrainer(RecurrentNetwork(width=16), passes=3, batch_size=8, shard_samples=150)
-    result = cluster_models.train_cluster_models(waves(spark, 400), str(tmp_path), trainer=trainer).toPandas()
+    history, output = waves(spark, 400), str(tmp_path)
+    result = cluster_models.train_cluster_models(history, output, trainer=trainer).orderBy("ts").toPandas()
     assert ((result.prediction - result.actual) ** 2).mean() < result.actual.var() / 4
-    assert stored(spark, tmp_path / "models").count() == 1
+
+    models = stored(spark, tmp_path / "models")
+    assert models.count() == 1
+    scored = cluster_models.predict_cluster_quality(history, models, output, version=1, trainer=trainer)
+    assert column(scored, "prediction", "ts")[312:] == pytest.approx(list(result.prediction), abs=1e-5)
+    assert cluster_models.predicted_quality(history, models, trainer=RecurrentTrainer()).count() == 0
+
+
+def test_the_version_with_the_least_validation_loss_goes_to_production(spark, tmp_path):
+    changes = []
+    for trainer in (MeanTrainer(), RidgeTrainer()):
+        cluster_models.train_cluster_models(waves(spark), str(tmp_path), trainer=trainer)
+        changes += rows(cluster_models.promote_cluster_models(str(tmp_path)), "version_no", "new_stage")
+    assert changes == [(1, "Production"), (1, "Archived"), (2, "Production")]
+    assert column(stored(spark, tmp_path / "models"), "stage", "version_no") == ["Archived", "Production"]
 
 
 def test_a_user_supplied_trainer_is_used(spark, tmp_path):

@@ -33,6 +33,7 @@ def windows_of(spark, histories, futures=None):
     "network",
     [
         PatchNetwork(width=6, depth=2),
+        PatchNetwork(width=4, heads=2),
         AttentionNetwork(width=4, marks=1),
         AttentionNetwork(width=4, marks=1, sparsity=1.0),
         RecurrentNetwork(width=5),

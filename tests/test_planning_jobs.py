@@ -35,7 +35,7 @@ def test_observed_latency_is_published_by_index(spark, tmp_path, lines, expected
     text = "\n".join([f"cluster,{LATENCY}", *lines])
     files = [{"file_path": f"{app}/m.csv", "app": app, "modified_at": at(0), "file_text": text} for app in ("cam", "x")]
     publishing.publish_observed_latency(table(spark, "export_files", files), str(tmp_path), ",", app="cam", team="lab")
-    assert entries(spark, tmp_path) == expected | {"app": "cam"}
+    assert entries(spark, tmp_path) == expected | {"experiment": "cam", "start_time": "1735862400000"}
     assert set(rows(stored(spark, tmp_path / "run_entries"), "run_id")) == {("lab/cam/m.csv",)}
 
 
@@ -127,6 +127,25 @@ def test_a_second_pass_decides_no_run_again(spark, tmp_path):
     assert stored(spark, tmp_path / "decisions").count() == stored(spark, tmp_path / "analysed").count() == 1
 
 
+def test_the_planner_decides_on_what_was_published_from_a_folder(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "m.csv").write_text(f"cluster;{LATENCY}\na;0.5\n")
+    publishing.publish_observed_latency(str(tmp_path / "landing"), str(tmp_path), app="cam")
+    older = table(spark, "tracker_runs", [{"run_id": "old", "experiment": "cam", "start_time": 1, "params": {}}])
+    published = stored(spark, tmp_path / "run_entries")
+    decisions = planning.decide_pending_runs(older, *edge_and_cloud(spark), str(tmp_path), entries=published)
+    assert rows(decisions, "run_id", "latency", "destination") == [("operations/m.csv", 0.5, "b")]
+
+
+def test_the_planner_decides_on_published_forecasts(spark, tmp_path):
+    run = {"run_id": "r", "experiment": "cam", "start_time": 1, "params": {"cluster_0": "a"}, "metrics": {}}
+    history = table(spark, "tracker_runs", [run])
+    log = table(spark, "forecast_log", [{"run_id": "r", "step": 1, "cluster_id": "b", "predicted_latency": 0.01}])
+    published = publishing.publish_forecast_latency(log, history, str(tmp_path))
+    decisions = planning.decide_pending_runs(history, *edge_and_cloud(spark), str(tmp_path), entries=published)
+    assert rows(decisions, "cluster_id", "destination") == [("b", "a")]
+
+
 def test_export_forecasts_are_published_as_text_and_the_rest_reported(spark, tmp_path):
     telemetry = table(spark, "telemetry", export("a", 10) + export("a", 4, begin=900))
     latency_models.forecast_exports(telemetry, str(tmp_path), forecast_naive)

@@ -77,6 +77,14 @@ def test_a_folder_of_files_reads_as_the_table_of_files(spark, odd_dir, tmp_path)
     assert_same_rows(exports.scan_folder(spark, f"{folder}/").toArrow(), exports.csv_files(listed).toArrow())
 
 
+def test_plain_csv_is_typed_and_must_share_its_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("timestamp;cluster;node_cpu_usage;remark\n2025-01-03 00:00:30;a;1.5;dropped\n")
+    assert rows(exports.scan_csv(spark, str(tmp_path)), "ts", "cluster_id", "node_cpu_usage") == [(at(30), "a", 1.5)]
+    (tmp_path / "b.csv").write_text("cluster;timestamp;node_cpu_usage;remark\n1;2;3;4\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        exports.scan_csv(spark, str(tmp_path)).collect()
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="does not exist"):
         exports.scan_folder(spark, str(tmp_path / "absent"))
