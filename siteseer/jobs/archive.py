@@ -44,7 +44,7 @@ def _newest_micros(archive: Table) -> int | None:
 
 
 def _add(rows: DataFrame, archive: Table, oldest_micros: int) -> None:
-    archive.append(archive.unseen(rows, where=F.col("ts") >= F.timestamp_micros(F.lit(oldest_micros))))
+    archive.insert_new(rows, where=F.col("ts") >= F.timestamp_micros(F.lit(oldest_micros)))
 
 
 def append_archive(batch: DataFrame, archive: Table) -> None:

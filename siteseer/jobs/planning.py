@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteseer.functions.clock import DAY
@@ -38,9 +38,9 @@ DEFAULT_FORECASTER = Smoothing()
 _VERDICT = ("cluster_id", "latency", "migrate", "destination")
 
 
-def _cycles_between(df: DataFrame, first: datetime | None, last: datetime | None) -> DataFrame:
-    since = df if first is None else df.where(F.col("cycle_at") >= first)
-    return since if last is None else since.where(F.col("cycle_at") <= last)
+def _cycles_between(first: datetime | None, last: datetime | None) -> Column:
+    since = F.lit(True) if first is None else F.col("cycle_at") >= first
+    return since if last is None else since & (F.col("cycle_at") <= last)
 
 
 def _expected_latency(steps: DataFrame, by: Sequence[str], aggregate: Aggregate) -> DataFrame:
@@ -93,10 +93,10 @@ def run_reactive_cycles(
 
     Stores each cycle's ``latencies``, and returns all stored ``decisions``.
     """
-    key = ["cycle_at", "app", "cluster_id"]
-    latencies = store_new(cycle_latency(samples, first, last), f"{output}/latencies", key)
-    decisions = placement.decide_migrations(_cycles_between(latencies, first, last), sites, services, thresholds)
-    return store_new(decisions.select("cycle_at", "app", *_VERDICT), f"{output}/decisions", key)
+    key, due = ["cycle_at", "app", "cluster_id"], _cycles_between(first, last)
+    latencies = store_new(cycle_latency(samples, first, last), f"{output}/latencies", key, due)
+    decisions = placement.decide_migrations(latencies.where(due), sites, services, thresholds)
+    return store_new(decisions.select("cycle_at", "app", *_VERDICT), f"{output}/decisions", key, due)
 
 
 def run_proactive_cycles(
@@ -120,13 +120,13 @@ def run_proactive_cycles(
     means = materialize(cycles.stepped_means(samples, start, last))
     forecaster = forecaster or _saved_forecaster(means, output, shape)
 
-    key = ["cycle_at", "app"]
-    windows = _cycles_between(cycles.cycle_inputs(means, shape.seq_len), first, last)
+    key, due = ["cycle_at", "app"], _cycles_between(first, last)
+    windows = cycles.cycle_inputs(means, shape.seq_len).where(due)
     steps = latency_models.forecast_steps(windows, key, forecaster, shape.pred_len)
-    published = store_new(steps, f"{output}/forecasts", [*key, "step"])
-    latencies = _expected_latency(_cycles_between(published, first, last), key, aggregate)
+    published = store_new(steps, f"{output}/forecasts", [*key, "step"], due)
+    latencies = _expected_latency(published.where(due), key, aggregate)
     decisions = placement.decide_migrations(latencies, sites, services, thresholds)
-    return store_new(decisions.select(*key, *_VERDICT), f"{output}/decisions", key)
+    return store_new(decisions.select(*key, *_VERDICT), f"{output}/decisions", key, due)
 
 
 def _saved_forecaster(means: DataFrame, output: str, shape: WindowShape) -> Forecaster:

@@ -39,7 +39,7 @@ def publish_observed_latency(
     unusable nothing is published for the application, because an older one would no longer say where it runs.
     """
     newest = exports.latest_files(exports.as_files(files, app))
-    readable = newest.where(exports.skip_reason(["cluster"], separator).isNull())
+    readable = materialize(newest.where(exports.skip_reason(["cluster"], separator).isNull()))
     flagged = readable.withColumn("_measured", exports.has_column(LATENCY, separator))
     latency = F.when(F.col("_measured"), parse_decimal(F.col(LATENCY))).otherwise(0.0)
     lines = exports.read_by_name(flagged, ["cluster", LATENCY], separator).withColumn(LATENCY, latency)

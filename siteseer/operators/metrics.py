@@ -122,18 +122,24 @@ def counter_rate(points: DataFrame, seconds: int = RATE_SECONDS) -> DataFrame:
     """
     identity = _identity(points)
     in_order = Window.partitionBy("_hash", "_hour", *identity).orderBy("_micros")
-    earlier = in_order.rangeBetween(1 - seconds * MICROS, -1)
-    span = (F.col("_micros") - F.min("_micros").over(earlier)) / MICROS
+    # Spark recomputes a sliding frame for every row, which is quadratic in a dense series. Growing frames are linear.
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    expired = in_order.rangeBetween(Window.unboundedPreceding, -seconds * MICROS)
+
+    def recent(total: Column) -> Column:
+        return total.over(earlier) - F.coalesce(total.over(expired), F.lit(0))
+
+    def oldest(name: str, successor: str) -> Column:
+        return F.coalesce(F.last(successor).over(expired), F.first(name).over(earlier))
+
+    resets = recent(F.count_if(F.col("_next") < F.col(VALUE)))
+    summed = recent(F.sum(_growth(F.col(VALUE), F.col("_next"))))
+    growth = F.when(resets == 0, F.col(VALUE) - oldest(VALUE, "_next")).otherwise(summed)
+    span = (F.col("_micros") - oldest("_micros", "_next_micros")) / MICROS
     return (
         _by_hour(points, seconds)
-        .withColumn("_next", F.lead(VALUE).over(in_order))
-        .withColumns(
-            {
-                "samples": F.count("*").over(earlier) + 1,
-                "resets": F.count_if(F.col("_next") < F.col(VALUE)).over(earlier),
-                "rate": F.sum(_growth(F.col(VALUE), F.col("_next"))).over(earlier) / span,
-            }
-        )
+        .withColumns({"_next": F.lead(VALUE).over(in_order), "_next_micros": F.lead("_micros").over(in_order)})
+        .withColumns({"samples": recent(F.count("*")) + 1, "resets": resets, "rate": F.try_divide(growth, span)})
         .where(F.col("_micros") >= F.col("_hour"))
         .select(*identity, "ts", "samples", "resets", "rate")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from siteseer.functions.numbers import as_column
 from siteseer.functions.windows import VARIANCE_FLOOR, elements, weighted_sum, window_mean
 from siteseer.operators.series import ROW_NO, Series
+from siteseer.session import local_frame
 
 FeatureMode = Literal["all_to_all", "all_to_target", "target_only"]
 
@@ -83,7 +84,8 @@ class StandardScaler:
         return cls(*stored.select("columns", "means", "deviations").first())
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.range(1, numPartitions=1).select(*[F.lit(list(v)).alias(k) for k, v in vars(self).items()])
+        row = (self.columns, self.means, self.deviations)
+        return local_frame(spark, [row], "columns array<string>, means array<double>, deviations array<double>")
 
     def transform(self, df: DataFrame) -> DataFrame:
         statistics = zip(self.columns, self.means, self.deviations)

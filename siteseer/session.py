@@ -79,4 +79,4 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[object]], columns:
     """A few rows from this process, such as fitted weights, as a table. Passed as Arrow they need no Python task."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -91,9 +91,9 @@ class Table:
         """Add rows that win over stored rows with the same key. Costs only as much as ``df`` is large."""
         return self._commit(df, "upsert", tag)
 
-    def insert_new(self, df: DataFrame, tag: str = "") -> Commit:
-        """Add the rows whose key is not stored yet, so that running a job again doubles nothing."""
-        return self.append(self.unseen(df), tag)
+    def insert_new(self, df: DataFrame, where: Column | None = None) -> Commit:
+        """Add the :meth:`unseen` rows, so that running a job again doubles nothing."""
+        return self.append(self.unseen(df, where))
 
     def compact(self) -> Commit:
         """Rewrite the content as one commit, so that readers have nothing to merge."""
@@ -170,10 +170,10 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return table.read_commit(table.replace(df))
 
 
-def store_new(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+def store_new(df: DataFrame, path: str, keys: Sequence[str], where: Column | None = None) -> DataFrame:
     """Add the rows with new keys to the table at ``path``, and return the whole table."""
     table = Table(df.sparkSession, path, keys)
-    table.insert_new(df)
+    table.insert_new(df, where)
     return table.read()
 
 

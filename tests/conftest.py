@@ -40,7 +40,7 @@ def data_dir() -> Path:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
     return write_odd_tables(tmp_path_factory.mktemp("odd"), SCHEMAS)
 
 

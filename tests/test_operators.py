@@ -43,6 +43,14 @@ def test_a_reset_adds_the_new_value_also_across_the_hour(spark):
     assert [rate[1:] for rate in rates] == [(1, 0, None), (2, 0, 1.5), (3, 1, 0.875), (1, 0, None)]
 
 
+def test_rates_of_a_dense_series_and_after_a_spike(spark):
+    millis = F.col("id") * 10
+    value = F.when(F.col("id") == 5, 1e30).otherwise(millis / 500)
+    dense = spark.range(200_000).select(F.lit("m").alias("metric"), F.timestamp_millis(millis).alias("ts"), value)
+    rates = metrics.counter_rate(dense.toDF("metric", "ts", "sample_value")).where(F.unix_seconds("ts") > 60)
+    assert rows(rates.select("samples", "resets", F.round("rate", 9).alias("rate")).distinct()) == [(6_000, 0, 2)]
+
+
 def test_a_sample_serves_the_grid_until_it_is_replaced_or_stale(spark):
     points = metrics.series_points(samples(spark, (3540, 1.0), (3601, 2.0), (3601, 3.0), (3620, NAN)), "metric")
     aligned = rows(metrics.align_to_step(points, tolerance=90), "ts", "sample_value")
