@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, TimestampType
 
-from siteseer.functions.numbers import any_present, finite
+from siteseer.functions.numbers import all_of, any_present, finite
 from siteseer.functions.parsing import parse_decimal, parse_time
 from siteseer.operators.series import Series, join_null_safe
 from siteseer.schema import DEFAULT_SPEC, EXPORT, LATENCY, NO_CLUSTER, TelemetrySpec
@@ -96,8 +96,9 @@ def split_row_kinds(df: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> tuple[
 
 
 def drop_null_rows(df: DataFrame, subset: Sequence[str], how: Literal["any", "all"] = "any") -> DataFrame:
-    """Drop the rows in which any, or all, of ``subset`` are null or NaN."""
-    return df.na.drop(how=how, subset=list(subset))
+    """Drop the rows in which any, or all, of ``subset`` are null."""
+    # ``na.drop`` is one condition on all columns, and the optimiser expands it for every combination of their aliases.
+    return df.where(any_present(subset) if how == "all" else all_of(F.col(name).isNotNull() for name in subset))
 
 
 def fill_qos_defaults(df: DataFrame, latency: str = LATENCY) -> DataFrame:

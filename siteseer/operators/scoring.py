@@ -44,10 +44,9 @@ def prepare_scored_table(
     if zero_idle:
         matched = matched.withColumns(cleaning.zero_server_usage(~cleaning.is_stream_row(), spec))
     complete = cleaning.drop_null_rows(cleaning.fill_idle_rows(matched, spec), spec.status)
-    filled = interpolate_linear(complete, within_export, spec.usage)
-    usable = cleaning.drop_null_rows(filled, spec.usage).select(
-        "cluster_id", "ts", "row_id", "pipeline_id", spec.frames, spec.elapsed, spec.latency, *spec.usage
-    )
+    needed = ["cluster_id", "ts", "row_id", "pipeline_id", spec.frames, spec.elapsed, spec.latency, *spec.usage]
+    filled = interpolate_linear(complete.select(*EXPORT, *needed), within_export, spec.usage)
+    usable = cleaning.drop_null_rows(filled, spec.usage).select(*needed)
     once = dedup_ordered(clusters.colocate(usable), ["cluster_id", "ts"], ["row_id"])
     return (
         _with_progress(once, clusters, spec)
