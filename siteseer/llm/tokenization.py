@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
 import string
 from array import array
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,11 @@ _LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+# Latin-1 letters in UTF-8, after an optional space. Such a word is in normal form and is never split.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])++")
+# Byte-level vocabularies write a visible Latin-1 byte as itself and number the other bytes from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(chr(256 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b) for b in range(256))
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -30,21 +38,35 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether a text's ids are known to be those of its parts between :func:`_word_bounds`, end to end."""
+class _WordRules(NamedTuple):
+    """What a vocabulary's normalizer and splitter do to a plain word before its model sees it."""
 
-    def steps(stage: dict | None, key: str) -> list[dict]:
-        return [] if stage is None else stage.get(key, [stage])
+    lower_case: bool
+    drop_space: bool
 
-    splitters = steps(definition["pre_tokenizer"], "pretokenizers")
-    if not splitters or splitters[-1]["type"] != "ByteLevel" or splitters[-1]["add_prefix_space"]:
-        return False
-    word_split = {"type": "Split", "pattern": {"Regex": _WORD_SPLIT}, "behavior": "Removed", "invert": True}
-    return (
-        splitters[:-1] == ([] if splitters[-1].get("use_regex", True) else [word_split])
-        and all(step in _LOCAL_NORMALIZERS for step in steps(definition["normalizer"], "normalizers"))
-        and all(token["special"] for token in definition["added_tokens"])
-    )
+    @classmethod
+    def of(cls, definition: dict) -> _WordRules | None:
+        """None unless a text's ids are known to be those of its parts between :func:`_word_bounds`, end to end."""
+
+        def steps(stage: dict | None, key: str) -> list[dict]:
+            return [] if stage is None else stage.get(key, [stage])
+
+        normalizers = steps(definition["normalizer"], "normalizers")
+        splitters = steps(definition["pre_tokenizer"], "pretokenizers")
+        if not splitters or splitters[-1]["type"] != "ByteLevel" or splitters[-1]["add_prefix_space"]:
+            return None
+        word_split = {"type": "Split", "pattern": {"Regex": _WORD_SPLIT}, "behavior": "Removed", "invert": True}
+        known = (
+            splitters[:-1] == ([] if splitters[-1].get("use_regex", True) else [word_split])
+            and all(step in _LOCAL_NORMALIZERS for step in normalizers)
+            and all(token["special"] for token in definition["added_tokens"])
+        )
+        return cls({"type": "Lowercase"} in normalizers, word_split in splitters) if known else None
+
+    def spell(self, word: bytes) -> str:
+        word = word.lstrip() if self.drop_space else word
+        word = word.decode().lower().encode() if self.lower_case else word
+        return codecs.charmap_decode(word, "strict", _BYTE_ALPHABET)[0]
 
 
 def _byte_flags(chars: str) -> bytes:
@@ -76,7 +98,8 @@ class TextEncoder:
 
     def __init__(self, vocabulary: str, end_id: int, cached_words: int = 600_000) -> None:
         self._definition = Path(vocabulary).read_text(encoding="utf-8")
-        self.word_by_word = _encodes_word_by_word(json.loads(self._definition))
+        self._rules = _WordRules.of(json.loads(self._definition))
+        self.word_by_word = self._rules is not None
         self._end_id = end_id
         self._cached_words = cached_words
         self._cache: dict[bytes, bytes] = {}
@@ -92,7 +115,22 @@ class TextEncoder:
         offsets = part_offsets[np.searchsorted(bounds, offsets)]
         return np.insert(ids, offsets[1:], self._end_id).astype(ID_TYPE, copy=False), offsets + np.arange(len(offsets))
 
-    def _encode_parts(self, parts: list[bytes], step: int = 4096) -> list[bytes]:
+    def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
+        tokenizer, encoded = self._loaded(), list(map(self._cache.get, parts))
+        model = tokenizer.model
+        for index in [index for index, ids in enumerate(encoded) if ids is None]:
+            part = parts[index]
+            if self._rules is not None and _PLAIN_WORD.fullmatch(part):
+                # Going straight to the library's model saves two thirds of the time that a word takes.
+                ids = [token.id for token in model.tokenize(self._rules.spell(part))]
+            else:
+                ids = tokenizer.encode_batch_fast([part.decode()], add_special_tokens=False)[0].ids
+            encoded[index] = array("I", ids).tobytes()
+            if len(self._cache) < self._cached_words and len(part) <= 32:
+                self._cache[part] = encoded[index]
+        return encoded
+
+    def _loaded(self) -> Tokenizer:
         if self._tokenizer is None:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -100,13 +138,4 @@ class TextEncoder:
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
             self._tokenizer.encode_special_tokens = True
-        encoded = list(map(self._cache.get, parts))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), step):
-            indexes = unknown[start : start + step]
-            results = self._tokenizer.encode_batch_fast([parts[i].decode() for i in indexes], add_special_tokens=False)
-            for index, result in zip(indexes, results, strict=True):
-                encoded[index] = array("I", result.ids).tobytes()
-                if len(self._cache) < self._cached_words and len(parts[index]) <= 32:
-                    self._cache[parts[index]] = encoded[index]
-        return encoded
+        return self._tokenizer

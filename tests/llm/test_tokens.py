@@ -64,6 +64,8 @@ def test_encoding_word_by_word_changes_no_id(name):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(expected, texts))
 
     check()
+    latin = " ".join(f"a{chr(code)}B" for code in range(0x80, 0x180))
+    assert encoder.encode(pa.array([latin]))[0].tolist() == expected(latin)
 
 
 def test_an_unfamiliar_vocabulary_gets_whole_texts(tmp_path):
