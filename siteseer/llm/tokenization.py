@@ -6,7 +6,6 @@ import codecs
 import json
 import os
 import re
-import string
 from array import array
 from pathlib import Path
 from typing import NamedTuple
@@ -69,21 +68,19 @@ class _WordRules(NamedTuple):
         return codecs.charmap_decode(word, "strict", _BYTE_ALPHABET)[0]
 
 
-def _byte_flags(chars: str) -> bytes:
-    return bytes(chr(code) in chars for code in range(256))
-
-
-_ENDS_WORD = _byte_flags(string.ascii_letters + string.digits)
-_PUNCTUATION = _byte_flags(string.punctuation)
-_GAP = _byte_flags(" \n")
-
-
 def _word_bounds(utf8: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts end, where a gap follows visible ASCII, and where punctuation follows an ASCII letter or digit."""
-    raw = utf8.tobytes()
-    word, punctuation, gap = (np.frombuffer(raw.translate(flags), bool) for flags in (_ENDS_WORD, _PUNCTUATION, _GAP))
+    """Places that no token spans: the ends of texts, and those ends and starts of words that the bytes show."""
+    latin = ((utf8 | 0x20) - ord("a") < 26) | (utf8 - ord("0") < 10)
+    punctuation = (utf8 - ord("!") < 94) & ~latin
+    latin[1:] |= (utf8[:-1] == 0xC3) & (utf8[1:] | 0x20 != 0xB7)
+    line_feed = utf8 == ord("\n")
+    gap = line_feed | (utf8 == ord(" "))
+    # Beyond ASCII, white space starts with one of the bytes C2, E1, E2 and E3.
+    visible = (utf8 > ord(" ")) & (utf8 != 0xC2) & (utf8 - 0xE1 > 2)
+    visible[offsets[offsets < len(utf8)]] = False
     cut = np.zeros(len(utf8) + 1, bool)
-    cut[1:-1] = word[:-1] & (gap[1:] | punctuation[1:]) | punctuation[:-1] & gap[1:]
+    cut[1:-1] = latin[:-1] & (gap | punctuation)[1:] | punctuation[:-1] & gap[1:] | line_feed[:-1] & visible[1:]
+    cut[:-2] |= gap[:-1] & visible[1:]
     cut[offsets] = True
     return np.flatnonzero(cut)
 
@@ -121,7 +118,7 @@ class TextEncoder:
         for index in [index for index, ids in enumerate(encoded) if ids is None]:
             part = parts[index]
             if self._rules is not None and _PLAIN_WORD.fullmatch(part):
-                # Going straight to the library's model saves two thirds of the time that a word takes.
+                # Going straight to the library's model saves half of the time that a word takes.
                 ids = [token.id for token in model.tokenize(self._rules.spell(part))]
             else:
                 ids = tokenizer.encode_batch_fast([part.decode()], add_special_tokens=False)[0].ids

@@ -12,7 +12,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from tests.llm.support import documents, prose, records, sample_table
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 PIECES = "doc_id long, piece int, length long"
-FRAGMENTS = [*"aS1'.<= \n\t\xa0\N{EM SPACE}éΣ中😀\x1c", "  ", "'s", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*"aS1'.<= \n\t\xa0\N{EM SPACE}é×Σ中\r😀\x1c", "  ", "'s", "'ll", "word", "<|endoftext|>"]
 FRAGMENTS += ["\N{COMBINING ACUTE ACCENT}", "\N{COMBINING LONG SOLIDUS OVERLAY}"]
 
 
@@ -58,6 +58,7 @@ def test_encoding_word_by_word_changes_no_id(name):
     assert encoder.word_by_word
 
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), min_size=1, max_size=6))
+    @example(["ends in white space\n\n", "next"])
     @settings(deadline=None, max_examples=300)
     def check(texts):
         ids, offsets = encoder.encode(pa.array(["skipped", *texts])[1:])
