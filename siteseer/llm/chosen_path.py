@@ -171,8 +171,10 @@ class ChosenPathJoin:
             children = frontier.withColumn("child", F.explode(F.lit(list(range(_CHILDREN)))))
             members = children.select(path.alias("path"), "id", F.col("size").alias("parent_size"))
             buckets = members.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
+            # Joined from storage, and not straight from the aggregate, a hot bucket can be split over tasks.
+            shared = materialize_columns(buckets.where(F.col("size") > 1))
             level = materialize_columns(
-                members.join(buckets.where(F.col("size") > 1), "path").select(
+                members.join(shared, "path").select(
                     "path", "id", "size", "leader", ((F.col("size") > self.bucket_sets) & shrunk).alias("splits")
                 )
             )

@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         edges = materialize_columns(edges.where(F.col("root") < F.col("id")).distinct())
         ends = edges.select("id", F.col("root").alias("other")).union(edges.select("root", "id"))
-        nodes = ends.groupBy("id").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
+        # Spark splits the hot key of a join only if both sides come fresh from a shuffle, so the aggregate is stored.
+        nodes = materialize_columns(ends.groupBy("id").agg(F.min("other").alias("least"), F.count("*").alias("degree")))
         if nodes.where((F.col("least") < F.col("id")) & (F.col("degree") > 1)).count() == 0:
             return edges
         larger = ends.where(F.col("other") > F.col("id")).join(nodes, "id")
