@@ -39,7 +39,8 @@ def test_typed_parts_become_placeholders_in_order(spark):
     turns = local_frame(spark, [(1, 1, "assistant", answered), (1, 0, "user", asked)], TYPED_TURNS)
     (row,) = read_back(format_conversations(turns, F.col("parts")))
     assert row["formatted"] == (
-        "<|turn|>user<|content|>😀 See <|image|><|audio|><|end|>\n<|turn|>assistant<|content|><|document|> Done.<|end|>\n"
+        "<|turn|>user<|content|>😀 See <|image|><|audio|><|end|>\n"
+        "<|turn|>assistant<|content|><|document|> Done.<|end|>\n"
     )
     assert [tuple(entry.values()) for entry in row["attachments"]] == [
         (kind, uri, row["formatted"].index(f"<|{kind}|>"), tokens)
