@@ -15,14 +15,17 @@ from siteseer.jobs import (
     datasets,
     ingest,
     latency_models,
+    latency_selection,
     linear_models,
     neural_models,
     planning,
     publishing,
+    retention,
+    training_cycle,
 )
 from siteseer.plans import catalog
 from siteseer.session import build_session
-from siteseer.streaming import placement, runs, telemetry
+from siteseer.streaming import landing, placement, runs, telemetry
 from siteseer.streaming.runner import StreamJob
 
 JOBS = {
@@ -41,9 +44,12 @@ JOBS = {
         datasets.build_next_step_samples,
         cluster_models.train_cluster_models,
         cluster_models.promote_cluster_models,
+        cluster_models.roll_out_cluster_models,
         cluster_models.fetch_cluster_models,
         cluster_models.predict_cluster_quality,
         cluster_models.evaluate_cluster_models,
+        training_cycle.run_training_cycle,
+        retention.plan_retention,
         linear_models.fit_linear,
         linear_models.fit_centred_linear,
         linear_models.fit_decomposed_linear,
@@ -52,8 +58,11 @@ JOBS = {
         linear_models.publish_node_forecasts,
         neural_models.train_neural_forecaster,
         neural_models.forecast_nodes,
+        neural_models.publish_neural_forecasts,
         latency_models.train_latency_model,
         latency_models.forecast_exports,
+        latency_selection.select_latency_model,
+        publishing.publish_into_runs,
         publishing.publish_observed_latency,
         publishing.publish_forecast_latency,
         publishing.publish_node_scores,
@@ -68,6 +77,7 @@ JOBS = {
         telemetry.track_cluster_latency,
         telemetry.forecast_latency,
         placement.track_placement,
+        landing.decide_landed_files,
         runs.handle_once,
         runs.await_results,
         runs.audit_decisions,

@@ -3,7 +3,8 @@
 The keys are the job's parameter names, and its type hints say how to read each value:
 
 * a table is ``{"folder": ..., "table": ...}``, ``{"exports": <folder of files>}``, ``{"stored": <output table>}``,
-  ``{"csv": <folder of telemetry dumps>}`` or ``{"parquet": <path>}``; the first two take ``"stream": true``;
+  ``{"csv": <folder of telemetry dumps>}`` or ``{"parquet": <path>}``; the first two take ``"stream": true``
+  and then ``"files_per_batch"``;
 * a time is an ISO 8601 string, in UTC unless it says otherwise;
 * a settings class is an object with that class's fields;
 * a forecaster, trainer or network is such an object with a ``kind``.
@@ -88,11 +89,14 @@ def _convert(value: Any, hint: Any) -> Any:
 
 def _open_table(spark: SparkSession, source: Any) -> DataFrame:
     match source:
+        case {"folder": folder, "table": name, "stream": True}:
+            return tables.stream_table(spark, folder, name, source.get("files_per_batch"))
         case {"folder": folder, "table": name}:
-            return (tables.stream_table if source.get("stream") else tables.read_table)(spark, folder, name)
+            return tables.read_table(spark, folder, name)
+        case {"exports": folder, "stream": True}:
+            return exports.stream_folder(spark, folder, source.get("app"), source.get("files_per_batch"))
         case {"exports": folder}:
-            scan = exports.stream_folder if source.get("stream") else exports.scan_folder
-            return scan(spark, folder, source.get("app"))
+            return exports.as_files(folder, source.get("app"))
         case {"stored": path}:
             return Table.open(spark, path).read()
         case {"csv": folder}:

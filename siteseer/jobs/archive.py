@@ -13,9 +13,10 @@ from siteseer.operators.scoring import prepare_scored_table
 from siteseer.operators.series import ROW_NO, Running, Series, dedup_ordered, sort_series
 from siteseer.schema import DEFAULT_SPEC, EXPORT, MEASURES, TelemetrySpec
 from siteseer.session import local_frame, materialize
-from siteseer.sources.store import Table, csv_format
+from siteseer.sources.store import Table, content_tag, csv_format
 
 ARCHIVE_KEY = ("ts", "cluster_id")
+REFUSALS = "batch_no bigint, reason string"
 
 EMPTY = "no rows"
 STALE = "nothing newer than the archive"
@@ -43,11 +44,11 @@ def _newest_micros(archive: Table) -> int | None:
     return archive.read_commit(commits[-1]).agg(F.unix_micros(F.max("ts"))).first()[0] if commits else None
 
 
-def _add(rows: DataFrame, archive: Table, oldest_micros: int) -> None:
-    archive.insert_new(rows, where=F.col("ts") >= F.timestamp_micros(F.lit(oldest_micros)))
+def _add(rows: DataFrame, archive: Table, oldest_micros: int, tag: str = "") -> None:
+    archive.insert_new(rows, where=F.col("ts") >= F.timestamp_micros(F.lit(oldest_micros)), tag=tag)
 
 
-def append_archive(batch: DataFrame, archive: Table) -> None:
+def append_archive(batch: DataFrame, archive: Table, tag: str = "") -> None:
     """Add the rows of one batch whose keys are new, or raise :class:`BatchRefused`. ``batch`` is read twice."""
     if not _fits(batch, archive):
         raise BatchRefused(OTHER_SCHEMA)
@@ -57,7 +58,7 @@ def append_archive(batch: DataFrame, archive: Table) -> None:
     archived = _newest_micros(archive)
     if archived is not None and newest <= archived:
         raise BatchRefused(STALE)
-    _add(batch, archive, oldest)
+    _add(batch, archive, oldest, tag)
 
 
 def score_and_archive(
@@ -66,12 +67,16 @@ def score_and_archive(
     """Clean and score the exports that are not consumed yet, add them to the archive, and return the archive.
 
     Exports are listed in ``consumed`` only after the archive is written, so a failure or refusal loses no input.
+    The write is tagged with its exports, so a run that stopped between the two steps is finished by the next.
     """
     archive = archive_table(telemetry.sparkSession, output)
     consumed = Table(telemetry.sparkSession, f"{output}/consumed", EXPORT)
     pending = consumed.unseen(project_configured(telemetry, spec))
-    append_archive(materialize(prepare_scored_table(pending, spec, zero_idle)), archive)
-    consumed.append(pending.select(*EXPORT).distinct())
+    exports = materialize(pending.select(*EXPORT).distinct())
+    tag = content_tag(exports)
+    if archive.find(tag) is None:
+        append_archive(materialize(prepare_scored_table(pending, spec, zero_idle)), archive, tag)
+    consumed.append(exports)
     return archive.read()
 
 
@@ -79,20 +84,21 @@ def merge_batches(history: DataFrame, output: str) -> DataFrame:
     """Offer the batches of ``history`` to the archive in ascending ``batch_no``, and return the archive.
 
     The outcome is that of offering them one by one, but takes one write: a batch is accepted exactly if it sets a new
-    record for the newest time. The others are added to ``refusals`` with their reason.
+    record for the newest time. The others are listed once in ``refusals``, unless an earlier run accepted them.
     """
     spark = history.sparkSession
-    archive, refusals = archive_table(spark, output), Table(spark, f"{output}/refusals")
+    archive, refusals = archive_table(spark, output), Table(spark, f"{output}/refusals", ["batch_no", "reason"])
     if not _fits(history, archive):
-        refusals.append(history.select(F.col("batch_no").cast("long"), F.lit(OTHER_SCHEMA).alias("reason")).distinct())
+        unfit = history.select(F.col("batch_no").cast("long"), F.lit(OTHER_SCHEMA).alias("reason"))
+        refusals.insert_new(unfit.distinct())
         return archive.read()
 
     verdicts = materialize(_judge_batches(history, F.lit(_newest_micros(archive))))
     offered, oldest = verdicts.agg(F.count("*"), F.min(F.when(F.col("accepted"), F.col("oldest")))).first()
-    if offered:
-        refusals.append(verdicts.where(~F.col("accepted")).select("batch_no", F.lit(STALE).alias("reason")))
-    else:
-        refusals.append(local_frame(spark, [(None, EMPTY)], "batch_no bigint, reason string"))
+    stale = verdicts.where(~F.col("accepted")).select("batch_no", F.lit(STALE).alias("reason"))
+    if archive.exists():
+        stale = stale.join(archive.read().select("batch_no").distinct(), "batch_no", "left_anti")
+    refusals.insert_new(stale if offered else local_frame(spark, [(None, EMPTY)], REFUSALS))
     if oldest is not None:
         accepted = verdicts.where("accepted").select("batch_no")
         rows = history.join(F.broadcast(accepted) if offered <= _FEW_BATCHES else accepted, "batch_no", "left_semi")

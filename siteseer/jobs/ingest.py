@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteseer.functions.parsing import EPOCH_SECONDS, parse_time
@@ -80,18 +80,28 @@ def load_telemetry(
 
     Those jobs depend on load order, so ``row_id`` counts the lines of the new files by export time and path. An
     export's time, ``run_at``, is read from its ``run_at_<epoch>`` folder, or else is its modification time.
+    Every file is taken up once and listed in ``files`` with the verdict on its header. Bad lines go to ``quarantine``.
     """
-    files, loaded_lines = exports.as_files(files), 0
-    telemetry = Table(files.sparkSession, f"{output}/telemetry")
-    if telemetry.exists():
-        files = files.join(telemetry.read().select("file_path").distinct(), "file_path", "left_anti")
-        loaded_lines = telemetry.read().agg(F.max("row_id")).first()[0] or 0
+    spark = SparkSession.active()
+    telemetry = Table(spark, f"{output}/telemetry", ["file_path"])
+    ledger = Table(spark, f"{output}/files", ["file_path"])
+    files = exports.as_files(files, choose=ledger.unseen)
+    rows, bad_lines = exports.scan_strict(files, spec, separator)
+    Table(spark, f"{output}/quarantine", ["file_path", "line_no"]).insert_new(bad_lines)
 
-    rows = materialize(exports.scan_strict(files, spec, separator)[0])
+    listed_lines = loaded_lines = (ledger.read().agg(F.max("last_row_id")).first()[0] or 0) if ledger.exists() else 0
+    if telemetry.exists():
+        # Rows beyond the ledger were written by a run that stopped before it could list their files.
+        unlisted = F.col("row_id") > listed_lines
+        loaded_lines = telemetry.read().where(unlisted).agg(F.max("row_id")).first()[0] or listed_lines
+        rows = telemetry.unseen(rows, unlisted)
     stamp = F.regexp_extract("file_path", f"(?:^|/)run_at_({EPOCH_SECONDS})/", 1)
     listing = files.select("file_path", "app", F.coalesce(parse_time(stamp), "modified_at").alias("run_at"))
     lengths = rows.groupBy("file_path").agg(F.max("line_no").alias("_lines")).join(listing, "file_path")
     placed = Series.of(listing, [], ["run_at", "file_path"]).running(lengths, {"_end": Running("sum", F.col("_lines"))})
     row_id = F.col("_end") - F.col("_lines") + F.col("line_no") + loaded_lines
-    telemetry.append(rows.join(placed, "file_path").withColumn("row_id", row_id).select(*spec.types, "file_path"))
+    numbered = rows.join(placed, "file_path").withColumn("row_id", row_id).select(*spec.types, "file_path")
+    last_row_id = telemetry.read_commit(telemetry.append(numbered)).agg(F.max("row_id")).first()[0] or loaded_lines
+    verdicts = exports.validate_headers(files, spec, separator)
+    ledger.append(verdicts.withColumn("last_row_id", F.lit(last_row_id).cast("long")))
     return telemetry.read()

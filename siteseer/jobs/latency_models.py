@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,39 +19,52 @@ from siteseer.operators.timeline import app_timelines
 from siteseer.operators.training_data import WindowShape
 from siteseer.schema import DEFAULT_SPEC, EXPORT, TelemetrySpec
 from siteseer.session import materialize
-from siteseer.sources import files
 from siteseer.sources.exports import SEPARATOR
+from siteseer.sources.registry import SavedModels, SavedVersion
 from siteseer.sources.store import Table, csv_format, store
 
 LATENCY_SHAPE = WindowShape(seq_len=10, pred_len=10)
 
 
 def timeline_windows(timeline: DataFrame, apps: Series, shape: WindowShape = LATENCY_SHAPE) -> DataFrame:
-    """The windows of each application's timeline, with the time of the last input and their ``split_name``."""
-    windows = cut_windows(timeline, apps, F.col("latency"), shape.seq_len, shape.pred_len)
-    split_name = shape.split.of_window(shape.pred_len).alias("split_name")
-    return windows.select("app", F.col("ts").alias("origin_ts"), split_name, "history", "future")
+    """Each application's windows, with their ``split_name`` and the times of their last input and last target."""
+    windows = cut_windows(timeline, apps, F.struct("ts", "latency"), shape.seq_len, shape.pred_len)
+    return windows.select(
+        "app",
+        F.col("ts").alias("origin_ts"),
+        F.element_at("future.ts", -1).alias("end_ts"),
+        shape.split.of_window(shape.pred_len).alias("split_name"),
+        F.col("history.latency").alias("history"),
+        F.col("future.latency").alias("future"),
+    )
 
 
-def _versions(spark: SparkSession, output: str) -> list[int]:
-    return sorted(int(name) for name in files.list_names(spark, f"{output}/latency_model") if name.isdigit())
+def saved_models(spark: SparkSession, output: str) -> SavedModels:
+    return SavedModels(spark, f"{output}/latency_model")
 
 
 def fit_and_save(
     windows: DataFrame, output: str, shape: WindowShape = LATENCY_SHAPE, settings: RegressorSettings = DEFAULT_FOREST
 ) -> HorizonModel | None:
     """Fit the ``train`` windows and save the model as the next version under ``latency_model``. None without any."""
-    spark = windows.sparkSession
-    model = HorizonModel.fit(windows.where(F.col("split_name") == "train"), shape.seq_len, shape.pred_len, settings)
+    training, saved = windows.where(F.col("split_name") == "train"), saved_models(windows.sparkSession, output)
+    model = HorizonModel.fit(training, shape.seq_len, shape.pred_len, settings)
     if model is not None:
-        model.save(spark, f"{output}/latency_model/{max(_versions(spark, output), default=0) + 1}")
+        folder = saved.next_folder()
+        model.save(windows.sparkSession, folder)
+        saved.complete(folder, cut_off=training.agg(F.unix_micros(F.max("end_ts"))).first()[0])
     return model
 
 
+def load_version(spark: SparkSession, version: SavedVersion) -> HorizonModel:
+    model = HorizonModel.load(spark, version.folder)
+    return replace(model, name=f"{model.name} v{version.number}")
+
+
 def load_latency_model(spark: SparkSession, output: str) -> HorizonModel | None:
     """The newest model that was saved completely under ``output``, if any."""
-    folders = [f"{output}/latency_model/{version}" for version in reversed(_versions(spark, output))]
-    return next((HorizonModel.load(spark, folder) for folder in folders if HorizonModel.is_saved(spark, folder)), None)
+    versions = saved_models(spark, output).versions()
+    return load_version(spark, versions[-1]) if versions else None
 
 
 def train_latency_model(
@@ -68,9 +82,11 @@ def train_latency_model(
 
 
 def forecast_steps(windows: DataFrame, by: Sequence[str], forecaster: Forecaster, pred_len: int) -> DataFrame:
-    """The forecast of each timeline window as one stamped row per step, for the cluster that the window ends on."""
+    """The forecast of each timeline window as a stamped row per step, with its last cluster and the ``model``."""
     steps = future_timestamps(explode_forecast(forecaster(windows, pred_len)))
-    return steps.select(*by, "step", "target_epoch", "cluster_id", F.col("prediction").alias("predicted_latency"))
+    model = getattr(forecaster, "name", None) or getattr(forecaster, "__name__", None) or repr(forecaster)
+    predicted = F.col("prediction").alias("predicted_latency")
+    return steps.select(*by, "step", "target_epoch", "cluster_id", predicted, F.lit(model).alias("model"))
 
 
 def forecast_exports(
@@ -81,9 +97,12 @@ def forecast_exports(
     spec: TelemetrySpec = DEFAULT_SPEC,
     gates: Gates = DEFAULT_GATES,
 ) -> DataFrame:
-    """Forecast every export into the CSV table ``forecasts``, and list those without a valid cluster in ``skipped``."""
+    """Forecast every export into ``steps``, which name their model, and into the published CSV ``forecasts``.
+
+    Exports without a valid cluster are listed in ``skipped``.
+    """
     windows = forecast_inputs(telemetry, shape.seq_len, spec, gates)
-    steps = materialize(forecast_steps(windows, EXPORT, forecaster, shape.pred_len))
+    steps = store(forecast_steps(windows, EXPORT, forecaster, shape.pred_len), f"{output}/steps")
     names = {"target_epoch": "timestamp", "cluster_id": "cluster", "predicted_latency": spec.latency}
     published = Table(telemetry.sparkSession, f"{output}/forecasts", file_format=csv_format(SEPARATOR))
     published.replace(steps.select(*names, *EXPORT).withColumnsRenamed(names))

@@ -129,13 +129,21 @@ def load_linear(
     row = registry.fetch_usable(models, name, (shape.seq_len + 1) * shape.pred_len * (1 + decomposed), version)
     if row is None:
         return None
-    return linear.DecomposedLinear(row.weights, shape.seq_len) if decomposed else _for_target(row, shape)
+    if decomposed:
+        kernel = _settings(row).get("kernel", linear.DecomposedLinear.kernel)
+        return linear.DecomposedLinear(row.weights, shape.seq_len, kernel)
+    return _for_target(row, shape)
+
+
+def _settings(registered: Row) -> dict:
+    """What was stored with a model that was fitted here. Other registries have no such column."""
+    return json.loads(registered.asDict().get("settings") or "{}")
 
 
 def _for_target(registered: Row, shape: WindowShape) -> Linear:
     """A plain linear model in the target's own units. One that was fitted here carries its scaler."""
     model = Linear(registered.weights, shape.seq_len, CENTRED[registered.model_name])
-    scaler = json.loads(registered.asDict().get("settings") or "{}").get("scaler")
+    scaler = _settings(registered).get("scaler")
     return model.unscaled(scaler["means"][-1], scaler["deviations"][-1]) if scaler else model
 
 
@@ -148,7 +156,7 @@ def promote_linear_models(
     """
     spark = readings.sparkSession
     stored = registry.registry_table(spark, output)
-    known = stored.read().unionByName(stored.unseen(models), allowMissingColumns=True) if stored.exists() else models
+    known = registry.with_given_versions(stored, models, "model_name")
     competing = F.col("model_name").isin(*CENTRED)
     intact = is_finite_array("weights", (shape.seq_len + 1) * shape.pred_len)
     entrants = known.where(competing & intact).collect()

@@ -7,13 +7,14 @@ out is left to whoever reads the table.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteseer.functions.clock import DAY
+from siteseer.functions.clock import DAY, ceil_time
 from siteseer.functions.numbers import any_present
 from siteseer.functions.quality import DEFAULT_THRESHOLDS, Thresholds
 from siteseer.jobs import latency_models
@@ -21,13 +22,15 @@ from siteseer.jobs.latency_models import LATENCY_SHAPE
 from siteseer.models.smoothing import Smoothing, forecast_naive
 from siteseer.operators import cycles, placement
 from siteseer.operators import runs as run_history
+from siteseer.operators.cleaning import union_frames
 from siteseer.operators.collection import cycle_latency
 from siteseer.operators.forecasts import Forecaster
 from siteseer.operators.preparation import forecast_inputs
+from siteseer.operators.sampling import Split
 from siteseer.operators.series import Series
 from siteseer.operators.timeline import merge_timeline
 from siteseer.operators.training_data import WindowShape
-from siteseer.schema import EXPORT, USAGE
+from siteseer.schema import CYCLE_SECONDS, EXPORT, USAGE
 from siteseer.session import materialize
 from siteseer.sources.store import Table, store_new
 
@@ -35,6 +38,7 @@ Aggregate = Literal["avg", "max"]
 
 DEFAULT_FORECASTER = Smoothing()
 
+_EPOCH = datetime.fromtimestamp(0, UTC)
 _VERDICT = ("cluster_id", "latency", "migrate", "destination")
 
 
@@ -43,6 +47,20 @@ def _cycles_between(first: datetime | None, last: datetime | None) -> Column:
     return since if last is None else since & (F.col("cycle_at") <= last)
 
 
+def _last_closed(times: DataFrame, last: datetime | None, final: bool) -> datetime | None:
+    """``last``, but no later than the newest of ``times`` unless they are ``final``: later cycles are still open."""
+    if final:
+        return last
+    newest = _EPOCH + timedelta(microseconds=times.agg(F.unix_micros(F.max(times.columns[0]))).first()[0] or 0)
+    return min(newest, last or newest)
+
+
+def _new_exports(rows: DataFrame, path: str, since: datetime | None) -> DataFrame:
+    """The rows of those exports from ``since`` on of which the table at ``path`` has nothing yet."""
+    recent = F.lit(True) if since is None else F.col("run_at") >= since
+    return Table(rows.sparkSession, path, EXPORT).unseen(rows.where(recent), recent)
+
+
 def _expected_latency(steps: DataFrame, by: Sequence[str], aggregate: Aggregate) -> DataFrame:
     """Reduce the steps of each forecast to the one ``latency`` that decides."""
     if aggregate not in ("avg", "max"):
@@ -57,9 +75,14 @@ def plan_from_exports(
     services: DataFrame,
     output: str,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    since: datetime | None = None,
 ) -> DataFrame:
-    """Decide the services of every export from the latency observed in it. Returns all stored ``decisions``."""
-    decisions = placement.recommend_migrations(telemetry, sites, services, thresholds)
+    """Decide the services of every new export from the latency observed in it. Returns all stored ``decisions``.
+
+    Exports before ``since`` are not even read.
+    """
+    undecided = _new_exports(telemetry, f"{output}/decisions", since)
+    decisions = placement.recommend_migrations(undecided, sites, services, thresholds)
     return store_new(decisions, f"{output}/decisions", [*EXPORT, "cluster_id"])
 
 
@@ -72,10 +95,16 @@ def plan_from_forecasts(
     aggregate: Aggregate = "avg",
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     shape: WindowShape = LATENCY_SHAPE,
+    since: datetime | None = None,
 ) -> DataFrame:
-    """Forecast every export into ``forecasts`` and decide on their mean or maximum. Returns all ``decisions``."""
-    steps = latency_models.forecast_steps(forecast_inputs(telemetry, shape.seq_len), EXPORT, forecaster, shape.pred_len)
-    latencies = _expected_latency(store_new(steps, f"{output}/forecasts", [*EXPORT, "step"]), EXPORT, aggregate)
+    """Forecast every new export into ``forecasts`` and decide on their mean or maximum. Returns all ``decisions``.
+
+    Exports before ``since`` are not even read.
+    """
+    forecasts = Table(telemetry.sparkSession, f"{output}/forecasts", EXPORT)
+    windows = forecast_inputs(_new_exports(telemetry, forecasts.path, since), shape.seq_len)
+    forecasts.append(latency_models.forecast_steps(windows, EXPORT, forecaster, shape.pred_len))
+    latencies = _expected_latency(_new_exports(forecasts.read(), f"{output}/decisions", since), EXPORT, aggregate)
     decisions = placement.decide_migrations(latencies, sites, services, thresholds)
     return store_new(decisions.select(*EXPORT, *_VERDICT), f"{output}/decisions", EXPORT)
 
@@ -88,11 +117,14 @@ def run_reactive_cycles(
     first: datetime | None = None,
     last: datetime | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    final: bool = False,
 ) -> DataFrame:
     """Run the five-minute cycles from ``first`` to ``last`` on raw samples; for one cycle, give its time as both.
 
-    Stores each cycle's ``latencies``, and returns all stored ``decisions``.
+    A cycle waits until samples have reached its time, unless they are ``final``. Stores each cycle's ``latencies``,
+    and returns all stored ``decisions``.
     """
+    last = _last_closed(samples.select("ts"), last, final)
     key, due = ["cycle_at", "app", "cluster_id"], _cycles_between(first, last)
     latencies = store_new(cycle_latency(samples, first, last), f"{output}/latencies", key, due)
     decisions = placement.decide_migrations(latencies.where(due), sites, services, thresholds)
@@ -110,34 +142,58 @@ def run_proactive_cycles(
     aggregate: Aggregate = "avg",
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     shape: WindowShape = LATENCY_SHAPE,
+    min_windows: int = 50,
+    final: bool = False,
 ) -> DataFrame:
     """Run the five-minute cycles from ``first`` to ``last``: collect a day of samples, clean, forecast and decide.
 
-    Without a ``forecaster`` the model saved under ``output`` is used, and the very first run trains it on the samples
-    it collects. Stores each cycle's ``forecasts``, and returns all stored ``decisions``.
+    A cycle waits until samples have reached its time, unless they are ``final``. Without a ``forecaster`` it takes the
+    newest model under ``output`` that has learned from nothing after it, and until there is one it repeats the newest
+    value. The first model is trained at the first cycle by which ``min_windows`` windows are complete. So no decision
+    depends on later samples, or on how the cycles are divided among runs. Stores each cycle's ``forecasts``, lists in
+    ``skipped`` where an application reported but no cluster passed the gates, and returns all stored ``decisions``.
     """
+    spark, last = samples.sparkSession, _last_closed(samples.select("ts"), last, final)
     start = first and first - timedelta(seconds=DAY)
     means = materialize(cycles.stepped_means(samples, start, last))
-    forecaster = forecaster or _saved_forecaster(means, output, shape)
-
     key, due = ["cycle_at", "app"], _cycles_between(first, last)
-    windows = cycles.cycle_inputs(means, shape.seq_len).where(due)
-    steps = latency_models.forecast_steps(windows, key, forecaster, shape.pred_len)
+    windows = materialize(cycles.cycle_inputs(means, shape.seq_len).where(due))
+    reported = means.select(ceil_time("ts", CYCLE_SECONDS).alias("cycle_at"), "app").where(due).distinct()
+    store_new(reported.join(windows, key, "left_anti"), f"{output}/skipped", key, due)
+
+    parts = []
+    if forecaster is None:
+        saved = latency_models.saved_models(spark, output)
+        if not saved.versions():
+            everything = means if start is None else materialize(cycles.stepped_means(samples, None, last))
+            _train_first_model(everything, output, shape, min_windows, last)
+        for version in reversed(saved.versions()):
+            may_know = F.unix_micros("cycle_at") >= version.cut_off
+            if not windows.where(may_know).isEmpty():
+                parts.append((windows.where(may_know), latency_models.load_version(spark, version)))
+            windows = windows.where(~may_know)
+    parts.append((windows, forecaster or forecast_naive))
+    steps = union_frames(latency_models.forecast_steps(rows, key, model, shape.pred_len) for rows, model in parts)
     published = store_new(steps, f"{output}/forecasts", [*key, "step"], due)
-    latencies = _expected_latency(published.where(due), key, aggregate)
+    latencies = _expected_latency(published.where(due), [*key, "model"], aggregate)
     decisions = placement.decide_migrations(latencies, sites, services, thresholds)
-    return store_new(decisions.select(*key, *_VERDICT), f"{output}/decisions", key, due)
+    return store_new(decisions.select(*key, *_VERDICT, "model"), f"{output}/decisions", key, due)
 
 
-def _saved_forecaster(means: DataFrame, output: str, shape: WindowShape) -> Forecaster:
-    """The saved model, trained now if there is none. Until there is enough history the newest value is repeated."""
-    saved = latency_models.load_latency_model(means.sparkSession, output)
-    if saved is not None:
-        return saved
+def _train_first_model(
+    means: DataFrame, output: str, shape: WindowShape, min_windows: int, last: datetime | None
+) -> None:
+    """Train on all windows up to the first cycle that has enough of them, if that cycle has come."""
     clean = means.where(~F.col("status_gap") & any_present(USAGE))
     timeline = merge_timeline(clean.select("app", "cluster_id", "ts", "latency"), ["app"])
+    shape = replace(shape, split=Split(train=1.0, test=0.0))
     windows = latency_models.timeline_windows(timeline, Series.of(means, ["app"], ["ts"]), shape)
-    return latency_models.fit_and_save(materialize(windows), output, shape) or forecast_naive
+    dated = windows.withColumn("cycle_at", ceil_time("end_ts", CYCLE_SECONDS))
+    complete = materialize(dated.where(_cycles_between(None, last)))
+    earliest = complete.orderBy("cycle_at").limit(min_windows)
+    count, cycle = earliest.agg(F.count("*"), F.unix_micros(F.max("cycle_at"))).first()
+    if count == min_windows:
+        latency_models.fit_and_save(complete.where(F.unix_micros("cycle_at") <= cycle), output, shape)
 
 
 def decide_pending_runs(
@@ -169,7 +225,14 @@ def decide_pending_runs(
     return stored.read_commit(commit)
 
 
-def recommend_hosts(runs: DataFrame, hosts: DataFrame, output: str, service_level: float = 25.0) -> DataFrame:
-    """Every five minutes, recommend the host with the best new node score. Returns all stored ``recommendations``."""
+def recommend_hosts(
+    runs: DataFrame, hosts: DataFrame, output: str, service_level: float = 25.0, final: bool = False
+) -> DataFrame:
+    """Every five minutes, recommend the host with the best new node score. Returns all stored ``recommendations``.
+
+    A check waits until the history has reached its time, unless the history is ``final``.
+    """
     checks = run_history.recommend_node(runs.where(F.col("experiment") == run_history.PREDICTOR), hosts, service_level)
-    return store_new(checks, f"{output}/recommendations", ["check_at"])
+    last = _last_closed(runs.select(F.timestamp_millis("start_time").alias("ts")), None, final)
+    closed = checks if last is None else checks.where(F.col("check_at") <= last)
+    return store_new(closed, f"{output}/recommendations", ["check_at"])

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteseer.functions.parsing import parse_decimal
 from siteseer.operators import placement
 from siteseer.operators import runs as run_history
 from siteseer.operators.forecasts import explode_forecast, future_timestamps, usable_forecasts
 from siteseer.operators.runs import indexed, metric_entry, param_entry, to_run_entries
 from siteseer.operators.series import dedup_ordered
-from siteseer.schema import LATENCY
-from siteseer.session import materialize
+from siteseer.schema import CYCLE_SECONDS, EXPORT
+from siteseer.session import materialize, materialize_columns
 from siteseer.sources import exports
 from siteseer.sources.store import Table, store
 
@@ -26,6 +25,42 @@ def entries_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/run_entries", run_history.ENTRY_KEY)
 
 
+def _latency_entries(numbered: DataFrame, worst: DataFrame, *more: Column) -> DataFrame:
+    """The entries of each run's clusters and, for the same write, of its worst one, which mark it as complete."""
+    per_cluster = metric_entry(indexed("qos"), F.col("latency")), param_entry(indexed("cluster"), F.col("cluster_id"))
+    per_run = (
+        metric_entry("max_qos", F.col("max_latency")),
+        metric_entry("max_idx", F.col("max_index")),
+        param_entry(run_history.WORST_CLUSTER, F.col("max_cluster")),
+    )
+    return to_run_entries(numbered, *per_cluster).unionByName(to_run_entries(worst, *per_run, *more))
+
+
+def publish_into_runs(
+    telemetry: DataFrame,
+    runs: DataFrame,
+    output: str,
+    team: str = run_history.OPERATIONS,
+    max_age_seconds: int = CYCLE_SECONDS,
+    app: str | None = None,
+) -> DataFrame:
+    """Merge each export's cluster latencies and worst cluster into the run it belongs to. Returns all run entries.
+
+    Of several exports that share a run the latest counts. Those without a run are listed in ``unpublished``.
+    """
+    telemetry = telemetry if app is None else telemetry.where(F.col("app") == app)
+    matched = materialize_columns(run_history.latest_run(telemetry, runs, team, max_age_seconds))
+    store(matched.where(F.col("run_id").isNull()).select(*EXPORT), f"{output}/unpublished")
+    latest = matched.dropna(subset="run_id").groupBy("run_id", "app").agg(F.max("run_at").alias("run_at"))
+    means = placement.qos_by_cluster(telemetry, EXPORT).withColumnRenamed("avg_latency", "latency")
+    numbered = placement.number_clusters(materialize_columns(means.join(latest, list(EXPORT))), ["run_id"])
+
+    entries = entries_table(runs.sparkSession, output)
+    entries.insert_new(run_history.existing_entries(runs))
+    entries.upsert(_latency_entries(numbered, placement.worst_cluster(numbered, latest.select("run_id"))))
+    return entries.read()
+
+
 def publish_observed_latency(
     files: DataFrame | str,
     output: str,
@@ -38,11 +73,9 @@ def publish_observed_latency(
     ``files`` is a folder or a table of files, and the run is called ``<team>/<file_path>``. If the newest file is
     unusable nothing is published for the application, because an older one would no longer say where it runs.
     """
-    newest = exports.latest_files(exports.as_files(files, app))
+    newest = exports.as_files(files, app, choose=exports.latest_files)
     readable = materialize(newest.where(exports.skip_reason(["cluster"], separator).isNull()))
-    flagged = readable.withColumn("_measured", exports.has_column(LATENCY, separator))
-    latency = F.when(F.col("_measured"), parse_decimal(F.col(LATENCY))).otherwise(0.0)
-    lines = exports.read_by_name(flagged, ["cluster", LATENCY], separator).withColumn(LATENCY, latency)
+    lines = exports.read_latencies(readable, separator)
 
     export = ["app", "file_path", "modified_at"]
     means = materialize(placement.qos_by_cluster(lines, export).withColumnRenamed("avg_latency", "latency"))
@@ -50,20 +83,9 @@ def publish_observed_latency(
     worst = materialize(placement.worst_cluster(numbered, readable.select(*export)))
 
     run_id = F.concat(F.lit(f"{team}/"), "file_path")
-    per_cluster = to_run_entries(
-        numbered.withColumn("run_id", run_id),
-        metric_entry(indexed("qos"), F.col("latency")),
-        param_entry(indexed("cluster"), F.col("cluster_id")),
-    )
-    per_run = to_run_entries(
-        worst.withColumn("run_id", run_id),
-        metric_entry("max_qos", F.col("max_latency")),
-        metric_entry("max_idx", F.col("max_index")),
-        param_entry(run_history.WORST_CLUSTER, F.col("max_cluster")),
-        param_entry("experiment", F.col("app")),
-        param_entry("start_time", F.unix_millis("modified_at")),
-    )
-    entries_table(newest.sparkSession, output).upsert(per_cluster.unionByName(per_run))
+    origin = param_entry("experiment", F.col("app")), param_entry("start_time", F.unix_millis("modified_at"))
+    entries = _latency_entries(numbered.withColumn("run_id", run_id), worst.withColumn("run_id", run_id), *origin)
+    entries_table(newest.sparkSession, output).upsert(entries)
     is_worst = (F.col("cluster_no") == F.col("max_index")).alias("is_worst")
     return numbered.join(worst, export).select("app", "cluster_id", "file_path", "cluster_no", "latency", is_worst)
 
@@ -105,16 +127,22 @@ def publish_node_scores(runs: DataFrame, output: str, experiment: str = run_hist
     return summary
 
 
-def publish_predictions(forecasts: DataFrame, output: str, run_id: str, every_seconds: int) -> DataFrame:
-    """Store each node's ``forecast`` from time ``ts`` in ``predictions``, and publish it as metrics of ``run_id``.
+def named_steps(forecasts: DataFrame, every_seconds: int) -> DataFrame:
+    """The stamped steps of each node's ``forecast``. Their ``metric_key`` has the node up to its first underscore."""
+    key = F.format_string("prediction_%s_step%d", F.substring_index("node", "_", 1), "step")
+    return future_timestamps(explode_forecast(forecasts), every_seconds).withColumn("metric_key", key)
 
-    A metric is named after the node up to its first underscore; among nodes that share that name the last one wins.
-    """
-    steps = future_timestamps(explode_forecast(forecasts), every_seconds)
-    key = F.format_string("prediction_%s_step%d", F.substring_index("node", "_", 1), "step").alias("metric_key")
-    predictions = store(steps.select("node", "step", "forecast_ts", key, "prediction"), f"{output}/predictions")
 
+def upsert_predictions(predictions: DataFrame, output: str, run_id: str) -> None:
+    """Make the predictions metrics of a run. Among nodes that share a ``metric_key`` the last one wins."""
     named = dedup_ordered(predictions, ["metric_key"], ["node"], keep="last").withColumn("run_id", F.lit(run_id))
     entries = to_run_entries(named, metric_entry(F.col("metric_key"), F.col("prediction")))
-    entries_table(forecasts.sparkSession, output).upsert(entries)
+    entries_table(predictions.sparkSession, output).upsert(entries)
+
+
+def publish_predictions(forecasts: DataFrame, output: str, run_id: str, every_seconds: int) -> DataFrame:
+    """Store each node's ``forecast`` from time ``ts`` in ``predictions``, and publish it as metrics of ``run_id``."""
+    steps = named_steps(forecasts, every_seconds).select("node", "step", "forecast_ts", "metric_key", "prediction")
+    predictions = store(steps, f"{output}/predictions")
+    upsert_predictions(predictions, output, run_id)
     return predictions

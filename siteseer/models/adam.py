@@ -8,17 +8,20 @@ import numpy as np
 
 
 class Adam:
-    """Moves one array of weights, in place, against the gradients that it is given."""
+    """Moves one array of weights, in place, against the gradients that it is given.
 
-    def __init__(self, weights: np.ndarray) -> None:
+    ``moments`` and ``updates`` are its whole state, and may be passed in to go on where another left off.
+    """
+
+    def __init__(self, weights: np.ndarray, moments: np.ndarray | None = None, updates: int = 0) -> None:
         self.weights = weights
-        self.updates = 0
-        self._momentum = np.zeros_like(weights)
-        self._energy = np.zeros_like(weights)
+        self.moments = np.zeros((2, *weights.shape), weights.dtype) if moments is None else moments
+        self.updates = updates
 
     def step(self, gradient: np.ndarray, learning_rate: float) -> None:
         self.updates += 1
-        self._momentum += 0.1 * (gradient - self._momentum)
-        self._energy += 0.001 * (gradient * gradient - self._energy)
+        momentum, energy = self.moments
+        momentum += 0.1 * (gradient - momentum)
+        energy += 0.001 * (gradient * gradient - energy)
         size = learning_rate * math.sqrt(1 - 0.999**self.updates) / (1 - 0.9**self.updates)
-        self.weights -= size * self._momentum / (np.sqrt(self._energy) + 1e-8)
+        self.weights -= size * momentum / (np.sqrt(energy) + 1e-8)

@@ -28,8 +28,8 @@ _RIDGE = 1e-8
 class Arima:
     """Adds ``forecast`` and the chosen ``ar_order``, ``differences`` and ``ma_order``. Windows may differ in length.
 
-    The two orders add up to ``max_order`` at most. A ``season`` adds an optional seasonal difference and optional
-    terms one period back; it is ignored for windows shorter than three periods.
+    Every pair of orders up to ``max_order`` each is tried. A ``season`` adds an optional seasonal difference and
+    optional terms one period back, for every window that is longer than the period.
     """
 
     max_order: int = 5
@@ -42,7 +42,7 @@ class Arima:
     def fit(self, history: np.ndarray, pred_len: int) -> dict[str, np.ndarray]:
         """Fit and continue a batch of windows, padded in front with NaN."""
         forecast, orders = np.empty((len(history), pred_len)), np.empty((len(history), 3), dtype=np.int32)
-        seasons = np.where(_count(history) >= 3 * (self.season or 0), self.season or 0, 0)
+        seasons = np.where(_count(history) > (self.season or 0), self.season or 0, 0)
         for season in np.unique(seasons):
             chosen = seasons == season
             newest = history[chosen, -1:]
@@ -98,8 +98,9 @@ def _drifts(values: np.ndarray) -> np.ndarray:
 
 def _repeats(values: np.ndarray, season: int) -> np.ndarray:
     """Whether the value one period earlier explains most of a window's variance."""
-    noise = np.nanvar(values - _lagged(values, season), axis=1) / 2
-    return noise < (1 - _SEASONAL_LIMIT) * np.nanvar(values, axis=1)
+    changes = values - _lagged(values, season)
+    noise, pairs = np.nanvar(changes, axis=1) / 2, _count(changes)
+    return noise * pairs < (1 - _SEASONAL_LIMIT) * np.nanvar(values, axis=1) * (pairs - 1)
 
 
 def _regress(inputs: np.ndarray, target: np.ndarray, used: np.ndarray) -> np.ndarray:
@@ -127,7 +128,7 @@ def _fit_arma(values: np.ndarray, pred_len: int, max_order: int, season: int) ->
     seasonal = [season] * (season > max_order)
     lags = np.array([*range(1, max_order + 1), *seasonal])
     options = itertools.product(range(max_order + 1), range(max_order + 1), *[range(1 + len(seasonal))] * 2)
-    orders = np.array([option for option in options if option[0] + option[1] <= max_order])
+    orders = np.array(list(options))
     used = np.hstack([np.where(lags > max_order, orders[:, [i + 2]] > 0, lags <= orders[:, [i]]) for i in (0, 1)])
 
     def past(series: np.ndarray, steps: np.ndarray) -> np.ndarray:

@@ -1,88 +1,90 @@
-"""Multi-step forecasts from MLlib regressors, such as the random forest that forecasts latency.
+"""Regressors that learn every step of a forecast, such as the random forest that forecasts latency.
 
-An MLlib regressor has one output. Instead of one regressor per step, a window's targets are expressed in a cosine
-basis (level, slope, bend and so on) and one regressor learns each coefficient. The first few carry nearly everything
-that can be predicted, so every target is used at a fraction of the cost. With as many components as steps nothing is
-left out.
+An MLlib forest has one output, so each window becomes one example per step, with the step as a category. The linear
+regression has its own weights for each step, all solved from one pass over the windows.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal, TypeVar
+from typing import Literal
 
-import numpy as np
-from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    LinearRegression,
-    LinearRegressionModel,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteseer.functions.numbers import clip_outliers
-from siteseer.functions.windows import elements, weighted_sum
+from siteseer.models.linear import gram, solve
+from siteseer.operators.tensors import sum_batches
 from siteseer.sources import files
 
-_MODEL_TYPES = {"random_forest": RandomForestRegressionModel, "linear_regression": LinearRegressionModel}
+KINDS = ("random_forest", "linear_regression")
 
-Result = TypeVar("Result")
+# Every task holds the split statistics of as many tree nodes as fit into this.
+_STATISTICS_MB = 32
+
+# Keeps an input that is nothing but rounding noise in training from getting a weight.
+_RIDGE = 1e-9
 
 
 @dataclass(frozen=True)
 class RegressorSettings:
-    """Which regressor to train, on how many ``components`` of the horizon. The tree settings apply to the forest."""
+    """Which regressor to train. The rest is for the forest, whose trees each draw ``bag_share`` of the examples."""
 
     kind: Literal["random_forest", "linear_regression"] = "random_forest"
-    components: int = 2
     trees: int = 100
     depth: int = 10
-    min_leaf_rows: int = 40
+    min_leaf_rows: int = 20
+    bag_share: float = 0.15
+    features_per_split: int = 12
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if self.kind not in _MODEL_TYPES:
-            raise ValueError(f"Unknown model kind {self.kind!r}; the kinds are {', '.join(_MODEL_TYPES)}.")
-
-    def estimator(self, **columns: str) -> Estimator:
-        if self.kind == "linear_regression":
-            return LinearRegression(solver="normal", regParam=1e-9, **columns)
-        return RandomForestRegressor(
-            numTrees=self.trees, maxDepth=self.depth, minInstancesPerNode=self.min_leaf_rows, seed=self.seed, **columns
-        )
+        if self.kind not in KINDS:
+            raise ValueError(f"Unknown model kind {self.kind!r}; the kinds are {', '.join(KINDS)}.")
 
 
 DEFAULT_FOREST = RegressorSettings()
 
 
-def cosine_basis(components: int, pred_len: int) -> np.ndarray:
-    """Orthonormal rows over the steps of a horizon, from the flattest to the most rapidly changing."""
-    waves = np.cos(np.pi * np.outer(np.arange(components), np.arange(pred_len) + 0.5) / pred_len)
-    return waves / np.linalg.norm(waves, axis=1, keepdims=True)
+def _with_step(inputs: Column, step: Column | int) -> Column:
+    return array_to_vector(F.array_prepend(inputs, F.lit(step).cast("double")))
 
 
-def _side_by_side(spark: SparkSession, task: Callable[[int], Result], count: int) -> list[Result]:
-    """Run one series of Spark jobs per component at the same time, since each alone leaves executors waiting."""
-    with ThreadPoolExecutor(count) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(task), range(count)))
+def _fit_forest(
+    windows: DataFrame, seq_len: int, pred_len: int, settings: RegressorSettings
+) -> RandomForestRegressionModel:
+    step_is_category = {"ml_attr": {"attrs": {"nominal": [{"idx": 0, "num_vals": pred_len}]}, "num_attrs": seq_len + 1}}
+    examples = windows.select("history", F.posexplode("future").alias("step", "label")).select(
+        _with_step(F.col("history"), F.col("step")).alias("_features", metadata=step_is_category), "label"
+    )
+    return RandomForestRegressor(
+        featuresCol="_features",
+        predictionCol="_prediction",
+        numTrees=settings.trees,
+        maxDepth=settings.depth,
+        maxBins=max(32, pred_len),
+        minInstancesPerNode=settings.min_leaf_rows,
+        subsamplingRate=settings.bag_share,
+        featureSubsetStrategy=str(settings.features_per_split),
+        maxMemoryInMB=_STATISTICS_MB,
+        seed=settings.seed,
+    ).fit(examples)
 
 
 @dataclass(frozen=True)
 class HorizonModel:
     """A fitted forecaster. Its forecasts stay within ``target_range``, the range of the training targets."""
 
-    kind: str
+    name: str
     seq_len: int
     pred_len: int
     target_range: Sequence[float]
-    regressors: Sequence[Model]
+    weights: Sequence[Sequence[float]] | None = None
+    forest: RandomForestRegressionModel | None = None
 
     @classmethod
     def fit(
@@ -92,41 +94,39 @@ class HorizonModel:
         low, high = windows.agg(F.min(F.array_min("future")), F.max(F.array_max("future"))).first()
         if low is None:
             return None
-        basis = cosine_basis(min(settings.components, pred_len), pred_len)
-
-        def fit_component(index: int) -> Model:
-            label = weighted_sum(elements("future", pred_len), basis[index])
-            examples = windows.select(array_to_vector(F.col("history")).alias("_features"), label.alias("label"))
-            return settings.estimator(featuresCol="_features", predictionCol=f"_component_{index}").fit(examples)
-
-        regressors = _side_by_side(windows.sparkSession, fit_component, len(basis))
-        return cls(settings.kind, seq_len, pred_len, [low, high], regressors)
+        described = settings.kind, seq_len, pred_len, [low, high]
+        if settings.kind == "random_forest":
+            return cls(*described, forest=_fit_forest(windows, seq_len, pred_len, settings))
+        size = seq_len + 1 + pred_len
+        products = sum_batches(windows.select("history", "future"), gram, (size, size))
+        products[range(seq_len), range(seq_len)] += _RIDGE * products[seq_len, seq_len]
+        return cls(*described, weights=solve(products, seq_len).tolist())
 
     def __call__(self, windows: DataFrame, pred_len: int) -> DataFrame:
         if pred_len > self.pred_len:
             raise ValueError(f"The model forecasts {self.pred_len} steps, not {pred_len}.")
-        rows = windows.withColumn("_features", array_to_vector(F.slice("history", -self.seq_len, self.seq_len)))
-        for regressor in self.regressors:
-            rows = regressor.transform(rows)
-        components = [regressor.getPredictionCol() for regressor in self.regressors]
-        by_step = cosine_basis(len(components), self.pred_len).T[:pred_len]
-        steps = [clip_outliers(weighted_sum(components, factors), *self.target_range) for factors in by_step]
+        inputs, steps = F.slice("history", -self.seq_len, self.seq_len), [f"_step_{k}" for k in range(pred_len)]
+        for step, name in enumerate(steps):
+            if self.forest is None:
+                *factors, bias = self.weights[step]
+                terms = F.zip_with(inputs, F.from_json(F.lit(json.dumps(factors)), "array<double>"), lambda a, b: a * b)
+                windows = windows.withColumn(name, F.aggregate(terms, F.lit(bias), lambda total, term: total + term))
+            else:
+                scored = self.forest.transform(windows.withColumn("_features", _with_step(inputs, step)))
+                windows = scored.withColumnRenamed("_prediction", name).drop("_features")
         # As a plain column the forecast would be copied into later filters, and each copy would walk the trees again.
-        return rows.withColumn("forecast", F.explode(F.array(F.array(*steps)))).drop("_features", *components)
+        unclipped = windows.withColumn("forecast", F.explode(F.array(F.array(*steps)))).drop(*steps)
+        return unclipped.withColumn("forecast", F.transform("forecast", lambda x: clip_outliers(x, *self.target_range)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a new folder. Its description is written last and marks it as complete."""
-        count = len(self.regressors)
-        _side_by_side(spark, lambda index: self.regressors[index].save(f"{folder}/component-{index}"), count)
-        files.write_text(spark, f"{folder}/model.json", json.dumps(vars(self) | {"regressors": count}))
-
-    @staticmethod
-    def is_saved(spark: SparkSession, folder: str) -> bool:
-        return files.exists(spark, f"{folder}/model.json")
+        if self.forest is not None:
+            self.forest.save(f"{folder}/forest")
+        files.write_text(spark, f"{folder}/model.json", json.dumps(vars(self) | {"forest": None}))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> HorizonModel:
         description = json.loads(files.read_text(spark, f"{folder}/model.json"))
-        model_type, count = _MODEL_TYPES[description["kind"]], description.pop("regressors")
-        regressors = _side_by_side(spark, lambda index: model_type.load(f"{folder}/component-{index}"), count)
-        return cls(**description, regressors=regressors)
+        if description["weights"] is None:
+            description["forest"] = RandomForestRegressionModel.load(f"{folder}/forest")
+        return cls(**description)

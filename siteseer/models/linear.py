@@ -7,18 +7,19 @@ small system is solved at the end.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import warnings
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteseer.functions.losses import Loss
 from siteseer.functions.windows import elements, weighted_sum
 from siteseer.operators.decomposition import trend_matrix
 from siteseer.operators.forecasts import score_windows
-from siteseer.operators.tensors import map_tensors, sum_batches
+from siteseer.operators.tensors import sum_batches
 
 # A longer sum of products is too large for the JVM to compile, and a matrix product per batch is faster.
 _MAX_SPELLED_TERMS = 40
@@ -53,11 +54,16 @@ class Linear:
 
     def per_channel(self, windows: DataFrame, channels: Sequence[str]) -> DataFrame:
         """Forecast every channel of windows of rows with the same weights: a row per ``step``, a column per channel."""
+        rows = elements("history", self.seq_len)
+        inputs = {name: [f"get({row}, {index})" for row in rows] for index, name in enumerate(channels)}
+        return _steps_side_by_side(windows, {name: self.spelled(values) for name, values in inputs.items()})
 
-        def predict_channels(history: np.ndarray) -> list[np.ndarray]:
-            return [self.predict(history[:, :, index]) for index in range(len(channels))]
-
-        return _steps_side_by_side(windows, predict_channels, channels)
+    def spelled(self, inputs: Sequence[str]) -> list[Column]:
+        """An expression per step, given the SQL of each input."""
+        if not self.centred:
+            return [weighted_sum([*inputs, "1"], row) for row in self.matrix]
+        terms = [*(f"{value} - {inputs[-1]}" for value in inputs), "1", inputs[-1]]
+        return [weighted_sum(terms, [*row, 1]) for row in self.matrix]
 
     def predict(self, history: np.ndarray) -> np.ndarray:
         """Forecast a batch of windows. Windows of rows are read row by row."""
@@ -70,11 +76,7 @@ class Linear:
             raise ValueError(f"The model forecasts {len(self.matrix)} steps, not {pred_len}.")
         if pred_len * self.seq_len > _MAX_SPELLED_TERMS:
             return score_windows(windows, lambda history: self.predict(history)[:, :pred_len])
-        inputs = elements("history", self.seq_len)
-        centre = inputs[-1] if self.centred else "0"
-        terms = [*(f"{value} - {centre}" for value in inputs), "1", centre]
-        steps = [weighted_sum(terms, [*row, 1]) for row in self.matrix[:pred_len]]
-        return windows.withColumn("forecast", F.array(*steps))
+        return windows.withColumn("forecast", F.array(*self.spelled(elements("history", self.seq_len))[:pred_len]))
 
 
 @dataclass(frozen=True)
@@ -96,8 +98,8 @@ class DecomposedLinear:
 
     def explain(self, windows: DataFrame) -> DataFrame:
         """One row per ``step`` with the ``seasonal_part`` and the ``trend_part`` that add up to its ``prediction``."""
-        maps, names = self.parts(), ["seasonal_part", "trend_part"]
-        parts = _steps_side_by_side(windows, lambda history: [part.predict(history) for part in maps], names)
+        seasonal, trend = (part.spelled(elements("history", self.seq_len)) for part in self.parts())
+        parts = _steps_side_by_side(windows, {"seasonal_part": seasonal, "trend_part": trend})
         return parts.withColumn("prediction", F.col("seasonal_part") + F.col("trend_part"))
 
     def __call__(self, windows: DataFrame, pred_len: int) -> DataFrame:
@@ -105,18 +107,13 @@ class DecomposedLinear:
         return Linear(seasonal.weights + trend.weights, self.seq_len)(windows, pred_len)
 
 
-def _steps_side_by_side(
-    windows: DataFrame, predict: Callable[[np.ndarray], Sequence[np.ndarray]], names: Sequence[str]
-) -> DataFrame:
-    """One row per window and ``step``, with a column for each of the forecasts that ``predict`` returns."""
-
-    def kernel(history: np.ndarray) -> dict[str, np.ndarray]:
-        return {"_steps": np.stack(predict(history), axis=-1)}
-
-    tables = map_tensors(windows, "history", kernel, "_steps array<array<double>>")
-    steps = tables.select("*", F.posexplode("_steps").alias("step", "_values"))
-    columns = {name: F.col("_values")[index] for index, name in enumerate(names)}
-    return steps.withColumns({"step": F.col("step") + 1, **columns}).drop("_steps", "_values")
+def _steps_side_by_side(windows: DataFrame, forecasts: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """One row per window and ``step``, with a column for each of the named forecasts."""
+    steps = [
+        F.struct(F.lit(step).alias("step"), *(value.alias(name) for name, value in zip(forecasts, values)))
+        for step, values in enumerate(zip(*forecasts.values()), 1)
+    ]
+    return windows.select("*", F.inline(F.array(*steps))).drop("history")
 
 
 def with_bias(inputs: np.ndarray) -> np.ndarray:
@@ -204,6 +201,8 @@ def fit_centred(
         lowest = np.ravel([solve(products, seq_len) for products in np.reshape(grams, (pred_len, size, size))])
         overshoot = _OVERSHOOT * (lowest - candidate.weights) if len(losses) > 1 else 0.0
         candidate = Linear(lowest + overshoot, seq_len, centred=True)
+    else:
+        warnings.warn(f"The fit was still improving after {max_passes} passes.", RuntimeWarning, stacklevel=2)
     return best, round(count), losses
 
 

@@ -9,6 +9,7 @@ All lookbacks here are bounded in time, so windows run per series and hour: no s
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Literal
@@ -60,7 +61,9 @@ def select_metrics(
     """The samples whose whole name matches a regular expression, that carry ``labels`` and lie in ``[start, end]``."""
     conditions = [has_labels(labels or {})]
     if name_pattern is not None:
-        conditions.append(F.col("metric").rlike(f"(?s){whole(name_pattern)}"))
+        # Unlike the pattern, its literal beginning can be checked against the statistics of a file.
+        prefix = "" if "|" in name_pattern else re.match(r"(?:[\w:](?![?*{]))*", name_pattern)[0]
+        conditions += [F.col("metric").startswith(prefix), F.col("metric").rlike(f"(?s){whole(name_pattern)}")]
     if start is not None:
         conditions.append(F.col("ts") >= start)
     if end is not None:
@@ -132,13 +135,24 @@ def counter_rate(points: DataFrame, seconds: int = RATE_SECONDS) -> DataFrame:
     def oldest(name: str, successor: str) -> Column:
         return F.coalesce(F.last(successor).over(expired), F.first(name).over(earlier))
 
+    # Time is cut into periods as long as the window, which then covers the end of one and the start of the next.
+    # Adding those two parts subtracts nothing, so a huge value that has left the window cannot swallow later growth.
+    period = Window.partitionBy("_hash", "_hour", *identity, "_period")
+    so_far = F.sum("_gain").over(period.orderBy("_micros").rowsBetween(Window.unboundedPreceding, -1))
+    rest = F.sum("_gain").over(period.orderBy(F.desc("_micros")).rowsBetween(Window.unboundedPreceding, 0))
+    first_micros = oldest("_micros", "_next_micros")
+    before = F.when(first_micros < F.col("_period"), oldest("_rest", "_next_rest")).otherwise(0.0)
+
     resets = recent(F.count_if(F.col("_next") < F.col(VALUE)))
-    summed = recent(F.sum(_growth(F.col(VALUE), F.col("_next"))))
-    growth = F.when(resets == 0, F.col(VALUE) - oldest(VALUE, "_next")).otherwise(summed)
-    span = (F.col("_micros") - oldest("_micros", "_next_micros")) / MICROS
+    growth = F.when(resets == 0, F.col(VALUE) - oldest(VALUE, "_next")).otherwise(before + F.col("_so_far"))
+    span = (F.col("_micros") - first_micros) / MICROS
     return (
         _by_hour(points, seconds)
         .withColumns({"_next": F.lead(VALUE).over(in_order), "_next_micros": F.lead("_micros").over(in_order)})
+        .withColumn("_gain", _growth(F.col(VALUE), F.col("_next")))
+        .withColumn("_period", floor_multiple(F.col("_micros"), seconds * MICROS))
+        .withColumns({"_so_far": F.coalesce(so_far, F.lit(0.0)), "_rest": rest})
+        .withColumn("_next_rest", F.lead("_rest").over(in_order))
         .withColumns({"samples": recent(F.count("*")) + 1, "resets": resets, "rate": F.try_divide(growth, span)})
         .where(F.col("_micros") >= F.col("_hour"))
         .select(*identity, "ts", "samples", "resets", "rate")

@@ -35,13 +35,16 @@ def proactive_migration_plan(spark: SparkSession, folder: str) -> DataFrame:
 def reactive_cycle_from_samples(spark: SparkSession, folder: str) -> DataFrame:
     """The decisions of every five-minute cycle, from the latency observed in raw samples."""
     output = scratch_folder(spark, "reactive-cycles")
-    return planning.run_reactive_cycles(*_with_sites(spark, folder, "metric_samples"), output)
+    return planning.run_reactive_cycles(*_with_sites(spark, folder, "metric_samples"), output, final=True)
 
 
 def proactive_cycle_from_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """The decisions of every five-minute cycle, from a random forest's forecast over the past day of raw samples."""
+    """The decisions of every five-minute cycle, from a random forest's forecast over the past day of raw samples.
+
+    Cycles before the forest has anything to learn from repeat the newest value; ``model`` says which did.
+    """
     output = scratch_folder(spark, "proactive-cycles")
-    return planning.run_proactive_cycles(*_with_sites(spark, folder, "metric_samples"), output)
+    return planning.run_proactive_cycles(*_with_sites(spark, folder, "metric_samples"), output, final=True)
 
 
 def pending_run_decisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +55,7 @@ def pending_run_decisions(spark: SparkSession, folder: str) -> DataFrame:
 def node_placement_recommend(spark: SparkSession, folder: str) -> DataFrame:
     """Every five minutes, the host of the best node in the newest scores, if it beats the service level."""
     runs, hosts = read_tables(spark, folder, "tracker_runs", "node_hosts")
-    return planning.recommend_hosts(runs, hosts, scratch_folder(spark, "hosts"))
+    return planning.recommend_hosts(runs, hosts, scratch_folder(spark, "hosts"), final=True)
 
 
 def predicted_cluster_recommend(spark: SparkSession, folder: str) -> DataFrame:

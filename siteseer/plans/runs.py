@@ -39,6 +39,12 @@ def run_decisions_json(spark: SparkSession, folder: str) -> DataFrame:
     return placement.decisions_to_json(running, reactive)
 
 
+def reactive_run_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries of all runs, after merging each export's cluster latencies into the run that it belongs to."""
+    telemetry, history = read_tables(spark, folder, "telemetry", "tracker_runs")
+    return publishing.publish_into_runs(telemetry, history, scratch_folder(spark, "published"))
+
+
 def proactive_qos_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of all runs, after merging in each run's mean and maximum forecast per cluster."""
     forecast_log, history = read_tables(spark, folder, "forecast_log", "tracker_runs")

@@ -68,10 +68,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_columns(df: DataFrame) -> DataFrame:
+def materialize_columns(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """:func:`materialize` as Parquet, for bulky rows: readers skip unused columns, and joins see the true size."""
     folder = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(folder)
+    df.write.partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -7,16 +7,17 @@ table of files ``(file_path, app, modified_at, file_text)`` and split into lines
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteseer.functions.numbers import all_of
-from siteseer.functions.parsing import CLOCK_TIME, EPOCH_SECONDS, NUMBER, non_empty, parse_time, whole
+from siteseer.functions.parsing import CLOCK_TIME, EPOCH_SECONDS, NUMBER, non_empty, parse_decimal, parse_time, whole
 from siteseer.operators.cleaning import cast_to_schema, coerce_columns
-from siteseer.schema import DEFAULT_SPEC, TelemetrySpec
-from siteseer.sources import files as file_system
+from siteseer.schema import DEFAULT_SPEC, LATENCY, TelemetrySpec
+from siteseer.session import materialize_columns
+from siteseer.sources import landing
 
 SEPARATOR = ";"
 
@@ -37,20 +38,28 @@ def layouts(spec: TelemetrySpec = DEFAULT_SPEC) -> dict[str, list[str]]:
     return {"full": keys + stream + usage, "usage_only": keys + usage, "status_only": keys + stream, "keys_only": keys}
 
 
+def list_folder(spark: SparkSession, folder: str, app: str | None = None) -> DataFrame:
+    """The names and times of all ``.csv`` files under ``folder``. ``app`` is by default the top subfolder."""
+    owner = F.substring_index("file_path", "/", 1) if app is None else F.lit(app)
+    return csv_files(landing.list_files(spark, folder)).select("file_path", owner.alias("app"), "modified_at")
+
+
 def scan_folder(spark: SparkSession, folder: str, app: str | None = None) -> DataFrame:
-    """The ``.csv`` files anywhere under ``folder``. Without ``app``, the top subfolder names the application.
+    """The files of :func:`list_folder` with their texts. A file must be smaller than 2 GB."""
+    return landing.with_texts(list_folder(spark, folder, app), folder)
 
-    A file must be smaller than 2 GB, and Spark does not list files of length zero.
-    """
-    reader = spark.read.format("binaryFile").options(**_ALL_CSV_FILES)
-    return _as_file_table(reader.load(_existing(spark, folder)), folder, app)
 
+def as_files(
+    source: DataFrame | str, app: str | None = None, choose: Callable[[DataFrame], DataFrame] = lambda files: files
+) -> DataFrame:
+    """A table of files, given one or the folder that holds them. ``app`` selects from a table and names a folder.
 
-def as_files(source: DataFrame | str, app: str | None = None) -> DataFrame:
-    """A table of files, given one or the folder that holds them. ``app`` selects from a table and names a folder."""
+    ``choose`` picks files by name and time. Of a folder only those are opened, and only once.
+    """
     if isinstance(source, str):
-        return scan_folder(SparkSession.active(), source, app)
-    return source if app is None else source.where(F.col("app") == app)
+        chosen = choose(materialize_columns(list_folder(SparkSession.active(), source, app)))
+        return materialize_columns(landing.with_texts(chosen, source))
+    return choose(source if app is None else source.where(F.col("app") == app))
 
 
 def scan_csv(
@@ -61,30 +70,24 @@ def scan_csv(
     Unlike :func:`scan_folder` this splits files between tasks, so it suits dumps of any size.
     """
     options = {"header": "true", "sep": separator, "enforceSchema": "false", "mode": "FAILFAST"}
-    text = spark.read.options(**_ALL_CSV_FILES, **options).csv(_existing(spark, folder))
+    text = spark.read.options(**_ALL_CSV_FILES, **options).csv(landing.existing(spark, folder))
     return cast_to_schema(text.withColumnsRenamed(TABLE_NAMES), spec)
 
 
 def stream_folder(
     spark: SparkSession, folder: str, app: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """:func:`scan_folder` as a stream that takes up each file once, as it lands."""
+    """A stream that takes up each file once, as it lands. Spark passes over names that start with ``_`` or ``.``."""
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = reader.options(**_ALL_CSV_FILES, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_file_table(reader.load(_existing(spark, folder)), folder, app)
-
-
-def _existing(spark: SparkSession, folder: str) -> str:
-    if not file_system.exists(spark, folder):
-        raise FileNotFoundError(f"The export folder {folder} does not exist.")
-    return folder
+    return _as_file_table(reader.load(landing.existing(spark, folder)), folder, app)
 
 
 def _as_file_table(listing: DataFrame, folder: str, app: str | None) -> DataFrame:
-    root = file_system.qualified(listing.sparkSession, folder).rstrip("/")
+    root = landing.existing(listing.sparkSession, folder)
     relative = F.substr("path", F.lit(len(root) + 2))
     return listing.select(
         relative.alias("file_path"),
@@ -187,14 +190,17 @@ def scan_strict(
     )
     reason = (
         F.when(F.size("_fields") != F.when(is_full, len(full)).otherwise(len(usage_only)), "wrong number of fields")
+        .when(F.col("line").contains(landing.UNDECODABLE), "not UTF-8")
         .when(~F.when(is_full, well_formed(full)).otherwise(well_formed(usage_only)), "malformed value")
         .when(~all_of(cell(name).isNull() | typed(name).isNotNull() for name in times), "no such date")
     )
     lines = _split_once(_data_lines(accepted), separator).withColumn("reason", reason)
     columns = [typed(name).alias(TABLE_NAMES.get(name, name)) for name in full]
+    bad_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    judged = materialize_columns(lines.select("file_path", "line_no", *columns, "reason", bad_line))
     return (
-        lines.where(F.col("reason").isNull()).select("file_path", "line_no", *columns),
-        lines.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason", "line"),
+        judged.where(F.col("reason").isNull()).drop("reason", "line"),
+        judged.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason", "line"),
     )
 
 
@@ -224,6 +230,13 @@ def read_by_name(files: DataFrame, names: Sequence[str], separator: str = SEPARA
     return lines.withColumns(cells).drop("_at", "_fields", "line")
 
 
+def read_latencies(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
+    """The cluster and the latency of every data line. In a file without a latency column each line counts as 0."""
+    flagged = files.withColumn("_measured", has_column(LATENCY, separator))
+    latency = F.when(F.col("_measured"), parse_decimal(F.col(LATENCY))).otherwise(0.0)
+    return read_by_name(flagged, ["cluster", LATENCY], separator).withColumn(LATENCY, latency).drop("_measured")
+
+
 def read_full_lines(files: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR) -> DataFrame:
     """The text of every column on the complete lines of files with the full header. Empty is null."""
     header = layouts(spec)["full"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -39,7 +40,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file. An existing one is an error."""
-    system, location = _locate(spark, path)
-    with closing(system.create(location, False)) as stream:
+    """Create a file that appears whole or not at all. An existing one is an error."""
+    (system, location), (_, draft) = _locate(spark, path), _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    with closing(system.create(draft, False)) as stream:
         stream.write(bytearray(text.encode()))
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)

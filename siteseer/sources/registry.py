@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +13,11 @@ from pyspark.sql import functions as F
 from siteseer.functions.numbers import is_finite_array
 from siteseer.operators.series import top_rows
 from siteseer.session import local_frame
+from siteseer.sources import files
 from siteseer.sources.store import Table
 
 PRODUCTION = "Production"
+STAGING = "Staging"
 ARCHIVED = "Archived"
 UNSTAGED = "None"
 
@@ -52,21 +56,45 @@ def fetch_usable(models: DataFrame, name: str, weight_count: int, version: int |
     return model if model is not None and model.usable else None
 
 
-def register(registry: Table, models: DataFrame, key: str) -> DataFrame:
-    """Store each row of ``models`` as the next version of its ``key``, and return the stored rows."""
-    if registry.exists():
-        latest = registry.read().groupBy(key).agg(F.max("version_no").alias("_latest"))
-        versioned = models.join(latest, key, "left").withColumn("version_no", F.coalesce("_latest", F.lit(0)) + 1)
-    else:
+def with_given_versions(registry: Table, given: DataFrame, key: str) -> DataFrame:
+    """The stored versions together with those of another registry that are not stored yet.
+
+    Where both use a version number of some ``key``, that key's own versions are numbered after the given ones.
+    """
+    if not registry.exists():
+        return given
+    stored, arriving = registry.read(), registry.unseen(given)
+    clashing = arriving.join(stored, [key, "version_no"], "left_semi")
+    shifts = given.join(clashing, key, "left_semi").groupBy(key).agg(F.max("version_no").alias("_shift"))
+    own = stored.join(given, "model_id", "left_anti").join(shifts, key).select("model_id", "_shift")
+    shifted = F.col("version_no") + F.coalesce("_shift", F.lit(0))
+    renumbered = stored.join(own, "model_id", "left").withColumn("version_no", shifted).drop("_shift")
+    return renumbered.unionByName(arriving, allowMissingColumns=True)
+
+
+def next_versions(known: DataFrame | None, models: DataFrame, key: str, stage: str = UNSTAGED) -> DataFrame:
+    """Each row of ``models`` as a registry row, numbered after the ``known`` versions of its ``key``."""
+    if known is None:
         versioned = models.withColumn("version_no", F.lit(1))
-    rows = versioned.select(
+    else:
+        latest = known.groupBy(key).agg(F.max("version_no").alias("_latest"))
+        versioned = models.join(latest, key, "left").withColumn("version_no", F.coalesce("_latest", F.lit(0)) + 1)
+    return versioned.select(
         F.xxhash64(key, "version_no").alias("model_id"),
         key,
         "version_no",
-        F.lit(UNSTAGED).alias("stage"),
+        F.lit(stage).alias("stage"),
         F.current_timestamp().alias("created_at"),
         *[name for name in models.columns if name != key],
     )
+
+
+def register(registry: Table, models: DataFrame, key: str) -> DataFrame:
+    """Store each row of ``models`` as the next version of its ``key``, and return the stored rows."""
+    if not registry.exists():
+        return registry.read_commit(registry.append(next_versions(None, models, key)))
+    known = registry.read()
+    rows = next_versions(known, models, key).unionByName(known.limit(0), allowMissingColumns=True)
     return registry.read_commit(registry.append(rows))
 
 
@@ -88,3 +116,38 @@ def promote_best(scored: DataFrame, key: str = "model_name") -> DataFrame:
     )
     with_best = scored.join(best.select(key, F.col("model_id").alias("_best")), key, "left")
     return with_best.withColumn("new_stage", new_stage).drop("_best")
+
+
+class SavedVersion(NamedTuple):
+    """A saved model. It has learned from nothing after ``cut_off``, in epoch microseconds."""
+
+    number: int
+    folder: str
+    cut_off: int
+    details: dict
+
+
+@dataclass(frozen=True)
+class SavedModels:
+    """Numbered folders of models that are too large for a registry row, such as forests."""
+
+    spark: SparkSession
+    path: str
+
+    def next_folder(self) -> str:
+        return f"{self.path}/{max(self._numbers(), default=0) + 1}"
+
+    def complete(self, folder: str, cut_off: int, **details: object) -> None:
+        """Declare everything in ``folder`` written. Until then it is no version."""
+        files.write_text(self.spark, f"{folder}/version.json", json.dumps({"cut_off": cut_off, "details": details}))
+
+    def versions(self) -> list[SavedVersion]:
+        """The complete versions, oldest first."""
+        return [
+            SavedVersion(number, folder, **json.loads(files.read_text(self.spark, f"{folder}/version.json")))
+            for number in self._numbers()
+            if files.exists(self.spark, (folder := f"{self.path}/{number}") + "/version.json")
+        ]
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name) for name in files.list_names(self.spark, self.path) if name.isdigit())

@@ -1,27 +1,29 @@
 """Output tables that a stopped job can never leave half-written.
 
-Every write is an ordinary Spark write into a new ``commit=<n>`` folder, followed by a marker file. Readers take only
-marked folders, so a write is visible whole or not at all, also on object stores. Nothing is ever deleted: replacing
-a table means that readers start at the new commit, and superseded folders are left to the owner's retention policy.
-A table has one writer at a time.
+Every write is an ordinary Spark write into a new ``commit=<n>`` folder, followed by a small pointer file that names
+the folders which now make up the table. Readers follow the newest pointer, so a write is visible whole or not at all,
+also on object stores. Runs of small folders are merged as they pile up, so that neither reading nor writing gets
+dearer with the number of earlier writes. Nothing is ever deleted: superseded folders are left to the owner's
+retention policy. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import bisect
 import json
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siteseer.operators.series import dedup_ordered, join_null_safe, sort_series
 from siteseer.sources import files
 
-_MARKER = re.compile(r"_commit-(\d+)-(replace|append|upsert)-(.*)")
-_FOLDER = re.compile(r"commit=(\d+)")
+# This many folders that hold equally many writes are merged into one.
+_MERGED_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -54,9 +56,11 @@ def write_table(df: DataFrame, path: str, file_format: FileFormat = PARQUET, par
 
 
 class Commit(NamedTuple):
+    """One folder of a table: how many ``writes`` it holds, and whether its rows may override those before it."""
+
     number: int
-    kind: str
-    tag: str
+    overrides: bool
+    writes: int = 1
 
 
 @dataclass(frozen=True)
@@ -64,7 +68,7 @@ class Table:
     """A stored table. ``keys`` identify a row for :meth:`upsert` and :meth:`insert_new`.
 
     A write may carry a ``tag``, such as the number of a micro-batch, by which :meth:`find` tells after a restart
-    whether it already happened.
+    whether it was the last to happen.
     """
 
     spark: SparkSession
@@ -76,94 +80,121 @@ class Table:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
         """An existing table, with the keys and the format that it was last written with."""
-        table = cls(spark, path)
-        described = table._description(table._live()[-1])
-        return cls(spark, path, described["keys"], FileFormat(**described["format"]), described["partition_by"])
+        pointer = cls(spark, path)._pointer()
+        return cls(spark, path, pointer["keys"], FileFormat(**pointer["format"]), pointer["partition_by"])
 
     def replace(self, df: DataFrame, tag: str = "") -> Commit:
         """Make ``df`` the whole content."""
-        return self._commit(df, "replace", tag)
+        return self._commit(df, [], False, tag)
 
     def append(self, df: DataFrame, tag: str = "") -> Commit:
-        return self._commit(df, "append", tag)
+        return self._commit(df, self._merged(), False, tag)
 
     def upsert(self, df: DataFrame, tag: str = "") -> Commit:
-        """Add rows that win over stored rows with the same key. Costs only as much as ``df`` is large."""
-        return self._commit(df, "upsert", tag)
+        """Add rows that win over stored rows with the same key."""
+        return self._commit(df, self._merged(), True, tag)
 
-    def insert_new(self, df: DataFrame, where: Column | None = None) -> Commit:
+    def insert_new(self, df: DataFrame, where: Column | None = None, tag: str = "") -> Commit:
         """Add the :meth:`unseen` rows, so that running a job again doubles nothing."""
-        return self.append(self.unseen(df, where))
+        return self.append(self.unseen(df, where), tag)
 
     def compact(self) -> Commit:
-        """Rewrite the content as one commit, so that readers have nothing to merge."""
+        """Rewrite the content as one folder, so that readers have nothing to merge."""
         return self.replace(self.read())
 
     def unseen(self, df: DataFrame, where: Column | None = None) -> DataFrame:
         """The rows of ``df`` whose key is not stored. ``where`` narrows the stored rows that need looking at."""
         if not self.exists():
             return df
-        stored = self._scan(self._live())
+        stored = self._scan(self.commits())
         stored = stored if where is None else stored.where(where)
         return join_null_safe(df, stored.select(*self.keys), self.keys, "left_anti")
 
     def exists(self) -> bool:
-        return bool(self.commits())
+        return self._has_pointer(1)
 
     def commits(self) -> list[Commit]:
-        markers = filter(None, map(_MARKER.fullmatch, files.list_names(self.spark, self.path)))
-        return sorted(Commit(int(marker[1]), marker[2], marker[3]) for marker in markers)
+        """The folders of the current content, oldest first. The last holds the last write alone."""
+        return [Commit(*commit) for commit in self._pointer()["commits"]] if self.exists() else []
 
     def find(self, tag: str) -> Commit | None:
-        return next((commit for commit in self.commits() if commit.tag == tag), None)
+        """The last write, if it carried this tag."""
+        return self.commits()[-1] if self.exists() and self._pointer()["tag"] == tag else None
 
     def read(self) -> DataFrame:
-        """The current content. Filters on key columns reach the files; :meth:`compact` keeps the merge short."""
-        live = self._live()
-        rows = self._scan(live)
-        if any(commit.kind == "upsert" for commit in live[1:]):
-            rows = dedup_ordered(rows, self.keys, ["commit"], keep="last")
-        return rows.drop("commit")
+        """The current content. Filters on key columns reach the files."""
+        return self._content(self.commits())
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows of one write."""
-        return self._scan([commit]).drop("commit")
+        return self._content([commit])
 
     def folder(self, commit: Commit) -> str:
         """Where the files of one write lie, for readers outside Spark."""
         return f"{self.path}/commit={commit.number}"
 
-    def _live(self) -> list[Commit]:
-        commits = self.commits()
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been written to the table at {self.path}.")
-        start = max((i for i, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-        return commits[start:]
+    def _has_pointer(self, version: int) -> bool:
+        return files.exists(self.spark, f"{self.path}/_pointers/{version}.json")
+
+    def _version(self) -> int:
+        """The number of writes so far. Pointers are numbered without gaps, so bisection finds it without a listing."""
+        beyond = 1
+        while self._has_pointer(beyond):
+            beyond *= 2
+        versions = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect.bisect_left(versions, True, key=lambda version: not self._has_pointer(version))
 
-    def _description(self, commit: Commit) -> dict:
-        return json.loads(files.read_text(self.spark, f"{self.folder(commit)}/_table.json"))
+    def _pointer(self) -> dict:
+        if not (version := self._version()):
+            raise FileNotFoundError(f"Nothing has been written to the table at {self.path}.")
+        return json.loads(files.read_text(self.spark, f"{self.path}/_pointers/{version}.json"))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType.fromJson(self._description(commits[-1])["schema"]).add("commit", "long")
+        schema = StructType.fromJson(self._pointer()["schema"]).add("commit", "long")
         reader = self.spark.read.format(self.file_format.name).options(basePath=self.path, **self.file_format.options)
         return reader.schema(schema).load([self.folder(commit) for commit in commits]).select(*schema.names)
 
-    def _commit(self, df: DataFrame, kind: str, tag: str) -> Commit:
-        # Folders of failed attempts stay unmarked, and their numbers are skipped.
-        taken = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
-        commit = Commit(max((int(folder[1]) for folder in taken), default=0) + 1, kind, tag)
+    def _content(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self._scan(commits)
+        if any(commit.overrides for commit in commits[1:]):
+            rows = dedup_ordered(rows, self.keys, ["commit"], keep="last")
+        return rows.drop("commit")
+
+    def _merged(self) -> list[Commit]:
+        """The current folders, after merging the newest if enough of one size have gathered."""
+        commits = self.commits()
+        while len(run := commits[-_MERGED_AT_ONCE:]) == _MERGED_AT_ONCE and run[0].writes == run[-1].writes:
+            overrides, writes = any(commit.overrides for commit in run), sum(commit.writes for commit in run)
+            commits[-_MERGED_AT_ONCE:] = [self._write(self._content(run), Commit(run[-1].number, overrides, writes))]
+        return commits
+
+    def _write(self, df: DataFrame, commit: Commit) -> Commit:
+        """Write into the first free folder from ``commit`` on. Those of failed attempts are skipped."""
+        while files.exists(self.spark, self.folder(commit)):
+            commit = commit._replace(number=commit.number + 1)
         write_table(df, self.folder(commit), self.file_format, self.partition_by)
-        description = {
+        return commit
+
+    def _commit(self, df: DataFrame, kept: Sequence[Commit], overrides: bool, tag: str) -> Commit:
+        commit = self._write(df, Commit(max((earlier.number for earlier in self.commits()), default=1), overrides))
+        pointer = {
+            "commits": [*kept, commit],
+            "tag": tag,
             "schema": df.schema.jsonValue(),
             "keys": list(self.keys),
             "format": asdict(self.file_format),
             "partition_by": list(self.partition_by),
         }
-        files.write_text(self.spark, f"{self.folder(commit)}/_table.json", json.dumps(description))
-        files.write_text(self.spark, f"{self.path}/_commit-{commit.number}-{kind}-{tag}", "")
+        files.write_text(self.spark, f"{self.path}/_pointers/{self._version() + 1}.json", json.dumps(pointer))
         return commit
 
 
+def content_tag(df: DataFrame) -> str:
+    """A tag that is the same for the same rows in any order."""
+    count, checksum = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38)"))).first()
+    return f"{count}/{checksum}"
+
+
 def store(df: DataFrame, path: str) -> DataFrame:
     """Make ``df`` the content of the table at ``path``, and return the stored rows."""
     table = Table(df.sparkSession, path)

@@ -37,6 +37,10 @@ SCHEMAS = {
     "sites": "site_id string, list_position bigint, display_name string, description string, cluster_type string",
     "deployed_services": "service_id string, site_id string, service_name string",
     "node_hosts": "hostname string, node_index bigint",
+    "output_commits": (
+        "commit_id bigint, output_name string, write_mode string, committed_at timestamp, size_bytes bigint, "
+        "cluster_id string, version_no int"
+    ),
 }
 
 

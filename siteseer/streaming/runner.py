@@ -8,14 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from siteseer.functions.clock import MICROS
+from siteseer.functions.clock import HOUR, MICROS, floor_time
+from siteseer.functions.numbers import any_of
 from siteseer.sources.store import Table
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A scan's condition leaves out this many of the longest stretches that a batch does not touch.
+_MAX_GAPS = 8
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -37,7 +45,13 @@ def start(
     every_seconds: int | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle(batch, tag)`` every ``every_seconds``, or until what is there now is drained if that is None."""
+    """Call ``handle(batch, tag)`` every ``every_seconds``, or until what is there now is drained if that is None.
+
+    Late rows always count, so state only grows. Unless the session chooses a store it is kept off the heap.
+    """
+    settings = stream.sparkSession.conf
+    if settings.get(_STATE_STORE_SETTING, None) is None:
+        settings.set(_STATE_STORE_SETTING, _ROCKSDB)
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
     return (
         stream.writeStream.outputMode(output_mode)
@@ -64,10 +78,17 @@ def with_lateness(stream: DataFrame, time: str, lateness: str | None) -> DataFra
     return stream if lateness is None else stream.withWatermark(time, lateness)
 
 
-def near_in_time(changes: DataFrame, seconds: int, time: str = "ts") -> Column:
-    """A condition for times within ``seconds`` of those in ``changes``. It lets a scan skip the rest of a history."""
-    first, last = changes.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    if first is None:
+def near_in_time(changes: DataFrame, seconds: int, time: str = "ts", other: str | None = None) -> Column:
+    """A condition for the times, in column ``other`` if given, that lie within ``seconds`` of those in ``changes``.
+
+    It lets a scan skip the rest of a history, also what lies between a late row and the current ones.
+    """
+    micros = F.unix_micros(time)
+    hours = changes.dropna(subset=time).groupBy(floor_time(time, HOUR)).agg(F.min(micros), F.max(micros))
+    spans = sorted((first - seconds * MICROS, last + seconds * MICROS) for _, first, last in hours.collect())
+    if not spans:
         return F.lit(False)
-    bounds = first - seconds * MICROS, last + seconds * MICROS
-    return F.col(time).between(*[F.timestamp_micros(F.lit(bound)) for bound in bounds])
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans) if end < start]
+    skipped = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_MAX_GAPS])
+    bounds = [F.timestamp_micros(F.lit(bound)) for bound in (spans[0][0], *chain(*skipped), spans[-1][1])]
+    return any_of(F.col(other or time).between(start, end) for start, end in zip(bounds[::2], bounds[1::2]))

@@ -2,45 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteseer.functions.clock import floor_div
+from siteseer.functions.clock import MICROS, floor_div
 from siteseer.functions.numbers import finite
 from siteseer.functions.quality import sla_breach
 from siteseer.operators.runs import ANALYSED, OPERATIONS, WORST_CLUSTER, has_param
+from siteseer.operators.series import dedup_ordered
 from siteseer.session import materialize
 from siteseer.sources.store import Table
-from siteseer.streaming.runner import StreamJob, near_in_time, start, with_lateness, write_once
+from siteseer.streaming.runner import StreamJob, near_in_time, start, write_once
 
 Sensor = Callable[[DataFrame], DataFrame]
 
 _STEP = ["run_id", "step"]
 
 
-def first_deliveries(forecast_log: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Each run and step the first time it arrives. Without ``lateness`` a step is remembered for good."""
-    # Streaming deduplication has no map-side step, so all copies of a step would otherwise meet in one task.
-    stream = with_lateness(forecast_log.mapInArrow(_drop_nearby_copies, forecast_log.schema), "logged_at", lateness)
-    return stream.dropDuplicates(_STEP) if lateness is None else stream.dropDuplicatesWithinWatermark(_STEP)
-
-
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.filter(~batch.select(_STEP).to_pandas().duplicated().to_numpy())
+def _store_first_deliveries(table: Table, steps: DataFrame, lateness: str | None, tag: str) -> DataFrame:
+    """Add and return the steps that the table lacks. With ``lateness`` only that much of it is searched."""
+    commit = table.find(tag)
+    if commit is None:
+        nearby = None
+        if lateness is not None:
+            reach = F.unix_seconds(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL '{lateness}'"))
+            nearby = near_in_time(steps, table.spark.range(1).select(reach).first()[0], "logged_at")
+        commit = table.insert_new(dedup_ordered(steps, _STEP, ["logged_at"]), nearby, tag)
+    return table.read_commit(commit)
 
 
 def handle_once(
     forecast_log: DataFrame, output: str, lateness: str | None = None, every_seconds: int | None = None
 ) -> StreamJob:
     """Append every forecast step to ``handled`` exactly once, however often its file is delivered."""
-    handled = Table(forecast_log.sparkSession, f"{output}/handled")
-    steps = first_deliveries(forecast_log, lateness)
-    return StreamJob(start(steps, output, partial(write_once, handled), every_seconds), handled.read)
+    handled = Table(forecast_log.sparkSession, f"{output}/handled", _STEP)
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        _store_first_deliveries(handled, batch, lateness, tag)
+
+    return StreamJob(start(forecast_log, output, handle, every_seconds), handled.read)
 
 
 def await_results(
@@ -55,31 +57,30 @@ def await_results(
     """Keep in ``outcomes`` how many forecast steps were written within the timeout of each of the team's runs.
 
     A run is listed as timed out as soon as it is seen and revised when its results turn up, so that neither a quiet
-    stream nor a late file holds back or falsifies an outcome.
+    stream nor a late file holds back or falsifies an outcome. Both sides wait in tables, ``starts`` and ``arrivals``,
+    of which a batch reads only the times that it touches.
     """
-    outcomes = Table(runs.sparkSession, f"{output}/outcomes", ["run_id", "started_at"])
-    started_at = F.timestamp_millis("start_time").alias("started_at")
-    starts = runs.where(F.col("run_name") == team).select("run_id", started_at)
-    arrivals = first_deliveries(forecast_log.select("run_id", "step", "logged_at"), lateness)
-    deadline = F.col("started_at") + F.expr(f"INTERVAL {int(timeout_seconds)} SECONDS")
-    in_time = (F.col("run_id") == F.col("_run_id")) & F.col("logged_at").between(F.col("started_at"), deadline)
-    waited = floor_div(F.unix_micros("logged_at") - F.unix_micros("started_at"), 1000).alias("wait_ms")
-    waiting = with_lateness(starts, "started_at", lateness)
-    matches = waiting.join(arrivals.withColumnRenamed("run_id", "_run_id"), in_time)
-    events = matches.select("run_id", "started_at", waited).unionByName(starts, allowMissingColumns=True)
+    spark = runs.sparkSession
+    starts, arrivals = Table(spark, f"{output}/starts"), Table(spark, f"{output}/arrivals", _STEP)
+    outcomes = Table(spark, f"{output}/outcomes", ["run_id", "started_at"])
+    begun = runs.where(F.col("run_name") == team).select("run_id", F.timestamp_millis("start_time").alias("started_at"))
+    events = begun.unionByName(forecast_log.select(*_STEP, "logged_at"), allowMissingColumns=True)
+    waited = F.unix_micros("logged_at") - F.unix_micros("started_at")
+    in_time = waited.between(0, timeout_seconds * MICROS)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        tallies = batch.withColumn("steps_received", F.col("wait_ms").isNotNull().cast("long"))
-        if outcomes.exists():
-            tallies = materialize(tallies)
-            nearby = outcomes.read().where(near_in_time(tallies, 0, "started_at")).drop("outcome")
-            tallies = tallies.unionByName(nearby.join(tallies, "run_id", "left_semi"))
-        merged = tallies.groupBy(*outcomes.keys).agg(
-            F.when(F.sum("steps_received") > 0, "ready").otherwise("timed out").alias("outcome"),
-            F.sum("steps_received").alias("steps_received"),
-            F.min("wait_ms").alias("wait_ms"),
+        batch = materialize(batch.withColumn("ts", F.coalesce("started_at", "logged_at")))
+        write_once(starts, batch.dropna(subset="started_at").select(*outcomes.keys), tag)
+        _store_first_deliveries(arrivals, batch.dropna(subset="logged_at").select(*_STEP, "logged_at"), lateness, tag)
+        touched = starts.read().where(near_in_time(batch, timeout_seconds, other="started_at"))
+        nearby = arrivals.read().where(near_in_time(batch, 2 * timeout_seconds, other="logged_at"))
+        paired = touched.join(batch, "run_id", "left_semi").distinct().join(nearby, "run_id", "left")
+        tallies = paired.groupBy(*outcomes.keys).agg(
+            F.when(F.count_if(in_time) > 0, "ready").otherwise("timed out").alias("outcome"),
+            F.count_if(in_time).alias("steps_received"),
+            floor_div(F.min(F.when(in_time, waited)), 1000).alias("wait_ms"),
         )
-        write_once(outcomes, merged, tag)
+        write_once(outcomes, tallies, tag)
 
     return StreamJob(start(events, output, handle, every_seconds), outcomes.read)
 

@@ -236,6 +236,19 @@ class Maker:
             [{"service_id": f"s{i}", "site_id": site, "service_name": name} for i, (site, name) in enumerate(names)]
         )
 
+    def output_commits(self) -> list[dict]:
+        return [
+            {
+                "commit_id": i,
+                "output_name": self.pick("archive", "archive", "predictions/a", "Predictions/a"),
+                "write_mode": self.pick("append", "append", "replace"),
+                "committed_at": self.rarely(at(43_200 * self.random.randrange(21)), None, rate=0.1),
+                "cluster_id": self.pick(None, "a", "c c"),
+                "version_no": self.pick(None, 1, 3),
+            }
+            for i in range(120)
+        ]
+
     def node_hosts(self) -> list[dict]:
         return [{"hostname": f"host{index}.invalid", "node_index": index} for index in (0, 1, 10)]
 

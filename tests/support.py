@@ -7,11 +7,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,6 +39,20 @@ def block_rows(spark: SparkSession, rows: int) -> Iterator[None]:
         spark.conf.unset(BLOCK_ROWS_SETTING)
 
 
+@contextmanager
+def stopping_before(table_name: str) -> Iterator[None]:
+    """Expect the code inside to reach a write of the named table, and stop it there."""
+    commit = Table._commit
+
+    def stop_or_commit(table: Table, *arguments):
+        if table.path.endswith(f"/{table_name}"):
+            raise OSError("a stop made up for the test")
+        return commit(table, *arguments)
+
+    with patch.object(Table, "_commit", stop_or_commit), pytest.raises(Exception, match="a stop made up"):
+        yield
+
+
 def arrow_table(name: str, records: list[dict]) -> pa.Table:
     """An input table from dictionaries. Columns that a record leaves out are null."""
     return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))

@@ -9,14 +9,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from siteseer.jobs import archive, datasets, ingest
+from siteseer.jobs import archive, datasets, ingest, retention, training_cycle
 from siteseer.operators.scaling import StandardScaler
 from siteseer.schema import LATENCY, MEASURES, TARGET, USAGE, TelemetrySpec
 from siteseer.sources import exports
 from siteseer.sources.store import Table
 from siteseer.sources.tables import read_table
 from tests.builders import export, scrapes
-from tests.support import at, column, rows, stored, table
+from tests.support import at, column, rows, stopping_before, stored, table
 
 
 def test_snapshots_load_back_as_telemetry_and_can_be_scored(spark, tmp_path):
@@ -79,9 +79,10 @@ def test_merging_resumes_and_reports_refusals(spark, tmp_path):
     for offer in offers:
         merged = archive.merge_batches(offer, str(tmp_path))
     assert rows(merged, "ts", "batch_no") == [(at(0), 3), (at(1), 1), (at(2), 1), (at(3), 3)]
-    refusals = [(None, archive.EMPTY), (1, archive.STALE), (2, archive.STALE), (3, archive.OTHER_SCHEMA)]
+    refusals = [(None, archive.EMPTY), (2, archive.STALE), (3, archive.OTHER_SCHEMA)]
     assert rows(stored(spark, tmp_path / "refusals")) == refusals
     assert rows(archive.merge_batches(history, str(tmp_path))) == rows(merged)
+    assert rows(stored(spark, tmp_path / "refusals")) == refusals
 
 
 def test_the_model_input_is_ordered_across_its_files(spark, odd_dir, tmp_path):
@@ -110,3 +111,55 @@ def test_the_stored_scaler_restores_the_readings(spark, odd_dir, tmp_path):
     original, values = dict(rows(readings, "reading_id", TARGET)), rows(restored, "reading_id", TARGET)
     assert [value for _, value in values] == pytest.approx([original[reading] for reading, _ in values])
     assert rows(stored(spark, tmp_path / "vocabulary")) == rows(dataset.select("node", "node_slot").distinct())
+
+
+def test_archiving_resumes_after_a_stop_before_the_consumed_mark(spark, tmp_path):
+    telemetry = table(spark, "telemetry", export("a", 3))
+    with stopping_before("consumed"):
+        archive.score_and_archive(telemetry, str(tmp_path))
+    assert archive.score_and_archive(telemetry, str(tmp_path)).count() == 3
+    assert stored(spark, tmp_path / "consumed").count() == 1
+
+
+def test_every_file_and_line_of_a_folder_is_accounted_for_once(spark, tmp_path):
+    header = ";".join(exports.layouts()["usage_only"]).encode()
+    # The undecodable bytes are made up for the test.
+    contents = {"empty.csv": b"", "_late.csv": header + b"\n0;a;1;2;3;4\n30;\xff;1;2;3;4", "binary.csv": b"\xff\xfe"}
+    (folder := tmp_path / "landing" / "cam").mkdir(parents=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    with stopping_before("files"):
+        ingest.load_telemetry(str(folder.parent), str(tmp_path))
+    assert rows(ingest.load_telemetry(str(folder.parent), str(tmp_path)), "file_path") == [("cam/_late.csv",)]
+    assert column(stored(spark, tmp_path / "files"), "verdict", "file_path") == ["usage_only", "unreadable", "empty"]
+    assert rows(stored(spark, tmp_path / "quarantine"), "line_no", "reason") == [(3, "not UTF-8")]
+
+
+def test_a_folder_of_exports_becomes_a_model_and_is_consumed(spark, tmp_path):
+    wide = table(spark, "telemetry", export("a", 30) + export("b", 5)).drop("row_id", "app", "run_at")
+    ingest.write_run_snapshot(wide, str(tmp_path / "landing" / "cam"), at(900))
+    paths = str(tmp_path / "landing"), str(tmp_path)
+    summary = training_cycle.run_training_cycle(*paths)
+    assert rows(summary, "cluster_id", "archived_rows", "version_no") == [("a", 30, 1), ("b", 5, None)]
+    assert rows(training_cycle.run_training_cycle(*paths)) == []
+    assert rows(stored(spark, tmp_path / "refusals"), "reason") == [(archive.EMPTY,)]
+
+
+def test_retention_gives_the_first_reason_that_applies(spark, tmp_path):
+    hour = 3600
+    versions = [("Staging", -999), ("None", -999), ("None", -999), ("Archived", -240), ("None", -241), ("None", -999)]
+    models = [
+        {"model_id": i, "cluster_id": "a", "version_no": i, "stage": stage, "created_at": at(age * hour)}
+        for i, (stage, age) in enumerate(versions)
+    ]
+    writes = [("append", -25, 1), ("replace", -25, 2), ("replace", -24, None), ("append", 0, None)]
+    commits = [
+        {"commit_id": i, "write_mode": mode, "committed_at": at(age * hour), "cluster_id": "a", "version_no": version}
+        for i, (mode, age, version) in enumerate(writes)
+    ]
+    commits = [commit | {"output_name": "x"} for commit in [*commits, {"commit_id": 4, "write_mode": "replace"}]]
+    inputs = table(spark, "cluster_models", models), table(spark, "output_commits", commits), str(tmp_path)
+    assert column(retention.plan_retention(*inputs), "reason", ["item_kind", "item_id"]) == [
+        *["staged", "expired", "in use", "recent", "expired", "latest"],
+        *["expired", "recent", "current", "current", "unfinished"],
+    ]

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from siteseer.jobs import cluster_models, linear_models, neural_models
+from siteseer.jobs import cluster_models, latency_selection, linear_models, neural_models
 from siteseer.models.data_parallel import Schedule
 from siteseer.models.networks import AttentionNetwork, PatchNetwork, RecurrentNetwork
 from siteseer.models.per_key import RecurrentTrainer, RidgeTrainer
 from siteseer.plans import catalog, sql_statement
 from siteseer.schema import CHANNELS, MEASURES
 from siteseer.sources.tables import SCHEMAS, read_table, read_tables
-from tests.support import arrow_table, assert_same_rows, at, block_rows, column, rows, stored, table
+from tests.builders import export
+from tests.support import arrow_table, assert_same_rows, at, block_rows, column, rows, stopping_before, stored, table
 
 FITTED_QUERIES = {name: query for name, query in catalog().items() if not sql_statement(name)}
+MAY_BE_NULL = {"cluster_model_rollout": ["replaced_version"], "neural_forecast_publish": ["actual"]}
 
 
 @dataclass(frozen=True)
@@ -69,10 +71,12 @@ def test_sharding_does_not_change_a_linear_fit(spark, odd_dir, tmp_path):
 
 
 def test_a_sharded_network_learns_and_predicts_again_from_the_registry(spark, tmp_path):
-    trainer = RecurrentTrainer(RecurrentNetwork(width=16), passes=3, batch_size=8, shard_samples=150)
+    trainer = RecurrentTrainer(RecurrentNetwork(width=16), epochs=3, shard_samples=150)
     history, output = waves(spark, 400), str(tmp_path)
     result = cluster_models.train_cluster_models(history, output, trainer=trainer).orderBy("ts").toPandas()
     assert ((result.prediction - result.actual) ** 2).mean() < result.actual.var() / 4
+    whole = cluster_models.train_cluster_models(history, f"{output}/whole", trainer=replace(trainer, shard_samples=400))
+    assert column(whole, "prediction", "ts") == pytest.approx(list(result.prediction), abs=1e-4)
 
     models = stored(spark, tmp_path / "models")
     assert models.count() == 1
@@ -153,7 +157,7 @@ def test_odd_tables_give_finite_results(spark, odd_dir, name):
     with block_rows(spark, 100):
         result = FITTED_QUERIES[name](spark, str(odd_dir)).toPandas()
     assert len(result) > 0
-    assert np.isfinite(result.select_dtypes("number")).all(axis=None)
+    assert np.isfinite(result.select_dtypes("number").drop(columns=MAY_BE_NULL.get(name, []))).all(axis=None)
 
 
 @pytest.mark.parametrize("name", FITTED_QUERIES)
@@ -161,3 +165,84 @@ def test_empty_tables_give_no_rows(spark, tmp_path, name):
     for table_name in SCHEMAS:
         pq.write_table(arrow_table(table_name, []), tmp_path / f"{table_name}.parquet")
     assert FITTED_QUERIES[name](spark, str(tmp_path)).count() == 0
+
+
+def ramp_of(spark, **lengths):
+    keys = [(node, i) for node, length in lengths.items() for i in range(length)]
+    records = [{"node": node, "ts": at(i)} | dict.fromkeys(CHANNELS, 500.0 + 3 * i + i % 4) for node, i in keys]
+    return table(spark, "node_series", [record | {"reading_id": i} for i, record in enumerate(records)])
+
+
+def test_a_decomposition_model_is_loaded_with_its_own_kernel(spark, tmp_path):
+    readings, output = ramp_of(spark, n=60), str(tmp_path)
+    linear_models.fit_decomposed_linear(readings, output, CHANNELS[-1:], kernel=3)
+    models, name = stored(spark, tmp_path / "models"), f"dlinear_{CHANNELS[-1]}"
+    published = linear_models.publish_node_forecasts(readings, models, output, "run", name, version=1)
+    assert column(published, "prediction", "step") == pytest.approx([680, 684, 688])
+
+
+def test_fitted_versions_are_numbered_after_those_of_a_given_registry(spark, odd_dir, tmp_path):
+    readings, given = read_tables(spark, str(odd_dir), "node_series", "shared_models")
+    linear_models.fit_linear(readings, str(tmp_path))
+    for _ in range(2):
+        staged = linear_models.promote_linear_models(readings, given, str(tmp_path)).where("model_name = 'linear'")
+        assert column(staged, "version_no", "version_no") == [1, 2, 3, 4, 5, 6]
+
+
+def test_an_untrained_network_is_not_registered(spark, tmp_path):
+    with pytest.warns(UserWarning, match="newest value"):
+        predictions = neural_models.train_neural_forecaster(ramp_of(spark, n=15), str(tmp_path))
+    assert column(predictions, "prediction", "step") == [536] * 3
+    assert not (tmp_path / "models").exists()
+
+
+def test_neural_forecasts_go_into_the_latest_run_also_for_unknown_nodes(spark, tmp_path):
+    ends = {"b": 9, "a": 9, "running": None, "old": 1}
+    runs = [{"run_id": k, "experiment": "predictor", "end_time": t, "metrics": {"qos_0": 7.0}} for k, t in ends.items()]
+    history, output = table(spark, "tracker_runs", runs), str(tmp_path)
+    neural_models.publish_neural_forecasts(ramp_of(spark, n=40), history.limit(0), output, schedule=Schedule(epochs=1))
+    assert rows(stored(spark, tmp_path / "errors")) == [(None, "no run to publish to")]
+
+    result = neural_models.publish_neural_forecasts(ramp_of(spark, n=13, new_1=10, tiny=9), history, output, version=1)
+    assert rows(result.where("step = 3"), "node", "origin_id", "published", "forecast_ts", "actual") == [
+        ("n", 9, False, at(189), 536),
+        ("n", 12, True, at(192), None),
+        ("new_1", 22, True, at(189), None),
+    ]
+    keys = [f"prediction_{name}_step{step}" for name in ("n", "new") for step in (1, 2, 3)]
+    assert rows(stored(spark, tmp_path / "run_entries"), "run_id", "entry_key") == [("a", k) for k in [*keys, "qos_0"]]
+    assert rows(stored(spark, tmp_path / "errors")) == [("tiny", "too short")]
+
+
+def test_a_rollout_archives_what_it_replaces_and_resumes_without_a_second_version(spark, odd_dir, tmp_path):
+    history = waves(spark).unionByName(waves(spark, 11).withColumn("cluster_id", F.lit("B")))
+    inputs = history, read_table(spark, str(odd_dir), "cluster_models"), str(tmp_path)
+    with stopping_before("predictions"):
+        cluster_models.roll_out_cluster_models(*inputs)
+    result = cluster_models.roll_out_cluster_models(*inputs)
+    counts = result.groupBy("cluster_id", "version_no", "replaced_version", "held_out").count()
+    assert rows(counts) == [("a", 4, 2, False, 112), ("a", 4, 2, True, 28)]
+    assert column(result, "prediction", "ts") == pytest.approx(column(result, "actual", "ts"), abs=0.1)
+    stages = column(stored(spark, tmp_path / "models").where("cluster_id < 'b'"), "stage", ["cluster_id", "version_no"])
+    assert stages == ["Production", "Archived", "Archived", "production", "Production"]
+    assert rows(stored(spark, tmp_path / "errors")) == [("B", "too short to train")]
+
+
+def test_the_selected_latency_model_uses_the_load_and_forecasts_unknown_clusters_after_loading(spark, tmp_path):
+    loads = np.random.default_rng(0).uniform(1, 5, 410)
+    records = [
+        record | {"node_cpu_usage": loads[step + 10], "node_mem_usage": None}
+        for step in range(400)
+        for record in export("a", 1, begin=30 * step, latency=loads[step] / 10)
+    ]
+    telemetry = table(spark, "telemetry", records)
+    result = latency_selection.select_latency_model(telemetry, str(tmp_path), kinds=["smoothing", "regression"])
+    counts = result.groupBy("model_kind", "chosen").count()
+    assert rows(counts) == [("regression", True, 102), ("smoothing", False, 102)]
+
+    moved = telemetry.withColumn("cluster_id", F.lit("unknown"))
+    inputs = latency_selection.FEATURES, ["cluster_id"], latency_selection.LATENCY_SHAPE
+    model = latency_selection.load_selected_model(spark, str(tmp_path))
+    windows = latency_selection.described_windows(moved, *inputs)
+    forecasts, actuals = zip(*rows(model(windows, 10), "forecast", "future"))
+    assert np.array(forecasts) == pytest.approx(np.array(actuals), abs=0.01)

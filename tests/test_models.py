@@ -55,13 +55,13 @@ def test_gradients_match_finite_differences(network, random):
     assert gradient == pytest.approx(numeric, rel=1e-4, abs=1e-6)
 
 
-def test_averaged_training_learns_and_stops_when_validation_worsens(spark, random):
+def test_training_learns_and_stops_when_validation_worsens(spark, random):
     x = random.normal(size=(900, 10, 1))
     # The validation targets contradict the training targets, so every epoch of progress makes them worse.
     records = [(i, "train", x[i].tolist(), [x[i, 4, 0]]) for i in range(800)]
     records += [(i, "val", x[i].tolist(), [-x[i, 4, 0]]) for i in range(800, 900)]
     samples = local_frame(spark, records, "origin_id int, split_name string, x array<array<double>>, y array<double>")
-    network, schedule = PatchNetwork(pred_len=1), Schedule(patience=2, batch_size=50, min_partition_samples=200)
+    network, schedule = PatchNetwork(pred_len=1), Schedule(patience=2, batches=800 // 50)
     epochs = list(train_network(samples, network, network.initial_weights((10, 1), 1), schedule))
     assert [epoch.is_best for epoch in epochs] == [True, False, False]
     assert epochs[-1].train_loss < epochs[0].train_loss / 2
@@ -123,11 +123,11 @@ def test_boosted_trees_equal_a_recursive_version(spark, random):
         assert result.fit_mse == pytest.approx(((values - fitted) ** 2).mean())
 
 
-def test_a_full_basis_loses_nothing_and_survives_saving(spark, random, tmp_path):
+def test_a_regression_learns_every_step_and_survives_saving(spark, random, tmp_path):
     histories = random.normal(size=(40, 4))
     futures = histories[:, [3, 0, 2]]
     windows = windows_of(spark, histories, futures)
-    HorizonModel.fit(windows, 4, 3, RegressorSettings("linear_regression", components=3)).save(spark, str(tmp_path))
+    HorizonModel.fit(windows, 4, 3, RegressorSettings("linear_regression")).save(spark, str(tmp_path))
     forecasts = column(HorizonModel.load(spark, str(tmp_path))(windows, 3), "forecast", "id")
     assert np.array(forecasts) == pytest.approx(futures, abs=1e-6)
     assert HorizonModel.fit(windows.limit(0), 4, 3) is None
@@ -144,3 +144,34 @@ def test_a_backtest_takes_any_forecaster(spark):
     windows = windows_of(spark, [np.arange(40.0)], [[40.0, 41.0]])
     errors = dict(rows(backtest(windows, {"arima": Arima(), "trees": BoostedTrees()}, ["id"], 2), "forecaster", "mae"))
     assert errors["arima"] < 0.5 < errors["trees"]
+
+
+def test_training_gives_the_same_network_on_any_partitioning(spark, random):
+    x = random.normal(size=(400, 10, 2))
+    records = [(i, "train", x[i].tolist(), [x[i, 4, 0]]) for i in range(len(x))]
+    samples = local_frame(spark, records, "origin_id int, split_name string, x array<array<double>>, y array<double>")
+    network = PatchNetwork(pred_len=1)
+    start = network, network.initial_weights((10, 2), 1), Schedule(epochs=2)
+    one, many = (list(train_network(samples.repartition(n), *start))[-1] for n in (1, 16))
+    assert one.weights == pytest.approx(many.weights, abs=1e-8)
+
+
+def test_the_default_forest_learns_a_spike_at_one_step(spark, random):
+    histories = random.uniform(0.09, 0.11, size=(1500, 10))
+    futures = np.full((1500, 10), 0.1)
+    futures[:, 6] = 0.9
+    model = HorizonModel.fit(windows_of(spark, histories, futures), 10, 10)
+    forecasts = column(model(windows_of(spark, histories[:20]), 10), "forecast", "id")
+    assert np.array(forecasts) == pytest.approx(futures[:20], abs=0.01)
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark):
+    with pytest.warns(RuntimeWarning, match="still improving"):
+        linear.fit_centred(windows_of(spark, [[0.0, 0.0]] * 2, [[1.0], [9.0]]), 2, 1, LOSSES["mae"], max_passes=2)
+
+
+def test_a_season_counts_in_every_window_longer_than_its_period(random):
+    signal = np.tile(random.normal(size=24), 3)
+    forecast = Arima(season=24).fit(signal[None, :40] + random.normal(scale=0.01, size=40), 8)["forecast"]
+    assert forecast[0] == pytest.approx(signal[40:48], abs=0.1)
+    assert all(np.isfinite(Arima(season=24).fit(signal[None, :n], 3)["forecast"]).all() for n in (24, 25, 26))

@@ -208,3 +208,13 @@ def test_run_search_takes_its_criteria_as_parameters(spark):
     history, is_even = table(spark, "tracker_runs", records), F.col("end_time") % 2 == 0
     found = runs.search_runs(history, ["y"], is_even, 8, order_by=[F.desc("end_time")], limit=2, now_ms=10_000)
     assert rows(found, "result_no", "run_id") == [(1, "y4"), (2, "y6")]
+
+
+def test_a_spike_that_has_left_the_window_does_not_change_a_rate_with_a_reset(spark):
+    points = samples(spark, (0, 0.0), (15, 1.8e19), (30, 3.0), (640, 10.0), (660, 40.0), (680, 5.0))
+    assert column(metrics.counter_rate(metrics.series_points(points, "metric")), "rate", "ts")[-1] == 0.875
+
+
+@pytest.mark.parametrize(("pattern", "matches"), [("mx?", 1), ("x|m", 1), ("x*m", 1), ("(?i)M", 1), ("mx", 0)])
+def test_a_literal_prefix_excludes_no_matching_name(spark, pattern, matches):
+    assert metrics.select_metrics(samples(spark, (0, 1.0)), pattern).count() == matches

@@ -15,6 +15,8 @@ from siteseer.sources.tables import read_table, read_tables
 ONE_SHUFFLE_IN_THE_JVM = [
     "app_timeline_merge",
     "decoder_inputs",
+    "forecast_dlinear",
+    "forecast_linear",
     "forecast_naive",
     "forecast_nlinear",
     "migration_history",
@@ -63,3 +65,8 @@ def test_the_migration_plan_reads_four_columns_and_filters_in_the_scan(spark, od
 @pytest.mark.parametrize("name", ["latest_run_lookup", "metric_step_align", "counter_rate"])
 def test_lookups_in_time_need_no_join(spark, odd_dir, plan_of, name):
     assert "Join" not in plan_of(catalog()[name](spark, str(odd_dir)))
+
+
+def test_the_literal_start_of_a_metric_pattern_reaches_the_scan(spark, odd_dir, plan_of):
+    plan = plan_of(catalog()["metric_select_recent"](spark, str(odd_dir)))
+    assert "StringStartsWith(metric,pipelines_status_)" in plan

@@ -77,8 +77,8 @@ def test_reactive_cycles_one_by_one_equal_all_at_once(spark, tmp_path):
     samples = table(spark, "metric_samples", scrapes("a", range(5, 700, 70), lambda time: time / 2048))
     inputs = samples, *edge_and_cloud(spark)
     for first, last in [(300, 300), (300, 600), (900, 1200)]:
-        resumed = planning.run_reactive_cycles(*inputs, str(tmp_path / "steps"), at(first), at(last))
-    assert rows(resumed) == rows(planning.run_reactive_cycles(*inputs, str(tmp_path / "once")))
+        resumed = planning.run_reactive_cycles(*inputs, str(tmp_path / "steps"), at(first), at(last), final=True)
+    assert rows(resumed) == rows(planning.run_reactive_cycles(*inputs, str(tmp_path / "once"), final=True))
     assert stored(spark, tmp_path / "steps" / "latencies").count() == resumed.count() == 4
 
 
@@ -113,8 +113,9 @@ def test_the_proactive_loop_trains_once_and_resumes(spark, tmp_path):
     records = scrapes("a", range(0, 2400, 30), lambda time: 0.5) + scrapes("b", range(0, 900, 30), with_usage=False)
     inputs = table(spark, "metric_samples", records), *edge_and_cloud(spark)
     planning.run_proactive_cycles(*inputs, str(tmp_path), last=at(1500))
-    decisions = planning.run_proactive_cycles(*inputs, str(tmp_path), first=at(1200), last=at(2400))
-    assert rows(decisions) == [(at(cycle), "cam", "a", 0.5, True, "b") for cycle in range(300, 2700, 300)]
+    decisions = planning.run_proactive_cycles(*inputs, str(tmp_path), first=at(1200), last=at(2400), final=True)
+    models = zip(range(300, 2700, 300), ["forecast_naive"] * 6 + ["random_forest v1"] * 2)
+    assert rows(decisions) == [(at(cycle), "cam", "a", 0.5, True, "b", model) for cycle, model in models]
     assert [version.name for version in (tmp_path / "latency_model").iterdir()] == ["1"]
 
 
@@ -154,3 +155,52 @@ def test_export_forecasts_are_published_as_text_and_the_rest_reported(spark, tmp
     expected = [f"{at(time).timestamp():.0f};a;0.125;cam;2025-01-03 01:00:00" for time in range(300, 600, 30)]
     assert sorted(line for lines in parts for line in lines[1:]) == expected
     assert rows(stored(spark, tmp_path / "skipped")) == [("cam", at(4500))]
+
+
+def test_a_cycle_is_not_decided_before_its_samples_are_in(spark, tmp_path):
+    def run(until, folder):
+        records = scrapes("a", range(30, until + 1, 30), lambda time: 0.125 if time <= 330 else 0.875)
+        samples = table(spark, "metric_samples", records)
+        return rows(planning.run_reactive_cycles(samples, *edge_and_cloud(spark), str(tmp_path / folder)))
+
+    assert [row[0] for row in run(330, "steps")] == [at(300)]
+    resumed = run(900, "steps")
+    assert [row[4] for row in resumed] == [False, True, True] and resumed == run(900, "once")
+
+
+def test_proactive_decisions_depend_neither_on_later_samples_nor_on_restarts(spark, tmp_path):
+    def run(until, folder, **limits):
+        records = scrapes("a", range(0, until + 1, 30), lambda time: 0.875 if time > 2400 else (8 + time % 7) / 64)
+        inputs = table(spark, "metric_samples", records), *edge_and_cloud(spark), str(tmp_path / folder)
+        return planning.run_proactive_cycles(*inputs, **limits)
+
+    run(1500, "steps")
+    early = run(2400, "steps", first=at(1500)).toArrow()
+    assert len(early) == 8 and len(set(early["model"].to_pylist())) == 2
+    assert_same_rows(run(6000, "once").where(F.col("cycle_at") <= at(2400)).toArrow(), early)
+
+
+def test_a_rerun_forecasts_only_new_exports(spark, tmp_path):
+    seen = []
+
+    def watching(windows, pred_len):
+        seen.append(rows(windows, "run_at"))
+        return forecast_naive(windows, pred_len)
+
+    for begins in ([0], [0, 300]):
+        telemetry = table(spark, "telemetry", [row for begin in begins for row in export("a", 10, begin)])
+        planning.plan_from_forecasts(telemetry, *edge_and_cloud(spark), str(tmp_path), watching)
+    assert seen == [[(at(3600),)], [(at(3900),)]]
+    assert set(rows(stored(spark, tmp_path / "forecasts"), "model")) == {("watching",)}
+
+
+def test_an_export_is_published_into_its_run_and_invents_none(spark, tmp_path):
+    started = int(at(3590).timestamp() * 1000)
+    run = {"run_id": "r", "experiment": "cam", "run_name": "operations", "start_time": started}
+    history = table(spark, "tracker_runs", [run | {"metrics": {"qos_0": 9.0, "other": 1.0}, "params": {}}])
+    records = export("z", 1) + export("b", 1, begin=10, latency=0.5) + export("a", 1, begin=10) + export("a", 1, 290)
+    for _ in range(2):
+        publishing.publish_into_runs(table(spark, "telemetry", records), history, str(tmp_path))
+    clusters = {"cluster_0": "a", "qos_0": 0.125, "cluster_1": "b", "qos_1": 0.5}
+    assert entries(spark, tmp_path) == clusters | {"max_cluster": "b", "max_idx": 1, "max_qos": 0.5, "other": 1}
+    assert rows(stored(spark, tmp_path / "unpublished")) == [("cam", at(3890))]

@@ -217,7 +217,7 @@ def test_arima_beats_the_simple_baselines(spark, many_nodes):
     series = {node: rows[TARGET].to_numpy() for node, rows in frames.items() if len(rows) >= 33}
     own, last_value, mean = median_errors(result[result.channel == TARGET], series, 3)
     assert np.isfinite(result.prediction).all()
-    assert result.differences.between(0, 2).all() and (result.ar_order + result.ma_order).between(0, 5).all()
+    assert result.differences.between(0, 2).all() and result[["ar_order", "ma_order"]].isin(range(6)).all(axis=None)
     assert own < min(mean, 1.1 * last_value)
 
 
@@ -262,3 +262,18 @@ def test_cardinality_estimates_are_close(spark, many_nodes):
     assert list(result.samples) == list(exact.samples)
     for name in ("series_count", "cluster_count"):
         assert list(result[name]) == pytest.approx(list(exact[name]), rel=0.05, abs=2)
+
+
+def test_published_neural_forecasts_beat_the_last_value_three_steps_ahead(spark, many_nodes):
+    result = training.neural_forecast_publish(spark, str(many_nodes)).toPandas().query("step == 3 and not published")
+    origins = pd.read_parquet(many_nodes / "node_series.parquet").set_index("reading_id")[TARGET][result.origin_id]
+    assert (result.prediction - result.actual).abs().mean() < (origins.to_numpy() - result.actual).abs().mean()
+
+
+def test_the_latency_model_that_validates_best_is_chosen(spark, folder):
+    result = training.latency_model_select(spark, str(folder)).toPandas()
+    result["error"] = list(map(mse, result.prediction, result.actual))
+    errors = result[result.split_name == "val"].groupby("model_kind").error.mean()
+    assert len(errors) == 3 and set(result[result.chosen].model_kind) == {errors.idxmin()}
+    for kind in ("forest", "regression"):
+        assert np.linalg.matrix_rank(np.stack(result[result.model_kind == kind].prediction)) == 10

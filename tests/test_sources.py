@@ -65,7 +65,7 @@ def test_outputs_per_key_replace_all_earlier_keys(spark, pairs, tmp_path):
 
 
 def test_a_folder_of_files_reads_as_the_table_of_files(spark, odd_dir, tmp_path):
-    listed = read_table(spark, str(odd_dir), "export_files").where("file_text IS DISTINCT FROM ''")
+    listed = read_table(spark, str(odd_dir), "export_files")
     listed = listed.withColumn("file_path", F.replace("file_path", F.lit("/m."), F.lit("/a copy 100%.")))
     folder = tmp_path / "landing zone"
     for row in listed.toArrow().to_pylist():
@@ -106,3 +106,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_files_that_a_read_opens_do_not_pile_up_with_writes(spark, tmp_path):
+    stored, opened = Table(spark, str(tmp_path), ["key"]), []
+    for number in range(26):
+        stored.upsert(spark.range(1, numPartitions=1).select(F.lit(number % 11).alias("key"), F.lit(number).alias("n")))
+        opened.append(len(stored.read().inputFiles()))
+    assert (max(opened), opened[-1]) == (10, 5)
+    assert rows(stored.read(), "n") == [(number,) for number in range(15, 26)]

@@ -11,12 +11,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from siteseer.plans import sql_statement
+from siteseer.schema import LATENCY
 from siteseer.sources import exports
 from siteseer.sources.store import Table
 from siteseer.sources.tables import read_table, stream_table
 from siteseer.streaming import placement, runs, telemetry
+from siteseer.streaming.landing import decide_landed_files
+from siteseer.streaming.runner import near_in_time
 from tests.builders import edge_and_cloud, export
-from tests.support import arrow_table, assert_same_rows, at, rows, run_sql, stored
+from tests.support import arrow_table, assert_same_rows, at, rows, run_sql, stopping_before, stored
 
 # The job behind each streaming query, the tables that it reads as streams, and those that it reads at rest.
 STREAMS = {
@@ -125,3 +128,31 @@ def test_a_user_supplied_sensor_is_audited_under_its_name(spark, odd_dir, tmp_pa
     audit = runs.audit_decisions(history, str(tmp_path), report_status).finish()
     expected = {("report_status", "FAILED"), ("report_status", "FINISHED")}
     assert set(rows(audit, "function_name", "message_value")) == expected
+
+
+def test_every_landed_file_is_decided_or_accounted_for_across_a_stop(spark, tmp_path):
+    folder = tmp_path / "landing" / "cam"
+
+    def drain(**texts):
+        for name, text in texts.items():
+            (folder / f"{name}.csv").write_text(text)
+        return decide_landed_files(str(folder.parent), *edge_and_cloud(spark), str(tmp_path)).finish()
+
+    with pytest.raises(FileNotFoundError):
+        drain()
+    folder.mkdir(parents=True)
+    assert rows(drain()) == []
+    with stopping_before("files"):
+        drain(_hidden=f"cluster;{LATENCY}\na;0.5\nb;0.25\n", empty="")
+    assert rows(drain(elsewhere="cluster\nz\n")) == [
+        ("cam/_hidden.csv", "a", "cam", 0.5, "migrate", "b"),
+        ("cam/_hidden.csv", "b", "cam", 0.25, "stay", None),
+        ("cam/elsewhere.csv", None, "cam", None, "no decision", None),
+        ("cam/empty.csv", None, "cam", None, "rejected", None),
+    ]
+
+
+def test_a_late_row_does_not_pull_in_the_times_between(spark):
+    times = spark.range(100).select(F.timestamp_seconds(F.col("id") * 3600).alias("ts"), "id")
+    nearby = times.where(near_in_time(times.where("id IN (3, 98, 99)"), 3600))
+    assert rows(nearby, "id") == [(hour,) for hour in (2, 3, 4, 97, 98, 99)]
