@@ -61,7 +61,7 @@ def test_training_learns_and_stops_when_validation_worsens(spark, random):
     records = [(i, "train", x[i].tolist(), [x[i, 4, 0]]) for i in range(800)]
     records += [(i, "val", x[i].tolist(), [-x[i, 4, 0]]) for i in range(800, 900)]
     samples = local_frame(spark, records, "origin_id int, split_name string, x array<array<double>>, y array<double>")
-    network, schedule = PatchNetwork(pred_len=1), Schedule(patience=2, batches=800 // 50)
+    network, schedule = PatchNetwork(pred_len=1), Schedule(patience=2, learning_rate=0.004)
     epochs = list(train_network(samples, network, network.initial_weights((10, 1), 1), schedule))
     assert [epoch.is_best for epoch in epochs] == [True, False, False]
     assert epochs[-1].train_loss < epochs[0].train_loss / 2
