@@ -16,10 +16,14 @@ from siteseer.llm.crf import ChainCrf
 from siteseer.llm.tables import balanced_sample
 from siteseer.llm.tasks import per_text, struct_array, with_text_fields
 from siteseer.llm.texts import Texts
+from siteseer.session import materialize_columns
 
 SPACE, LOWER, UPPER, DIGIT, STOP, PUNCTUATION, SYMBOL = CHAR_KINDS = range(7)
 LINE_FEATURES = 17
 
+# Repetition is measured as if a line had this many more words, so that one doubled word in a short line says little.
+_UNREPEATED_WORDS = 8
+
 
 def _char_kind(char: str) -> int:
     if char.isspace():
@@ -56,7 +60,7 @@ def describe_lines(strings: list[str]) -> Lines:
 
     def share_equal_to_previous(keys: np.ndarray) -> np.ndarray:
         repeats = keys[1:][keys[1:] == keys[:-1]] >> 32
-        return np.bincount(repeats.astype(np.intp), minlength=count) / word_counts
+        return np.bincount(repeats.astype(np.intp), minlength=count) / (word_counts + _UNREPEATED_WORDS)
 
     seen_before = np.ones(count)
     line_keys = mix(segment_sums(words.hashes, line_words)) + owners(text_lines).astype(np.uint64)
@@ -79,10 +83,14 @@ def describe_lines(strings: list[str]) -> Lines:
 
 
 def with_neighbours(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each line's features, those of the lines before and after it, and a constant. At an end the line stands in."""
+    """Each line's features and those of the lines before and after it, for which at an end it stands in itself.
+
+    Then come a constant and one over the number of lines, whose weight is the prior log odds of the whole text.
+    """
     line, text = np.arange(len(features)), owners(offsets)
     before, after = np.maximum(line - 1, offsets[text]), np.minimum(line + 1, offsets[text + 1] - 1)
-    return np.hstack([features, features[before], features[after], np.ones((len(features), 1), features.dtype)])
+    columns = [features, features[before], features[after], np.ones(len(features)), 1 / np.diff(offsets)[text]]
+    return np.column_stack(columns).astype(features.dtype)
 
 
 def _splice(lengths: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -118,20 +126,21 @@ class QualityClassifier:
         """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, quality)``, where 1 is good and 0 is bad.
 
         The sample holds at most ``max_documents`` documents, half of each class if there are enough, and at most
-        ``max_lines`` evenly spaced lines of each. Only the features of those lines leave the executors. Other
-        labels, null included, are ignored. Unless both classes occur, every line is as likely good as bad.
+        ``max_lines`` lines of each, those at evenly spaced characters. Only their features leave the executors. The
+        prior is then set right from the counts of all labels. Other labels, null included, are ignored. Unless both
+        classes occur, every line is as likely good as bad.
         """
 
         def sampled_lines(strings: list[str]) -> pa.Array:
             lines = describe_lines(strings)
-            counts = np.diff(lines.offsets)
-            taken = np.minimum(counts, max_lines)
-            text = owners(offsets_of(taken))
-            chosen = lines.offsets[text] + ranges(0, taken) * counts[text] // taken[text]
-            return list_array(lines.features[chosen].ravel(), offsets_of(taken) * LINE_FEATURES)
+            line_starts = offsets_of(lines.lengths)
+            text_starts = line_starts[lines.offsets]
+            places = text_starts[:-1, None] + np.diff(text_starts)[:, None] * (np.arange(max_lines) + 0.5) / max_lines
+            chosen = np.unique(np.searchsorted(line_starts, places[np.diff(text_starts) > 0], "right") - 1)
+            return list_array(lines.features[chosen].ravel(), np.searchsorted(chosen, lines.offsets) * LINE_FEATURES)
 
         known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
-        present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+        present = materialize_columns(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
         sample = (
             docs.select("doc_id", "text")
             .join(balanced_sample(present, "doc_id", "quality", max_documents), "doc_id")
@@ -145,12 +154,15 @@ class QualityClassifier:
         features, lengths = values.reshape(-1, LINE_FEATURES), np.diff(offsets) // LINE_FEATURES
         states = np.repeat(sample["quality"].to_numpy(), lengths).astype(np.intp)
         if len(np.unique(states)) < 2:
-            undecided = ChainCrf(np.zeros(3 * LINE_FEATURES + 1), np.zeros((2, 2)))
+            undecided = ChainCrf(np.zeros(3 * LINE_FEATURES + 2), np.zeros((2, 2)))
             return cls(undecided, np.zeros(LINE_FEATURES), np.ones(LINE_FEATURES))
         centre, spread = features.mean(axis=0), features.std(axis=0) + 0.05
         order, chains = _splice(lengths, np.random.default_rng(seed))
         inputs = with_neighbours((features[order] - centre) / spread, chains)
-        return cls(ChainCrf.fit(inputs, states[order], chains), centre, spread)
+        field = ChainCrf.fit(inputs, states[order], chains)
+        labelled, sampled = dict(present.groupBy("quality").count().collect()), np.bincount(sample["quality"])
+        field.emission[-1] += np.log(labelled[1] / labelled[0] * sampled[0] / sampled[1])
+        return cls(field, centre, spread)
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score`` (0 to 1) and ``line_scores``, the probability of being good for each line that is not blank."""

@@ -85,3 +85,10 @@ def test_held_out_labels_are_predicted(spark, data_dir):
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in rows.items())
     held_out = [label for label in sample_table(data_dir, "labels") if rows[label["doc_id"]]["held_out"]]
     assert np.mean([rows[label["doc_id"]]["predicted"] == label["quality"] for label in held_out]) >= 0.98
+
+
+def test_short_good_documents_are_kept(spark, data_dir):
+    short = {doc["doc_id"] for doc in sample_table(data_dir, "documents", "sf0.1") if doc["n_chars"] < 100}
+    good = short & {label["doc_id"] for label in sample_table(data_dir, "labels", "sf0.1") if label["quality"]}
+    rows = records(quality_scores(spark, str(data_dir / "sf0.1")))
+    assert np.mean([row["predicted"] for row in rows if row["doc_id"] in good]) >= 0.97
