@@ -137,7 +137,8 @@ def classes_and_links(
     """
     rows = _link_sets(groups, with_tokens, threshold, block_sets)
     links = rows.groupBy("id").agg(F.sum("links").alias("links"))
-    linked = links.join(connected_components(rows.select("id", "root")), "id", "left")
+    # Stored, so that Spark can split a huge group of copies over the tasks of the last join.
+    linked = materialize_columns(links.join(connected_components(rows.select("id", "root")), "id", "left"))
     return documents.join(linked, "id", "left").select(
         "doc_id",
         F.coalesce("root", "id").alias("class_id"),
