@@ -6,9 +6,10 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from siteseer.llm.html_tokens import StartTag, tokens
+
 BLOCK_TAGS = frozenset(
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol p pre section summary table tbody "
@@ -66,13 +67,14 @@ class _Element:
     hidden: bool
     prose_chars: int = 0
     holds_title: bool = False
+    # Inline elements with the same tag that are open inside this one. Their end tags come before its own.
+    namesakes: int = 0
 
 
-class _BlockParser(HTMLParser):
+class _BlockParser:
     """Keeps a stack of the open block elements. Inline elements count only if they are hidden or furniture."""
 
     def __init__(self) -> None:
-        super().__init__()
         self._stack = [_Element("", frozenset(), False)]
         self._open: Counter[str] = Counter()
         self._texts: list[str] = []
@@ -82,8 +84,13 @@ class _BlockParser(HTMLParser):
         self._leaves: list[tuple[str, _Element, _Element, tuple[float, ...]]] = []
 
     def blocks(self, html: str) -> list[Block]:
-        self.feed(html)
-        self.close()
+        for token in tokens(html):
+            if isinstance(token, str):
+                self._add_text(token)
+            elif isinstance(token, StartTag):
+                self._start(*token)
+            else:
+                self._end(token.name)
         self._end_block()
         while len(self._stack) > 1:
             self._pop()
@@ -93,43 +100,47 @@ class _BlockParser(HTMLParser):
             for text, leaf, parent, shape in self._leaves
         ]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             if tag in ("br", "hr"):
-                self.handle_data(" ")
+                self._add_text(" ")
             return
-        tokens, hidden = {tag}, tag in INVISIBLE_TAGS
-        for name, value in attrs:
+        cues, hidden = {tag}, tag in INVISIBLE_TAGS
+        for name, value in attributes.items():
             if name in ("class", "id", "role") and value:
                 names = " ".join(part for part in value.split() if not _SAYS_NOTHING.search(part))
-                tokens.update("." + word.lower() for word in _NAME_WORD.findall(names))
-            hidden = hidden or name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value or ""))
-        if tag in BLOCK_TAGS or hidden or not tokens.isdisjoint(ALL_FURNITURE_CUES) and not self._open["pre"]:
+                cues.update("." + word.lower() for word in _NAME_WORD.findall(names))
+            hidden = hidden or name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value))
+        if tag in BLOCK_TAGS or hidden or not cues.isdisjoint(ALL_FURNITURE_CUES) and not self._open["pre"]:
             if tag in BLOCK_TAGS and tag not in ("button", "label"):
                 while self._stack[-1].tag == "p" or self._stack[-1].tag in _ENDED_BY_START_OF.get(tag, ()):
                     self._pop()
             parent = self._stack[-1]
             if not (hidden or parent.hidden):
                 self._end_block()
-            grows = not tokens <= parent.path and len(parent.path) < _MAX_PATH
-            self._stack.append(_Element(tag, parent.path | tokens if grows else parent.path, hidden or parent.hidden))
+            grows = not cues <= parent.path and len(parent.path) < _MAX_PATH
+            self._stack.append(_Element(tag, parent.path | cues if grows else parent.path, hidden or parent.hidden))
             self._open[tag] += 1
-        if tag == "a" and any(name == "href" for name, _ in attrs):
+        elif tag == self._stack[-1].tag:
+            self._stack[-1].namesakes += 1
+        if tag == "a" and "href" in attributes:
             self._link_depth = len(self._stack)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = None
-        if self._stack[-1].tag == tag or self._open[tag] and (tag in BLOCK_TAGS or tag in INVISIBLE_TAGS):
+        if self._stack[-1].tag == tag and self._stack[-1].namesakes:
+            self._stack[-1].namesakes -= 1
+        elif self._stack[-1].tag == tag or self._open[tag] and (tag in BLOCK_TAGS or tag in INVISIBLE_TAGS):
             while self._pop() != tag:
                 pass
         elif tag in BLOCK_TAGS:
-            self.handle_data(" ")
+            self._add_text(" ")
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, text: str) -> None:
         if not self._stack[-1].hidden:
-            self._texts.append(data)
-            self._link_chars += len(data) if self._link_depth else 0
+            self._texts.append(text)
+            self._link_chars += len(text) if self._link_depth else 0
 
     def _pop(self) -> str:
         if not self._stack[-1].hidden:

@@ -113,7 +113,7 @@ class BlockLabeller:
         """Add ``text``, the article's blocks in page order with a space between them, and its length ``n_chars``.
 
         Scripts, styles and hidden elements are no blocks. A null or empty page, or one without an article, gives an
-        empty text.
+        empty text. No markup, however broken, is an error.
         """
         extracted = pages.withColumn("text", per_text(self.main_texts, "string", html))
         return extracted.withColumn("n_chars", F.length("text").cast("long"))

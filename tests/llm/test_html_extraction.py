@@ -2,10 +2,13 @@ from __future__ import annotations
 
 import html
 import re
+import time
 from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from siteseer.llm.arrays import offsets_of
@@ -72,6 +75,37 @@ def test_blocks_are_visible_text_with_the_elements_around_it():
     assert [sorted(block.path) for block in blocks] == [[".ad", ".slot", "div"], ["p"], [".ad", "p"], ["p"], []]
 
 
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        # Broken and unusual markup, made up for the test.
+        ("<p>a<![if mso]>b<![unknown x]>c<?php d ?>e", ["abce"]),
+        pytest.param(f"&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};", ["\ufffd A \ufffd"], id="long references"),
+        ("<p>a<!-->b<!-- <p>c -->d<!-- never closed <p>e", ["abd"]),
+        ("<P TITLE='1 > 0' data-x=it's>a</P >b<a href=\"cut off", ["a", "b"]),
+        ("<script>if (a<b) x = '</scripts>'</SCRIPT >a<style>p {", ["a"]),
+        ("<svg/>a<iframe src=x />b<span hidden title=/x/>c</span>d", ["abd"]),
+        ("a<span hidden><span>b</span>c</span>d", ["ad"]),
+        ("a <span class=ad><span>b</span>c</span> d", ["a", "bc", "d"]),
+    ],
+)
+def test_broken_and_nested_markup_gives_defined_blocks(page, expected):
+    assert [block.text for block in leaf_blocks(page)] == expected
+
+
+@given(st.lists(st.sampled_from([*"<>/=\"'![]-&#;? \0x9", "<p", "<li>", "</p>", "<b hidden>", "</b>", "<script>"])))
+def test_no_markup_is_an_error(pieces):
+    assert all(block.text == " ".join(block.text.split()) != "" for block in leaf_blocks("".join(pieces)))
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!--", '<a x="', "<", "</", "<![", "&#", " ", "x = ", "<b hidden>", "</div>"])
+def test_hostile_pages_take_linear_time(piece):
+    started = time.process_time()
+    for opening in ("", "<p "):
+        leaf_blocks(opening + piece * 100_000)
+    assert time.process_time() - started < 5
+
+
 def test_shuffled_layouts_label_every_block():
     shuffler = LayoutShuffler(["a < b & c", "word"], seed=0)
     assert all(len(blocks) == len(labels) for blocks, labels in (shuffler.example() for _ in range(300)))
