@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import ChainMap
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,12 +18,17 @@ _TARGET = re.compile(
         )
     | (?: \#define | ^ENV ) [ \t]++ (?P<declared>{_NAME}) (?=[ \t])
     | < (?P<element>{_NAME}) > (?= [^<>\s]++ </ )
+    | :// [^\s:/@"']*+ : (?P<login>[^\s/@"']++) @                        # scheme://user:password@host
     """,
     re.VERBOSE | re.MULTILINE | re.ASCII,
 )
 _OPERAND = re.compile(
     r"""[ \t]*+
-    (?: (?P<prefix>[bfru]{0,2}) (?P<quote>\"\"\"|'''|["'`]) (?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
+    (?: (?P<prefix>[bfru]{0,2})
+        (?: (?P<fence>"{3}|'{3}) \s*+ (?P<long>(?:\s*+(?:\\[\s\S]|(?!(?P=fence))[^\\]))*+) \s*+ (?P=fence)
+          | (?P<quote>["'`]) (?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
+        )
+      | [|>][+-]? [ \t]*+ \r?\n (?P<indent>[ \t]++) (?P<block>[^\r\n]++ (?:\r?\n (?P=indent) [^\r\n]++)*+)
       | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;&(){}\[\]<>])++) (?P<called>[(\[])?
     )""",
     re.VERBOSE,
@@ -31,6 +37,8 @@ _MAYBE_NAME = re.compile(_NAME + "[:=]?")
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?(?=[ \t$"'])|\|\|)|[ \t]++(?=["'])""")
 _VARIABLE = re.compile(r"\$\{([\w.]+)\}|\$([A-Za-z_]\w*)")
 _FORMAT_FIELD = re.compile(r"\{([\w.]+)\}")
+# Values within values are lexed this deep, so that no character is read more than a few times.
+_MAX_NESTING = 3
 
 
 class Literal(NamedTuple):
@@ -50,53 +58,77 @@ class Assignment(NamedTuple):
 
 
 def assignments(text: str) -> list[Assignment]:
-    """All assignments of a text, in order. A name in a value stands for the last assignment to it before.
+    """All assignments of a text, in the order of their ends. A name in a value stands for its last assignment before.
 
     It knows ``=``, ``:``, ``:=``, ``=>`` and ``+=``, quoted and subscripted keys, type annotations, command line
-    options, setter calls, ``#define``, ``ENV`` and XML elements; and in values, concatenation and interpolation.
+    options, setter calls, ``#define``, ``ENV``, XML elements and the password of a URL. In values it knows
+    concatenation, interpolation, triple quotes and YAML blocks. A value may hold assignments of its own, as connection
+    strings and embedded scripts do; those see the names outside, but not the other way round.
     """
-    found: list[Assignment] = []
-    latest: dict[str, int] = {}
-    position = 0
-    while target := _TARGET.search(text, position):
-        name = target["keyed"] or target["plain"] or target["declared"] or target["element"]
-        assignment = Assignment(name, [], [latest[name]] if target["append"] and name in latest else [])
-        position = target.end()
-        for operand in _operands(text, position):
-            if not operand["called"]:
-                _read_operand(operand, latest, assignment)
-            # An unquoted word may also be the next name, as in "Note: key = ...".
-            position = operand.start() if _MAYBE_NAME.fullmatch(operand["bare"] or "") else operand.end()
-        latest[name] = len(found)
-        found.append(assignment)
-    return found
-
-
-def _operands(text: str, position: int) -> Iterator[re.Match]:
-    """The operands of a concatenation. One that is computed by a call or a lookup is the last."""
-    while operand := _OPERAND.match(text, position):
-        yield operand
-        if operand["called"] or not (joiner := _JOINER.match(text, operand.end())):
-            return
-        position = joiner.end()
-
-
-def _read_operand(operand: re.Match, latest: dict[str, int], into: Assignment) -> None:
-    if operand["bare"] in latest:
-        into.sources.append(latest[operand["bare"]])
-        return
-    quoted = operand["bare"] is None
-    start, end = operand.span("quoted" if quoted else "bare")
-    references = _FORMAT_FIELD if "f" in (operand["prefix"] or "") else _VARIABLE
-    for reference in references.finditer(operand.string, start, end):
-        name = reference[reference.lastindex]
-        if name in latest:
-            into.sources.append(latest[name])
-        elif reference.lastindex == 2 and reference.span() != (start, end):
-            # A dollar sign within other text, before no known name, is just a character.
-            continue
-        if reference.start() > start:
-            into.literals.append(Literal(start, reference.start(), quoted))
-        start = reference.end()
-    if end > start:
-        into.literals.append(Literal(start, end, quoted))
+    lexer = _Lexer(text)
+    lexer.read(0, len(text), ChainMap(), _VARIABLE)
+    return lexer.found
+
+
+class _Lexer:
+    def __init__(self, text: str) -> None:
+        self._text = text
+        self.found: list[Assignment] = []
+
+    def read(self, position: int, end: int, latest: ChainMap[str, int], references: re.Pattern) -> None:
+        """Add the assignments of a stretch. ``latest`` numbers the last one to each name in scope."""
+        while target := _TARGET.search(self._text, position, end):
+            position = target.end()
+            if target["login"]:
+                assignment = Assignment("password", [], [])
+                self._interpolate(Literal(*target.span("login"), True), latest, references, assignment)
+            else:
+                name = target["keyed"] or target["plain"] or target["declared"] or target["element"]
+                assignment = Assignment(name, [], [latest[name]] if target["append"] and name in latest else [])
+                for operand in self._operands(position, end):
+                    position = self._read_operand(operand, latest, references, assignment)
+                latest[name] = len(self.found)
+            self.found.append(assignment)
+
+    def _operands(self, position: int, end: int) -> Iterator[re.Match]:
+        """The operands of a concatenation. One that is computed by a call or a lookup is the last."""
+        while operand := _OPERAND.match(self._text, position, end):
+            yield operand
+            if operand["called"] or not (joiner := _JOINER.match(self._text, operand.end(), end)):
+                return
+            position = joiner.end()
+
+    def _read_operand(
+        self, operand: re.Match, latest: ChainMap[str, int], references: re.Pattern, into: Assignment
+    ) -> int:
+        """Take an operand into an assignment, and return where the search for the next one goes on."""
+        form = next(form for form in ("bare", "quoted", "long", "block") if operand[form] is not None)
+        references = _FORMAT_FIELD if "f" in (operand["prefix"] or "") else references
+        if not operand["called"]:
+            if operand["bare"] in latest:
+                into.sources.append(latest[operand["bare"]])
+            else:
+                self._interpolate(Literal(*operand.span(form), form != "bare"), latest, references, into)
+        # An unquoted word may also be the next name, as in "Note: key = ...".
+        if _MAYBE_NAME.fullmatch(operand["bare"] or ""):
+            return operand.start()
+        if len(latest.maps) <= _MAX_NESTING:
+            self.read(*operand.span(form), latest.new_child(), references)
+        return operand.end()
+
+    def _interpolate(
+        self, value: Literal, latest: ChainMap[str, int], references: re.Pattern, into: Assignment
+    ) -> None:
+        start, end, quoted = value
+        for reference in references.finditer(self._text, start, end):
+            name = reference[reference.lastindex]
+            if name in latest:
+                into.sources.append(latest[name])
+            elif reference.lastindex == 2 and reference.span() != (start, end):
+                # A dollar sign within other text, before no known name, is just a character.
+                continue
+            if reference.start() > start:
+                into.literals.append(Literal(start, reference.start(), quoted))
+            start = reference.end()
+        if end > start:
+            into.literals.append(Literal(start, end, quoted))

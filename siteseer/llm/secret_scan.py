@@ -44,7 +44,7 @@ DESCRIBING_WORDS = frozenset(
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _STAND_IN = re.compile(
     r"true|false|null|none|undefined|required|optional|string|changeme|example|placeholder|your[ _-].*"
-    r"|(.)\1*+|<.*>|\[.*\]|\{.*\}|%.*[%s]",
+    r"|pass|password|(.)\1*+|<.*>|\[.*\]|\{.*\}|%.*[%s]",
     re.IGNORECASE,
 )
 _WORD_OR_REFERENCE = re.compile(r"[^\W\d]++(?:\.[^\W\d]++)*+[.:!?]?")

@@ -52,12 +52,38 @@ def test_patterns(text, expected):
         '#define ACCESS_KEY "{}"',
         "<passphrase>{}</passphrase>",
         "Note: pwd = {}",
+        'database = "Server=db;Uid=app;Pwd={};Pooling=true"',
+        "script: |\n  cd /srv\n  DB_PASS='{}' run\nname: deploy",
+        'settings = """\n[db]\npwd = {}\n"""',
     ],
 )
 def test_the_lexer_reads_many_syntaxes(template):
     assert found(template.format("x9!Qz#7vLp@2")) == [("literal", "x9!Qz#7vLp@2")]
 
 
+@pytest.mark.parametrize("template", ["see {}", "DATABASE_URL={}", "engine = connect('{}')", 'url: "{}"'])
+def test_the_password_of_a_url_is_found_and_not_the_url(template):
+    assert found(template.format("postgres://app:x9-Qz7vLp2@db.example:5432/main")) == [("literal", "x9-Qz7vLp2")]
+
+
+@pytest.mark.parametrize("use", ['url = f"redis://:{a}@cache.example"', "URL=redis://app:${a}@cache.example"])
+def test_constants_are_followed_into_urls(use):
+    assert found(f'a = "x9-Qz7vLp2"\n{use}') == [("propagated", "x9-Qz7vLp2")]
+
+
+@pytest.mark.parametrize(
+    ("template", "kind"),
+    [
+        ('private_key = """\n  {}\n"""\nname = "q8$Lm2-other"', "literal"),
+        ("tls:\n private_key: |-\n  {}\n name: q8$Lm2-other", "literal"),
+        ("pem = '''{}'''\nsigning_key = pem", "propagated"),
+    ],
+)
+def test_a_literal_may_span_lines(template, kind):
+    key = "TWFkZSB1cCBmb3IgdGhl\n  IHRlc3QsIG5vIGtleQ"
+    assert found(template.format(key)) == [(kind, key)]
+
+
 @pytest.mark.parametrize(
     "use",
     ["c = a + b\nd = c\ndb_pass = d", 'db_pass = f"{a}{b}"', 'DB_PASS="${a}$b"', "c = a\nc += b\ndb_pass = c"],
@@ -77,13 +103,18 @@ def test_constants_are_followed_into_sensitive_names(use):
         'db_pass = "<your password>"',
         'if db_pass == "x9!Qz#7vLp@2": pass',
         "The key: perseverance.",
+        "postgres://user:password@db.example and https://example.org:8080/a@b",
+        'a = "plain"\nnote = "b = x9!Qz#7vLp@2"\ndb_pass = "$b"',
     ],
 )
 def test_harmless_assignments_are_left_alone(text):
     assert found(text) == []
 
 
-@pytest.mark.parametrize("piece", ["a", "a=", "a:", 'a="', "a=a+a\n", "a=(", "<a>", "a= a+", 'a="\\', "x-"])
+@pytest.mark.parametrize(
+    "piece",
+    ["a", "a=", "a:", 'a="', "a=a+a\n", "a=(", "<a>", "a= a+", 'a="\\', "x-", "a: |\n ", 'a="""\n', "://a:", " \n"],
+)
 def test_hostile_texts_take_linear_time(piece):
     started = time.process_time()
     secrets_in("pwd=" + piece * 40_000 + "(", 0.5)
