@@ -224,7 +224,16 @@ def find_leaks(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch(), text: str = "text"
 ) -> DataFrame:
-    """The rows in which :func:`find_leaks` finds nothing, unchanged."""
-    for block, leaks in enumerate(_leak_columns(benchmark, search, text)):
-        docs = (materialize_columns(docs) if block else docs).where(F.size(leaks) == 0)
-    return docs
+    """The rows in which :func:`find_leaks` finds nothing, unchanged.
+
+    The first block of the benchmark is a filter. Each further one stores only digests of the texts that it is found
+    in, so the corpus is never copied, however many blocks there are.
+    """
+    blocks = _leak_columns(benchmark, search, text)
+    clean = docs.where(F.size(next(blocks)) == 0)
+    digest = F.unhex(F.sha2(whole_text(text), 256))
+    found = [materialize_columns(docs.where(F.size(leaks) > 0).select(digest.alias("digest"))) for leaks in blocks]
+    if not found:
+        return clean
+    leaked = reduce(DataFrame.unionByName, found).distinct()
+    return clean.join(leaked, digest == leaked["digest"], "left_anti")

@@ -88,6 +88,15 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     assert kept == [{"doc_id": i, "text": texts[i], "item_id": "mine"} for i in range(4)]
 
 
+def test_every_block_of_the_benchmark_drops_its_documents(spark):
+    random = Random(2)
+    items = [prose(random, 30) for _ in range(12)]
+    docs = documents(spark, [None, "clean", *items, *items]).withColumn("digest", F.lit("mine"))
+    search = LeakSearch(block_chars=sum(map(len, items)) // 3)
+    kept = drop_contaminated(docs, local_frame(spark, enumerate(items), ITEMS), search)
+    assert [(row["text"], row["digest"]) for row in records(kept, "doc_id")] == [(None, "mine"), ("clean", "mine")]
+
+
 def test_empty_tables(spark):
     benchmark = local_frame(spark, [(1, "one two three four five six")], ITEMS)
     assert records(find_leaks(documents(spark, []), benchmark)) == []
