@@ -57,9 +57,8 @@ def load_exports(
 
     Here and below, ``files`` is a folder or a table of files.
     """
-    files = exports.as_files(files)
-    rows, bad_lines = exports.scan_strict(files, spec, separator)
-    store(exports.validate_headers(files, spec, separator).where(~F.col("accepted")), f"{output}/rejected_files")
+    rows, bad_lines, verdicts = exports.scan_strict(exports.as_files(files), spec, separator)
+    store(verdicts.where(~F.col("accepted")), f"{output}/rejected_files")
     store(bad_lines, f"{output}/quarantine")
     return store(rows, f"{output}/rows")
 
@@ -86,7 +85,7 @@ def load_telemetry(
     telemetry = Table(spark, f"{output}/telemetry", ["file_path"])
     ledger = Table(spark, f"{output}/files", ["file_path"])
     files = exports.as_files(files, choose=ledger.unseen)
-    rows, bad_lines = exports.scan_strict(files, spec, separator)
+    rows, bad_lines, verdicts = exports.scan_strict(files, spec, separator)
     Table(spark, f"{output}/quarantine", ["file_path", "line_no"]).insert_new(bad_lines)
 
     listed_lines = loaded_lines = (ledger.read().agg(F.max("last_row_id")).first()[0] or 0) if ledger.exists() else 0
@@ -102,6 +101,5 @@ def load_telemetry(
     row_id = F.col("_end") - F.col("_lines") + F.col("line_no") + loaded_lines
     numbered = rows.join(placed, "file_path").withColumn("row_id", row_id).select(*spec.types, "file_path")
     last_row_id = telemetry.read_commit(telemetry.append(numbered)).agg(F.max("row_id")).first()[0] or loaded_lines
-    verdicts = exports.validate_headers(files, spec, separator)
     ledger.append(verdicts.withColumn("last_row_id", F.lit(last_row_id).cast("long")))
     return telemetry.read()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,14 @@ _ALL_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
+class StrictScan(NamedTuple):
+    """The typed ``rows``, the ``bad_lines`` with a ``reason`` each, and the ``verdicts`` on all files' headers."""
+
+    rows: DataFrame
+    bad_lines: DataFrame
+    verdicts: DataFrame
+
+
 def layouts(spec: TelemetrySpec = DEFAULT_SPEC) -> dict[str, list[str]]:
     """The headers that an exporter writes, depending on which kinds of metrics it found."""
     keys, stream, usage = list(TABLE_NAMES), ["pipeline_id", *spec.status], list(spec.usage)
@@ -136,6 +145,36 @@ def _data_lines(files: DataFrame) -> DataFrame:
     return lines_of(files.where(~is_large)).unionByName(dealt)
 
 
+def _parse_in_one_pass(
+    files: DataFrame, usable: Column, columns: Sequence[Column], separator: str
+) -> tuple[DataFrame, DataFrame]:
+    """Read the texts once. Returns the parsed data lines of the ``usable`` files, and all files without their texts.
+
+    ``columns`` may refer to the ``line``, its ``_fields`` and the columns of its file. The pass stores a row per file
+    and per line. It leaves the lines of a large file unparsed, and they are then dealt out over the cluster.
+    """
+    others = [name for name in files.columns if name != "file_text"]
+    is_header = F.col("line_no") == 1
+    lines = (
+        files.withColumn("_large", F.octet_length("file_text") > LARGE_FILE_BYTES)
+        .select(*others, "_large", F.posexplode(F.when(usable, _lines()).otherwise(F.lit([""]))).alias("_index", "line"))
+        .withColumn("line_no", F.col("_index").cast("long") + 1)
+        .where(is_header | (F.col("line") != ""))
+        .withColumn("_file", F.when(is_header, F.struct(*others)))
+        .withColumn("_waiting", F.when(F.col("_large") & ~is_header, F.struct(*others, "line_no", "line")))
+        .withColumn("line", F.when(~F.col("_large") & ~is_header, F.col("line")))
+    )
+    wanted = ["file_path", "line_no", *columns]
+    stored = materialize_columns(_split_once(lines, separator).select(*wanted, "_file", "_waiting"))
+    is_waiting = F.col("_waiting.line_no").isNotNull()
+    parsed = stored.where(~is_header & ~is_waiting).drop("_file", "_waiting")
+    waiting = stored.where(is_waiting).select("_waiting.*")
+    if not waiting.isEmpty():
+        dealt = _split_once(waiting.repartition("file_path", "line_no"), separator)
+        parsed = parsed.unionByName(materialize_columns(dealt.select(*wanted)))
+    return parsed, stored.where(is_header).select("_file.*")
+
+
 def header_verdict(spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR) -> Column:
     """The name of a file's layout, or ``unreadable``, ``empty`` or ``other``."""
     headers = {separator.join(names): name for name, names in layouts(spec).items()}
@@ -147,23 +186,21 @@ def header_verdict(spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATO
 
 def validate_headers(files: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR) -> DataFrame:
     """One row per export: its ``verdict``, whether it can be loaded, and how many data lines it has."""
+    return _with_verdicts(files, spec, separator).drop("file_text")
+
+
+def _with_verdicts(files: DataFrame, spec: TelemetrySpec, separator: str) -> DataFrame:
     data_lines = F.array_size(F.array_remove(_lines(), "")) - (_first_line() != "").cast("int")
     return (
         csv_files(files)
-        .withColumn("verdict", header_verdict(spec, separator))
-        .select(
-            "file_path",
-            "verdict",
-            F.col("verdict").isin(*ACCEPTED_LAYOUTS).alias("accepted"),
-            F.coalesce(data_lines, F.lit(0)).cast("long").alias("data_lines"),
-        )
+        .select("file_path", "file_text", header_verdict(spec, separator).alias("verdict"))
+        .withColumn("accepted", F.col("verdict").isin(*ACCEPTED_LAYOUTS))
+        .withColumn("data_lines", F.coalesce(data_lines, F.lit(0)).cast("long"))
     )
 
 
-def scan_strict(
-    files: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR
-) -> tuple[DataFrame, DataFrame]:
-    """Load the exports with an accepted header. Returns the typed rows, and the lines that fail with a ``reason``."""
+def scan_strict(files: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR) -> StrictScan:
+    """Load the exports with an accepted header, reading every text once."""
     full, usage_only = (layouts(spec)[name] for name in ACCEPTED_LAYOUTS)
     times = ("timestamp", *spec.status_times)
     texts = ("cluster", "pipeline_id")
@@ -183,24 +220,19 @@ def scan_strict(
             return cell(name)
         return parse_time(cell(name)) if name in times else F.nanvl(cell(name).try_cast("double"), F.lit(None))
 
-    accepted = (
-        csv_files(files)
-        .select("file_path", "file_text", header_verdict(spec, separator).alias("verdict"))
-        .where(F.col("verdict").isin(*ACCEPTED_LAYOUTS))
-    )
     reason = (
         F.when(F.size("_fields") != F.when(is_full, len(full)).otherwise(len(usage_only)), "wrong number of fields")
         .when(F.col("line").contains(landing.UNDECODABLE), "not UTF-8")
         .when(~F.when(is_full, well_formed(full)).otherwise(well_formed(usage_only)), "malformed value")
         .when(~all_of(cell(name).isNull() | typed(name).isNotNull() for name in times), "no such date")
     )
-    lines = _split_once(_data_lines(accepted), separator).withColumn("reason", reason)
-    columns = [typed(name).alias(TABLE_NAMES.get(name, name)) for name in full]
-    bad_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-    judged = materialize_columns(lines.select("file_path", "line_no", *columns, "reason", bad_line))
-    return (
+    cells = [typed(name).alias(TABLE_NAMES.get(name, name)) for name in full]
+    columns = [*cells, reason.alias("reason"), F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")]
+    judged, verdicts = _parse_in_one_pass(_with_verdicts(files, spec, separator), F.col("accepted"), columns, separator)
+    return StrictScan(
         judged.where(F.col("reason").isNull()).drop("reason", "line"),
         judged.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason", "line"),
+        verdicts,
     )
 
 
@@ -221,13 +253,20 @@ def has_column(name: str, separator: str = SEPARATOR) -> Column:
     return F.array_contains(_fields(_first_line(), separator), name)
 
 
-def read_by_name(files: DataFrame, names: Sequence[str], separator: str = SEPARATOR) -> DataFrame:
-    """The text of the named columns on every data line, wherever the header puts them. Absent or empty is null."""
+def _locate(files: DataFrame, names: Sequence[str], separator: str) -> tuple[DataFrame, list[Column]]:
+    """The files with the positions ``_at`` which their headers put the named columns, and those cells of a line."""
     positions = F.transform(F.lit(list(names)), lambda name: F.array_position("_header", name).cast("int") - 1)
     located = files.withColumn("_header", F.explode(F.array(_fields(_first_line(), separator))))
-    lines = _split_once(_data_lines(located.withColumn("_at", positions).drop("_header")), separator)
-    cells = {TABLE_NAMES.get(name, name): non_empty(F.get("_fields", F.col("_at")[i])) for i, name in enumerate(names)}
-    return lines.withColumns(cells).drop("_at", "_fields", "line")
+    cells = [
+        non_empty(F.get("_fields", F.col("_at")[i])).alias(TABLE_NAMES.get(name, name)) for i, name in enumerate(names)
+    ]
+    return located.withColumn("_at", positions).drop("_header"), cells
+
+
+def read_by_name(files: DataFrame, names: Sequence[str], separator: str = SEPARATOR) -> DataFrame:
+    """The text of the named columns on every data line, wherever the header puts them. Absent or empty is null."""
+    located, cells = _locate(files, names, separator)
+    return _split_once(_data_lines(located), separator).select("*", *cells).drop("_at", "_fields", "line")
 
 
 def read_latencies(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
@@ -251,12 +290,12 @@ def scan_tolerant(
     separator: str = SEPARATOR,
     required: Sequence[str] = ("timestamp",),
 ) -> tuple[DataFrame, DataFrame]:
-    """Load exports of any layout, with null for what does not parse. Returns the rows and the skipped files."""
-    header = layouts(spec)["full"]
+    """Load exports of any layout in one pass, with null for what does not parse. Returns rows and skipped files."""
     judged = csv_files(files).select("file_path", "file_text", skip_reason(required, separator).alias("reason"))
-    cells = read_by_name(judged.where(F.col("reason").isNull()).drop("reason"), header, separator)
+    located, columns = _locate(judged, layouts(spec)["full"], separator)
+    cells, listed = _parse_in_one_pass(located, F.col("reason").isNull(), columns, separator)
     rows = coerce_columns(cells, numeric=[*spec.status_numbers, *spec.usage], timestamps=["ts", *spec.status_times])
-    return rows, judged.where(F.col("reason").isNotNull()).select("file_path", "reason")
+    return rows, listed.where(F.col("reason").isNotNull()).select("file_path", "reason")
 
 
 def to_export_columns(df: DataFrame) -> DataFrame:

@@ -90,11 +90,29 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
         exports.scan_folder(spark, str(tmp_path / "absent"))
 
 
-def test_large_files_give_the_same_rows(spark, odd_dir, monkeypatch):
+@pytest.mark.parametrize(
+    "scan", [exports.scan_strict, exports.scan_tolerant, lambda files: [exports.read_latencies(files)]]
+)
+def test_large_files_give_the_same_rows(spark, odd_dir, monkeypatch, scan):
     files = read_table(spark, str(odd_dir), "export_files")
-    expected = exports.scan_tolerant(files)[0].toArrow()
+    expected = [output.toArrow() for output in scan(files)]
     monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 1_500)
-    assert_same_rows(exports.scan_tolerant(files)[0].toArrow(), expected)
+    for output, same in zip(scan(files), expected, strict=True):
+        assert_same_rows(output.toArrow(), same)
+
+
+@pytest.mark.parametrize("scan", [exports.scan_strict, exports.scan_tolerant])
+def test_all_outputs_of_a_scan_come_from_one_read_of_the_texts(spark, odd_dir, monkeypatch, scan):
+    files, reads = read_table(spark, str(odd_dir), "export_files"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 1_500)
+    assert all(rows(output) for output in scan(files.mapInArrow(counted, files.schema)))
+    assert reads.value == files.count()
 
 
 def test_scratch_folders_lie_in_the_configured_place(spark):
