@@ -50,7 +50,7 @@ def build_global_dataset(
     scaler = StandardScaler.fit(training, inputs)
     store(scaler.to_frame(readings.sparkSession).withColumn("outputs", F.lit(outputs)), f"{output}/scaler")
     vocabulary = store(scaling.fit_vocabulary(training, "node"), f"{output}/vocabulary")
-    encoded = scaler.transform(labelled).join(vocabulary.withColumnRenamed("slot", "node_slot"), "node")
+    encoded = nodes.join(scaler.transform(labelled), vocabulary.withColumnRenamed("slot", "node_slot"))
     return encoded.select("reading_id", "split_name", "node", "node_slot", ROW_NO, "ts", *inputs)
 
 
@@ -58,7 +58,7 @@ def encode_nodes(readings: DataFrame, output: str, train: float = 0.7) -> DataFr
     """One-hot encode the node of every reading with a stored ``vocabulary``, learnt from the earliest readings."""
     flagged = readings.withColumn("is_training", scaling.is_among_earliest(readings, READING_ORDER, train))
     vocabulary = store(scaling.fit_vocabulary(flagged.where("is_training"), "node"), f"{output}/vocabulary")
-    return scaling.one_hot(flagged, "node", vocabulary)
+    return scaling.one_hot(flagged, "node", vocabulary, READING_ORDER)
 
 
 def build_next_step_samples(
@@ -74,5 +74,5 @@ def build_next_step_samples(
     buckets, clusters = resampled_history(history, measures)
     buckets = materialize(buckets)
     bounds = store(scaling.fit_minmax(buckets, clusters.keys, measures), f"{output}/bounds")
-    scaled = scaling.minmax_scale(buckets, clusters.keys, measures, bounds)
+    scaled = scaling.minmax_scale(buckets, clusters, measures, bounds)
     return sampling.next_step_samples(scaled, clusters, features, target, seq_len, train).drop("samples")

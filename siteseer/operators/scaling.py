@@ -59,10 +59,11 @@ def minmax_restored(value: Column | str, index: int) -> Column:
     return as_column(value) * minmax_range(index) + F.col("scale_min")[index]
 
 
-def minmax_scale(df: DataFrame, keys: Sequence[str], columns: Sequence[str], bounds: DataFrame) -> DataFrame:
-    """Scale ``columns`` with the bounds of each row's key. Keys without bounds give no rows."""
+def minmax_scale(df: DataFrame, series: Series, columns: Sequence[str], bounds: DataFrame) -> DataFrame:
+    """Scale ``columns`` with the bounds of each row's series. Series without bounds give no rows."""
     scaled = {name: minmax_scaled(name, index) for index, name in enumerate(columns)}
-    return df.join(bounds.select(*keys, "scale_min", "scale_max"), list(keys)).withColumns(scaled).select(*df.columns)
+    bounded = series.join(df, bounds.select(*series.keys, "scale_min", "scale_max"))
+    return bounded.withColumns(scaled).select(*df.columns)
 
 
 @dataclass(frozen=True)
@@ -150,15 +151,17 @@ def fit_vocabulary(df: DataFrame, column: str) -> DataFrame:
     return Series.of(values, [], [column]).number(values).select(column, F.col(ROW_NO).alias("slot"))
 
 
-def one_hot(df: DataFrame, column: str, vocabulary: DataFrame) -> DataFrame:
+def one_hot(df: DataFrame, column: str, vocabulary: DataFrame, row_key: Sequence[str]) -> DataFrame:
     """Add the sparse one-hot code: its ``width``, and the ``hot_slot`` and ``hot_column`` that hold the 1.
 
     Both are null for a value outside the vocabulary. The sparse form stays small however many values there are.
+    The rows of a very common value are spread over tasks by ``row_key``.
     """
     codes = vocabulary.select(
         column, F.col("slot").alias("hot_slot"), F.concat(F.lit(f"{column}_"), column).alias("hot_column")
     )
-    return df.withColumn("width", vocabulary.agg(F.count("*")).scalar()).join(codes, column, "left")
+    sized = df.withColumn("width", vocabulary.agg(F.count("*")).scalar())
+    return Series.of(df, [column], row_key).join(sized, codes, "left")
 
 
 def one_hot_columns(df: DataFrame, column: str, vocabulary: DataFrame, max_width: int = 256) -> DataFrame:

@@ -3,7 +3,8 @@
 A window partitioned by key puts a whole series into one task, which is ideal for short series and fatal for one that
 holds a third of the table. :class:`Series` therefore checks the sizes first. Short series go through a plain window.
 Long ones are range-sorted across the cluster, numbered, and cut into blocks of equal length; what a block needs from
-its neighbours comes from a few copied rows or from one summary row per block. Both routes give the same rows.
+its neighbours comes from a few copied rows or from one summary row per block. Both routes give the same rows. Only the
+rows of long series are stored on the way.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from siteseer.functions.clock import floor_div
 from siteseer.functions.numbers import all_of
-from siteseer.session import materialize, shuffle_partitions
+from siteseer.session import materialize, materialize_columns, shuffle_partitions
 
 # A series with more rows than this setting is split into blocks of that many rows.
 BLOCK_ROWS_SETTING = "spark.siteseer.blockRows"
@@ -34,6 +35,7 @@ ROW_NO = "row_no"
 SERIES_ROWS = "series_rows"
 SERIES_ID = "_series"
 BLOCK = "_block"
+_BLOCKS = "_blocks"
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -89,7 +91,8 @@ class Series:
         sizes = materialize(sizes)
         rows = (sizes.agg(F.sum("_sampled")).first()[0] or 0) / fraction
         block_rows = max(block_rows, math.ceil(rows / MAX_BLOCKS))
-        long_keys = sizes.where(f"_sampled > {block_rows * fraction}").drop("_sampled")
+        blocks = F.ceil(F.col("_sampled") / (block_rows * fraction))
+        long_keys = sizes.select(*keys, blocks.alias(_BLOCKS)).where(F.col(_BLOCKS) > 1)
         numbered = materialize(long_keys.withColumn(SERIES_ID, F.monotonically_increasing_id()))
         return cls(tuple(keys), tuple(order), block_rows, numbered)
 
@@ -152,11 +155,29 @@ class Series:
     def with_totals(self, df: DataFrame, totals: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
         """Give every row aggregates of its series, or of the part of its series that shares the columns ``by``."""
         group = [*self.keys, *by]
+        windowed = {name: total.over(Window.partitionBy(*group)) for name, total in totals.items()}
         if self.long_keys is None:
-            return df.withColumns({name: total.over(Window.partitionBy(*group)) for name, total in totals.items()})
-        df = materialize(df)
-        summary = df.groupBy(*group).agg(*[total.alias(name) for name, total in totals.items()])
-        return join_null_safe(df, summary, group)
+            return df.withColumns(windowed)
+        short, long = self._split(df)
+        summary = long.groupBy(*group).agg(*[total.alias(name) for name, total in totals.items()])
+        # Joined from storage, a summary is broadcast if it is small, and else Spark can split the largest groups.
+        return short.withColumns(windowed).unionByName(join_null_safe(long, materialize_columns(summary), group))
+
+    def join(self, df: DataFrame, per_series: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
+        """Join, on the keys, a table of any size that has a few rows per series, such as their models.
+
+        The rows of a long series are dealt out by their ``order`` into as many parts as it has blocks, and each part
+        gets its own copy of those few rows. A null key matches nothing.
+        """
+        if self.long_keys is None:
+            return df.join(per_series, list(self.keys), how)
+        sizes, parts = F.broadcast(self.long_keys.drop(SERIES_ID)), F.coalesce(_BLOCKS, F.lit(1))
+
+        def dealt(rows: DataFrame, part: Column) -> DataFrame:
+            return join_null_safe(rows, sizes, self.keys).withColumn("_part", part).drop(_BLOCKS)
+
+        own, every = F.pmod(F.xxhash64(*self.order), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+        return dealt(df, own).join(dealt(per_series, every), [*self.keys, "_part"], how).drop("_part")
 
     def apply(
         self, df: DataFrame, on_short: Callable[[DataFrame], DataFrame], on_long: Callable[[DataFrame], DataFrame]
@@ -171,10 +192,18 @@ class Series:
             return on_short(self._number_short(df))
         if not self.keys:
             return on_long(self._number_long(df.withColumn(SERIES_ID, F.lit(0)))).drop(SERIES_ID, BLOCK)
-        tagged = materialize(join_null_safe(df, F.broadcast(self.long_keys), self.keys))
-        short = self._number_short(tagged.where(F.col(SERIES_ID).isNull()).drop(SERIES_ID))
-        long = self._number_long(tagged.where(F.col(SERIES_ID).isNotNull()))
-        return on_short(short).unionByName(on_long(long).drop(SERIES_ID, BLOCK))
+        short, long = self._split(df)
+        long = self._number_long(join_null_safe(long, F.broadcast(self.long_keys.drop(_BLOCKS)), self.keys))
+        return on_short(self._number_short(short)).unionByName(on_long(long).drop(SERIES_ID, BLOCK))
+
+    def _split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of short series, and those of long ones from a checkpoint.
+
+        Spark moves semi and anti joins below aggregates and windows by series, so each side shuffles only its rows.
+        """
+        long_keys = F.broadcast(self.long_keys.select(*self.keys))
+        short, long = (join_null_safe(df, long_keys, self.keys, how) for how in ("left_anti", "left_semi"))
+        return short, materialize(long)
 
     def _by_key(self, df: DataFrame) -> DataFrame:
         # Windows multiply their input, so the partitions must not be merged just because the input is small.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -31,12 +31,16 @@ def at(seconds: float) -> datetime:
 
 
 @contextmanager
-def block_rows(spark: SparkSession, rows: int) -> Iterator[None]:
-    spark.conf.set(BLOCK_ROWS_SETTING, rows)
+def setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(BLOCK_ROWS_SETTING)
+        spark.conf.unset(name)
+
+
+def block_rows(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    return setting(spark, BLOCK_ROWS_SETTING, rows)
 
 
 @contextmanager

@@ -13,7 +13,8 @@ from siteseer.models.smoothing import Smoothing
 from siteseer.operators import series as series_module
 from siteseer.operators.gaps import fill_gaps, interpolate_linear
 from siteseer.operators.series import Running, Series, dedup_ordered, join_null_safe, top_rows
-from tests.support import block_rows, column, rows
+from siteseer.session import materialize
+from tests.support import block_rows, column, rows, setting
 
 LENGTHS = {"hot": 37, "exact": 8, "short": 2, None: 9}
 
@@ -79,6 +80,39 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert max(hot_rows) < 20_000 / 3
 
 
+def test_short_series_are_never_stored_with_a_long_one(spark, skewed, monkeypatch):
+    with block_rows(spark, 10):
+        series = Series.of(skewed, ["key"], ["t"])
+    stored_keys = set()
+
+    def watch(df):
+        stored_keys.update(key for (key,) in rows(df, "key"))
+        return materialize(df)
+
+    monkeypatch.setattr(series_module, "materialize", watch)
+    result = series.with_totals(series.number(skewed), {"last": F.max("row_no")})
+    assert per_key(result, "last") == {key: [length - 1] * length for key, length in LENGTHS.items()}
+    assert stored_keys == {"hot"}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_by_series_equals_a_plain_one(spark, skewed, any_series_length, how):
+    models = spark.createDataFrame([("hot", 1), ("hot", 2), ("short", 3), (None, 4)], "key string, model int")
+    assert rows(Series.of(skewed, ["key"], ["t"]).join(skewed, models, how)) == rows(skewed.join(models, "key", how))
+
+
+def test_a_join_spreads_a_hot_key_without_broadcasting_the_other_side(spark):
+    df = spark.range(6_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 100).otherwise(0).alias("key"), "id")
+    models = spark.range(100).toDF("key")
+    with block_rows(spark, 100):
+        series = Series.of(df, ["key"], ["id"])
+    with setting(spark, "spark.sql.adaptive.enabled", False), setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        tasks = series.join(df, models).groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0).alias("hot"))
+        hot_rows = [row.hot for row in tasks.collect()]
+    assert sum(hot_rows) == 2_040
+    assert max(hot_rows) < 2_040 / 2
+
+
 def test_blocks_grow_so_that_their_number_stays_bounded(spark, monkeypatch):
     monkeypatch.setattr(series_module, "MAX_BLOCKS", 10)
     df = spark.range(1_000).select(F.least(F.floor(F.col("id") / 20), F.lit(30)).alias("key"), "id")
