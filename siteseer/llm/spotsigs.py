@@ -61,7 +61,9 @@ class SpotSigs:
             .agg(F.min("tokens").alias("tokens"))
             .withColumn("digest", F.md5(fingerprint(F.col("tokens"))))
         )
-        firsts = documents.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+        firsts = materialize_columns(
+            documents.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+        )
         sets = firsts.drop("digest").join(documents.select(F.col("doc_id").alias("id"), "tokens"), "id")
         return classes_and_links(
             documents.select("doc_id", "digest").join(firsts, "digest"),
@@ -115,11 +117,12 @@ def _posting_lists(sets: DataFrame, threshold: float) -> DataFrame:
     # A match shares at least threshold * size signatures, so it cannot share only the commonest few of them.
     commonness = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("frequency"), "token"))
     partition = length_partition(F.col("size"), threshold)
+    # Counts are joined from storage, so that Spark can split a very common signature over tasks.
     listed = materialize_columns(
-        postings.join(shared, "token")
+        postings.join(materialize_columns(shared), "token")
         .withColumn("commonness", commonness)
         .where(F.col("commonness") >= F.col("size") * threshold - 1e-9)
         .select("id", F.explode(F.array(*(F.xxhash64("token", partition + k) for k in (0, 1)))).alias("group"))
     )
     lists = listed.groupBy("group").agg(F.min("id").alias("leader"), F.count("*").alias("sets"))
-    return listed.join(lists.where(F.col("sets") > 1), "group").select("group", "id", "leader")
+    return listed.join(materialize_columns(lists.where(F.col("sets") > 1)), "group").select("group", "id", "leader")

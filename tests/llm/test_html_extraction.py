@@ -98,7 +98,9 @@ def test_no_markup_is_an_error(pieces):
     assert all(block.text == " ".join(block.text.split()) != "" for block in leaf_blocks("".join(pieces)))
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<!--", '<a x="', "<", "</", "<![", "&#", " ", "x = ", "<b hidden>", "</div>"])
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<!--", '<a x="', "<", "</", "<![", "&#", " ", "x = ", "<b hidden>", "</div>"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     for opening in ("", "<p "):
