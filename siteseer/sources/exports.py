@@ -129,22 +129,6 @@ def _fields(line: Column | str, separator: str) -> Column:
     return F.split(line, re.escape(separator))
 
 
-def _data_lines(files: DataFrame) -> DataFrame:
-    """Replace the text by one row per non-empty ``line`` after the header, with its ``line_no`` from 1.
-
-    Ordinary files are parsed where they are read. The lines of a large one are dealt out over the cluster first.
-    """
-    others = [name for name in files.columns if name != "file_text"]
-
-    def lines_of(chosen: DataFrame) -> DataFrame:
-        lines = chosen.select(*others, F.posexplode(_lines()).alias("_index", "line"))
-        return lines.where("_index > 0 AND line != ''").selectExpr(*others, "line", "_index + 1L AS line_no")
-
-    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
-    dealt = lines_of(files.where(is_large)).repartition("file_path", "line_no")
-    return lines_of(files.where(~is_large)).unionByName(dealt)
-
-
 def _parse_in_one_pass(
     files: DataFrame, usable: Column, columns: Sequence[Column], separator: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -155,9 +139,10 @@ def _parse_in_one_pass(
     """
     others = [name for name in files.columns if name != "file_text"]
     is_header = F.col("line_no") == 1
+    at_least_a_header = F.when(usable, _lines()).otherwise(F.lit([""]))
     lines = (
         files.withColumn("_large", F.octet_length("file_text") > LARGE_FILE_BYTES)
-        .select(*others, "_large", F.posexplode(F.when(usable, _lines()).otherwise(F.lit([""]))).alias("_index", "line"))
+        .select(*others, "_large", F.posexplode(at_least_a_header).alias("_index", "line"))
         .withColumn("line_no", F.col("_index").cast("long") + 1)
         .where(is_header | (F.col("line") != ""))
         .withColumn("_file", F.when(is_header, F.struct(*others)))
@@ -266,7 +251,11 @@ def _locate(files: DataFrame, names: Sequence[str], separator: str) -> tuple[Dat
 def read_by_name(files: DataFrame, names: Sequence[str], separator: str = SEPARATOR) -> DataFrame:
     """The text of the named columns on every data line, wherever the header puts them. Absent or empty is null."""
     located, cells = _locate(files, names, separator)
-    return _split_once(_data_lines(located), separator).select("*", *cells).drop("_at", "_fields", "line")
+    return _parse_in_one_pass(located, F.lit(True), [*_descriptions(files), *cells], separator)[0]
+
+
+def _descriptions(files: DataFrame) -> list[Column]:
+    return [F.col(name) for name in files.columns if name not in ("file_path", "file_text")]
 
 
 def read_latencies(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
@@ -276,12 +265,20 @@ def read_latencies(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     return read_by_name(flagged, ["cluster", LATENCY], separator).withColumn(LATENCY, latency).drop("_measured")
 
 
-def read_full_lines(files: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR) -> DataFrame:
-    """The text of every column on the complete lines of files with the full header. Empty is null."""
+def read_full_lines(
+    files: DataFrame, names: Sequence[str], spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR
+) -> tuple[DataFrame, DataFrame]:
+    """The text of the named columns on the complete lines of files with the full header, where empty is null.
+
+    The other files are returned too, with their ``verdict``.
+    """
     header = layouts(spec)["full"]
-    lines = _split_once(_data_lines(csv_files(files).where(header_verdict(spec, separator) == "full")), separator)
-    cells = {TABLE_NAMES.get(name, name): non_empty(F.get("_fields", i)) for i, name in enumerate(header)}
-    return lines.where(F.size("_fields") == len(header)).withColumns(cells).drop("_fields", "line")
+    cells = [non_empty(F.get("_fields", header.index(name))).alias(TABLE_NAMES.get(name, name)) for name in names]
+    columns = [*_descriptions(files), *cells, (F.size("_fields") == len(header)).alias("_complete")]
+    judged = csv_files(files).withColumn("verdict", header_verdict(spec, separator))
+    is_full = F.col("verdict") == "full"
+    lines, listed = _parse_in_one_pass(judged, is_full, columns, separator)
+    return lines.where("_complete").drop("_complete"), listed.where(~is_full).select("file_path", "verdict")
 
 
 def scan_tolerant(

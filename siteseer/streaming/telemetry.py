@@ -40,9 +40,9 @@ def ingest_exports(files: DataFrame, output: str, every_seconds: int | None = No
     recency = ("modified_at", "file_path", "line_no")
 
     def handle(batch: DataFrame, tag: str) -> None:
-        verdicts = exports.csv_files(batch).select("file_path", exports.header_verdict().alias("verdict"))
-        write_once(rejected, verdicts.where(F.col("verdict") != "full"), tag)
-        lines = fill_qos_defaults(coerce_columns(exports.read_full_lines(batch), [LATENCY], ["ts"]))
+        cells, other_files = exports.read_full_lines(batch, ["timestamp", "cluster", "pipeline_id", LATENCY])
+        write_once(rejected, other_files, tag)
+        lines = fill_qos_defaults(coerce_columns(cells, [LATENCY], ["ts"]))
         newest = F.max(F.struct(*recency, F.col(LATENCY).alias("latency"))).alias("_newest")
         news = lines.na.drop(subset=key).groupBy(*key).agg(newest).select(*key, "_newest.*")
         if readings.exists():

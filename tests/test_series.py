@@ -106,7 +106,10 @@ def test_a_join_spreads_a_hot_key_without_broadcasting_the_other_side(spark):
     models = spark.range(100).toDF("key")
     with block_rows(spark, 100):
         series = Series.of(df, ["key"], ["id"])
-    with setting(spark, "spark.sql.adaptive.enabled", False), setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", False),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
         tasks = series.join(df, models).groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0).alias("hot"))
         hot_rows = [row.hot for row in tasks.collect()]
     assert sum(hot_rows) == 2_040
