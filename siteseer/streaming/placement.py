@@ -8,14 +8,16 @@ longer hold stay in the table, marked ``withdrawn``. The job assumes that its re
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteseer.functions.clock import seconds_between
+from siteseer.functions.clock import MICROS, floor_div, seconds_between
 from siteseer.functions.quality import DEFAULT_THRESHOLDS, Thresholds
 from siteseer.operators import placement
+from siteseer.operators.series import Series
 from siteseer.schema import CYCLE_SECONDS
 from siteseer.session import materialize
 from siteseer.sources.store import Table
@@ -25,18 +27,21 @@ from siteseer.streaming.telemetry import windowed_latency
 _KEY = ("app", "window_start")
 _DECISION = (*_KEY, "cluster_id", "latency", "migrate", "destination")
 
+# The history of an application with very many rows is walked in stretches of this many windows, side by side.
+STRETCH_WINDOWS = 288
+
 
 def current_sites(decisions: DataFrame) -> DataFrame:
-    """The ``site`` that each application is on after the last of ``decisions``."""
-    return decisions.groupBy("app").agg(F.max_by(F.coalesce("destination", "cluster_id"), "window_start").alias("site"))
+    """The ``first_window`` of each application's ``decisions``, and the ``site`` that it is on after the last."""
+    site = F.max_by(F.coalesce("destination", "cluster_id"), "window_start")
+    return decisions.groupBy("app").agg(F.min("window_start").alias("first_window"), site.alias("site"))
 
 
 def follow_moves(means: DataFrame, ring: DataFrame, thresholds: Thresholds, seconds: int) -> DataFrame:
     """Decide each window by the mean latency of the cluster that the application is on.
 
     It starts on its ``site`` or, where that is null, on the first cluster of its first window. Since it advances by at
-    most one site per window, rows further along the ring cannot matter and are removed in parallel. What is left to
-    walk through in order depends on the time span alone, not on how much the application reports.
+    most one site per window, rows further along the ring cannot matter and are removed first.
     """
     on_ring = means.join(ring, "cluster_id")
     starts = on_ring.groupBy("app").agg(
@@ -48,23 +53,61 @@ def follow_moves(means: DataFrame, ring: DataFrame, thresholds: Thresholds, seco
     windows_passed = seconds_between("_since", "window_start") / seconds
     reachable = on_ring.drop("site").join(placed, "app").where(moves_away <= windows_passed)
     candidates = placement.apply_rule(reachable, thresholds).select(*_DECISION, "site")
-    ordered = candidates.repartition("app").sortWithinPartitions(*_KEY)
-    return ordered.mapInArrow(_keep_current, ordered.schema).drop("site")
+    if Series.of(means, ["app"], ["window_start"]).long_keys is None:
+        return _walk(candidates, ["app"]).select(*_DECISION)
+    stretch = floor_div(F.unix_micros("window_start"), STRETCH_WINDOWS * seconds * MICROS)
+    candidates, by = materialize(candidates.withColumn("_stretch", stretch)), ["app", "_stretch"]
+    return _walk(candidates.drop("site").join(_entry_sites(candidates), by), by).select(*_DECISION)
+
+
+def _walk(candidates: DataFrame, by: list[str], time: str = "window_start") -> DataFrame:
+    """Go through each group in time order, starting on its ``site``, and keep the rows of the current cluster."""
+    names = [time, "site", "cluster_id", "destination", *by]
+
+    def keep_current(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current_group = site = decided = None
+        for batch in batches:
+            kept = []
+            for window, start_site, cluster, destination, *group in _tuples(batch, names):
+                if group != current_group:
+                    current_group, site, decided = group, start_site, None
+                kept.append(cluster == site and window != decided)
+                if kept[-1]:
+                    site, decided = site if destination is None else destination, window
+            yield batch.filter(kept)
+
+    ordered = candidates.repartition(*by).sortWithinPartitions(*by, time)
+    return ordered.mapInArrow(keep_current, ordered.schema)
+
+
+def _entry_sites(candidates: DataFrame) -> DataFrame:
+    """The ``site`` that an application is on when each stretch begins.
+
+    A stretch is summed up as one window, in which each site's destination is where all its moves would lead from
+    there. Only those summaries are walked in one task.
+    """
+
+    def sum_up(moves: pa.Table) -> pa.Table:
+        latest_first = sorted(_tuples(moves, ["window_start", "cluster_id", "destination"]), reverse=True)
+        ends: dict[str, str] = {}
+        for _, window in groupby(latest_first, key=lambda move: move[0]):
+            ends |= {cluster: ends.get(destination, destination) for _, cluster, destination in window}
+        shared = moves.select(["app", "_stretch", "site"]).take([0] * len(ends))
+        return pa.table([*shared.columns, list(ends), list(ends.values())], summary.names)
+
+    summary = candidates.select("app", "_stretch", "site", "cluster_id", "destination").schema
+    summaries = candidates.dropna(subset="destination").groupBy("app", "_stretch").applyInArrow(sum_up, summary)
+    exits = _walk(summaries, ["app"], "_stretch").select("app", "_stretch", "destination")
+    before = Window.partitionBy("app").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    site = F.coalesce(F.last("destination", ignorenulls=True).over(before), "site").alias("site")
+    stretches = candidates.select("app", "_stretch", "site").distinct()
+    return stretches.join(exits, ["app", "_stretch"], "left").select("app", "_stretch", site)
 
 
-def _keep_current(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current_app = site = decided = None
-    for batch in batches:
-        names = ("app", "site", "cluster_id", "destination")
-        rows = zip(batch["window_start"].cast(pa.int64()).to_pylist(), *[batch[name].to_pylist() for name in names])
-        kept = []
-        for window, app, start_site, cluster, destination in rows:
-            if app != current_app:
-                current_app, site, decided = app, start_site, None
-            kept.append(cluster == site and window != decided)
-            if kept[-1]:
-                site, decided = site if destination is None else destination, window
-        yield batch.filter(kept)
+def _tuples(rows: pa.RecordBatch | pa.Table, names: list[str]) -> Iterator[tuple]:
+    """The named columns row by row, with times as plain numbers."""
+    columns = (rows[name].cast(pa.int64()) if pa.types.is_timestamp(rows[name].type) else rows[name] for name in names)
+    return zip(*(column.to_pylist() for column in columns), strict=True)
 
 
 def track_placement(
@@ -76,9 +119,14 @@ def track_placement(
     lateness: str | None = None,
     every_seconds: int | None = None,
 ) -> StreamJob:
-    """Keep in ``decisions`` one row per application and window in which its current cluster reported."""
+    """Keep in ``decisions`` one row per application and window in which its current cluster reported.
+
+    ``positions`` has one row per application with its current site, so a batch reads the stored latencies and
+    decisions only from its own oldest window on.
+    """
     latencies = Table(telemetry.sparkSession, f"{output}/latencies", [*_KEY, "cluster_id"])
     decisions = Table(telemetry.sparkSession, f"{output}/decisions", _KEY)
+    positions = Table(telemetry.sparkSession, f"{output}/positions", ["app"])
     ring = materialize(placement.next_site(placement.worker_sites(sites)))
 
     def standing() -> DataFrame:
@@ -88,18 +136,28 @@ def track_placement(
         return follow_moves(means, ring, thresholds, seconds).withColumn("withdrawn", F.lit(False))
 
     def revise(changed: DataFrame) -> DataFrame:
-        replay = changed.groupBy("app").agg(F.min("window_start").alias("_from"))
+        oldest = changed.agg(F.unix_micros(F.min("window_start"))).first()[0]
+        is_recent = F.col("window_start") >= F.timestamp_micros(F.lit(oldest).cast("long"))
         is_replayed = F.col("window_start") >= F.col("_from")
-        earlier = standing().join(replay, "app")
-        resumed = replay.join(current_sites(earlier.where(~is_replayed)), "app", "left")
-        redone = materialize(decide(materialize(latencies.read().join(resumed, "app").where(is_replayed))))
-        dropped = earlier.where(is_replayed).join(redone, list(_KEY), "left_anti").select(*_DECISION)
-        return redone.unionByName(dropped.withColumn("withdrawn", F.lit(True)))
+        replay = changed.groupBy("app").agg(F.min("window_start").alias("_from"))
+        undone = materialize(standing().where(is_recent).join(replay, "app").where(is_replayed).select(*_DECISION))
+        # Between two decisions an application stays put, so the first one undone shows where it was before.
+        former = undone.groupBy("app").agg(F.min_by("cluster_id", "window_start").alias("_former"))
+        site = F.when(F.col("first_window") < F.col("_from"), F.coalesce("_former", "site")).alias("site")
+        resumed = replay.join(positions.read(), "app", "left").join(former, "app", "left").select("app", "_from", site)
+        means = materialize(latencies.read().where(is_recent).join(resumed, "app").where(is_replayed))
+        redone = materialize(decide(means))
+        return redone.unionByName(undone.join(redone, list(_KEY), "left_anti").withColumn("withdrawn", F.lit(True)))
 
     def handle(batch: DataFrame, tag: str) -> None:
         changed = write_once(latencies, batch, tag)
         unplaced = changed.withColumn("site", F.lit(None).cast("string"))
-        write_once(decisions, revise(changed) if decisions.exists() else decide(unplaced), tag)
+        decided = write_once(decisions, revise(changed) if positions.exists() else decide(unplaced), tag)
+        moved = current_sites(decided.where(~F.col("withdrawn")))
+        if positions.exists():
+            known = moved.join(positions.read().select("app", F.col("first_window").alias("_known")), "app", "left")
+            moved = known.withColumn("first_window", F.least("first_window", "_known")).drop("_known")
+        write_once(positions, moved, tag)
 
     updates = windowed_latency(telemetry.where(F.col("cluster_id").isNotNull()), seconds, lateness)
     means = updates.select(*_KEY, "cluster_id", F.col("avg_latency").alias("latency"))

@@ -10,16 +10,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from siteseer.functions.quality import DEFAULT_THRESHOLDS
+from siteseer.operators.placement import next_site, worker_sites
 from siteseer.plans import sql_statement
 from siteseer.schema import LATENCY
+from siteseer.session import local_frame, materialize
 from siteseer.sources import exports
 from siteseer.sources.store import Table
 from siteseer.sources.tables import read_table, stream_table
 from siteseer.streaming import placement, runs, telemetry
 from siteseer.streaming.landing import decide_landed_files
 from siteseer.streaming.runner import near_in_time
-from tests.builders import edge_and_cloud, export
-from tests.support import arrow_table, assert_same_rows, at, rows, run_sql, stopping_before, stored
+from tests.builders import edge_and_cloud, export, site
+from tests.support import arrow_table, assert_same_rows, at, block_rows, rows, run_sql, stopping_before, stored, table
 
 # The job behind each streaming query, the tables that it reads as streams, and those that it reads at rest.
 STREAMS = {
@@ -91,6 +94,45 @@ def test_placement_keeps_its_site_and_withdraws_what_late_rows_undo(spark, tmp_p
     assert rows(stored(spark, tmp_path / "decisions").where("withdrawn"), "window_start") == [(at(600),)]
 
 
+def test_placement_resumes_from_its_position_without_reading_old_windows(spark, tmp_path, monkeypatch, capsys):
+    def arrive(records):
+        deliver(tmp_path, "telemetry", arrow_table("telemetry", records))
+        stream, (sites, _) = stream_table(spark, str(tmp_path), "telemetry"), edge_and_cloud(spark)
+        return placement.track_placement(stream, sites, str(tmp_path)).finish()
+
+    def explained(df):
+        df.explain("formatted")
+        return materialize(df)
+
+    with stopping_before("positions"):
+        arrive(export("a", 1, latency=0.5))
+    monkeypatch.setattr(placement, "materialize", explained)
+    decisions = arrive(export("a", 1, begin=90_000) + export("b", 1, begin=90_000))
+    assert rows(decisions, "window_start", "cluster_id") == [(at(0), "a"), (at(90_000), "b")]
+    scans = [node for node in capsys.readouterr().out.split("\n\n") if "ReadSchema" in node and "latency:" in node]
+    assert len(scans) == 2 and all("GreaterThanOrEqual(window_start," in scan for scan in scans)
+
+
+def test_a_long_history_walked_in_stretches_equals_a_plain_loop(spark, monkeypatch):
+    random, names = np.random.default_rng(0), "abcd"
+    reported = [(window, name) for window in range(200) for name in names if random.random() < 0.7]
+    slow = {key for key in reported if random.random() < 0.25}
+    current, expected = reported[0][1], []
+    for window in range(200):
+        if (window, current) in reported:
+            expected.append((at(300 * window), current))
+            current = names[(names.index(current) + ((window, current) in slow)) % len(names)]
+
+    records = [("cam", at(300 * key[0]), key[1], 0.5 if key in slow else 0.1, None) for key in reported]
+    columns = "app string, window_start timestamp, cluster_id string, latency double, site string"
+    means = local_frame(spark, records, columns)
+    ring = next_site(worker_sites(table(spark, "sites", [site(name, place) for place, name in enumerate(names)])))
+    monkeypatch.setattr(placement, "STRETCH_WINDOWS", 7)
+    with block_rows(spark, 20):
+        decisions = placement.follow_moves(means, materialize(ring), DEFAULT_THRESHOLDS, 300)
+    assert rows(decisions, "window_start", "cluster_id") == expected
+
+
 def test_a_lateness_limit_drops_rows_behind_it(spark, tmp_path):
     for begin in (0, 90_000, 90_030, 30):
         deliver(tmp_path, "telemetry", arrow_table("telemetry", export("a", 1, begin=begin)))
