@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from siteseer.llm.arrays import binary_array, offsets_of, owners, ranges
 from siteseer.llm.tasks import Shared, limit_batches, whole_text
 from siteseer.llm.tokenization import TextEncoder
+from siteseer.operators.series import ROW_NO, Series
 from siteseer.session import materialize_columns
 
 _PLACEMENT = ("sequence_id", "offset", "sequence_fill")
@@ -76,8 +77,28 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int], l
     return bins, offsets, fills
 
 
-def _pack_level(items: DataFrame, keys: list[str], groups: int, capacity: int) -> DataFrame:
-    """Deal the items into ``groups`` by hash and pack each group, longest first. Adds the placement columns."""
+def deal(items: DataFrame, keys: list[str], groups: int, group_size: int) -> DataFrame:
+    """Add ``sequence_id``, one of ``groups`` numbers, to at most ``groups * group_size`` stored items.
+
+    The hash of the ``keys`` decides. Repeated or null keys can crowd a group beyond twice ``group_size``; its items
+    are then numbered across the cluster and dealt to all groups in turn. No group gets over three times that size.
+    """
+    hashed = items.withColumn("sequence_id", F.pmod(F.xxhash64(*keys), F.lit(groups)))
+    crowded = hashed.groupBy("sequence_id").count().where(F.col("count") > 2 * group_size).select("sequence_id")
+    if groups <= 2 or crowded.isEmpty():
+        return hashed
+    crowded, item = materialize_columns(crowded), F.struct(*items.columns)
+    # The stored place only orders rows that are equal, so it has no effect on the result.
+    order = F.struct("length", F.xxhash64(F.to_json(item)), F.monotonically_increasing_id())
+    wrapped = hashed.select("sequence_id", item.alias("item"), order.alias("order"))
+    crowd = materialize_columns(wrapped.join(crowded, "sequence_id", "left_semi"))
+    numbered = Series.of(crowd, [], ["order"]).number(crowd)
+    in_turn = numbered.select("item.*", (F.col(ROW_NO) % groups).alias("sequence_id"))
+    return in_turn.unionByName(hashed.join(crowded, "sequence_id", "left_anti"))
+
+
+def _pack_level(items: DataFrame, keys: list[str], groups: int, capacity: int, group_size: int) -> DataFrame:
+    """Deal the items into ``groups`` and pack each group, longest first. Adds the placement columns."""
 
     def pack(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.select(items_columns).sort_by([("length", "descending"), *((key, "ascending") for key in keys)])
@@ -88,7 +109,7 @@ def _pack_level(items: DataFrame, keys: list[str], groups: int, capacity: int) -
     items_columns = items.columns
     schema = items.withColumns({name: F.lit(None).cast("long") for name in _PLACEMENT}).schema
     # Until a group has numbered its bins, ``sequence_id`` holds the number of the group.
-    dealt = items.withColumn("sequence_id", F.pmod(F.xxhash64(*keys), F.lit(groups)))
+    dealt = deal(items, keys, groups, group_size)
     return materialize_columns(dealt.groupBy("sequence_id").applyInArrow(pack, schema))
 
 
@@ -96,7 +117,7 @@ def _pack_tree(
     items: DataFrame, keys: list[str], groups: int, capacity: int, full: float, group_size: int
 ) -> DataFrame:
     """Pack one level, then its underfull bins on the levels above, and place the items where their bins went."""
-    packed = _pack_level(items, keys, groups, capacity)
+    packed = _pack_level(items, keys, groups, capacity, group_size)
     if groups == 1:
         return packed.drop("sequence_fill")
     underfull = packed.where((F.col("offset") == 0) & (F.col("sequence_fill") < full)).select(
@@ -125,8 +146,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, nearly_full: float = 0.995, gr
     A task packs about ``group_size`` items at a time, and a bin is closed once it holds ``nearly_full`` of the
     capacity. The tree ends at one group, or where a further level would be no narrower. The result depends on the
     pieces alone, not on their partitioning; among equal lengths the lower id goes first. Every row is placed once,
-    also if it is repeated or has no id. A length that is null or not within 1 to ``capacity`` is an error. Other
-    columns travel through the shuffle, so leave out the ids if only the plan is needed.
+    also if it is repeated or has no id, and such rows are spread over the tasks however many they are. A length that
+    is null or not within 1 to ``capacity`` is an error. Other columns travel through the shuffle, so leave out the
+    ids if only the plan is needed.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(
         F.raise_error(f"Every piece must be 1 to {capacity} tokens long.")

@@ -22,6 +22,7 @@ from siteseer.llm.tokenization import TextEncoder
 
 FRAMES = "shard int, shard_offset long, n_tokens long, doc_ids array<long>, lengths array<long>, frame binary"
 SHARDS = "shard int, shard_start long, shard_tokens long"
+_RANGE_KEY_CHARS = 64
 _FILE_OPTIONS = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
@@ -61,7 +62,8 @@ def write_token_files(docs: DataFrame, encoder: TextEncoder, path: str, frame_to
 
     (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id")
+        # The opening of a text sorts as the text does, and lets a null or much repeated id span several shards.
+        .repartitionByRange("doc_id", F.left("text", F.lit(_RANGE_KEY_CHARS)))
         .sortWithinPartitions("doc_id", "text")
         .select(F.spark_partition_id().alias("shard"), "doc_id", whole_text("text").alias("text"))
         .mapInArrow(frames, FRAMES)

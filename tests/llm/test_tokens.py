@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import zlib
+from collections import Counter
 from itertools import accumulate, groupby
 from pathlib import Path
 from random import Random
@@ -19,12 +20,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from siteseer.llm import simple8b
-from siteseer.llm.packing import assemble_sequences, best_fit, pack_pieces, token_pieces
+from siteseer.llm.packing import assemble_sequences, best_fit, deal, pack_pieces, token_pieces
 from siteseer.llm.queries import packed_sequences, token_file_index
 from siteseer.llm.token_files import read_token_files, write_token_files
 from siteseer.llm.tokenization import TextEncoder, vocabulary_file
 from siteseer.session import local_frame
 from tests.llm.support import documents, prose, records, sample_table
+from tests.support import block_rows, setting
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 PIECES = "doc_id long, piece int, length long"
@@ -96,6 +98,32 @@ def test_merging_leftovers_up_the_tree_saves_sequences_whatever_the_partitioning
     assert count_sequences(one, 100) <= min(1.06 * sum(lengths) / 100, 0.85 * unmerged)
 
 
+def crowded_pieces(spark):
+    """A third of the pieces are one repeated row, and another third have no id."""
+    random = Random(0)
+    rows = [(7, 0, 9)] * 200 + [(doc_id, 0, random.randint(1, 40)) for doc_id in [None] * 200 + [*range(10, 210)]]
+    return local_frame(spark, rows, PIECES).withColumns(dict.fromkeys(["item", "order", "count", "row_no"], F.lit("x")))
+
+
+@pytest.mark.parametrize("rows_per_task", [50_000, 40])
+def test_repeated_and_null_ids_do_not_crowd_a_group(spark, rows_per_task):
+    pieces, dealt = crowded_pieces(spark), []
+    with block_rows(spark, rows_per_task):
+        for partitions in (1, 5):
+            groups = deal(pieces.repartition(partitions), ["doc_id", "piece"], groups=20, group_size=30)
+            dealt.append(records(groups, "sequence_id", "doc_id", "length"))
+    assert dealt[0] == dealt[1]
+    assert max(Counter(row["sequence_id"] for row in dealt[0]).values()) <= 3 * 30
+
+
+def test_crowds_of_pieces_are_each_packed_once(spark):
+    pieces = crowded_pieces(spark)
+    packed = pack_pieces(pieces, 100, group_size=30)
+    assert records(packed.select(*pieces.columns), "doc_id", "length") == records(pieces, "doc_id", "length")
+    rows = records(packed)
+    assert count_sequences(rows, 100) <= 1.06 * sum(row["length"] for row in rows) / 100
+
+
 def test_packing_ends_when_nothing_can_be_merged(spark):
     pieces = local_frame(spark, [(i, 0, 60) for i in range(50)], PIECES)
     assert count_sequences(records(pack_pieces(pieces, 100, group_size=5)), 100) == 50
@@ -184,6 +212,18 @@ def test_odd_documents_come_back_from_token_files_in_id_order(spark, tmp_path):
     assert records(read_token_files(spark, str(tmp_path / "none"))) == []
 
 
+def test_texts_of_one_id_span_several_files_in_order(spark, tmp_path):
+    encoder, expected = TextEncoder(vocabulary_file(BYTES), 2), library_ids(vocabulary_file(BYTES), 2)
+    random = Random(0)
+    openings = [prose(random, 30) for _ in range(100)]
+    texts = [f"{random.choice(openings)} {prose(random, 5)}" for _ in range(400)]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        write_token_files(documents(spark, texts, [None] * 400), encoder, str(tmp_path))
+    assert len(list((tmp_path / "frames").glob("part-*"))) > 4
+    found = records(read_token_files(spark, str(tmp_path)), "start")
+    assert [row["ids"] for row in found] == [as_bytes(expected(text)) for text in sorted(texts)]
+
+
 def test_the_sample_corpus_survives_the_round_trip(spark, data_dir):
     expected, start, wanted = library_ids(vocabulary_file(BYTES), 2), 0, []
     for doc in sorted(sample_table(data_dir, "documents", "sf0.001"), key=lambda doc: doc["doc_id"]):
