@@ -15,6 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siteseer.functions.clock import floor_div
+from siteseer.operators.series import ROW_NO, Series
+
 TURN, CONTENT, END = "<|turn|>", "<|content|>", "<|end|>\n"
 PART_FIELDS = {
     "type": "string",
@@ -121,6 +124,17 @@ def _attachments(flat_parts: Column, start: Column) -> Column:
     return F.aggregate(flat_parts, nothing, advance, lambda state: state["found"])
 
 
+def _in_chunks(turns: DataFrame, chunk_turns: int) -> DataFrame:
+    """Number the turns of each segment in ``row_no``, and start a new ``chunk`` after every ``chunk_turns``."""
+    segments = Series.of(turns, ["conv_id", "segment"], ["turn", "role", "flat"])
+    if segments.long_keys is None:
+        # A bare window needs no shuffle of input that is partitioned by conversation already.
+        numbered = turns.withColumn(ROW_NO, F.row_number().over(segments.window) - 1)
+    else:
+        numbered = segments.number(turns)
+    return numbered.withColumn("chunk", floor_div(F.col(ROW_NO), chunk_turns))
+
+
 def format_conversations(
     turns: DataFrame,
     parts: Column | None = None,
@@ -136,7 +150,8 @@ def format_conversations(
     placeholder's type, reference, position and expanded token count, in order, and ``attachment_tokens`` their sum.
 
     A null role, text or list of parts is empty. Rows without a turn number come last, in a null segment. Rows that
-    tie are all kept, ordered by role and content. Rows without a conversation id form one conversation.
+    tie are all kept, ordered by role and content. Rows without a conversation id form one conversation. If such rows
+    fill a segment beyond ``segment_turns``, it goes on in further result rows, which ``chunk`` counts from 0.
     """
     parts = F.array(content_part("text", text=F.col("text"))) if parts is None else parts
     flattened = turns.select(
@@ -147,13 +162,13 @@ def format_conversations(
         F.transform(F.coalesce(parts, F.array()), lambda part: visitor.visit(part)).alias("flat"),
     )
     content = F.array_join("flat.text", "")
-    written = flattened.withColumns(
+    written = _in_chunks(flattened, segment_turns).withColumns(
         {
             "content_chars": F.length(content),
             "written": F.concat(F.lit(TURN), escape(F.col("role")), F.lit(CONTENT), content, F.lit(END)),
         }
     )
-    so_far = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "flat")
+    so_far = Window.partitionBy("conv_id", "segment", "chunk").orderBy(ROW_NO)
     end = F.sum(F.length("written")).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - len(END)
     start = F.col("end") - F.col("content_chars")
     turn = F.struct(
@@ -163,11 +178,12 @@ def format_conversations(
         "written",
         _attachments(F.col("flat"), start).alias("attachments"),
     )
-    segments = written.withColumn("end", end).groupBy("conv_id", "segment")
+    segments = written.withColumn("end", end).groupBy("conv_id", "segment", "chunk")
     learned, attachments = F.filter("turns", lambda turn: turn["learned"]), F.flatten("turns.attachments")
     return segments.agg(F.sort_array(F.collect_list(turn)).alias("turns")).select(
         "conv_id",
         "segment",
+        "chunk",
         F.array_join("turns.written", "").alias("formatted"),
         F.transform(learned, lambda turn: turn.dropFields("learned", "written", "attachments")).alias("loss_spans"),
         attachments.alias("attachments"),

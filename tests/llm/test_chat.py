@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from siteseer.llm.chat import PART_FIELDS, format_conversations, parse_turns, text_under_mask
 from siteseer.session import local_frame
 from tests.llm.support import records
+from tests.support import block_rows
 
 TURNS = "conv_id long, turn long, role string, text string"
 PARTS = ", ".join(f"{name} {kind}" for name, kind in PART_FIELDS.items())
@@ -26,6 +28,7 @@ def read_back(formatted):
         ),
         "conv_id",
         "segment",
+        "chunk",
     )
 
 
@@ -99,3 +102,14 @@ def test_an_endless_conversation_is_cut_into_segments_without_python(spark):
     assert "".join(row["learned"] for row in rows) == "".join(map(str, range(1000)))
     plan = formatted._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("rows_per_task", [50_000, 30])
+def test_a_crowd_of_turns_without_ids_or_numbers_is_cut_into_chunks(spark, rows_per_task):
+    said = [f"{number % 70:02} " for number in range(250)]
+    turns = local_frame(spark, [(1, 0, "user", "alone"), *((None, None, "assistant", text) for text in said)], TURNS)
+    with block_rows(spark, rows_per_task):
+        alone, *crowd = read_back(format_conversations(turns, segment_turns=100))
+    assert (alone["chunk"], alone["turns"]) == (0, [{"role": "user", "text": "alone"}])
+    assert [(row["chunk"], len(row["turns"])) for row in crowd] == [(0, 100), (1, 100), (2, 50)]
+    assert "".join(row["learned"] for row in crowd) == "".join(sorted(said))
