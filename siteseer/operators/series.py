@@ -163,21 +163,23 @@ class Series:
         # Joined from storage, a summary is broadcast if it is small, and else Spark can split the largest groups.
         return short.withColumns(windowed).unionByName(join_null_safe(long, materialize_columns(summary), group))
 
-    def join(self, df: DataFrame, per_series: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
-        """Join, on the keys, a table of any size that has a few rows per series, such as their models.
+    def join(
+        self, df: DataFrame, per_series: DataFrame, how: Literal["inner", "left"] = "inner", by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join, on the keys and ``by``, a table of any size that has a few rows per series, such as their models.
 
         The rows of a long series are dealt out by their ``order`` into as many parts as it has blocks, and each part
         gets its own copy of those few rows. A null key matches nothing.
         """
         if self.long_keys is None:
-            return df.join(per_series, list(self.keys), how)
+            return df.join(per_series, [*self.keys, *by], how)
         sizes, parts = F.broadcast(self.long_keys.drop(SERIES_ID)), F.coalesce(_BLOCKS, F.lit(1))
 
         def dealt(rows: DataFrame, part: Column) -> DataFrame:
             return join_null_safe(rows, sizes, self.keys).withColumn("_part", part).drop(_BLOCKS)
 
         own, every = F.pmod(F.xxhash64(*self.order), parts), F.explode(F.sequence(F.lit(0), parts - 1))
-        return dealt(df, own).join(dealt(per_series, every), [*self.keys, "_part"], how).drop("_part")
+        return dealt(df, own).join(dealt(per_series, every), [*self.keys, *by, "_part"], how).drop("_part")
 
     def apply(
         self, df: DataFrame, on_short: Callable[[DataFrame], DataFrame], on_long: Callable[[DataFrame], DataFrame]

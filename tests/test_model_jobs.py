@@ -99,6 +99,17 @@ def test_a_user_supplied_trainer_is_used(spark, tmp_path):
     assert column(result, "prediction", "ts") == pytest.approx([np.sin(np.arange(10, 122) / 3).mean()] * 28)
 
 
+def test_versions_of_a_user_supplied_model_score_a_split_cluster_as_a_whole_one(spark, tmp_path):
+    for _ in range(2):
+        cluster_models.train_cluster_models(waves(spark), str(tmp_path), trainer=MeanTrainer())
+    models = stored(spark, tmp_path / "models")
+    whole = cluster_models.predicted_quality(waves(spark), models, trainer=MeanTrainer()).toArrow()
+    with block_rows(spark, 16):
+        split = cluster_models.predicted_quality(waves(spark), models, trainer=MeanTrainer()).toArrow()
+    assert sorted(split["version_no"].to_pylist()) == [1] * 140 + [2] * 140
+    assert_same_rows(split, whole)
+
+
 def test_clusters_without_a_usable_model_are_reported(spark, odd_dir, tmp_path):
     history, models = read_tables(spark, str(odd_dir), "qos_history", "cluster_models")
     cluster_models.predict_cluster_quality(history, models, str(tmp_path))
