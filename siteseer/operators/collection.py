@@ -70,8 +70,8 @@ DEFAULT_SELECTIONS = (
 )
 
 
-def _selected_points(samples: DataFrame, selections: Sequence[Selection], stream_labels: Sequence[str]) -> DataFrame:
-    """The points of the selected series, each with the ``_column`` it feeds and the labels of its stream."""
+def _selected_samples(samples: DataFrame, selections: Sequence[Selection], stream_labels: Sequence[str]) -> DataFrame:
+    """The finite samples of the selected series, each with the ``_column`` it feeds and the labels of its stream."""
     fed = F.array(*[F.when(selection.matches(), selection.column) for selection in selections])
     per_stream = F.col("_column").isin([selection.column for selection in selections if selection.per_stream])
     tagged = (
@@ -80,7 +80,7 @@ def _selected_points(samples: DataFrame, selections: Sequence[Selection], stream
         .where(F.col("_column").isNotNull())
     )
     stream = [F.when(per_stream, label(name)).alias(name) for name in stream_labels]
-    return metrics.series_points(tagged, "_column", "metric", "cluster_id", label_digest(), *stream)
+    return metrics.series_samples(tagged, "_column", "metric", "cluster_id", label_digest(), *stream)
 
 
 def collect_telemetry(
@@ -99,18 +99,18 @@ def collect_telemetry(
     earliest = start and start - timedelta(seconds=metrics.STALE_SECONDS)
     samples = metrics.select_metrics(samples, start=earliest, end=end)
 
-    def points(chosen: Sequence[Selection]) -> DataFrame:
-        return _selected_points(samples, chosen, stream_labels)
+    def finite(chosen: Sequence[Selection]) -> DataFrame:
+        return _selected_samples(samples, chosen, stream_labels)
 
     parts = [
-        metrics.series_arithmetic(metrics.align_to_step(points([one]), step), one.operands, {VALUE: one.difference()})
+        metrics.series_arithmetic(metrics.align_to_step(finite([one]), step), one.operands, {VALUE: one.difference()})
         for one in selections
         if one.minus
     ]
     if levels := [one for one in selections if not one.counter and not one.minus]:
-        parts.append(metrics.align_to_step(points(levels), step))
+        parts.append(metrics.align_to_step(finite(levels), step))
     if counters := [one for one in selections if one.counter]:
-        parts.append(metrics.rate_at_steps(points(counters), step))
+        parts.append(metrics.rate_at_steps(metrics.one_per_time(finite(counters)), step))
 
     cells = metrics.select_metrics(union_frames(parts), start=start, end=end).withColumn("metric", F.col("_column"))
     combined = {selection.column: selection.combine for selection in selections}
@@ -139,10 +139,10 @@ def cycle_latency(
     earliest = first and first - timedelta(seconds=cycle + metrics.STALE_SECONDS)
     latencies = samples.where((F.col("metric") == LATENCY) & label("app").isNotNull())
     running = metrics.select_metrics(latencies, labels=RUNNING, start=earliest, end=last)
-    points = metrics.series_points(running, label("app").alias("app"), "cluster_id", label_digest())
+    finite = metrics.series_samples(running, label("app").alias("app"), "cluster_id", label_digest())
     micros = F.unix_micros("ts")
     in_cycles = (
-        metrics.align_to_step(points, step)
+        metrics.align_to_step(finite, step)
         .withColumn("_cycle", F.explode(grid_micros(micros, micros + cycle * MICROS + 1, cycle)))
         .withColumn("ts", F.timestamp_micros("_cycle"))
     )

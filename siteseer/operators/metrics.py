@@ -17,7 +17,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteseer.functions.clock import HOUR, MICROS, add_seconds, floor_multiple, grid_micros
+from siteseer.functions.clock import HOUR, MICROS, add_seconds, ceil_time, floor_multiple, grid_micros
 from siteseer.functions.numbers import all_of, is_finite
 from siteseer.functions.parsing import whole
 from siteseer.schema import STEP_SECONDS
@@ -79,9 +79,19 @@ def select_recent(
     return select_metrics(samples, name_pattern, labels, start=start)
 
 
+def series_samples(samples: DataFrame, *identity: Column | str) -> DataFrame:
+    """The finite samples in the columns of points, where ``identity`` tells series apart. Times may still repeat."""
+    return samples.where(is_finite(VALUE)).select(*identity, "ts", VALUE)
+
+
+def one_per_time(finite: DataFrame) -> DataFrame:
+    """Reduce :func:`series_samples` to points."""
+    return finite.groupBy(*_identity(finite), "ts").agg(F.max(VALUE).alias(VALUE))
+
+
 def series_points(samples: DataFrame, *identity: Column | str) -> DataFrame:
     """The greatest finite value per time and series, where ``identity`` tells series apart."""
-    return samples.where(is_finite(VALUE)).groupBy(*identity, "ts").agg(F.max(VALUE).alias(VALUE))
+    return one_per_time(series_samples(samples, *identity))
 
 
 def _identity(points: DataFrame) -> list[str]:
@@ -101,17 +111,25 @@ def _growth(earlier: Column, later: Column) -> Column:
     return F.when(later < earlier, later).otherwise(later - earlier)
 
 
+def _newest_per_step(points: DataFrame, step: int) -> DataFrame:
+    """Each series' last point before every grid time. Of two values for one time the greater counts."""
+    identity, grid_time = _identity(points), ceil_time("ts", step)
+    steps = points.groupBy(F.xxhash64(grid_time, *identity).alias("_hash"), grid_time.alias("_grid"), *identity)
+    return steps.agg(F.max(F.struct("ts", VALUE)).alias("_newest")).select(*identity, "_newest.*")
+
+
 def align_to_step(points: DataFrame, step: int = STEP_SECONDS, tolerance: int = STALE_SECONDS) -> DataFrame:
     """Give every grid time the series' newest point in ``(ts - tolerance, ts]``, whose own time is ``sample_ts``.
 
-    This is an as-of join without the join: each point emits the grid times up to its successor.
+    This is an as-of join without the join: each point emits the grid times up to its successor. One point per step
+    is kept before the shuffle, so a series may be of any density, and :func:`series_samples` do as well as points.
     """
     identity = _identity(points)
     in_order = Window.partitionBy("_hash", "_hour", *identity).orderBy("_micros")
     start = F.greatest("_micros", "_hour")
     end = F.least("_next", F.col("_micros") + tolerance * MICROS, F.col("_hour") + HOUR * MICROS)
     return (
-        _by_hour(points, tolerance)
+        _by_hour(_newest_per_step(points, step), tolerance)
         .withColumn("_next", F.lead("_micros").over(in_order))
         .withColumn("_grid", F.explode(grid_micros(start, end, step)))
         .select(*identity, F.timestamp_micros("_grid").alias("ts"), F.col("ts").alias("sample_ts"), VALUE)

@@ -31,7 +31,7 @@ def metric_select_recent(spark: SparkSession, folder: str) -> DataFrame:
 def metric_step_align(spark: SparkSession, folder: str) -> DataFrame:
     """Every series on a common 30-second grid, each sample carried forward for under five minutes."""
     samples = read_table(spark, folder, "metric_samples")
-    return metrics.align_to_step(metrics.series_points(samples, "metric", "cluster_id", metrics.series_labels()))
+    return metrics.align_to_step(metrics.series_samples(samples, "metric", "cluster_id", metrics.series_labels()))
 
 
 def counter_rate(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,15 @@ def test_a_sample_serves_the_grid_until_it_is_replaced_or_stale(spark):
     assert aligned == [(at(3540 + 30 * step), value) for step, value in enumerate([1, 1, 1, 3, 3, 3])]
 
 
+def test_stepping_a_dense_series_with_two_values_per_time(spark):
+    millis = F.floor(F.col("id") / 2) * 7
+    dense = spark.range(20_000).select(F.lit("m"), F.timestamp_millis(millis), F.col("id").cast("double"))
+    aligned = metrics.align_to_step(dense.toDF("metric", "ts", "sample_value"), tolerance=60)
+    found = aligned.select(F.unix_seconds("ts").alias("ts"), F.unix_millis("sample_ts").alias("own"), "sample_value")
+    last = (69_993, 19_999)
+    assert rows(found) == [(0, 0, 1), (30, 29_995, 8_571), (60, 59_997, 17_143), (90, *last), (120, *last)]
+
+
 def test_collecting_a_range_sees_samples_from_before_it(spark):
     selections = [Selection("level", "m", {"zone": "x"}), Selection("rate", "m", counter=True), Selection("none", "z")]
     scrapes = samples(spark, (50, 0.0), (70, 10.0), (100, 40.0), (500, 99.0), labels={"zone": "x"})
