@@ -86,7 +86,10 @@ def scan_csv(
 def stream_folder(
     spark: SparkSession, folder: str, app: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream that takes up each file once, as it lands. Spark passes over names that start with ``_`` or ``.``."""
+    """Spark's own stream of the files as they land, with texts as in :func:`scan_folder`.
+
+    It passes over empty files and names that start with ``_`` or ``.``. To lose none, give a job the folder itself.
+    """
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = reader.options(**_ALL_CSV_FILES, maxFileAge="36500d")
@@ -98,11 +101,12 @@ def stream_folder(
 def _as_file_table(listing: DataFrame, folder: str, app: str | None) -> DataFrame:
     root = landing.existing(listing.sparkSession, folder)
     relative = F.substr("path", F.lit(len(root) + 2))
+    text = F.make_valid_utf8(F.col("content").cast("string"))
     return listing.select(
         relative.alias("file_path"),
         (F.substring_index(relative, "/", 1) if app is None else F.lit(app)).alias("app"),
         F.col("modificationTime").alias("modified_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
+        F.when(~F.substring_index(text, "\n", 1).contains(landing.UNDECODABLE), text).alias("file_text"),
     )
 
 

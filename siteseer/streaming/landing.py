@@ -1,18 +1,41 @@
-"""The reactive loop on a landing folder: every export file is decided once, or accounted for with a reason."""
+"""Streams on a landing folder: every export file is taken up once, or accounted for with a reason."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from siteseer.functions.quality import DEFAULT_THRESHOLDS, Thresholds
 from siteseer.operators import placement
 from siteseer.session import materialize_columns, scratch_folder
 from siteseer.sources import exports, landing
-from siteseer.sources.store import Table
+from siteseer.sources.store import Table, content_tag
 from siteseer.streaming.runner import StreamJob, start
 
 
+def watch_folder(
+    folder: str, ledger: Table, take_up: Callable[[DataFrame, str], DataFrame], every_seconds: int | None
+) -> StreamingQuery:
+    """Call ``take_up(listing, tag)`` with the ``.csv`` files that are not in ``ledger``, and add its result there.
+
+    Spark's file stream passes over empty files and some names, so the stream here only keeps time. After a stop the
+    unrecorded files come again: with the same tag, or with a new one if more have landed since.
+    """
+    spark = ledger.spark
+    landing.existing(spark, folder)
+
+    def look_for_files(tick: DataFrame, tag: str) -> None:
+        new = materialize_columns(ledger.unseen(exports.list_folder(spark, folder)))
+        if not (ledger.exists() and new.isEmpty()):
+            ledger.append(take_up(new, content_tag(new)))
+
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start(ticks, scratch_folder(spark, "ticks"), look_for_files, every_seconds)
+
+
 def decide_landed_files(
     folder: str,
     sites: DataFrame,
@@ -24,18 +47,13 @@ def decide_landed_files(
     """Decide the migrations of each ``.csv`` file that lands under ``folder``, from the latencies in it.
 
     Keeps the ``latencies``, the ``decisions``, and in ``files`` every file taken up, with the ``reason`` if it was
-    rejected. Spark's file stream passes over empty files and some names, so the stream here only keeps time: each
-    batch compares the folder with ``files``. That table is written last, and the others take each key once.
+    rejected. That table is written last, and the others take each key once.
     """
     spark, key = sites.sparkSession, ["file_path", "cluster_id"]
-    landing.existing(spark, folder)
     ledger = Table(spark, f"{output}/files", ["file_path"])
     latencies, decisions = Table(spark, f"{output}/latencies", key), Table(spark, f"{output}/decisions", key)
 
-    def take_up_new_files(tick: DataFrame, tag: str) -> None:
-        new = materialize_columns(ledger.unseen(exports.list_folder(spark, folder)))
-        if ledger.exists() and new.isEmpty():
-            return
+    def decide(new: DataFrame, tag: str) -> DataFrame:
         texts = landing.with_texts(new, folder).withColumn("reason", exports.skip_reason(["cluster"]))
         judged = materialize_columns(texts)
         lines = exports.read_latencies(judged.where(F.col("reason").isNull()).drop("reason"))
@@ -45,7 +63,7 @@ def decide_landed_files(
         outcome = F.when(F.col("migrate"), "migrate").otherwise("stay").alias("outcome")
         decided = placement.decide_migrations(means, sites, services, thresholds)
         decisions.insert_new(decided.select(*key, "app", "latency", outcome, "destination"))
-        ledger.append(judged.drop("file_text"))
+        return judged.drop("file_text")
 
     def outcomes() -> DataFrame:
         undecided = F.when(F.col("reason").isNull(), "no decision").otherwise("rejected")
@@ -53,5 +71,4 @@ def decide_landed_files(
         outcome = F.coalesce("outcome", undecided).alias("outcome")
         return accounted.select(*key, "app", "latency", outcome, "destination")
 
-    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return StreamJob(start(ticks, scratch_folder(spark, "ticks"), take_up_new_files, every_seconds), outcomes)
+    return StreamJob(watch_folder(folder, ledger, decide, every_seconds), outcomes)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteseer.functions.clock import MICROS, floor_time, grid_micros
@@ -22,21 +22,24 @@ from siteseer.operators.placement import qos_by_cluster
 from siteseer.operators.sampling import latest_window
 from siteseer.operators.timeline import merge_timeline, stream_latencies
 from siteseer.schema import CYCLE_SECONDS, LATENCY
-from siteseer.sources import exports
+from siteseer.sources import exports, landing
 from siteseer.sources.store import Table
+from siteseer.streaming.landing import watch_folder
 from siteseer.streaming.runner import StreamJob, near_in_time, start, with_lateness, write_once
 
 DEFAULT_FORECASTER = Smoothing()
 
 
-def ingest_exports(files: DataFrame, output: str, every_seconds: int | None = None) -> StreamJob:
+def ingest_exports(files: DataFrame | str, output: str, every_seconds: int | None = None) -> StreamJob:
     """Keep in ``readings`` the newest latency of every video stream and time, and list the ``rejected_files``.
 
-    Newest means from the file modified last, not from the one that arrived last.
+    Newest means from the file modified last, not from the one that arrived last. ``files`` is a stream of files or a
+    landing folder. Of a folder every ``.csv`` file is taken up, also an empty or hidden one, and recorded in ``files``.
     """
+    spark = SparkSession.active() if isinstance(files, str) else files.sparkSession
     key = ["app", "ts", "cluster_id", "pipeline_id"]
-    readings = Table(files.sparkSession, f"{output}/readings", key)
-    rejected = Table(files.sparkSession, f"{output}/rejected_files")
+    readings = Table(spark, f"{output}/readings", key)
+    rejected = Table(spark, f"{output}/rejected_files", ["file_path"])
     recency = ("modified_at", "file_path", "line_no")
 
     def handle(batch: DataFrame, tag: str) -> None:
@@ -51,6 +54,13 @@ def ingest_exports(files: DataFrame, output: str, every_seconds: int | None = No
             news = news.join(stored, key, "left").where(is_newer).drop("_stored")
         write_once(readings, news, tag)
 
+    def take_up(listing: DataFrame, tag: str) -> DataFrame:
+        handle(landing.with_texts(listing, files), tag)
+        return listing
+
+    if isinstance(files, str):
+        ledger = Table(spark, f"{output}/files", ["file_path"])
+        return StreamJob(watch_folder(files, ledger, take_up, every_seconds), readings.read)
     return StreamJob(start(files, output, handle, every_seconds), readings.read)
 
 

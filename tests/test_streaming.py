@@ -162,6 +162,37 @@ def test_files_are_taken_up_on_an_interval(spark, tmp_path):
     assert rows(stored(spark, tmp_path / "rejected_files")) == [("cam/other.csv", "keys_only")]
 
 
+def full_export(*seconds: int) -> bytes:
+    lines = [";".join(exports.layouts()["full"]), *(f"{second};a;p;;;;;;0.5;;;;;;;" for second in seconds)]
+    return "".join(f"{line}\n" for line in lines).encode()
+
+
+def test_ingesting_a_folder_loses_and_doubles_no_file_across_a_stop(spark, tmp_path):
+    (folder := tmp_path / "landing" / "cam").mkdir(parents=True)
+
+    def drain(**contents):
+        for name, content in contents.items():
+            (folder / f"{name}.csv").write_bytes(content)
+        return telemetry.ingest_exports(str(folder.parent), str(tmp_path)).finish()
+
+    with stopping_before("files"):
+        drain(_hidden=full_export(60), empty=b"")
+    # The broken byte is made up for the test.
+    assert rows(drain(torn=full_export(90) + b"\xff\n"), "file_path") == [("cam/_hidden.csv",), ("cam/torn.csv",)]
+    assert rows(stored(spark, tmp_path / "rejected_files")) == [("cam/empty.csv", "empty")]
+    assert drain().count() == 2 and stored(spark, tmp_path / "files").count() == 3
+
+
+def test_a_broken_byte_rejects_a_streamed_file_only_in_its_header(spark, tmp_path):
+    (folder := tmp_path / "landing" / "cam").mkdir(parents=True)
+    # The broken bytes are made up for the test.
+    (folder / "torn.csv").write_bytes(full_export(60) + b"\xff\n")
+    (folder / "binary.csv").write_bytes(b"\xff" + full_export(90))
+    readings = telemetry.ingest_exports(exports.stream_folder(spark, str(folder.parent)), str(tmp_path)).finish()
+    assert rows(readings, "file_path") == [("cam/torn.csv",)]
+    assert rows(stored(spark, tmp_path / "rejected_files")) == [("cam/binary.csv", "unreadable")]
+
+
 def test_a_user_supplied_sensor_is_audited_under_its_name(spark, odd_dir, tmp_path):
     def report_status(batch):
         return batch.select("run_id", F.array("experiment").alias("nodes"), F.col("run_status").alias("message_value"))
