@@ -6,6 +6,7 @@ out is left to whoever reads the table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -14,7 +15,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteseer.functions.clock import DAY, ceil_time
+from siteseer.functions.clock import DAY, MICROS, ceil_time
 from siteseer.functions.numbers import any_present
 from siteseer.functions.quality import DEFAULT_THRESHOLDS, Thresholds
 from siteseer.jobs import latency_models
@@ -31,7 +32,7 @@ from siteseer.operators.series import Series
 from siteseer.operators.timeline import merge_timeline
 from siteseer.operators.training_data import WindowShape
 from siteseer.schema import CYCLE_SECONDS, EXPORT, USAGE
-from siteseer.session import materialize
+from siteseer.session import materialize, shuffle_partitions
 from siteseer.sources.store import Table, store_new
 
 Aggregate = Literal["avg", "max"]
@@ -40,6 +41,7 @@ DEFAULT_FORECASTER = Smoothing()
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
 _VERDICT = ("cluster_id", "latency", "migrate", "destination")
+_WINDOWS_PER_TASK = 1_000
 
 
 def _cycles_between(first: datetime | None, last: datetime | None) -> Column:
@@ -149,9 +151,10 @@ def run_proactive_cycles(
 
     A cycle waits until samples have reached its time, unless they are ``final``. Without a ``forecaster`` it takes the
     newest model under ``output`` that has learned from nothing after it, and until there is one it repeats the newest
-    value. The first model is trained at the first cycle by which ``min_windows`` windows are complete. So no decision
-    depends on later samples, or on how the cycles are divided among runs. Stores each cycle's ``forecasts``, lists in
-    ``skipped`` where an application reported but no cluster passed the gates, and returns all stored ``decisions``.
+    value. The first model is trained at the first cycle by which ``min_windows`` windows are complete, and another, on
+    all windows so far, whenever their number has doubled. So no decision depends on later samples, or on how the
+    cycles are divided among runs. Stores each cycle's ``forecasts``, lists in ``skipped`` where an application
+    reported but no cluster passed the gates, and returns all stored ``decisions``.
     """
     spark, last = samples.sparkSession, _last_closed(samples.select("ts"), last, final)
     start = first and first - timedelta(seconds=DAY)
@@ -163,11 +166,9 @@ def run_proactive_cycles(
 
     parts = []
     if forecaster is None:
-        saved = latency_models.saved_models(spark, output)
-        if not saved.versions():
-            everything = means if start is None else materialize(cycles.stepped_means(samples, None, last))
-            _train_first_model(everything, output, shape, min_windows, last)
-        for version in reversed(saved.versions()):
+        everything = means if start is None else materialize(cycles.stepped_means(samples, None, last))
+        _train_due_models(everything, output, shape, min_windows, last)
+        for version in reversed(latency_models.saved_models(spark, output).versions()):
             may_know = F.unix_micros("cycle_at") >= version.cut_off
             if not windows.where(may_know).isEmpty():
                 parts.append((windows.where(may_know), latency_models.load_version(spark, version)))
@@ -180,20 +181,29 @@ def run_proactive_cycles(
     return store_new(decisions.select(*key, *_VERDICT, "model"), f"{output}/decisions", key, due)
 
 
-def _train_first_model(
+def _train_due_models(
     means: DataFrame, output: str, shape: WindowShape, min_windows: int, last: datetime | None
 ) -> None:
-    """Train on all windows up to the first cycle that has enough of them, if that cycle has come."""
-    clean = means.where(~F.col("status_gap") & any_present(USAGE))
+    """Train on all windows up to each cycle that has enough of them, and twice as many as the model before it."""
+    spark, clean = means.sparkSession, means.where(~F.col("status_gap") & any_present(USAGE))
     timeline = merge_timeline(clean.select("app", "cluster_id", "ts", "latency"), ["app"])
     shape = replace(shape, split=Split(train=1.0, test=0.0))
     windows = latency_models.timeline_windows(timeline, Series.of(means, ["app"], ["ts"]), shape)
     dated = windows.withColumn("cycle_at", ceil_time("end_ts", CYCLE_SECONDS))
     complete = materialize(dated.where(_cycles_between(None, last)))
-    earliest = complete.orderBy("cycle_at").limit(min_windows)
-    count, cycle = earliest.agg(F.count("*"), F.unix_micros(F.max("cycle_at"))).first()
-    if count == min_windows:
-        latency_models.fit_and_save(complete.where(F.unix_micros("cycle_at") <= cycle), output, shape)
+    cut_offs = [version.cut_off for version in latency_models.saved_models(spark, output).versions()]
+    resume_at = max(cut_offs, default=-math.inf) + CYCLE_SECONDS * MICROS
+    key, count, learned = ["app", "origin_ts"], 0, 0
+    for cycle, added in sorted(complete.groupBy(F.unix_micros("cycle_at")).count().collect()):
+        count += added
+        if cycle < resume_at:
+            learned = count
+        elif count >= max(min_windows, 2 * learned):
+            # Trees draw their examples by position, so the layout must depend on these windows alone.
+            tasks = min(math.ceil(count / _WINDOWS_PER_TASK), shuffle_partitions(spark))
+            known = complete.where(F.unix_micros("cycle_at") <= cycle).repartition(tasks, *key)
+            latency_models.fit_and_save(materialize(known.sortWithinPartitions(*key)), output, shape)
+            learned = count
 
 
 def decide_pending_runs(

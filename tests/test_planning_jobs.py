@@ -180,6 +180,17 @@ def test_proactive_decisions_depend_neither_on_later_samples_nor_on_restarts(spa
     assert_same_rows(run(6000, "once").where(F.col("cycle_at") <= at(2400)).toArrow(), early)
 
 
+def test_latency_that_rises_after_the_first_fit_leads_to_a_move(spark, tmp_path):
+    records = scrapes("a", range(0, 7501, 30), lambda time: 0.875 if time > 2400 else 0.125)
+    inputs = table(spark, "metric_samples", records), *edge_and_cloud(spark), str(tmp_path)
+    planning.run_proactive_cycles(*inputs, last=at(4200))
+    decisions = planning.run_proactive_cycles(*inputs, first=at(4500))
+    moves = rows(decisions.where("migrate"), "cycle_at", "destination")
+    assert moves == [(at(cycle), "b") for cycle in range(3900, 7501, 300)]
+    cut_offs = [version.cut_off for version in latency_models.saved_models(spark, str(tmp_path)).versions()]
+    assert cut_offs == [at(cycle).timestamp() * 1e6 for cycle in (2100, 3900, 7500)]
+
+
 def test_a_rerun_forecasts_only_new_exports(spark, tmp_path):
     seen = []
 
