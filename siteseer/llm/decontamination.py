@@ -1,16 +1,18 @@
 """Find benchmark items in documents, also with some words inserted, deleted or replaced.
 
-Words are runs of letters and digits, in any case. The benchmark is indexed in blocks of bounded size, and documents
-are searched where they lie, without a shuffle: item-sized windows are embedded by CGK walks, looked up by sampled
-coordinates, and verified by their exact edit distance.
+Words are runs of letters and digits, in any case; in a script without spaces each character is a word. The benchmark
+is indexed in blocks of bounded size, and documents are searched where they lie, without a shuffle: item-sized windows
+are embedded by CGK walks, looked up by sampled coordinates, and verified by their exact edit distance.
 """
 
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from siteseer.llm.arrays import ngram_hashes, offsets_of, ranges
 from siteseer.llm.cgk import PAD, Repetition, best_match, window_size
 from siteseer.llm.tasks import Shared, per_text, whole_text
-from siteseer.llm.texts import Texts
+from siteseer.llm.texts import Texts, Words, is_unspaced
 from siteseer.session import materialize_columns
 
 LEAKS = "array<struct<item_id bigint, edits int, item_words int, end_word bigint>>"
@@ -31,15 +33,21 @@ _TRIALS = 600
 _MAX_REPETITIONS = 32
 _WINDOWS_AT_ONCE = 2048
 
+# The number of a text, the id of an item, and the leak's edits, item words and end word.
+_Match = tuple[int, int | None, tuple[int, int, int]]
+
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What counts as a leak, and how hard to look.
 
     A stretch of a document matches a passage of ``n`` words within ``floor(edit_share * n)`` word edits. An item is
-    one passage, or several of equal length if it has over ``passage_words``. Items under ``min_words`` are too
-    common to be evidence and match nothing. Hashing is repeated until it finds ``recall`` of trial copies that have
-    the most edits allowed; exact copies are always found. One index covers about ``block_chars`` of the benchmark.
+    one passage, or several of equal length if it has over ``passage_words``. Hashing is repeated until it finds
+    ``recall`` of trial copies that have the most edits allowed; exact copies are always found. One index covers about
+    ``block_chars`` of the benchmark.
+
+    Items under ``min_words`` must be copied word for word. A phrase such as "of the", with neither ``min_words`` runs
+    of letters and digits nor ``min_letters`` of them in all, is too common to be evidence and matches nothing.
     """
 
     edit_share: float = 0.2
@@ -48,6 +56,7 @@ class LeakSearch:
     passage_words: int = 64
     block_chars: int = 1_000_000
     seed: int = 0
+    min_letters: int = 16
 
 
 class _HashSet:
@@ -69,6 +78,29 @@ def _padded(sequences: list[np.ndarray], gap: int) -> tuple[np.ndarray, np.ndarr
     return symbols, offsets_of([len(sequence) + gap for sequence in sequences])
 
 
+def _letters(text: str) -> int:
+    """The number of letters and digits. A wide East Asian character is a whole syllable and counts as three."""
+    return sum(3 if unicodedata.east_asian_width(char) == "W" else 1 for char in text if char.isalnum())
+
+
+class _ShortItems:
+    """Items of too few words for hashed windows, which are looked up whole."""
+
+    def __init__(self, item_ids: dict[tuple[int, ...], list[int | None]]) -> None:
+        self._item_ids, self._lengths = item_ids, sorted(set(map(len, item_ids)))
+        whole = [ngram_hashes(np.array(item, np.uint64), len(item))[0] for item in item_ids]
+        self._known = _HashSet(np.array(whole, np.uint64))
+
+    def matches(self, words: Words) -> Iterator[_Match]:
+        for length in self._lengths:
+            starts = np.flatnonzero(self._known.may_hold(ngram_hashes(words.hashes, length)))
+            texts = np.searchsorted(words.offsets, starts, "right") - 1
+            inside = starts + length <= words.offsets[texts + 1]
+            for text, start in zip(texts[inside].tolist(), starts[inside].tolist(), strict=True):
+                for item_id in self._item_ids.get(tuple(words.hashes[start : start + length].tolist()), ()):
+                    yield text, item_id, (0, length, start + length - int(words.offsets[text]))
+
+
 class _HashTables:
     """The keys of all passages under one repetition."""
 
@@ -101,13 +133,20 @@ class BenchmarkIndex:
     """One block of the benchmark, ready to be searched for. ``recall`` is the share of trial copies that it finds."""
 
     def __init__(self, item_ids: list[int | None], texts: list[str], search: LeakSearch) -> None:
-        words = Texts(texts).words(str.isalnum)
-        self._item_ids, self._passages = [], []
-        for item_id, start, end in zip(item_ids, words.offsets[:-1], words.offsets[1:], strict=True):
-            if end - start >= max(search.min_words, 1):
-                parts = np.array_split(words.hashes[start:end], math.ceil((end - start) / search.passage_words))
+        batch = Texts(texts)
+        words, runs = batch.words(str.isalnum, is_unspaced), np.diff(batch.words(str.isalnum).offsets)
+        self._item_ids, self._passages, short = [], [], {}
+        for number, (item_id, text) in enumerate(zip(item_ids, texts, strict=True)):
+            item = words.hashes[words.offsets[number] : words.offsets[number + 1]]
+            if not len(item) or (runs[number] < search.min_words and _letters(text) < search.min_letters):
+                continue
+            if len(item) < search.min_words:
+                short.setdefault(tuple(item.tolist()), []).append(item_id)
+            else:
+                parts = np.array_split(item, math.ceil(len(item) / search.passage_words))
                 self._passages += parts
                 self._item_ids += [item_id] * len(parts)
+        self._short = _ShortItems(short)
         self._lengths = np.array([len(passage) for passage in self._passages], np.int64)
         self._edits = np.floor(self._lengths * search.edit_share + 1e-9).astype(np.int64)
         self._tables: list[_HashTables] = []
@@ -167,14 +206,17 @@ class BenchmarkIndex:
     def find(self, strings: list[str]) -> pa.Array:
         """The leaks of each text: per item its closest passage, the earliest among equals."""
         leaks: list[dict] = [{} for _ in strings]
-        words = Texts(strings).words(str.isalnum)
+        words = Texts(strings).words(str.isalnum, is_unspaced)
+        for text, item_id, match in chain(self._passage_matches(words), self._short.matches(words)):
+            leaks[text][item_id] = min(match, leaks[text].get(item_id, match))
+        return pa.array([[(item, *match) for item, match in found.items()] for found in leaks], _ARROW_LEAKS)
+
+    def _passage_matches(self, words: Words) -> Iterator[_Match]:
         for passage, text, start, end in self._stretches_to_verify(words.hashes, words.offsets):
             edits, stop = best_match(self._passages[passage].tolist(), words.hashes[start:end].tolist())
             if edits <= self._edits[passage]:
-                item_id = self._item_ids[passage]
                 match = (edits, int(self._lengths[passage]), start + stop - int(words.offsets[text]))
-                leaks[text][item_id] = min(match, leaks[text].get(item_id, match))
-        return pa.array([[(item, *match) for item, match in found.items()] for found in leaks], _ARROW_LEAKS)
+                yield text, self._item_ids[passage], match
 
     def _stretches_to_verify(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Passage, text, and the words around windows that collide with the passage. Overlaps are merged."""

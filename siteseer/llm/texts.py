@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -9,6 +10,12 @@ import numpy as np
 
 from siteseer.llm.arrays import ODD_MULTIPLIER, mix, offsets_of
 
+# How the Unicode names of characters begin in the scripts that put no spaces between words.
+_UNSPACED = (
+    *("CJK ", "IDEOGRAPHIC ", "HIRAGANA ", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO ", "YI "),
+    *("THAI ", "LAO ", "KHMER ", "MYANMAR ", "TAI ", "NEW TAI ", "JAVANESE ", "BALINESE "),
+)
+
 
 class Words(NamedTuple):
     """The words of a batch: 64-bit hashes that ignore case, where each word starts, and the offsets of the texts."""
@@ -22,6 +29,10 @@ def is_visible(char: str) -> bool:
     return not char.isspace()
 
 
+def is_unspaced(char: str) -> bool:
+    return unicodedata.name(char, "").startswith(_UNSPACED)
+
+
 def folded_code(char: str) -> int:
     """A positive number that a character shares with its other case."""
     return ord(char.lower()[0]) + 1
@@ -42,10 +53,16 @@ class Texts:
         table[self._alphabet] = [function(chr(code)) for code in self._alphabet]
         return table.take(self.codes)
 
-    def words(self, in_word: Callable[[str], bool]) -> Words:
-        """The longest runs of characters that ``in_word`` accepts. It must refuse the line feed."""
+    def words(self, in_word: Callable[[str], bool], alone: Callable[[str], bool] | None = None) -> Words:
+        """The longest runs of characters that ``in_word`` accepts. It must refuse the line feed.
+
+        A character that ``alone`` accepts too is a word by itself.
+        """
         values = self.map_chars(lambda char: folded_code(char) if in_word(char) else 0, np.uint64)
-        starts = np.flatnonzero(np.diff(values != 0, prepend=False))[::2]
+        begins = values != 0
+        joins = begins if alone is None else begins & ~self.map_chars(alone, bool)
+        begins[1:] &= ~(joins[1:] & joins[:-1])
+        starts = np.flatnonzero(begins)
         # One polynomial runs over the whole batch. Dividing a word's terms by the power at its start makes their sum
         # independent of where the word stands.
         powers = np.cumprod(np.full(len(values), ODD_MULTIPLIER))

@@ -59,6 +59,27 @@ def test_edited_copies_are_found_as_a_full_scan_would_and_nothing_else():
     assert len(found) >= 0.99 * len(expected) and 250 < len(expected) < len(texts)
 
 
+def leaks_of(items: list[str], texts: list[str]) -> list[list[tuple]]:
+    found = BenchmarkIndex(list(range(len(items))), items, LeakSearch()).find(texts)
+    return [[tuple(leak.values()) for leak in leaks] for leaks in found.to_pylist()]
+
+
+def test_items_of_few_but_long_words_are_found_word_for_word():
+    # The items and documents are made up for the test.
+    items = ["Define oxidative phosphorylation.", "Electroencephalography", "of the", "electroencephalography?"]
+    texts = ["Quiz: DEFINE oxidative\nphosphorylation! " * 2, "of the electroencephalography"]
+    misses = ["define oxidative", "phosphorylation", "define oxidative stress", ""]
+    assert leaks_of(items, texts + misses) == [[(0, 0, 3, 4)], [(1, 0, 1, 3), (3, 0, 1, 3)], [], [], [], []]
+
+
+def test_items_in_scripts_without_spaces_are_found_within_running_text():
+    # The items and documents are made up for the test.
+    items = ["小明有3个苹果，吃了一个，还剩几个？", "เมืองหลวงของประเทศไทยคืออะไร", "ありがとう"]
+    texts = ["请问小明有3个苹果吃了一个还剩几个呢", "小红有3个苹果，吃了一个，还剩几个？", f"ถาม{items[1]}นะ"]
+    misses = ["小明今天没有去学校", "どうもありがとう"]
+    assert leaks_of(items, texts + misses) == [[(0, 0, 15, 17)], [(0, 1, 15, 15)], [(1, 0, 26, 29)], [], []]
+
+
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     random = Random(1)
     item, long_item, clean, nameless = (prose(random, count) for count in (30, 400, 200, 20))
