@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections import defaultdict
 from pathlib import Path
 from random import Random
 
@@ -59,3 +61,34 @@ def brute_force_classes(sets: dict[int, frozenset], threshold: float) -> list[di
                 classes[node] = first
                 waiting += links[node]
     return [{"doc_id": node, "class_id": classes[node], "n_links": len(links[node])} for node in sorted(sets)]
+
+
+def brute_force_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[dict]:
+    """The nodes of a prefix trie, by smallest member and depth, from listing the members of every prefix."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    subtrees, children = defaultdict(list), defaultdict(int)
+    for prefix in members:
+        children[prefix[:-1]] += bool(prefix)
+        for depth in range(len(prefix) + 1):
+            subtrees[prefix[:depth]].append(prefix)
+    nodes = [
+        {
+            "conv_id": ids[0],
+            "depth": len(prefix),
+            "parent_conv_id": members[prefix[:-1]][0] if prefix else None,
+            "n_convs": len(ids),
+            "n_children": children[prefix],
+            "n_leaves": sum(not children[below] for below in subtrees[prefix]),
+            "saved_tokens": sum((len(members[below]) - 1) * len(below[-1][1]) for below in subtrees[prefix] if below),
+            "ends_sha256": sha256(",".join(str(i) for i in ids if len(conversations[i]) == len(prefix))),
+        }
+        for prefix, ids in members.items()
+    ]
+    return sorted(nodes, key=lambda node: (node["conv_id"], node["depth"]))
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
