@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteseer.llm import pii_patterns
 from siteseer.llm.chosen_path import ChosenPathJoin
 from siteseer.llm.decontamination import find_leaks
+from siteseer.llm.divergence import DivergenceAudit
 from siteseer.llm.html_extraction import BlockLabeller
 from siteseer.llm.language import LanguageIdentifier
 from siteseer.llm.packing import pack_pieces, token_pieces
+from siteseer.llm.pii import PersonalDataFinder
+from siteseer.llm.prefix_trie import NODE, build_prefix_trie
 from siteseer.llm.quality import QualityClassifier
 from siteseer.llm.secret_scan import PATTERN_KINDS, find_secrets
 from siteseer.llm.tables import in_fold, read_table
@@ -69,23 +79,65 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
-def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Count and locate the credentials in every document. ``base_sha256`` digests those that the patterns find."""
+def _span_summary(docs: DataFrame, spans: str, pattern_kinds: Sequence[str]) -> DataFrame:
+    """Per document, counts and a digest of the spans that fixed patterns found, and a listing of all its spans."""
 
     def of_kind(*kinds: str) -> Column:
-        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+        return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
-    def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    def listed(chosen: Column) -> Column:
+        return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return find_secrets(read_table(spark, folder, "documents")).select(
+    return docs.select(
         "doc_id",
-        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
-        F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pattern_kinds),
+        F.sha2(listed(of_kind(*pattern_kinds)), 256).alias("base_sha256"),
+        listed(F.col(spans)).alias("spans"),
     )
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and locate the credentials in every document. ``base_sha256`` digests those that the patterns find."""
+    return _span_summary(find_secrets(read_table(spark, folder, "documents")), "secrets", PATTERN_KINDS)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and locate the personal data in every document. ``base_sha256`` digests what the patterns find."""
+    docs = read_table(spark, folder, "documents")
+    return _span_summary(PersonalDataFinder.fit(docs).find(docs), "personal_data", pii_patterns.PATTERN_KINDS)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank for every source the other sources of its language by distance, and the terms that it overuses most."""
+    return DivergenceAudit().report(read_table(spark, folder, "documents"))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the prefix trie, with ``ends_sha256``: a digest of the ids that end there, ascending, by commas.
+
+    SHA-256 cannot be merged, so the runs of ids of one node stream through one task, without being gathered.
+    """
+
+    def digest_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        runs = (run for batch in batches for run in batch.to_pylist())
+        for node, own in groupby(runs, itemgetter(*NODE)):
+            digest = hashlib.sha256()
+            for number, run in enumerate(own):
+                digest.update(("," * bool(number) + run["ids"]).encode())
+            yield dict(zip(NODE, node, strict=True), ends_sha256=digest.hexdigest())
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digests = digest_nodes(batches)
+        while rows := list(islice(digests, 10_000)):
+            yield pa.RecordBatch.from_pylist(rows)
+
+    nodes, endings = build_prefix_trie(turns, conversations)
+    in_order = endings.repartition(*NODE).sortWithinPartitions(*NODE, F.col("ended")[0])
+    listed = in_order.select(*NODE, F.array_join("ended", ",").alias("ids"))
+    ends = listed.mapInArrow(in_batches, "conv_id long, depth long, ends_sha256 string")
+    return nodes.join(ends, list(NODE), "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` goes among sequences of 4096 word-level tokens, with a checksum of its ids."""
     pieces = token_pieces(docs, TextEncoder(vocabulary_file("word_bpe_49k.json"), end_id=1), SEQUENCE_TOKENS)
