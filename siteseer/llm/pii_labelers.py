@@ -44,7 +44,7 @@ IMPERSONAL_WORDS = _set(
 # Words that open a letter or a sentence, and are no part of the name after them.
 OPENERS = _set("ask call cher chère contact dear estimada estimado hello hi liebe lieber patient thanks")
 STREET_WORDS = _set(
-    "allee ave avenida avenue blvd boulevard calle court drive gasse lane platz rd road rue st strasse straße street weg"
+    "allee ave avenida avenue blvd boulevard calle court drive gasse lane platz rd road rue st straße street weg"
 )
 MAIL_PROVIDERS = _set("aol gmail gmx hotmail icloud orange outlook proton protonmail yahoo")
 ROLE_MAILBOXES = _set("admin contact help info noreply office press sales support webmaster")
