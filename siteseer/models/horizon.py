@@ -2,13 +2,18 @@
 
 An MLlib forest has one output, so each window becomes one example per step, with the step as a category. The linear
 regression has its own weights for each step, all solved from one pass over the windows.
+
+MLlib draws a tree's examples by their partition and position. The windows are therefore laid out by their content and
+number alone, so that equal windows and an equal seed give the same forest on any cluster.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
@@ -18,7 +23,9 @@ from pyspark.sql import functions as F
 
 from siteseer.functions.numbers import clip_outliers
 from siteseer.models.linear import gram, solve
+from siteseer.operators.series import ROW_NO, Series
 from siteseer.operators.tensors import sum_batches
+from siteseer.session import materialize
 from siteseer.sources import files
 
 KINDS = ("random_forest", "linear_regression")
@@ -29,18 +36,28 @@ _STATISTICS_MB = 32
 # Keeps an input that is nothing but rounding noise in training from getting a weight.
 _RIDGE = 1e-9
 
+# A forest trains on this many partitions, or on as many as keep their numbers of windows within these bounds.
+_USUAL_PARTITIONS = 8
+_PARTITION_WINDOWS = (500, 20_000)
+
+_SINGLE_PRECISION_LIMIT = 1e38
+
 
 @dataclass(frozen=True)
 class RegressorSettings:
-    """Which regressor to train. The rest is for the forest, whose trees each draw ``bag_share`` of the examples."""
+    """Which regressor to train. With ``from_last`` it learns the change from the last input, and so follows any level.
+
+    The rest is for the forest, whose trees each draw ``bag_share`` of the examples, with replacement.
+    """
 
     kind: Literal["random_forest", "linear_regression"] = "random_forest"
     trees: int = 100
     depth: int = 10
     min_leaf_rows: int = 20
-    bag_share: float = 0.15
+    bag_share: float = 1.0
     features_per_split: int = 12
     seed: int = 42
+    from_last: bool = False
 
     def __post_init__(self) -> None:
         if self.kind not in KINDS:
@@ -54,6 +71,30 @@ def _with_step(inputs: Column, step: Column | int) -> Column:
     return array_to_vector(F.array_prepend(inputs, F.lit(step).cast("double")))
 
 
+def _steadied(values: Column) -> Column:
+    """Values in single precision. That drops the last bits, in which a mean depends on the order of its terms."""
+    bounded = F.transform(values, lambda x: clip_outliers(x, -_SINGLE_PRECISION_LIMIT, _SINGLE_PRECISION_LIMIT))
+    return bounded.cast("array<float>").cast("array<double>")
+
+
+def _changes(values: str, inputs: str) -> Column:
+    return F.transform(values, lambda value: value - F.element_at(inputs, -1))
+
+
+def _changes_and_level(inputs: str, seq_len: int) -> Column:
+    return F.concat(F.slice(_changes(inputs, inputs), 1, seq_len - 1), F.slice(inputs, -1, 1))
+
+
+def _in_fixed_layout(windows: DataFrame, count: int) -> DataFrame:
+    """Deal the windows out in the order of their hashes. Equal windows are spread too, and may change places freely."""
+    most, fewest = (math.ceil(count / size) for size in _PARTITION_WINDOWS)
+    partitions = max(fewest, min(most, _USUAL_PARTITIONS))
+    drawn = windows.withColumn("_draw", F.xxhash64("history", "future"))
+    numbered = Series.of(drawn, [], ["_draw"]).number(drawn)
+    dealt = numbered.repartitionById(partitions, (F.col(ROW_NO) % partitions).cast("int"))
+    return materialize(dealt.sortWithinPartitions(ROW_NO).select("history", "future"))
+
+
 def _fit_forest(
     windows: DataFrame, seq_len: int, pred_len: int, settings: RegressorSettings
 ) -> RandomForestRegressionModel:
@@ -77,7 +118,7 @@ def _fit_forest(
 
 @dataclass(frozen=True)
 class HorizonModel:
-    """A fitted forecaster. Its forecasts stay within ``target_range``, the range of the training targets."""
+    """A fitted forecaster. It stays within ``target_range``: that of the targets, or changes, that it has learned."""
 
     name: str
     seq_len: int
@@ -85,38 +126,59 @@ class HorizonModel:
     target_range: Sequence[float]
     weights: Sequence[Sequence[float]] | None = None
     forest: RandomForestRegressionModel | None = None
+    from_last: bool = False
 
     @classmethod
     def fit(
         cls, windows: DataFrame, seq_len: int, pred_len: int, settings: RegressorSettings = DEFAULT_FOREST
     ) -> HorizonModel | None:
         """Learn ``future`` from ``history``. None without windows, which should be materialized."""
-        low, high = windows.agg(F.min(F.array_min("future")), F.max(F.array_max("future"))).first()
-        if low is None:
+        is_forest, windows = settings.kind == "random_forest", windows.select("history", "future")
+        if is_forest:
+            windows = windows.select(*(_steadied(F.col(name)).alias(name) for name in windows.columns))
+        if settings.from_last:
+            relative = {"history": _changes_and_level("history", seq_len), "future": _changes("future", "history")}
+            windows = windows.withColumns(relative)
+        count, *extremes = windows.agg(F.count("*"), F.min(F.array_min("future")), F.max(F.array_max("future"))).first()
+        if not count:
             return None
-        described = settings.kind, seq_len, pred_len, [low, high]
-        if settings.kind == "random_forest":
-            return cls(*described, forest=_fit_forest(windows, seq_len, pred_len, settings))
+        fitted = partial(cls, settings.kind, seq_len, pred_len, extremes, from_last=settings.from_last)
+        if is_forest:
+            return fitted(forest=_fit_forest(_in_fixed_layout(windows, count), seq_len, pred_len, settings))
         size = seq_len + 1 + pred_len
-        products = sum_batches(windows.select("history", "future"), gram, (size, size))
+        products = sum_batches(windows, gram, (size, size))
         products[range(seq_len), range(seq_len)] += _RIDGE * products[seq_len, seq_len]
-        return cls(*described, weights=solve(products, seq_len).tolist())
+        return fitted(weights=solve(products, seq_len).tolist())
 
     def __call__(self, windows: DataFrame, pred_len: int) -> DataFrame:
         if pred_len > self.pred_len:
             raise ValueError(f"The model forecasts {self.pred_len} steps, not {pred_len}.")
-        inputs, steps = F.slice("history", -self.seq_len, self.seq_len), [f"_step_{k}" for k in range(pred_len)]
-        for step, name in enumerate(steps):
-            if self.forest is None:
-                *factors, bias = self.weights[step]
-                terms = F.zip_with(inputs, F.from_json(F.lit(json.dumps(factors)), "array<double>"), lambda a, b: a * b)
-                windows = windows.withColumn(name, F.aggregate(terms, F.lit(bias), lambda total, term: total + term))
-            else:
-                scored = self.forest.transform(windows.withColumn("_features", _with_step(inputs, step)))
-                windows = scored.withColumnRenamed("_prediction", name).drop("_features")
-        # As a plain column the forecast would be copied into later filters, and each copy would walk the trees again.
-        unclipped = windows.withColumn("forecast", F.explode(F.array(F.array(*steps)))).drop(*steps)
-        return unclipped.withColumn("forecast", F.transform("forecast", lambda x: clip_outliers(x, *self.target_range)))
+        inputs = F.slice("history", -self.seq_len, self.seq_len)
+        fed = windows.withColumn("_inputs", inputs if self.forest is None else _steadied(inputs))
+        if self.from_last:
+            fed = fed.withColumn("_inputs", _changes_and_level("_inputs", self.seq_len))
+        estimated = self._apply_weights(fed, pred_len) if self.forest is None else self._walk_trees(fed, pred_len)
+        origin = F.element_at("history", -1) if self.from_last else F.lit(0.0)
+        forecast = F.transform("forecast", lambda value: origin + clip_outliers(value, *self.target_range))
+        return estimated.withColumn("forecast", forecast)
+
+    def _apply_weights(self, windows: DataFrame, pred_len: int) -> DataFrame:
+        def estimate(row: Column) -> Column:
+            terms = F.zip_with(F.array_append("_inputs", 1.0), row, lambda value, weight: value * weight)
+            return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+        steps = F.transform(F.from_json(F.lit(json.dumps(self.weights[:pred_len])), "array<array<double>>"), estimate)
+        # As a plain column the forecast would be copied into later filters, and each copy would be computed again.
+        return windows.withColumn("forecast", F.explode(F.array(steps))).drop("_inputs")
+
+    def _walk_trees(self, windows: DataFrame, pred_len: int) -> DataFrame:
+        """Score all steps at once, which ships the forest once. A window's steps reunite before the shuffle."""
+        steps = windows.withColumn("_step", F.explode(F.lit(list(range(pred_len)))))
+        scored = self.forest.transform(steps.withColumn("_features", _with_step(F.col("_inputs"), F.col("_step"))))
+        forecast = F.array(*(F.max(F.when(F.col("_step") == step, F.col("_prediction"))) for step in range(pred_len)))
+        per_copy = F.array_repeat(forecast, F.count_if(F.col("_step") == 0).cast("int")).alias("forecast")
+        grouped = scored.groupBy(*windows.drop("_inputs", "forecast").columns).agg(per_copy)
+        return grouped.withColumn("forecast", F.explode("forecast"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a new folder. Its description is written last and marks it as complete."""
