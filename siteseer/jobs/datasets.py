@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteseer.functions.numbers import all_finite, share
 from siteseer.operators import sampling, scaling
 from siteseer.operators.history import resampled_history
 from siteseer.operators.preparation import DEFAULT_GATES, EXPORT_CLUSTER, Gates, prepare_inference_table
 from siteseer.operators.sampling import DEFAULT_SPLIT, READING_ORDER, Split
 from siteseer.operators.scaling import FeatureMode, StandardScaler
-from siteseer.operators.series import ROW_NO
+from siteseer.operators.series import ROW_NO, SERIES_ROWS, Series
 from siteseer.schema import CHANNELS, DEFAULT_SPEC, QOS, QOS_INPUTS, TARGET, TelemetrySpec
-from siteseer.session import materialize
+from siteseer.session import materialize, materialize_columns
 from siteseer.sources.store import store, write_per_key
 
 
@@ -54,6 +55,27 @@ def build_global_dataset(
     return encoded.select("reading_id", "split_name", "node", "node_slot", ROW_NO, "ts", *inputs)
 
 
+def scale_per_key(
+    readings: DataFrame,
+    output: str,
+    keys: Sequence[str] = ("node",),
+    columns: Sequence[str] = CHANNELS,
+    order: Sequence[str] = READING_ORDER,
+    train: float = 0.7,
+) -> DataFrame:
+    """Standardise every series by its own first rows, whose ``statistics`` are stored with a row per key.
+
+    The first ``train`` share of a series ``is_training``. Rows with a null key or a value that is not finite are left
+    out, and so are series too short to have a training row.
+    """
+    rows = readings.select(*keys, *order, *columns).dropna(subset=list(keys)).where(all_finite(columns))
+    series = Series.of(readings, keys, order)
+    flagged = series.number(rows).withColumn("is_training", F.col(ROW_NO) < share(SERIES_ROWS, train))
+    flagged = materialize_columns(flagged.drop(ROW_NO, SERIES_ROWS))
+    statistics = store(scaling.fit_standard(flagged.where("is_training"), keys, columns), f"{output}/statistics")
+    return scaling.standard_scale(flagged, series, columns, statistics)
+
+
 def encode_nodes(readings: DataFrame, output: str, train: float = 0.7) -> DataFrame:
     """One-hot encode the node of every reading with a stored ``vocabulary``, learnt from the earliest readings."""
     flagged = readings.withColumn("is_training", scaling.is_among_earliest(readings, READING_ORDER, train))

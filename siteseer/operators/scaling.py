@@ -66,9 +66,45 @@ def minmax_scale(df: DataFrame, series: Series, columns: Sequence[str], bounds:
     return bounded.withColumns(scaled).select(*df.columns)
 
 
+def fit_standard(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, each column's mean as ``<column>_centre`` and its population deviation as ``<column>_spread``.
+
+    The spread of a constant column is 1, so that it is only shifted. Nulls are skipped.
+    """
+
+    def statistics(name: str) -> tuple[Column, Column]:
+        varies = (F.min(name) < F.max(name)) & (F.stddev_pop(name) > 0)
+        centre = F.when(varies, F.avg(name)).otherwise(F.min(name))
+        return centre.alias(f"{name}_centre"), F.when(varies, F.stddev_pop(name)).otherwise(1.0).alias(f"{name}_spread")
+
+    return df.groupBy(*keys).agg(*(value for name in columns for value in statistics(name)))
+
+
+def standard_scaled(name: str) -> Column:
+    """A column scaled by the statistics in its row, without clipping."""
+    return (F.col(name) - F.col(f"{name}_centre")) / F.col(f"{name}_spread")
+
+
+def standard_restored(name: str, value: Column | None = None) -> Column:
+    """A scaled column, or a ``value`` on its scale such as a forecast, in the column's own units."""
+    return (F.col(name) if value is None else value) * F.col(f"{name}_spread") + F.col(f"{name}_centre")
+
+
+def standard_scale(
+    df: DataFrame, series: Series, columns: Sequence[str], statistics: DataFrame, inverse: bool = False
+) -> DataFrame:
+    """Scale some or all of the fitted ``columns`` by the statistics of each row's series, or undo that.
+
+    The statistics that were used stay in the rows. Series without statistics give no rows.
+    """
+    used = [f"{name}_{part}" for name in columns for part in ("centre", "spread")]
+    described = series.join(df.drop(*used), statistics.select(*series.keys, *used))
+    return described.withColumns({name: (standard_restored if inverse else standard_scaled)(name) for name in columns})
+
+
 @dataclass(frozen=True)
 class StandardScaler:
-    """Mean and population standard deviation per column. A constant column has the deviation 1."""
+    """Mean and population standard deviation per column, over all keys. A constant column has the deviation 1."""
 
     columns: Sequence[str]
     means: Sequence[float]

@@ -49,6 +49,14 @@ def global_dataset_build(spark: SparkSession, folder: str) -> DataFrame:
     return datasets.build_global_dataset(_readings(spark, folder), scratch_folder(spark, "dataset"))
 
 
+def node_standard_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading standardised by the training rows of its own node, and its target scaled back."""
+    scaled = datasets.scale_per_key(_readings(spark, folder), scratch_folder(spark, "scalers"))
+    statistics = [F.col(f"{TARGET}_{part}").alias(f"target_{part}") for part in ("centre", "spread")]
+    restored = scaling.standard_restored(TARGET).alias("restored_target")
+    return scaled.select("reading_id", "node", "is_training", *CHANNELS, *statistics, restored)
+
+
 def seq2seq_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Encoder and decoder windows with calendar marks: ten rows in, six label rows, three ahead."""
     samples = sampling.seq2seq_windows(*sampling.node_series(_readings(spark, folder), CHANNELS), CHANNELS)
