@@ -16,21 +16,22 @@ def elements(name: str, length: int) -> list[str]:
     return [f"get({name}, {i})" for i in range(length)]
 
 
-def _sum_sql(terms: Sequence[str]) -> str:
+def balanced_sum(terms: Sequence[str]) -> str:
     """A balanced sum. A chain of hundreds of additions would overflow the stack of Spark's parser."""
     middle = len(terms) // 2
-    return f"({_sum_sql(terms[:middle])} + {_sum_sql(terms[middle:])})" if middle else f"({terms[0]})"
+    return f"({balanced_sum(terms[:middle])} + {balanced_sum(terms[middle:])})" if middle else f"({terms[0]})"
 
 
 def weighted_sum(terms: Sequence[str], factors: Sequence[float]) -> Column:
     """SQL terms times constant factors. Spelled out it is compiled, whereas a lambda over an array is interpreted."""
-    return F.expr(_sum_sql([f"({term}) * ({float(factor)!r}D)" for term, factor in zip(terms, factors, strict=True)]))
+    products = [f"({term}) * ({float(factor)!r}D)" for term, factor in zip(terms, factors, strict=True)]
+    return F.expr(balanced_sum(products))
 
 
 def window_mean(name: str, length: int) -> Column:
     """The mean of an array column, taken relative to its first value so that a constant window gives exactly that."""
     values = elements(name, length)
-    return F.expr(f"{values[0]} + {_sum_sql([f'{value} - {values[0]}' for value in values])} / {length}")
+    return F.expr(f"{values[0]} + {balanced_sum([f'{value} - {values[0]}' for value in values])} / {length}")
 
 
 def decoder_input(values: Column | str, label_len: int, pred_len: int, fill: Column | float) -> Column:

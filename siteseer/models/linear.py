@@ -7,6 +7,7 @@ small system is solved at the end.
 
 from __future__ import annotations
 
+import json
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteseer.functions.losses import Loss
-from siteseer.functions.windows import elements, weighted_sum
+from siteseer.functions.windows import balanced_sum, elements, weighted_sum
 from siteseer.operators.decomposition import trend_matrix
 from siteseer.operators.forecasts import score_windows
 from siteseer.operators.tensors import sum_batches
@@ -54,9 +55,17 @@ class Linear:
 
     def per_channel(self, windows: DataFrame, channels: Sequence[str]) -> DataFrame:
         """Forecast every channel of windows of rows with the same weights: a row per ``step``, a column per channel."""
-        rows = elements("history", self.seq_len)
-        inputs = {name: [f"get({row}, {index})" for row in rows] for index, name in enumerate(channels)}
-        return _steps_side_by_side(windows, {name: self.spelled(values) for name, values in inputs.items()})
+        matrix = self.matrix.astype(float)
+        if self.centred:
+            matrix[:, -2] += 1 - matrix[:, :-1].sum(axis=1)
+        rows = F.from_json(F.lit(json.dumps(matrix.tolist())), "array<array<double>>")
+        steps = windows.select("*", F.posexplode(rows).alias("step", "_weights"))
+        # One sum serves all steps and channels. Spelled out for each of them, it would be too large to be compiled.
+        terms = [f"{row}[channel] * _weights[{i}]" for i, row in enumerate(elements("history", self.seq_len))]
+        total = balanced_sum([*terms, f"_weights[{self.seq_len}]"])
+        sums = F.expr(f"transform(sequence(0, {len(channels) - 1}), channel -> {total})")
+        values = {"step": F.col("step") + 1} | {name: F.col("_sums")[index] for index, name in enumerate(channels)}
+        return steps.withColumn("_sums", sums).withColumns(values).drop("history", "_weights", "_sums")
 
     def spelled(self, inputs: Sequence[str]) -> list[Column]:
         """An expression per step, given the SQL of each input."""
