@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import BinaryIO
 
 import numpy as np
 
 from siteseer.models.linear import with_bias
 from siteseer.models.networks import normalise_windows
+from siteseer.operators.forecasts import Predictor
 
 
 @dataclass(frozen=True)
@@ -23,6 +27,15 @@ class DenseShape:
     def weight_count(self) -> int:
         return self.hidden * (self.inputs + 1) + self.outputs * (self.hidden + 1)
 
+    def load(self, file: BinaryIO) -> Predictor:
+        """The network whose weights a NumPy file holds."""
+        weights = np.load(io.BytesIO(file.read()), allow_pickle=False)
+        if weights.shape != (self.weight_count,):
+            raise ValueError(f"The network needs {self.weight_count} weights, not {weights.size}.")
+        if not np.isfinite(weights).all():
+            raise ValueError("Some weights are not finite.")
+        return partial(self.predict, weights)
+
     def predict(self, weights: Sequence[float], history: np.ndarray) -> np.ndarray:
         """Forecast the last channel of ``[window, time, channel]``, working on normalised windows."""
         first, second = np.split(np.asarray(weights), [self.hidden * (self.inputs + 1)])

@@ -14,6 +14,9 @@ from siteseer.functions.numbers import is_finite
 from siteseer.operators.series import top_rows
 from siteseer.operators.tensors import map_tensors
 from siteseer.schema import STEP_SECONDS
+from siteseer.session import once_per_worker
+
+Predictor = Callable[[np.ndarray], np.ndarray]
 
 
 class Forecaster(Protocol):
@@ -27,16 +30,30 @@ def no_forecast(windows: DataFrame, pred_len: int) -> DataFrame:
     return windows.where(F.lit(False)).withColumn("forecast", F.array_repeat(F.lit(0.0), pred_len))
 
 
-def score_windows(windows: DataFrame, predict: Callable[[np.ndarray], np.ndarray], batch_size: int = 2048) -> DataFrame:
+def target_steps(forecast: np.ndarray) -> np.ndarray:
+    """A model's output as ``[window, step]``. Of ``[window, step, channel]`` the last channel, the target, is kept."""
+    forecast = np.asarray(forecast, dtype=float)
+    return forecast[..., -1] if forecast.ndim == 3 else forecast
+
+
+def score_windows(
+    windows: DataFrame,
+    predict: Predictor | None = None,
+    batch_size: int = 2048,
+    make_predict_fn: Callable[[], Predictor] | None = None,
+) -> DataFrame:
     """Replace ``history`` by the ``forecast`` of any model that works on batches.
 
-    ``predict`` maps ``[window, time]`` or ``[window, time, channel]`` to ``[window, step]``. If it returns
-    ``[window, step, channel]`` the last channel, the target, is kept.
+    ``predict`` maps ``[window, time]`` or ``[window, time, channel]`` to what :func:`target_steps` takes, and travels
+    inside the tasks. For a model that is large or cannot be pickled, give ``make_predict_fn`` instead: each Python
+    worker calls it once, and keeps the function that it returns for its later batches and tasks.
     """
+    if (predict is None) == (make_predict_fn is None):
+        raise ValueError("Give either predict or make_predict_fn.")
+    model = once_per_worker(windows.sparkSession, make_predict_fn) if predict is None else lambda: predict
 
     def kernel(history: np.ndarray) -> dict[str, np.ndarray]:
-        forecast = np.asarray(predict(history), dtype=float)
-        return {"forecast": forecast[..., -1] if forecast.ndim == 3 else forecast}
+        return {"forecast": target_steps(model()(history))}
 
     return map_tensors(windows, "history", kernel, "forecast array<double>", batch_size)
 

@@ -6,15 +6,22 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from pyspark.util import inheritable_thread_target
+
+T, U = TypeVar("T"), TypeVar("U")
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_JOBS_AT_ONCE = 4
+
 
 def build_session(name: str = "siteseer") -> SparkSession:
     """The running session or a new one. Master, memory and parallelism come from ``spark-submit``."""
@@ -80,3 +87,24 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[object]], columns:
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def side_by_side(spark: SparkSession, function: Callable[[T], U], items: Sequence[T]) -> Iterator[U]:
+    """Like ``map``, but a few calls at a time, for work made of many Spark jobs too small to fill a cluster."""
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        for start in range(0, len(items), _JOBS_AT_ONCE):
+            group = items[start : start + _JOBS_AT_ONCE]
+            calls = [pool.submit(inheritable_thread_target(spark)(function), item) for item in group]
+            yield from (call.result() for call in calls)
+
+
+def once_per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that returns what ``make`` does. Each Python worker calls ``make`` only the first time."""
+    kept = spark.sparkContext.broadcast([])
+
+    def get() -> T:
+        if not kept.value:
+            kept.value.append(make())
+        return kept.value[0]
+
+    return get
