@@ -7,13 +7,15 @@ The keys are the job's parameter names, and its type hints say how to read each
   and then ``"files_per_batch"``;
 * a time is an ISO 8601 string, in UTC unless it says otherwise;
 * a settings class is an object with that class's fields;
-* a forecaster, trainer or network is such an object with a ``kind``.
+* a forecaster, trainer or network is such an object with a ``kind``;
+* a function, such as a checkpoint loader or a sensor, is ``"<module>:<name>"``.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import inspect
+import pkgutil
 import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
@@ -29,8 +31,8 @@ from siteseer.models.networks import AttentionNetwork, Network, PatchNetwork
 from siteseer.models.per_key import RecurrentTrainer, RidgeTrainer, Trainer
 from siteseer.models.smoothing import Smoothing, forecast_naive
 from siteseer.operators.forecasts import Forecaster
-from siteseer.sources import exports, tables
-from siteseer.sources.store import Table
+from siteseer.sources import dumps, exports, tables
+from siteseer.sources.store import read_stored
 
 
 class ConfigError(ValueError):
@@ -73,6 +75,8 @@ def _convert(value: Any, hint: Any) -> Any:
         return value if type(value) in members else _convert(value, members[0])
     if origin in (tuple, Sequence):
         return tuple(_convert(item, members[0]) for item in value)
+    if origin is Callable:
+        return pkgutil.resolve_name(value)
     if hint is DataFrame:
         return _open_table(SparkSession.active(), value)
     if hint is datetime:
@@ -87,6 +91,14 @@ def _convert(value: Any, hint: Any) -> Any:
     return call_with(hint, value) if dataclasses.is_dataclass(hint) else value
 
 
+def _clean_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """A job that is handed dumps has nowhere to report what is wrong with them, so any fault is an error."""
+    rows, bad_lines, skipped = dumps.scan_csv(spark, folder)
+    if fault := skipped.first() or bad_lines.first():
+        raise ConfigError(f"{fault.file_path}: {fault.reason}. The job backfill_dumps sets such faults aside.")
+    return rows
+
+
 def _open_table(spark: SparkSession, source: Any) -> DataFrame:
     match source:
         case {"folder": folder, "table": name, "stream": True}:
@@ -98,9 +110,9 @@ def _open_table(spark: SparkSession, source: Any) -> DataFrame:
         case {"exports": folder}:
             return exports.as_files(folder, source.get("app"))
         case {"stored": path}:
-            return Table.open(spark, path).read()
+            return read_stored(spark, path)
         case {"csv": folder}:
-            return exports.scan_csv(spark, folder)
+            return _clean_dumps(spark, folder)
         case {"parquet": path}:
             return spark.read.parquet(path)
     raise ConfigError(f"{source!r} does not describe a table.")

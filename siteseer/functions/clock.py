@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
 HOUR = 3_600
 DAY = 86_400
+EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 def floor_multiple(value: Column, step: int) -> Column:
@@ -51,3 +54,17 @@ def grid_micros(start_micros: Column, end_micros: Column, seconds: int) -> Colum
     step = seconds * MICROS
     first = -floor_multiple(-start_micros, step)
     return F.when(first < end_micros, F.sequence(first, end_micros - 1, F.lit(step).cast("long")))
+
+
+def from_micros(micros: int) -> datetime:
+    return EPOCH + timedelta(microseconds=micros)
+
+
+def to_micros(time: datetime) -> int:
+    return (time - EPOCH) // timedelta(microseconds=1)
+
+
+def time_of(df: DataFrame, aggregate: Column) -> datetime | None:
+    """An aggregate of times, such as the newest, in UTC. A collected timestamp would come without its zone."""
+    micros = df.agg(F.unix_micros(aggregate)).first()[0]
+    return None if micros is None else from_micros(micros)

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteseer.functions.clock import from_micros
 from siteseer.operators.cleaning import project_configured
 from siteseer.operators.history import BUCKET_SECONDS, resampled_history
 from siteseer.operators.scoring import prepare_scored_table
-from siteseer.operators.series import ROW_NO, Running, Series, dedup_ordered, sort_series
+from siteseer.operators.series import ROW_NO, Running, Series, dedup_ordered, join_null_safe, sort_series
 from siteseer.schema import DEFAULT_SPEC, EXPORT, MEASURES, TelemetrySpec
 from siteseer.session import local_frame, materialize
-from siteseer.sources.store import Table, content_tag, csv_format
+from siteseer.sources.store import Log, by_day, content_tag, csv_format, overwrite
 
 ARCHIVE_KEY = ("ts", "cluster_id")
 REFUSALS = "batch_no bigint, reason string"
@@ -30,32 +31,32 @@ class BatchRefused(ValueError):
     """The archive did not take a batch. The message is the reason."""
 
 
-def archive_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/archive", ARCHIVE_KEY)
+def archive_table(spark: SparkSession, output: str) -> Log:
+    return Log(spark, f"{output}/archive", ARCHIVE_KEY, by_day("ts"))
 
 
-def _fits(batch: DataFrame, archive: Table) -> bool:
-    return not archive.exists() or dict(batch.dtypes) == dict(archive.read().dtypes)
+def _fits(batch: DataFrame, archive: Log) -> bool:
+    return not archive.exists() or dict(batch.dtypes) == dict(archive.read([]).dtypes)
 
 
-def _newest_micros(archive: Table) -> int | None:
-    """Every write advances the archive, so its newest time is in its last commit."""
-    commits = archive.commits()
-    return archive.read_commit(commits[-1]).agg(F.unix_micros(F.max("ts"))).first()[0] if commits else None
+def newest_micros(archive: Log) -> int | None:
+    """The newest time in the archive, which every write advances."""
+    days = archive.during()
+    return archive.read(days[-1:]).agg(F.unix_micros(F.max("ts"))).first()[0] if days else None
 
 
-def _add(rows: DataFrame, archive: Table, oldest_micros: int, tag: str = "") -> None:
-    archive.insert_new(rows, where=F.col("ts") >= F.timestamp_micros(F.lit(oldest_micros)), tag=tag)
+def _add(rows: DataFrame, archive: Log, oldest_micros: int, tag: str | None = None) -> None:
+    archive.append(archive.unseen(rows, archive.during(from_micros(oldest_micros))), tag)
 
 
-def append_archive(batch: DataFrame, archive: Table, tag: str = "") -> None:
+def append_archive(batch: DataFrame, archive: Log, tag: str | None = None) -> None:
     """Add the rows of one batch whose keys are new, or raise :class:`BatchRefused`. ``batch`` is read twice."""
     if not _fits(batch, archive):
         raise BatchRefused(OTHER_SCHEMA)
     oldest, newest = batch.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
     if newest is None:
         raise BatchRefused(EMPTY)
-    archived = _newest_micros(archive)
+    archived = newest_micros(archive)
     if archived is not None and newest <= archived:
         raise BatchRefused(STALE)
     _add(batch, archive, oldest, tag)
@@ -68,13 +69,16 @@ def score_and_archive(
 
     Exports are listed in ``consumed`` only after the archive is written, so a failure or refusal loses no input.
     The write is tagged with its exports, so a run that stopped between the two steps is finished by the next.
+    An export that has gained rows since it was consumed is offered again.
     """
     archive = archive_table(telemetry.sparkSession, output)
-    consumed = Table(telemetry.sparkSession, f"{output}/consumed", EXPORT)
-    pending = consumed.unseen(project_configured(telemetry, spec))
-    exports = materialize(pending.select(*EXPORT).distinct())
+    consumed = Log(telemetry.sparkSession, f"{output}/consumed", [*EXPORT, "last_row_id"])
+    pending = project_configured(telemetry, spec)
+    exports = materialize(consumed.unseen(pending.groupBy(*EXPORT).agg(F.max("row_id").alias("last_row_id"))))
+    if consumed.exists():
+        pending = join_null_safe(pending, exports.select(*EXPORT), EXPORT, "left_semi")
     tag = content_tag(exports)
-    if archive.find(tag) is None:
+    if not archive.has_batch(tag, archive.during()[-1:]):
         append_archive(materialize(prepare_scored_table(pending, spec, zero_idle)), archive, tag)
     consumed.append(exports)
     return archive.read()
@@ -87,13 +91,13 @@ def merge_batches(history: DataFrame, output: str) -> DataFrame:
     record for the newest time. The others are listed once in ``refusals``, unless an earlier run accepted them.
     """
     spark = history.sparkSession
-    archive, refusals = archive_table(spark, output), Table(spark, f"{output}/refusals", ["batch_no", "reason"])
+    archive, refusals = archive_table(spark, output), Log(spark, f"{output}/refusals", ["batch_no", "reason"])
     if not _fits(history, archive):
         unfit = history.select(F.col("batch_no").cast("long"), F.lit(OTHER_SCHEMA).alias("reason"))
         refusals.insert_new(unfit.distinct())
         return archive.read()
 
-    verdicts = materialize(_judge_batches(history, F.lit(_newest_micros(archive))))
+    verdicts = materialize(_judge_batches(history, F.lit(newest_micros(archive))))
     offered, oldest = verdicts.agg(F.count("*"), F.min(F.when(F.col("accepted"), F.col("oldest")))).first()
     stale = verdicts.where(~F.col("accepted")).select("batch_no", F.lit(STALE).alias("reason"))
     if archive.exists():
@@ -126,5 +130,5 @@ def export_model_input(
     """Resample the history and replace ``model_input``: CSV files that, in name order, are sorted by key and time."""
     buckets, clusters = resampled_history(history, features, keys, seconds)
     rows = materialize(clusters.number(buckets).select(*keys, "ts", ROW_NO, "source_rows", *features))
-    Table(history.sparkSession, f"{output}/model_input", file_format=csv_format()).replace(sort_series(rows, keys))
+    overwrite(sort_series(rows, keys), f"{output}/model_input", csv_format())
     return rows

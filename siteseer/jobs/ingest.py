@@ -13,15 +13,18 @@ from siteseer.operators import collection
 from siteseer.operators.collection import DEFAULT_SELECTIONS, Selection
 from siteseer.operators.series import Running, Series, sort_series
 from siteseer.schema import DEFAULT_SPEC, STEP_SECONDS, TelemetrySpec
-from siteseer.session import materialize
-from siteseer.sources import exports
-from siteseer.sources.store import Table, csv_format, store, write_table
+from siteseer.session import materialize, materialize_columns
+from siteseer.sources import dumps, exports, staging
+from siteseer.sources.files import move
+from siteseer.sources.ledger import FileLedger
+from siteseer.sources.store import Table, by_day, csv_format, store, write_table
 
 
 def write_run_snapshot(wide: DataFrame, output: str, run_at: datetime, spec: TelemetrySpec = DEFAULT_SPEC) -> str:
     """Write wide telemetry as an export with the full header into ``run_at_<epoch>``, and return that folder.
 
-    The folder must be new, so an earlier extraction is never touched.
+    Nothing shows there until the write has succeeded, and no other extraction is touched. A retry supersedes the files
+    of its ``run_at`` under the same names, so that a loader takes them for new states of the files that it knows.
     """
     named = exports.to_export_columns(wide)
     header = exports.layouts(spec)["full"]
@@ -29,9 +32,13 @@ def write_run_snapshot(wide: DataFrame, output: str, run_at: datetime, spec: Tel
     lines = padded.withColumns({name: F.col(name).try_cast("long") for name in spec.status_times}).select(
         *header, *[name for name in named.columns if name not in header]
     )
-    folder = f"{output}/run_at_{int(run_at.timestamp())}"
+    spark, folder = wide.sparkSession, f"{output}/run_at_{int(run_at.timestamp())}"
+    draft = staging.new_draft(folder)
     # Usage rows sort first: in an export, a time whose last row has no stream counts as idle.
-    write_table(sort_series(lines, ["cluster"], ["timestamp", "pipeline_id"]), folder, csv_format(exports.SEPARATOR))
+    write_table(sort_series(lines, ["cluster"], ["timestamp", "pipeline_id"]), draft, csv_format(exports.SEPARATOR))
+    for number, name in enumerate(sorted(staging.written_by_spark(spark, draft))):
+        move(spark, f"{draft}/{name}", f"{draft}/part-{number:05}.csv")
+    staging.publish(spark, draft, folder, staging.written_by_spark(spark, folder))
     return folder
 
 
@@ -55,10 +62,11 @@ def load_exports(
 ) -> DataFrame:
     """Load exports strictly into ``rows``, listing ``rejected_files`` and keeping bad lines in ``quarantine``.
 
-    Here and below, ``files`` is a folder or a table of files.
+    Here and below, ``files`` is a folder or a table of files. Of a rejected file only the first line is read.
     """
-    rows, bad_lines, verdicts = exports.scan_strict(exports.as_files(files), spec, separator)
-    store(verdicts.where(~F.col("accepted")), f"{output}/rejected_files")
+    files = exports.as_files(files, wanted=exports.is_accepted(spec, separator))
+    rows, bad_lines, verdicts = exports.scan_strict(files, spec, separator)
+    store(verdicts.where(~F.col("accepted")).select("file_path", "verdict"), f"{output}/rejected_files")
     store(bad_lines, f"{output}/quarantine")
     return store(rows, f"{output}/rows")
 
@@ -67,39 +75,64 @@ def salvage_exports(
     files: DataFrame | str, output: str, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = exports.SEPARATOR
 ) -> DataFrame:
     """Read whatever can be read from exports of mixed layouts, and list the ``skipped_files`` with their reasons."""
-    rows, skipped = exports.scan_tolerant(exports.as_files(files), spec, separator)
+    files = exports.as_files(files, wanted=exports.has_column("timestamp", separator))
+    rows, skipped = exports.scan_tolerant(files, spec, separator)
     store(skipped, f"{output}/skipped_files")
     return rows
 
 
+def backfill_dumps(
+    folder: str, output: str, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = exports.SEPARATOR
+) -> DataFrame:
+    """Replace ``rows`` by the distinct typed lines of a folder of dumps of any size, each with its ``copies``.
+
+    A dump needs the time, the cluster and the usage columns, in any order. Those that lack one or cannot be read are
+    listed in ``skipped_files``, and invalid lines are kept in ``quarantine``.
+    """
+    scan = dumps.scan_csv(SparkSession.active(), folder, spec, separator, [*exports.TABLE_NAMES, *spec.usage])
+    store(scan.skipped, f"{output}/skipped_files")
+    store(scan.bad_lines, f"{output}/quarantine")
+    return store(scan.rows.groupBy(*scan.rows.columns).agg(F.count("*").alias("copies")), f"{output}/rows")
+
+
 def load_telemetry(
-    files: DataFrame | str, output: str, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = exports.SEPARATOR
+    files: DataFrame | str,
+    output: str,
+    spec: TelemetrySpec = DEFAULT_SPEC,
+    separator: str = exports.SEPARATOR,
+    quiet_seconds: int = 0,
 ) -> DataFrame:
-    """Append the valid lines of exports that are not loaded yet to ``telemetry``, the input of the cleaning jobs.
+    """Load the valid lines of new and changed exports into ``telemetry``, the input of the cleaning jobs.
 
-    Those jobs depend on load order, so ``row_id`` counts the lines of the new files by export time and path. An
-    export's time, ``run_at``, is read from its ``run_at_<epoch>`` folder, or else is its modification time.
-    Every file is taken up once and listed in ``files`` with the verdict on its header. Bad lines go to ``quarantine``.
+    Those jobs depend on load order, so ``row_id`` counts the lines of these files by export time and path. An export's
+    time, ``run_at``, is read from its ``run_at_<epoch>`` folder, or else is its modification time. A file waits until
+    it has not been written to for ``quiet_seconds``; if it changes later all the same, its rows are replaced. It is
+    listed in ``files`` with the verdict on its header, and its bad lines go to ``quarantine``.
     """
     spark = SparkSession.active()
-    telemetry = Table(spark, f"{output}/telemetry", ["file_path"])
-    ledger = Table(spark, f"{output}/files", ["file_path"])
-    files = exports.as_files(files, choose=ledger.unseen)
+    ledger = FileLedger(spark, output)
+    telemetry = Table(spark, f"{output}/telemetry", buckets=by_day("run_at"))
+    quarantine = Table(spark, f"{output}/quarantine", buckets=by_day("run_at"))
+
+    def due(listing: DataFrame) -> DataFrame:
+        return ledger.due(exports.quiet_files(listing, quiet_seconds))
+
+    files = exports.as_files(files, choose=due, wanted=exports.is_accepted(spec, separator))
     rows, bad_lines, verdicts = exports.scan_strict(files, spec, separator)
-    Table(spark, f"{output}/quarantine", ["file_path", "line_no"]).insert_new(bad_lines)
-
-    listed_lines = loaded_lines = (ledger.read().agg(F.max("last_row_id")).first()[0] or 0) if ledger.exists() else 0
-    if telemetry.exists():
-        # Rows beyond the ledger were written by a run that stopped before it could list their files.
-        unlisted = F.col("row_id") > listed_lines
-        loaded_lines = telemetry.read().where(unlisted).agg(F.max("row_id")).first()[0] or listed_lines
-        rows = telemetry.unseen(rows, unlisted)
+    if telemetry.exists() and not ledger.has_news(verdicts):
+        return telemetry.read()
+
     stamp = F.regexp_extract("file_path", f"(?:^|/)run_at_({EPOCH_SECONDS})/", 1)
-    listing = files.select("file_path", "app", F.coalesce(parse_time(stamp), "modified_at").alias("run_at"))
-    lengths = rows.groupBy("file_path").agg(F.max("line_no").alias("_lines")).join(listing, "file_path")
-    placed = Series.of(listing, [], ["run_at", "file_path"]).running(lengths, {"_end": Running("sum", F.col("_lines"))})
-    row_id = F.col("_end") - F.col("_lines") + F.col("line_no") + loaded_lines
-    numbered = rows.join(placed, "file_path").withColumn("row_id", row_id).select(*spec.types, "file_path")
-    last_row_id = telemetry.read_commit(telemetry.append(numbered)).agg(F.max("row_id")).first()[0] or loaded_lines
-    ledger.append(verdicts.withColumn("last_row_id", F.lit(last_row_id).cast("long")))
+    lengths = rows.groupBy("file_path").agg(F.max("line_no").alias("_lines"))
+    listed = verdicts.withColumn("run_at", F.coalesce(parse_time(stamp), "modified_at"))
+    sized = listed.join(lengths, "file_path", "left").fillna(0, "_lines")
+    placed = Series.of(listed, [], ["run_at", "file_path"]).running(sized, {"_end": Running("sum", F.col("_lines"))})
+    taken = ledger.table.read().agg(F.max("last_row_id")).first()[0] if ledger.table.exists() else None
+    placed = materialize_columns(placed.withColumn("last_row_id", F.col("_end") + (taken or 0)))
+    row_id = F.col("last_row_id") - F.col("_lines") + F.col("line_no")
+    outputs = {
+        telemetry: rows.join(placed, "file_path").withColumn("row_id", row_id).select(*spec.types, "file_path"),
+        quarantine: bad_lines.join(placed.select("file_path", "run_at"), "file_path"),
+    }
+    ledger.take_up(placed.select(*verdicts.columns, "last_row_id"), outputs)
     return telemetry.read()

@@ -21,7 +21,7 @@ from siteseer.schema import DEFAULT_SPEC, EXPORT, TelemetrySpec
 from siteseer.session import materialize
 from siteseer.sources.exports import SEPARATOR
 from siteseer.sources.registry import SavedModels, SavedVersion
-from siteseer.sources.store import Table, csv_format, store
+from siteseer.sources.store import csv_format, overwrite, store
 
 LATENCY_SHAPE = WindowShape(seq_len=10, pred_len=10)
 
@@ -104,8 +104,7 @@ def forecast_exports(
     windows = forecast_inputs(telemetry, shape.seq_len, spec, gates)
     steps = store(forecast_steps(windows, EXPORT, forecaster, shape.pred_len), f"{output}/steps")
     names = {"target_epoch": "timestamp", "cluster_id": "cluster", "predicted_latency": spec.latency}
-    published = Table(telemetry.sparkSession, f"{output}/forecasts", file_format=csv_format(SEPARATOR))
-    published.replace(steps.select(*names, *EXPORT).withColumnsRenamed(names))
+    overwrite(steps.select(*names, *EXPORT).withColumnsRenamed(names), f"{output}/forecasts", csv_format(SEPARATOR))
     exports = project_configured(telemetry, spec).select(*EXPORT).distinct()
     store(exports.join(steps, list(EXPORT), "left_anti"), f"{output}/skipped")
     return steps

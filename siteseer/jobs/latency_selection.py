@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteseer.functions.clock import seconds_between
 from siteseer.functions.numbers import clip_outliers, finite
 from siteseer.jobs.latency_models import LATENCY_SHAPE
 from siteseer.models.horizon import DEFAULT_FOREST, HorizonModel, RegressorSettings
@@ -15,15 +16,16 @@ from siteseer.models.smoothing import ALPHAS, Smoothing
 from siteseer.operators.cleaning import is_stream_row, union_frames
 from siteseer.operators.evaluation import forecast_errors
 from siteseer.operators.forecasts import explode_forecast, no_forecast
-from siteseer.operators.sampling import cut_windows
+from siteseer.operators.preparation import DEFAULT_GATES, Gates
+from siteseer.operators.sampling import cut_windows, latest_window
 from siteseer.operators.scaling import StandardScaler
 from siteseer.operators.series import Series
 from siteseer.operators.timeline import merge_timeline
 from siteseer.operators.training_data import WindowShape
-from siteseer.schema import AVG_FPS, LATENCY, USAGE
+from siteseer.schema import AVG_FPS, EXPORT, LATENCY, USAGE
 from siteseer.session import materialize_columns
 from siteseer.sources.registry import SavedModels
-from siteseer.sources.store import Table, store
+from siteseer.sources.store import read_stored, store
 
 KINDS = ("forest", "regression", "smoothing")
 STREAMS = "number_pipelines"
@@ -33,16 +35,15 @@ FEATURES = (AVG_FPS, STREAMS, *USAGE)
 _PRIOR_WINDOWS = 20
 _MAX_DEVIATIONS = 5.0
 
+# Centred values are rounded to this, so that one which is 0 but for the order of a sum is the same in every run.
+_RESOLUTION = 2.0**-24
 
-def described_windows(
-    telemetry: DataFrame, features: Sequence[str], categories: Sequence[str], shape: WindowShape
-) -> DataFrame:
-    """Windows of each application's latency timeline, with the ``features`` of the input times, which may be null."""
-    moment = ["app", "cluster_id", "ts"]
-    rows = telemetry.where(F.col("cluster_id").isNotNull())
-    apps = Series.of(rows, ["app"], ["ts"])
+
+def _described_means(rows: DataFrame, series: Series, features: Sequence[str], categories: Sequence[str]) -> DataFrame:
+    """Per series, cluster and time with a finite latency: its mean, and the ``features``, which may be null."""
+    moment = [*series.keys, "cluster_id", "ts"]
     means = (
-        apps.colocate(rows)
+        series.colocate(rows.where(F.col("cluster_id").isNotNull()))
         .groupBy(*moment)
         .agg(
             F.avg(F.when(is_stream_row(), finite(LATENCY))).alias("latency"),
@@ -50,7 +51,31 @@ def described_windows(
             *(F.max(name).alias(name) for name in categories if name not in moment),
         )
     )
-    timeline = merge_timeline(means.where(F.col("latency").isNotNull()), ["app"])
+    return means.where(F.col("latency").isNotNull())
+
+
+def described_inputs(
+    telemetry: DataFrame, features: Sequence[str], categories: Sequence[str], seq_len: int, gates: Gates = DEFAULT_GATES
+) -> DataFrame:
+    """Per export, the newest window of the timeline of those clusters that are long enough, described as in training.
+
+    Unlike the latencies, the features may be missing.
+    """
+    exports = Series.of(telemetry, EXPORT, ["ts"])
+    totals = {"_times": F.count("*"), "_first": F.min("ts"), "_last": F.max("ts")}
+    measured = exports.with_totals(_described_means(telemetry, exports, features, categories), totals, ["cluster_id"])
+    kept = measured.where(gates.reason(F.lit(False), F.col("_times"), seconds_between("_first", "_last")).isNull())
+    timeline, newest = merge_timeline(kept.drop(*totals), EXPORT), {"ts", "cluster_id", *categories} - set(EXPORT)
+    windows = latest_window(timeline, EXPORT, ["ts"], F.struct("latency", *features), seq_len, newest=sorted(newest))
+    return windows.withColumns({"inputs": F.col("history"), "history": F.col("history.latency")})
+
+
+def described_windows(
+    telemetry: DataFrame, features: Sequence[str], categories: Sequence[str], shape: WindowShape
+) -> DataFrame:
+    """Windows of each application's latency timeline, with the ``features`` of the input times, which may be null."""
+    apps = Series.of(telemetry, ["app"], ["ts"])
+    timeline = merge_timeline(_described_means(telemetry, apps, features, categories), ["app"])
     windows = cut_windows(timeline, apps, F.struct("ts", "latency", *features), shape.seq_len, shape.pred_len)
     return windows.withColumns(
         {
@@ -63,6 +88,10 @@ def described_windows(
     )
 
 
+def _rounded(value: Column) -> Column:
+    return F.rint(value / _RESOLUTION) * _RESOLUTION + 0.0
+
+
 @dataclass(frozen=True)
 class InputEncoding:
     """Lays a window out as one array of fixed width: standardised features, a code per category, and the latencies.
@@ -78,7 +107,7 @@ class InputEncoding:
     def fit(cls, training: DataFrame, features: Sequence[str], categories: Sequence[str], folder: str) -> InputEncoding:
         target = F.col("future")[0]
         centred = training.withColumn("_excess", target - training.agg(F.avg(target)).first()[0])
-        code = (F.sum("_excess") / (F.count("*") + _PRIOR_WINDOWS)).alias("code")
+        code = _rounded(F.sum("_excess") / (F.count("*") + _PRIOR_WINDOWS)).alias("code")
         codes = {name: store(centred.groupBy(name).agg(code), f"{folder}/codes/{name}") for name in categories}
         return cls(StandardScaler.fit(training, features), codes)
 
@@ -88,7 +117,7 @@ class InputEncoding:
     def __call__(self, windows: DataFrame) -> DataFrame:
         def standardised(name: str, mean: float, deviation: float) -> Column:
             scaled = F.transform(F.col("inputs")[name], lambda x: F.coalesce((x - mean) / deviation, F.lit(0.0)))
-            return F.transform(scaled, lambda x: clip_outliers(x, -_MAX_DEVIATIONS, _MAX_DEVIATIONS))
+            return F.transform(scaled, lambda x: _rounded(clip_outliers(x, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)))
 
         parts = list(map(standardised, self.scaler.columns, self.scaler.means, self.scaler.deviations))
         for name, codes in self.codes.items():
@@ -104,6 +133,13 @@ class DescribedForecaster:
     name: str
     encoding: InputEncoding
     model: HorizonModel | Smoothing
+    shape: WindowShape
+    version: int | None = None
+
+    def export_inputs(self, telemetry: DataFrame, gates: Gates = DEFAULT_GATES) -> DataFrame:
+        """The newest window of every export, with the features and categories that this model was trained on."""
+        features, categories = self.encoding.scaler.columns, list(self.encoding.codes)
+        return described_inputs(telemetry, features, categories, self.shape.seq_len, gates)
 
     def __call__(self, windows: DataFrame, pred_len: int) -> DataFrame:
         return self.model(windows if isinstance(self.model, Smoothing) else self.encoding(windows), pred_len)
@@ -155,7 +191,7 @@ def select_latency_model(
         settings = replace(DEFAULT_FOREST, seed=seed) if kind == "forest" else RegressorSettings("linear_regression")
         return HorizonModel.fit(encoded, encoding.width(shape.seq_len), shape.pred_len, settings)
 
-    models = {kind: DescribedForecaster(kind, encoding, fit(kind)) for kind in kinds}
+    models = {kind: DescribedForecaster(kind, encoding, fit(kind), shape) for kind in kinds}
     forecasts = materialize_columns(union_frames(listed(m(unseen, shape.pred_len), m.name) for m in models.values()))
     errors = store(forecast_errors(explode_forecast(forecasts), ["model_kind", "split_name"]), f"{output}/metrics")
     least = errors.where(F.col("split_name") == "val").orderBy("mse", "model_kind").first()
@@ -164,16 +200,18 @@ def select_latency_model(
     if smoothing is None:
         best.model.save(telemetry.sparkSession, folder)
     details = {"kind": best.name, "scaler": asdict(encoding.scaler), "categories": list(categories)}
-    saved.complete(folder, cut_off, **details, smoothing=smoothing)
+    saved.complete(folder, cut_off, **details, smoothing=smoothing, sizes=[shape.seq_len, shape.pred_len])
     return result(forecasts, best.name)
 
 
-def load_selected_model(spark: SparkSession, output: str) -> DescribedForecaster | None:
-    """The newest model that :func:`select_latency_model` saved under ``output``, if any."""
-    versions = SavedModels(spark, f"{output}/selected_model").versions()
+def load_selected_model(spark: SparkSession, output: str, version: int | None = None) -> DescribedForecaster | None:
+    """A ``version``, by default the newest, that :func:`select_latency_model` saved under ``output``; else None."""
+    saved = SavedModels(spark, f"{output}/selected_model")
+    versions = [one for one in saved.versions() if version in (None, one.number)]
     if not versions:
         return None
-    _, folder, _, details = versions[-1]
-    codes = {name: Table.open(spark, f"{folder}/codes/{name}").read() for name in details["categories"]}
+    number, folder, _, details = versions[-1]
+    codes = {name: read_stored(spark, f"{folder}/codes/{name}") for name in details["categories"]}
     model = Smoothing(**details["smoothing"]) if details["smoothing"] else HorizonModel.load(spark, folder)
-    return DescribedForecaster(details["kind"], InputEncoding(StandardScaler(**details["scaler"]), codes), model)
+    encoding = InputEncoding(StandardScaler(**details["scaler"]), codes)
+    return DescribedForecaster(details["kind"], encoding, model, WindowShape(*details["sizes"]), number)

@@ -6,61 +6,66 @@ out is left to whoever reads the table.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
+from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteseer.functions.clock import DAY, MICROS, ceil_time
+from siteseer.functions.clock import EPOCH, ceil_time, time_of
 from siteseer.functions.numbers import any_present
 from siteseer.functions.quality import DEFAULT_THRESHOLDS, Thresholds
 from siteseer.jobs import latency_models
 from siteseer.jobs.latency_models import LATENCY_SHAPE
+from siteseer.jobs.latency_selection import load_selected_model
+from siteseer.jobs.window_store import WindowStore, train_due_models
 from siteseer.models.smoothing import Smoothing, forecast_naive
 from siteseer.operators import cycles, placement
 from siteseer.operators import runs as run_history
 from siteseer.operators.cleaning import union_frames
 from siteseer.operators.collection import cycle_latency
-from siteseer.operators.forecasts import Forecaster
-from siteseer.operators.preparation import forecast_inputs
-from siteseer.operators.sampling import Split
-from siteseer.operators.series import Series
+from siteseer.operators.cycles import cycles_between
+from siteseer.operators.forecasts import Forecaster, explode_forecast, future_timestamps
+from siteseer.operators.preparation import DEFAULT_GATES, Gates, forecast_inputs
 from siteseer.operators.timeline import merge_timeline
 from siteseer.operators.training_data import WindowShape
 from siteseer.schema import CYCLE_SECONDS, EXPORT, USAGE
-from siteseer.session import materialize, shuffle_partitions
-from siteseer.sources.store import Table, store_new
+from siteseer.session import local_frame, materialize, side_by_side
+from siteseer.sources.store import Log, Table, by_day, store, store_new
 
 Aggregate = Literal["avg", "max"]
 
 DEFAULT_FORECASTER = Smoothing()
 
-_EPOCH = datetime.fromtimestamp(0, UTC)
 _VERDICT = ("cluster_id", "latency", "migrate", "destination")
-_WINDOWS_PER_TASK = 1_000
-
-
-def _cycles_between(first: datetime | None, last: datetime | None) -> Column:
-    since = F.lit(True) if first is None else F.col("cycle_at") >= first
-    return since if last is None else since & (F.col("cycle_at") <= last)
+_CYCLE_KEY = ("cycle_at", "app")
+_CYCLE_DECISIONS = (
+    "cycle_at timestamp, app string, cluster_id string, latency double, migrate boolean, destination string, "
+    "model string"
+)
+_SELECTED_DECISIONS = (
+    "app string, run_at timestamp, origin_ts timestamp, cluster_id string, model_kind string, version_no int, "
+    "prediction array<double>, latency double, migrate boolean, destination string"
+)
 
 
 def _last_closed(times: DataFrame, last: datetime | None, final: bool) -> datetime | None:
     """``last``, but no later than the newest of ``times`` unless they are ``final``: later cycles are still open."""
     if final:
         return last
-    newest = _EPOCH + timedelta(microseconds=times.agg(F.unix_micros(F.max(times.columns[0]))).first()[0] or 0)
+    newest = time_of(times, F.max(times.columns[0])) or EPOCH
     return min(newest, last or newest)
 
 
-def _new_exports(rows: DataFrame, path: str, since: datetime | None) -> DataFrame:
-    """The rows of those exports from ``since`` on of which the table at ``path`` has nothing yet."""
-    recent = F.lit(True) if since is None else F.col("run_at") >= since
-    return Table(rows.sparkSession, path, EXPORT).unseen(rows.where(recent), recent)
+def _export_log(rows: DataFrame, path: str) -> Log:
+    return Log(rows.sparkSession, path, EXPORT, by_day("run_at"))
+
+
+def _new_exports(rows: DataFrame, log: Log, since: datetime | None) -> DataFrame:
+    """The rows of those exports from ``since`` on of which the log has nothing yet."""
+    return log.unseen(rows if since is None else rows.where(F.col("run_at") >= since), log.during(since))
 
 
 def _expected_latency(steps: DataFrame, by: Sequence[str], aggregate: Aggregate) -> DataFrame:
@@ -83,9 +88,9 @@ def plan_from_exports(
 
     Exports before ``since`` are not even read.
     """
-    undecided = _new_exports(telemetry, f"{output}/decisions", since)
-    decisions = placement.recommend_migrations(undecided, sites, services, thresholds)
-    return store_new(decisions, f"{output}/decisions", [*EXPORT, "cluster_id"])
+    decided = _export_log(telemetry, f"{output}/decisions")
+    decided.append(placement.recommend_migrations(_new_exports(telemetry, decided, since), sites, services, thresholds))
+    return decided.read()
 
 
 def plan_from_forecasts(
@@ -103,12 +108,54 @@ def plan_from_forecasts(
 
     Exports before ``since`` are not even read.
     """
-    forecasts = Table(telemetry.sparkSession, f"{output}/forecasts", EXPORT)
-    windows = forecast_inputs(_new_exports(telemetry, forecasts.path, since), shape.seq_len)
+    forecasts, decided = (_export_log(telemetry, f"{output}/{name}") for name in ("forecasts", "decisions"))
+    windows = forecast_inputs(_new_exports(telemetry, forecasts, since), shape.seq_len)
     forecasts.append(latency_models.forecast_steps(windows, EXPORT, forecaster, shape.pred_len))
-    latencies = _expected_latency(_new_exports(forecasts.read(), f"{output}/decisions", since), EXPORT, aggregate)
-    decisions = placement.decide_migrations(latencies, sites, services, thresholds)
-    return store_new(decisions.select(*EXPORT, *_VERDICT), f"{output}/decisions", EXPORT)
+    undecided = _new_exports(forecasts.read(forecasts.during(since)), decided, since)
+    latencies = _expected_latency(undecided, EXPORT, aggregate)
+    decided.append(placement.decide_migrations(latencies, sites, services, thresholds).select(*EXPORT, *_VERDICT))
+    return decided.read()
+
+
+def plan_with_selected_model(
+    telemetry: DataFrame,
+    sites: DataFrame,
+    services: DataFrame,
+    registry: str,
+    output: str,
+    version: int | None = None,
+    aggregate: Aggregate = "avg",
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    gates: Gates = DEFAULT_GATES,
+    since: datetime | None = None,
+) -> DataFrame:
+    """Decide every new export by the selected model's forecast from its latency, load and cluster. Never trains.
+
+    ``registry`` is the output of ``select_latency_model``, of which ``version``, by default the newest, is loaded with
+    its encoding. ``forecasts`` and ``decisions`` name that version. ``skipped`` lists the exports that this run could
+    not forecast, for want of a valid cluster or of the model; the next run tries them again. Returns all decisions.
+    """
+    spark = telemetry.sparkSession
+    forecasts, decided = (_export_log(telemetry, f"{output}/{name}") for name in ("forecasts", "decisions"))
+    waiting, model = _new_exports(telemetry, forecasts, since), load_selected_model(spark, registry, version)
+    skipped, nothing = waiting.select(*EXPORT).distinct(), local_frame(spark, [], _SELECTED_DECISIONS)
+    if model is None:
+        store(skipped.withColumn("reason", F.lit("no model")), f"{output}/skipped")
+        return decided.read() if decided.exists() else nothing
+
+    steps = future_timestamps(explode_forecast(model(model.export_inputs(waiting, gates), model.shape.pred_len)))
+    origin = {"origin_ts": F.col("ts"), "model_kind": F.lit(model.name), "version_no": F.lit(model.version)}
+    named = steps.withColumns(origin).withColumnRenamed("prediction", "predicted_latency")
+    added = forecasts.append(named.select(*EXPORT, *origin, "cluster_id", "step", "target_epoch", "predicted_latency"))
+    skipped = skipped.join(added, list(EXPORT), "left_anti")
+    store(skipped.withColumn("reason", F.lit("no valid cluster")), f"{output}/skipped")
+
+    undecided = _new_exports(forecasts.read(forecasts.during(since)), decided, since)
+    in_order = F.sort_array(F.collect_list(F.struct("step", "predicted_latency")))["predicted_latency"]
+    predictions = undecided.groupBy(*EXPORT).agg(in_order.alias("prediction"))
+    latencies = _expected_latency(undecided, [*EXPORT, *origin], aggregate).join(predictions, list(EXPORT))
+    decided.append(placement.decide_migrations(latencies, sites, services, thresholds).select(*nothing.columns))
+    return decided.read()
 
 
 def run_reactive_cycles(
@@ -127,10 +174,10 @@ def run_reactive_cycles(
     and returns all stored ``decisions``.
     """
     last = _last_closed(samples.select("ts"), last, final)
-    key, due = ["cycle_at", "app", "cluster_id"], _cycles_between(first, last)
-    latencies = store_new(cycle_latency(samples, first, last), f"{output}/latencies", key, due)
+    key, due = ["cycle_at", "app", "cluster_id"], cycles_between(first, last)
+    latencies = store_new(cycle_latency(samples, first, last), f"{output}/latencies", key, "cycle_at", first)
     decisions = placement.decide_migrations(latencies.where(due), sites, services, thresholds)
-    return store_new(decisions.select("cycle_at", "app", *_VERDICT), f"{output}/decisions", key, due)
+    return store_new(decisions.select("cycle_at", "app", *_VERDICT), f"{output}/decisions", key, "cycle_at", first)
 
 
 def run_proactive_cycles(
@@ -146,64 +193,63 @@ def run_proactive_cycles(
     shape: WindowShape = LATENCY_SHAPE,
     min_windows: int = 50,
     final: bool = False,
+    train: bool = True,
 ) -> DataFrame:
     """Run the five-minute cycles from ``first`` to ``last``: collect a day of samples, clean, forecast and decide.
 
-    A cycle waits until samples have reached its time, unless they are ``final``. Without a ``forecaster`` it takes the
-    newest model under ``output`` that has learned from nothing after it, and until there is one it repeats the newest
-    value. The first model is trained at the first cycle by which ``min_windows`` windows are complete, and another, on
-    all windows so far, whenever their number has doubled. So no decision depends on later samples, or on how the
-    cycles are divided among runs. Stores each cycle's ``forecasts``, lists in ``skipped`` where an application
-    reported but no cluster passed the gates, and returns all stored ``decisions``.
+    By default the run resumes after the last finished cycle. A cycle waits until samples have reached its time, unless
+    they are ``final``. Stores each cycle's ``forecasts``, lists in ``skipped`` where an application reported but no
+    cluster passed the gates, and returns all stored ``decisions``.
+
+    Without a ``forecaster`` the cycles also extend the window store under ``output`` and run ``train_due_models``,
+    unless ``train`` leaves that to a job of its own. A cycle takes the newest saved model that has learned from nothing
+    after it, and until there is one it repeats the newest value. So no decision depends on later samples or on how the
+    cycles are divided among runs, and a resumed cycle reads one day of samples, however long the history.
     """
-    spark, last = samples.sparkSession, _last_closed(samples.select("ts"), last, final)
-    start = first and first - timedelta(seconds=DAY)
-    means = materialize(cycles.stepped_means(samples, start, last))
-    key, due = ["cycle_at", "app"], _cycles_between(first, last)
+    spark, key = samples.sparkSession, list(_CYCLE_KEY)
+    finished, decided = Table(spark, f"{output}/finished"), Log(spark, f"{output}/decisions")
+    reached = time_of(finished.read(), F.max("cycle_at")) if finished.exists() else None
+    first = first or (reached and reached + cycles.CYCLE)
+    if (last := cycles.last_closed_cycle(samples, first, last, final)) is None:
+        return decided.read() if decided.exists() else local_frame(spark, [], _CYCLE_DECISIONS)
+
+    learned = WindowStore(spark, output, shape)
+    unlearned = learned.next_cycle() if forecaster is None else first
+    start = first and unlearned and min(first, unlearned) - cycles.LOOKBACK
+    means, due = materialize(cycles.stepped_means(samples, start, last)), cycles_between(first, last)
     windows = materialize(cycles.cycle_inputs(means, shape.seq_len).where(due))
     reported = means.select(ceil_time("ts", CYCLE_SECONDS).alias("cycle_at"), "app").where(due).distinct()
-    store_new(reported.join(windows, key, "left_anti"), f"{output}/skipped", key, due)
+    skipped = Log(spark, f"{output}/skipped", key, by_day("cycle_at"))
+    skipped.insert_new(reported.join(windows, key, "left_anti"), skipped.during(first, last))
 
-    parts = []
     if forecaster is None:
-        everything = means if start is None else materialize(cycles.stepped_means(samples, None, last))
-        _train_due_models(everything, output, shape, min_windows, last)
-        for version in reversed(latency_models.saved_models(spark, output).versions()):
-            may_know = F.unix_micros("cycle_at") >= version.cut_off
-            if not windows.where(may_know).isEmpty():
-                parts.append((windows.where(may_know), latency_models.load_version(spark, version)))
-            windows = windows.where(~may_know)
-    parts.append((windows, forecaster or forecast_naive))
+        clean = means.where(~F.col("status_gap") & any_present(USAGE)).select("app", "cluster_id", "ts", "latency")
+        if unlearned is None or unlearned <= last:
+            learned.add(merge_timeline(clean, ["app"]), unlearned, last)
+        if train:
+            train_due_models(output, shape, min_windows=min_windows)
+    parts = [(windows, forecaster)] if forecaster else _with_model_of_their_time(windows, output)
     steps = union_frames(latency_models.forecast_steps(rows, key, model, shape.pred_len) for rows, model in parts)
-    published = store_new(steps, f"{output}/forecasts", [*key, "step"], due)
-    latencies = _expected_latency(published.where(due), [*key, "model"], aggregate)
+    forecasts = Log(spark, f"{output}/forecasts", key, by_day("cycle_at"))
+    forecasts.insert_new(steps, forecasts.during(first, last))
+    latencies = _expected_latency(forecasts.read(forecasts.during(first, last)).where(due), [*key, "model"], aggregate)
     decisions = placement.decide_migrations(latencies, sites, services, thresholds)
-    return store_new(decisions.select(*key, *_VERDICT, "model"), f"{output}/decisions", key, due)
-
-
-def _train_due_models(
-    means: DataFrame, output: str, shape: WindowShape, min_windows: int, last: datetime | None
-) -> None:
-    """Train on all windows up to each cycle that has enough of them, and twice as many as the model before it."""
-    spark, clean = means.sparkSession, means.where(~F.col("status_gap") & any_present(USAGE))
-    timeline = merge_timeline(clean.select("app", "cluster_id", "ts", "latency"), ["app"])
-    shape = replace(shape, split=Split(train=1.0, test=0.0))
-    windows = latency_models.timeline_windows(timeline, Series.of(means, ["app"], ["ts"]), shape)
-    dated = windows.withColumn("cycle_at", ceil_time("end_ts", CYCLE_SECONDS))
-    complete = materialize(dated.where(_cycles_between(None, last)))
-    cut_offs = [version.cut_off for version in latency_models.saved_models(spark, output).versions()]
-    resume_at = max(cut_offs, default=-math.inf) + CYCLE_SECONDS * MICROS
-    key, count, learned = ["app", "origin_ts"], 0, 0
-    for cycle, added in sorted(complete.groupBy(F.unix_micros("cycle_at")).count().collect()):
-        count += added
-        if cycle < resume_at:
-            learned = count
-        elif count >= max(min_windows, 2 * learned):
-            # Trees draw their examples by position, so the layout must depend on these windows alone.
-            tasks = min(math.ceil(count / _WINDOWS_PER_TASK), shuffle_partitions(spark))
-            known = complete.where(F.unix_micros("cycle_at") <= cycle).repartition(tasks, *key)
-            latency_models.fit_and_save(materialize(known.sortWithinPartitions(*key)), output, shape)
-            learned = count
+    stored = store_new(decisions.select(*key, *_VERDICT, "model"), decided.path, key, "cycle_at", first)
+    finished.replace(local_frame(spark, [(max(last, reached or last),)], "cycle_at timestamp"))
+    return stored
+
+
+def _with_model_of_their_time(windows: DataFrame, output: str) -> list[tuple[DataFrame, Forecaster]]:
+    """Divide the windows by the newest saved model that their cycle may know, and load only those models."""
+    spark = windows.sparkSession
+    versions = latency_models.saved_models(spark, output).versions()
+    known = (F.when(F.unix_micros("cycle_at") >= version.cut_off, version.number) for version in versions)
+    newest = F.array_max(F.array(F.lit(0), *known))
+    numbers = {number for (number,) in windows.select(newest).distinct().collect()}
+    used = [version for version in versions if version.number in numbers]
+    models = zip(used, side_by_side(spark, partial(latency_models.load_version, spark), used), strict=True)
+    parts = [(windows.where(newest == version.number), model) for version, model in models]
+    return [*parts, (windows.where(newest == 0), forecast_naive)]
 
 
 def decide_pending_runs(
@@ -220,8 +266,8 @@ def decide_pending_runs(
     ``analysed`` only after their ``decisions`` are stored.
     """
     runs = runs if entries is None else run_history.with_entries(runs, entries)
-    analysed = Table(runs.sparkSession, f"{output}/analysed", ["run_id"])
-    stored = Table(runs.sparkSession, f"{output}/decisions", ["run_id", "slot"])
+    analysed = Log(runs.sparkSession, f"{output}/analysed", ["run_id"])
+    stored = Log(runs.sparkSession, f"{output}/decisions", ["run_id", "slot"])
     pending = materialize(analysed.unseen(run_history.pending_runs(runs.drop("run_tags"))))
 
     observed = run_history.has_param(run_history.WORST_CLUSTER)
@@ -230,9 +276,9 @@ def decide_pending_runs(
         "run_id", "slot", F.col("experiment").alias("app"), "cluster_id", latency
     )
     decisions = placement.decide_migrations(slots.where(F.col("latency").isNotNull()), sites, services, thresholds)
-    commit = stored.insert_new(decisions.select("run_id", "slot", "app", *_VERDICT))
+    added = stored.insert_new(decisions.select("run_id", "slot", "app", *_VERDICT))
     analysed.append(pending.select("run_id"))
-    return stored.read_commit(commit)
+    return added
 
 
 def recommend_hosts(

@@ -9,11 +9,13 @@ from siteseer.operators import placement
 from siteseer.operators import runs as run_history
 from siteseer.operators.forecasts import explode_forecast, future_timestamps, usable_forecasts
 from siteseer.operators.runs import indexed, metric_entry, param_entry, to_run_entries
-from siteseer.operators.series import dedup_ordered
+from siteseer.operators.series import dedup_ordered, join_null_safe
 from siteseer.schema import CYCLE_SECONDS, EXPORT
 from siteseer.session import materialize, materialize_columns
 from siteseer.sources import exports
-from siteseer.sources.store import Table, store
+from siteseer.sources.store import Table, by_hash, store
+
+_ENTRY_SHARDS = 16
 
 
 class NoInput(ValueError):
@@ -22,7 +24,16 @@ class NoInput(ValueError):
 
 def entries_table(spark: SparkSession, output: str) -> Table:
     """The stored metrics and params, one row per run and entry."""
-    return Table(spark, f"{output}/run_entries", run_history.ENTRY_KEY)
+    return Table(spark, f"{output}/run_entries", run_history.ENTRY_KEY, by_hash("run_id", _ENTRY_SHARDS))
+
+
+def _merge_into_runs(published: DataFrame, runs: DataFrame, output: str) -> DataFrame:
+    """Store ``published`` entries, and in the same write those of ``runs`` that are new. Returns all stored entries."""
+    entries, published = entries_table(runs.sparkSession, output), materialize(published)
+    carried = entries.unseen(run_history.existing_entries(runs))
+    carried = join_null_safe(carried, published.select(*entries.keys), entries.keys, "left_anti")
+    entries.upsert(published.unionByName(carried))
+    return entries.read()
 
 
 def _latency_entries(numbered: DataFrame, worst: DataFrame, *more: Column) -> DataFrame:
@@ -54,11 +65,8 @@ def publish_into_runs(
     latest = matched.dropna(subset="run_id").groupBy("run_id", "app").agg(F.max("run_at").alias("run_at"))
     means = placement.qos_by_cluster(telemetry, EXPORT).withColumnRenamed("avg_latency", "latency")
     numbered = placement.number_clusters(materialize_columns(means.join(latest, list(EXPORT))), ["run_id"])
-
-    entries = entries_table(runs.sparkSession, output)
-    entries.insert_new(run_history.existing_entries(runs))
-    entries.upsert(_latency_entries(numbered, placement.worst_cluster(numbered, latest.select("run_id"))))
-    return entries.read()
+    worst = placement.worst_cluster(numbered, latest.select("run_id"))
+    return _merge_into_runs(_latency_entries(numbered, worst), runs, output)
 
 
 def publish_observed_latency(
@@ -73,14 +81,15 @@ def publish_observed_latency(
     ``files`` is a folder or a table of files, and the run is called ``<team>/<file_path>``. If the newest file is
     unusable nothing is published for the application, because an older one would no longer say where it runs.
     """
-    newest = exports.as_files(files, app, choose=exports.latest_files)
-    readable = materialize(newest.where(exports.skip_reason(["cluster"], separator).isNull()))
+    is_usable = exports.skip_reason(["cluster"], separator).isNull()
+    newest = exports.as_files(files, app, choose=exports.latest_files, wanted=is_usable)
+    readable = materialize(newest.where(is_usable))
     lines = exports.read_latencies(readable, separator)
 
     export = ["app", "file_path", "modified_at"]
     means = materialize(placement.qos_by_cluster(lines, export).withColumnRenamed("avg_latency", "latency"))
     numbered = placement.number_clusters(means, export)
-    worst = materialize(placement.worst_cluster(numbered, readable.select(*export)))
+    worst = materialize(placement.worst_cluster(numbered, readable.select(*export).distinct()))
 
     run_id = F.concat(F.lit(f"{team}/"), "file_path")
     origin = param_entry("experiment", F.col("app")), param_entry("start_time", F.unix_millis("modified_at"))
@@ -106,11 +115,8 @@ def publish_forecast_latency(forecast_log: DataFrame, runs: DataFrame, output: s
         param_entry(indexed("cluster"), F.col("cluster_id")),
     )
     complete = param_entry(run_history.LAST_STAGE, F.lit(run_history.UPLOAD_STAGE))
-
-    entries = entries_table(runs.sparkSession, output)
-    entries.insert_new(run_history.existing_entries(runs))
-    entries.upsert(values.unionByName(to_run_entries(numbered.where(F.col("cluster_no") == 0), complete)))
-    return entries.read()
+    marks = to_run_entries(numbered.where(F.col("cluster_no") == 0), complete)
+    return _merge_into_runs(values.unionByName(marks), runs, output)
 
 
 def publish_node_scores(runs: DataFrame, output: str, experiment: str = run_history.PREDICTOR) -> DataFrame:

@@ -10,30 +10,47 @@ from siteseer.jobs.cluster_models import CLUSTER, DEFAULT_TRAINER, QOS_SAMPLES,
 from siteseer.models.per_key import Trainer
 from siteseer.schema import FPS, LATENCY
 from siteseer.session import local_frame
-from siteseer.sources.registry import registry_table, resolve_models
-from siteseer.sources.store import Table
+from siteseer.sources.registry import register, registry_table, resolve_models
+from siteseer.sources.store import Log, Table
 
+_LEARNED_UNTIL = "learned_until"
 _SUMMARY = "cluster_id string, archived_rows long, buckets long, version_no int, train_loss double, val_loss double"
 
 
 def run_training_cycle(
-    files: DataFrame | str, output: str, settings: SampleSettings = QOS_SAMPLES, trainer: Trainer = DEFAULT_TRAINER
+    files: DataFrame | str,
+    output: str,
+    settings: SampleSettings = QOS_SAMPLES,
+    trainer: Trainer = DEFAULT_TRAINER,
+    quiet_seconds: int = 0,
 ) -> DataFrame:
     """Load new exports, score and archive them, resample the archive, and train and register every cluster's model.
 
-    Each step keeps its usual tables under ``output``. Returns a row per cluster with its newest version, null if it
-    is too short to train. If the archive takes nothing, the reason goes to ``refusals`` and nothing is trained.
+    Each step keeps its usual tables under ``output``, and if the archive takes nothing the reason goes to ``refusals``.
+    Models record how far the archive reached and are trained whenever it reaches further, so a run that stopped after
+    consuming its exports is finished by the next. Returns a row per cluster with its newest version, null if it is too
+    short to train, or no rows if there was nothing new to learn from.
     """
-    telemetry = ingest.load_telemetry(files, output)
+    telemetry = ingest.load_telemetry(files, output, quiet_seconds=quiet_seconds)
     spark = telemetry.sparkSession
+    archived, registry = archive.archive_table(spark, output), registry_table(spark, output)
     try:
-        archived = archive.score_and_archive(telemetry, output)
+        archive.score_and_archive(telemetry, output)
     except archive.BatchRefused as refusal:
-        Table(spark, f"{output}/refusals").append(local_frame(spark, [(None, str(refusal))], archive.REFUSALS))
+        Log(spark, f"{output}/refusals").append(local_frame(spark, [(None, str(refusal))], archive.REFUSALS))
+    reach = archive.newest_micros(archived)
+    if reach is None or _has_learned(registry, reach):
         return local_frame(spark, [], _SUMMARY)
-    history = archived.withColumnsRenamed({"latency": LATENCY, "fps": FPS}).withColumn("batch_no", F.lit(0))
+    history = archived.read().withColumnsRenamed({"latency": LATENCY, "fps": FPS}).withColumn("batch_no", F.lit(0))
     model_input = archive.export_model_input(history, output, features=settings.measures)
-    cluster_models.train_cluster_models(model_input.withColumn("batch_no", F.lit(0)), output, settings, trainer)
-    newest = resolve_models(registry_table(spark, output).read(), CLUSTER, stage=None)
+    models, _ = cluster_models.fit_cluster_models(model_input.withColumn("batch_no", F.lit(0)), settings, trainer)
+    register(registry, models.withColumn(_LEARNED_UNTIL, F.timestamp_micros(F.lit(reach))), CLUSTER)
+    newest = resolve_models(registry.read(), CLUSTER, stage=None)
     sizes = model_input.groupBy(CLUSTER).agg(F.sum("source_rows").alias("archived_rows"), F.count("*").alias("buckets"))
     return sizes.join(newest.select(CLUSTER, "version_no", "train_loss", "val_loss"), CLUSTER, "left")
+
+
+def _has_learned(registry: Table, micros: int) -> bool:
+    if not registry.exists() or _LEARNED_UNTIL not in (models := registry.read()).columns:
+        return False
+    return not models.where(F.unix_micros(_LEARNED_UNTIL) >= micros).isEmpty()

@@ -6,29 +6,63 @@ summarised per cluster and cycle, and the lookback slides over those summaries.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteseer.functions.clock import DAY, MICROS, ceil_time, floor_multiple, grid_micros, seconds_between
+from siteseer.functions.clock import DAY, MICROS, ceil_time, floor_multiple, grid_micros, seconds_between, time_of
 from siteseer.functions.numbers import any_of
 from siteseer.operators.cleaning import split_row_kinds
 from siteseer.operators.collection import DEFAULT_SELECTIONS, collect_telemetry
+from siteseer.operators.metrics import STALE_SECONDS, select_metrics
 from siteseer.operators.preparation import DEFAULT_GATES, Gates
 from siteseer.operators.sampling import latest_window
-from siteseer.operators.timeline import merge_timeline
+from siteseer.operators.timeline import mean_latency, merge_timeline
 from siteseer.schema import AVG_FPS, AVG_LATENCY, CYCLE_SECONDS, LATENCY, USAGE
 from siteseer.session import materialize
 
+CYCLE = timedelta(seconds=CYCLE_SECONDS)
+LOOKBACK = timedelta(seconds=DAY)
+
 _AVERAGED = (AVG_FPS, AVG_LATENCY, LATENCY)
+_STREAM_LABELS = ("app", "pipeline_id")
+
+
+def cycles_between(first: datetime | None, last: datetime | None) -> Column:
+    since = F.lit(True) if first is None else F.col("cycle_at") >= first
+    return since if last is None else since & (F.col("cycle_at") <= last)
+
+
+def last_closed_cycle(
+    samples: DataFrame, first: datetime | None, last: datetime | None, final: bool
+) -> datetime | None:
+    """The last cycle in ``[first, last]`` whose time the samples have reached, if any.
+
+    If they are ``final`` no cycle waits, and the range ends by default where they have all gone stale.
+    """
+    if last is None or (not final and select_metrics(samples, start=last).isEmpty()):
+        beyond = timedelta(seconds=STALE_SECONDS + CYCLE_SECONDS if final else 0)
+        newest = time_of(select_metrics(samples, start=first and first - beyond), F.max("ts"))
+        if newest is None:
+            return None
+        last = newest + beyond
+    cycle = datetime.fromtimestamp(last.timestamp() // CYCLE_SECONDS * CYCLE_SECONDS, UTC)
+    return cycle if first is None or first.astimezone(UTC) <= cycle else None
+
+
+def latency_timeline(samples: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """Per application and grid time, the mean ``latency`` of its running streams on the greatest cluster with any."""
+    selections = [selection for selection in DEFAULT_SELECTIONS if selection.column == LATENCY]
+    streams = collect_telemetry(samples, selections, start=start, end=end, stream_labels=_STREAM_LABELS)
+    known = streams.dropna(subset=["app", "cluster_id"]).withColumnRenamed(LATENCY, "latency")
+    return merge_timeline(mean_latency(known), ["app"])
 
 
 def stepped_means(samples: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """Per application, cluster and grid time: mean ``latency``, whether a status is missing, and the usage."""
     selections = [selection for selection in DEFAULT_SELECTIONS if selection.column in (*_AVERAGED, *USAGE)]
-    labels = ("app", "pipeline_id")
-    wide = materialize(collect_telemetry(samples, selections, start=start, end=end, stream_labels=labels))
+    wide = materialize(collect_telemetry(samples, selections, start=start, end=end, stream_labels=_STREAM_LABELS))
     streams, usage = split_row_kinds(wide)
     means = (
         streams.na.drop(subset=["app", "cluster_id"])

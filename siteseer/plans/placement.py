@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteseer.functions.clock import DAY, EPOCH, floor_time, time_of
 from siteseer.functions.quality import sla_breach
-from siteseer.jobs import cluster_models, planning
+from siteseer.jobs import cluster_models, latency_selection, planning
 from siteseer.operators import placement
 from siteseer.schema import EXPORT
 from siteseer.session import materialize, scratch_folder
@@ -32,6 +33,15 @@ def proactive_migration_plan(spark: SparkSession, folder: str) -> DataFrame:
     return planning.plan_from_forecasts(*_with_sites(spark, folder, "telemetry"), output, aggregate="max")
 
 
+def selected_model_migration_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The migrations of the last day's exports, by the latency model that validated best on the days before."""
+    (telemetry, sites, services), output = _with_sites(spark, folder, "telemetry"), scratch_folder(spark, "deployed")
+    registry, last_day = f"{output}/registry", time_of(telemetry, floor_time(F.max("run_at"), DAY)) or EPOCH
+    latency_selection.select_latency_model(telemetry.where(F.col("run_at") < last_day), registry)
+    decisions = planning.plan_with_selected_model(telemetry, sites, services, registry, output, since=last_day)
+    return decisions.drop("version_no")
+
+
 def reactive_cycle_from_samples(spark: SparkSession, folder: str) -> DataFrame:
     """The decisions of every five-minute cycle, from the latency observed in raw samples."""
     output = scratch_folder(spark, "reactive-cycles")

@@ -1,7 +1,8 @@
 """Metric exports: separated text files whose headers, line ends and cells cannot be trusted.
 
 Spark's CSV reader binds one schema to all files by position and forgets line numbers, so exports are handled as a
-table of files ``(file_path, app, modified_at, file_text)`` and split into lines and fields with expressions.
+table of files ``(file_path, app, modified_at, file_text)`` and split into lines and fields with expressions. Read
+from a folder, such a table also has ``size_bytes`` and ``problem``, and a large file has a row per piece.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteseer.functions.clock import add_seconds
 from siteseer.functions.numbers import all_of
 from siteseer.functions.parsing import CLOCK_TIME, EPOCH_SECONDS, NUMBER, non_empty, parse_decimal, parse_time, whole
-from siteseer.operators.cleaning import cast_to_schema, coerce_columns
+from siteseer.operators.cleaning import coerce_columns
 from siteseer.schema import DEFAULT_SPEC, LATENCY, TelemetrySpec
 from siteseer.session import materialize_columns
 from siteseer.sources import landing
@@ -48,39 +50,43 @@ def layouts(spec: TelemetrySpec = DEFAULT_SPEC) -> dict[str, list[str]]:
 
 
 def list_folder(spark: SparkSession, folder: str, app: str | None = None) -> DataFrame:
-    """The names and times of all ``.csv`` files under ``folder``. ``app`` is by default the top subfolder."""
+    """The names, times and sizes of all ``.csv`` files under ``folder``. ``app`` is by default the top subfolder."""
     owner = F.substring_index("file_path", "/", 1) if app is None else F.lit(app)
-    return csv_files(landing.list_files(spark, folder)).select("file_path", owner.alias("app"), "modified_at")
+    listing = csv_files(landing.list_files(spark, folder))
+    return listing.select("file_path", owner.alias("app"), "modified_at", "size_bytes")
+
+
+def quiet_files(files: DataFrame, seconds: int) -> DataFrame:
+    """The files that nobody has written to for ``seconds``."""
+    return files.where(F.col("modified_at") <= add_seconds(F.current_timestamp(), -seconds)) if seconds else files
 
 
 def scan_folder(spark: SparkSession, folder: str, app: str | None = None) -> DataFrame:
-    """The files of :func:`list_folder` with their texts. A file must be smaller than 2 GB."""
+    """The files of :func:`list_folder` with their texts."""
     return landing.with_texts(list_folder(spark, folder, app), folder)
 
 
 def as_files(
-    source: DataFrame | str, app: str | None = None, choose: Callable[[DataFrame], DataFrame] = lambda files: files
+    source: DataFrame | str,
+    app: str | None = None,
+    choose: Callable[[DataFrame], DataFrame] = lambda files: files,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """A table of files, given one or the folder that holds them. ``app`` selects from a table and names a folder.
 
-    ``choose`` picks files by name and time. Of a folder only those are opened, and only once.
+    ``choose`` picks files by name, time and size. Of a folder only those are opened, and only the ones whose first
+    line is ``wanted`` are read beyond it.
     """
     if isinstance(source, str):
         chosen = choose(materialize_columns(list_folder(SparkSession.active(), source, app)))
-        return materialize_columns(landing.with_texts(chosen, source))
-    return choose(source if app is None else source.where(F.col("app") == app))
-
+        return landing.with_texts(chosen, source, wanted)
+    return choose(_as_if_from_folder(source if app is None else source.where(F.col("app") == app)))
 
-def scan_csv(
-    spark: SparkSession, folder: str, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR
-) -> DataFrame:
-    """Well-formed CSV files that share one header, in the declared types. A differing header or bad value is an error.
 
-    Unlike :func:`scan_folder` this splits files between tasks, so it suits dumps of any size.
-    """
-    options = {"header": "true", "sep": separator, "enforceSchema": "false", "mode": "FAILFAST"}
-    text = spark.read.options(**_ALL_CSV_FILES, **options).csv(landing.existing(spark, folder))
-    return cast_to_schema(text.withColumnsRenamed(TABLE_NAMES), spec)
+def _as_if_from_folder(files: DataFrame) -> DataFrame:
+    usual = {"size_bytes": (None, "long"), "problem": (None, "string"), "lines_before": (0, "long")}
+    lacking = {name: F.lit(value).cast(kind) for name, (value, kind) in usual.items() if name not in files.columns}
+    return files.withColumns(lacking)
 
 
 def stream_folder(
@@ -120,7 +126,7 @@ def latest_files(files: DataFrame) -> DataFrame:
     return files.join(newest.select("_newest.file_path"), "file_path", "left_semi")
 
 
-def _first_line() -> Column:
+def first_line() -> Column:
     line = F.substring_index("file_text", "\n", 1)
     return F.when(F.contains("file_text", F.lit("\n")), F.regexp_replace(line, r"\r\z", "")).otherwise(line)
 
@@ -129,10 +135,15 @@ def _lines() -> Column:
     return F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")
 
 
-def _fields(line: Column | str, separator: str) -> Column:
+def split_fields(line: Column | str, separator: str) -> Column:
     return F.split(line, re.escape(separator))
 
 
+def data_lines(files: DataFrame) -> DataFrame:
+    """A row for each ``line`` after the header."""
+    return files.select("*", F.posexplode(_lines()).alias("_index", "line")).where("_index > 0").drop("file_text")
+
+
 def _parse_in_one_pass(
     files: DataFrame, usable: Column, columns: Sequence[Column], separator: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -141,25 +152,26 @@ def _parse_in_one_pass(
     ``columns`` may refer to the ``line``, its ``_fields`` and the columns of its file. The pass stores a row per file
     and per line. It leaves the lines of a large file unparsed, and they are then dealt out over the cluster.
     """
-    others = [name for name in files.columns if name != "file_text"]
+    files = _as_if_from_folder(files)
+    others = [name for name in files.columns if name not in ("file_text", "lines_before")]
     is_header = F.col("line_no") == 1
     at_least_a_header = F.when(usable, _lines()).otherwise(F.lit([""]))
     lines = (
         files.withColumn("_large", F.octet_length("file_text") > LARGE_FILE_BYTES)
-        .select(*others, "_large", F.posexplode(at_least_a_header).alias("_index", "line"))
-        .withColumn("line_no", F.col("_index").cast("long") + 1)
-        .where(is_header | (F.col("line") != ""))
+        .select(*others, "lines_before", "_large", F.posexplode(at_least_a_header).alias("_index", "line"))
+        .withColumn("line_no", F.col("lines_before") + F.col("_index") + 1)
+        .where(is_header | ((F.col("_index") > 0) & (F.col("line") != "")))
         .withColumn("_file", F.when(is_header, F.struct(*others)))
         .withColumn("_waiting", F.when(F.col("_large") & ~is_header, F.struct(*others, "line_no", "line")))
         .withColumn("line", F.when(~F.col("_large") & ~is_header, F.col("line")))
     )
     wanted = ["file_path", "line_no", *columns]
-    stored = materialize_columns(_split_once(lines, separator).select(*wanted, "_file", "_waiting"))
+    stored = materialize_columns(split_once(lines, separator).select(*wanted, "_file", "_waiting"))
     is_waiting = F.col("_waiting.line_no").isNotNull()
     parsed = stored.where(~is_header & ~is_waiting).drop("_file", "_waiting")
     waiting = stored.where(is_waiting).select("_waiting.*")
     if not waiting.isEmpty():
-        dealt = _split_once(waiting.repartition("file_path", "line_no"), separator)
+        dealt = split_once(waiting.repartition("file_path", "line_no"), separator)
         parsed = parsed.unionByName(materialize_columns(dealt.select(*wanted)))
     return parsed, stored.where(is_header).select("_file.*")
 
@@ -169,23 +181,29 @@ def header_verdict(spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATO
     headers = {separator.join(names): name for name, names in layouts(spec).items()}
     known = F.map_from_arrays(F.lit(list(headers)), F.lit(list(headers.values())))
     text = F.col("file_text")
-    layout = F.coalesce(known[F.trim(_first_line())], F.lit("other"))
+    layout = F.coalesce(known[F.trim(first_line())], F.lit("other"))
     return F.when(text.isNull(), "unreadable").when(text == "", "empty").otherwise(layout)
 
 
+def is_accepted(spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR) -> Column:
+    return header_verdict(spec, separator).isin(*ACCEPTED_LAYOUTS)
+
+
 def validate_headers(files: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR) -> DataFrame:
     """One row per export: its ``verdict``, whether it can be loaded, and how many data lines it has."""
-    return _with_verdicts(files, spec, separator).drop("file_text")
+    filled = F.array_size(F.array_remove(_lines(), "")) - (first_line() != "").cast("int")
+    counted = _with_verdicts(files, spec, separator).withColumn("data_lines", F.coalesce(filled, F.lit(0)).cast("long"))
+    described = ["file_path", "verdict", "accepted"]
+    if "lines_before" in files.columns:
+        return counted.groupBy(*described).agg(F.sum("data_lines").alias("data_lines"))
+    return counted.select(*described, "data_lines")
 
 
 def _with_verdicts(files: DataFrame, spec: TelemetrySpec, separator: str) -> DataFrame:
-    data_lines = F.array_size(F.array_remove(_lines(), "")) - (_first_line() != "").cast("int")
-    return (
-        csv_files(files)
-        .select("file_path", "file_text", header_verdict(spec, separator).alias("verdict"))
-        .withColumn("accepted", F.col("verdict").isin(*ACCEPTED_LAYOUTS))
-        .withColumn("data_lines", F.coalesce(data_lines, F.lit(0)).cast("long"))
-    )
+    """The verdict on a file that could not be read is its problem."""
+    verdict = F.coalesce("problem", header_verdict(spec, separator))
+    judged = csv_files(_as_if_from_folder(files)).withColumn("verdict", verdict)
+    return judged.withColumn("accepted", F.col("verdict").isin(*ACCEPTED_LAYOUTS))
 
 
 def scan_strict(files: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR) -> StrictScan:
@@ -225,9 +243,9 @@ def scan_strict(files: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, separator:
     )
 
 
-def _split_once(lines: DataFrame, separator: str) -> DataFrame:
+def split_once(lines: DataFrame, separator: str) -> DataFrame:
     # As a plain column the split would be copied into every filter that reads a field; a generator's output is not.
-    return lines.withColumn("_fields", F.explode(F.array(_fields("line", separator))))
+    return lines.withColumn("_fields", F.explode(F.array(split_fields("line", separator))))
 
 
 def skip_reason(required: Sequence[str], separator: str = SEPARATOR) -> Column:
@@ -239,13 +257,13 @@ def skip_reason(required: Sequence[str], separator: str = SEPARATOR) -> Column:
 
 
 def has_column(name: str, separator: str = SEPARATOR) -> Column:
-    return F.array_contains(_fields(_first_line(), separator), name)
+    return F.array_contains(split_fields(first_line(), separator), name)
 
 
 def _locate(files: DataFrame, names: Sequence[str], separator: str) -> tuple[DataFrame, list[Column]]:
     """The files with the positions ``_at`` which their headers put the named columns, and those cells of a line."""
     positions = F.transform(F.lit(list(names)), lambda name: F.array_position("_header", name).cast("int") - 1)
-    located = files.withColumn("_header", F.explode(F.array(_fields(_first_line(), separator))))
+    located = files.withColumn("_header", F.explode(F.array(split_fields(first_line(), separator))))
     cells = [
         non_empty(F.get("_fields", F.col("_at")[i])).alias(TABLE_NAMES.get(name, name)) for i, name in enumerate(names)
     ]
@@ -259,7 +277,7 @@ def read_by_name(files: DataFrame, names: Sequence[str], separator: str = SEPARA
 
 
 def _descriptions(files: DataFrame) -> list[Column]:
-    return [F.col(name) for name in files.columns if name not in ("file_path", "file_text")]
+    return [F.col(name) for name in files.columns if name not in ("file_path", "file_text", "lines_before")]
 
 
 def read_latencies(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
@@ -274,15 +292,14 @@ def read_full_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """The text of the named columns on the complete lines of files with the full header, where empty is null.
 
-    The other files are returned too, with their ``verdict``.
+    All files are returned too, without their texts and with their ``verdict``.
     """
     header = layouts(spec)["full"]
     cells = [non_empty(F.get("_fields", header.index(name))).alias(TABLE_NAMES.get(name, name)) for name in names]
     columns = [*_descriptions(files), *cells, (F.size("_fields") == len(header)).alias("_complete")]
-    judged = csv_files(files).withColumn("verdict", header_verdict(spec, separator))
-    is_full = F.col("verdict") == "full"
-    lines, listed = _parse_in_one_pass(judged, is_full, columns, separator)
-    return lines.where("_complete").drop("_complete"), listed.where(~is_full).select("file_path", "verdict")
+    judged = _with_verdicts(files, spec, separator).drop("accepted")
+    lines, listed = _parse_in_one_pass(judged, F.col("verdict") == "full", columns, separator)
+    return lines.where("_complete").drop("_complete"), listed
 
 
 def scan_tolerant(
@@ -292,7 +309,8 @@ def scan_tolerant(
     required: Sequence[str] = ("timestamp",),
 ) -> tuple[DataFrame, DataFrame]:
     """Load exports of any layout in one pass, with null for what does not parse. Returns rows and skipped files."""
-    judged = csv_files(files).select("file_path", "file_text", skip_reason(required, separator).alias("reason"))
+    reason = F.coalesce("problem", skip_reason(required, separator)).alias("reason")
+    judged = csv_files(_as_if_from_folder(files)).select("file_path", "file_text", "lines_before", reason)
     located, columns = _locate(judged, layouts(spec)["full"], separator)
     cells, listed = _parse_in_one_pass(located, F.col("reason").isNull(), columns, separator)
     rows = coerce_columns(cells, numeric=[*spec.status_numbers, *spec.usage], timestamps=["ts", *spec.status_times])

@@ -46,3 +46,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that must be free."""
+    (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"{source} cannot be moved to {target}.")

@@ -1,26 +1,38 @@
 """A landing folder, listed and read by tasks.
 
 Spark's own file listing leaves out files that are empty or whose names start with ``_`` or ``.``. Whoever delivers an
-export must hear of every file, so these folders are walked with Arrow's file systems instead.
+export must hear of every file, so these folders are walked with Arrow's file systems instead. A file that cannot be
+read never fails a job: it gets a ``problem``, and the others go on.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siteseer.session import local_frame, shuffle_partitions
+from siteseer.session import local_frame, materialize_columns, shuffle_partitions
 from siteseer.sources import files
+from siteseer.sources.staging import WORK_FOLDER
 
 UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
+VANISHED = "vanished"
+STILL_CHANGING = "still being written"
 
-_ENTRIES = "file_path string, is_folder boolean, modified_micros long"
+# Bodies are read in pieces of about this size. A file whose first line is longer than the other limit is no export.
+PIECE_BYTES = 3 * 1024 * 1024
+_MAX_HEADER_BYTES = 1024 * 1024
+
+_ENTRIES = "file_path string, is_folder boolean, modified_micros long, size_bytes long"
 _LEVELS_DEALT_OUT = 2
+_ENTRIES_AT_ONCE = 10_000
+_HEADERS_AT_ONCE = 64
 
 
 def file_system(location: str) -> tuple[fs.FileSystem, str]:
@@ -31,12 +43,23 @@ def file_system(location: str) -> tuple[fs.FileSystem, str]:
 def existing(spark: SparkSession, folder: str) -> str:
     """The qualified path of a folder. A missing one is an error."""
     if not files.exists(spark, folder):
-        raise FileNotFoundError(f"The export folder {folder} does not exist.")
+        raise FileNotFoundError(f"The folder {folder} does not exist.")
     return files.qualified(spark, folder).rstrip("/")
 
 
+def _state(info: fs.FileInfo) -> tuple[int, int | None]:
+    return (info.mtime_ns or 0) // 1000, info.size
+
+
+def problem_of(error: OSError) -> str:
+    return VANISHED if isinstance(error, FileNotFoundError) else f"cannot be read: {error}"
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, relative to the folder, and ``modified_at`` of all files. Subfolders are walked in parallel."""
+    """``file_path``, relative to the folder, ``modified_at`` and ``size_bytes`` of all files but this library's drafts.
+
+    Subfolders are walked in parallel.
+    """
     location = existing(spark, folder)
 
     def expand(batches: Iterable[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
@@ -44,33 +67,126 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False))
             for path in batch["file_path"].filter(batch["is_folder"]).to_pylist():
-                if found := system.get_file_info(fs.FileSelector(f"{root}/{path}".rstrip("/"), recursive=recursive)):
-                    rows = [(f.path[len(root) + 1 :], not f.is_file, (f.mtime_ns or 0) // 1000) for f in found]
+                selector = fs.FileSelector(f"{root}/{path}".rstrip("/"), allow_not_found=True, recursive=recursive)
+                found = ((f.path[len(root) + 1 :], not f.is_file, *_state(f)) for f in system.get_file_info(selector))
+                delivered = (entry for entry in found if WORK_FOLDER not in entry[0].split("/"))
+                while rows := list(islice(delivered, _ENTRIES_AT_ONCE)):
                     yield pa.record_batch(list(map(list, zip(*rows))), schema=batch.schema)
 
-    entries = local_frame(spark, [("", True, 0)], _ENTRIES)
+    entries = local_frame(spark, [("", True, 0, None)], _ENTRIES)
     for _ in range(_LEVELS_DEALT_OUT):
         entries = entries.mapInArrow(lambda batches: expand(batches, recursive=False), _ENTRIES)
         entries = entries.repartition(shuffle_partitions(spark), "file_path")
     entries = entries.mapInArrow(lambda batches: expand(batches, recursive=True), _ENTRIES).where(~F.col("is_folder"))
-    return entries.select("file_path", F.timestamp_micros("modified_micros").alias("modified_at"))
+    return entries.select("file_path", F.timestamp_micros("modified_micros").alias("modified_at"), "size_bytes")
+
 
+def _filled(rows: pa.RecordBatch, **columns: Iterable) -> pa.RecordBatch:
+    """The rows with new values in some of their columns."""
+    arrays = [pa.array(columns[f.name], f.type) if f.name in columns else rows[f.name] for f in rows.schema]
+    return pa.record_batch(arrays, rows.schema.names)
 
-def with_texts(listing: DataFrame, folder: str) -> DataFrame:
-    """Add the ``file_text`` of the listed files, holding one file at a time.
 
-    Bytes that are not UTF-8 become U+FFFD. If the first line has any, the file is no text at all and gives null.
+def with_headers(listing: DataFrame, folder: str) -> DataFrame:
+    """Add the first line of each listed file as ``file_text``, with the ``body_start`` after it and any ``problem``.
+
+    The text is null if there is a problem, or if that line is not UTF-8 or endless, for then the file is no text.
     """
     location = existing(listing.sparkSession, folder)
 
+    def first_line(system: fs.FileSystem, path: str) -> tuple[str | None, int, str | None]:
+        try:
+            with io.BufferedReader(system.open_input_file(path)) as stream:
+                line = stream.readline(_MAX_HEADER_BYTES)
+        except OSError as error:
+            return None, 0, problem_of(error)
+        text = line.decode(errors="replace")
+        return None if UNDECODABLE in text or len(line) == _MAX_HEADER_BYTES else text, len(line), None
+
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = file_system(location)
         for batch in batches:
-            for row, path in enumerate(batch["file_path"].to_pylist()):
-                with system.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                    text = stream.read().decode(errors="replace")
-                readable = None if UNDECODABLE in text.partition("\n")[0] else text
-                yield batch.slice(row, 1).append_column("file_text", pa.array([readable], pa.string()))
+            for start in range(0, len(batch), _HEADERS_AT_ONCE):
+                rows = batch.slice(start, _HEADERS_AT_ONCE)
+                texts, starts, problems = zip(*(first_line(system, f"{root}/{path}") for path in rows["file_path"]))
+                yield _filled(rows, file_text=texts, body_start=starts, problem=problems)
 
+    kinds = {"file_text": "string", "body_start": "long", "problem": "string"}
     spread = listing.repartition(shuffle_partitions(listing.sparkSession), "file_path")
-    return spread.mapInArrow(read, listing.withColumn("file_text", F.lit(None).cast("string")).schema)
+    blank = spread.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
+    return blank.mapInArrow(read, blank.schema)
+
+
+def with_bodies(headed: DataFrame, folder: str, wanted: Column | None = None) -> DataFrame:
+    """Extend the texts of :func:`with_headers` by their bodies, and store them. Files not ``wanted`` stay closed.
+
+    A large file is read by many tasks and has a row per piece: its header and then whole lines, with the number of
+    body lines before them in ``lines_before``. Bytes that are not UTF-8 become U+FFFD. A file counts as complete if its
+    size and time are still those of the listing after it was read. Any problem leaves one row with a null text.
+    """
+    location, piece_bytes = existing(headed.sparkSession, folder), PIECE_BYTES
+
+    def body(system: fs.FileSystem, path: str, start: int, listed: tuple[int, int]) -> tuple[bytes, str | None]:
+        try:
+            with io.BufferedReader(system.open_input_file(path)) as stream:
+                lines = _lines_beginning_in(stream, start, min(start + piece_bytes, listed[1]))
+            return lines, None if _state(system.get_file_info(path)) == listed else STILL_CHANGING
+        except OSError as error:
+            return b"", problem_of(error)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = file_system(location)
+        names = ["file_path", "file_text", "problem", "_start", "_micros", "size_bytes"]
+        for batch in batches:
+            for row, values in enumerate(zip(*(batch[name].to_pylist() for name in names))):
+                (path, text, problem, start, *listed), lines = values, b""
+                if start is not None:
+                    lines, problem = body(system, f"{root}/{path}", start, tuple(listed))
+                    text = None if problem else text + lines.decode(errors="replace")
+                count = lines.count(b"\n", 0, -1) + bool(lines)
+                yield _filled(batch.slice(row, 1), file_text=[text], problem=[problem], _lines=[count])
+
+    last = F.greatest("body_start", F.col("size_bytes") - 1)
+    is_read = (F.col("file_text") != "") & (F.lit(True) if wanted is None else wanted)
+    starts = F.when(is_read, F.sequence("body_start", last, F.lit(piece_bytes)))
+    planned = (
+        headed.withColumn("_start", F.explode_outer(starts))
+        .withColumns({"_micros": F.unix_micros("modified_at"), "_lines": F.lit(0).cast("long")})
+        .repartition(shuffle_partitions(headed.sparkSession), "file_path", "_start")
+    )
+    pieces = materialize_columns(planned.mapInArrow(read, planned.schema))
+    is_large = F.col("size_bytes") > piece_bytes
+    texts = pieces.where(~is_large).withColumn("lines_before", F.lit(0).cast("long"))
+    if not pieces.where(is_large).isEmpty():
+        texts = texts.unionByName(_number_pieces(pieces.where(is_large)))
+    return texts.drop("body_start", "_start", "_micros", "_lines")
+
+
+def _lines_beginning_in(stream: io.BufferedReader, start: int, end: int) -> bytes:
+    stream.seek(start - 1)
+    stream.readline()
+    lines = stream.read(max(end - stream.tell(), 0))
+    return lines + stream.readline() if lines and not lines.endswith(b"\n") else lines
+
+
+def _number_pieces(pieces: DataFrame) -> DataFrame:
+    """Count the lines before each piece, and let a problem in any piece fail its whole file. No text is sorted."""
+    in_order = Window.partitionBy("file_path").orderBy("_start")
+    summaries = pieces.select(
+        "file_path",
+        F.coalesce("_start", "body_start").alias("_start"),
+        (F.sum("_lines").over(in_order) - F.col("_lines")).alias("lines_before"),
+        F.max("problem").over(Window.partitionBy("file_path")).alias("problem"),
+    )
+    placed = pieces.withColumn("_start", F.coalesce("_start", "body_start")).drop("problem")
+    is_intact = F.col("problem").isNull()
+    return (
+        placed.join(materialize_columns(summaries), ["file_path", "_start"])
+        .where(is_intact | (F.col("_start") == F.col("body_start")))
+        .withColumn("file_text", F.when(is_intact, F.col("file_text")))
+    )
+
+
+def with_texts(listing: DataFrame, folder: str, wanted: Column | None = None) -> DataFrame:
+    """The listed files as :func:`with_bodies` gives them. ``wanted`` sees the first line as ``file_text``."""
+    return with_bodies(with_headers(listing, folder), folder, wanted)

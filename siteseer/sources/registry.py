@@ -14,7 +14,7 @@ from siteseer.functions.numbers import is_finite_array
 from siteseer.operators.series import top_rows
 from siteseer.session import local_frame
 from siteseer.sources import files
-from siteseer.sources.store import Table
+from siteseer.sources.store import Buckets, Table
 
 PRODUCTION = "Production"
 STAGING = "Staging"
@@ -26,8 +26,8 @@ SHARED_COLUMNS = "model_name string, weights array<double>, settings string"
 
 
 def registry_table(spark: SparkSession, output: str) -> Table:
-    """The registry that training jobs keep under their output folder."""
-    return Table(spark, f"{output}/models", keys=["model_id"])
+    """The registry that training jobs keep under their output folder. A write touches only its version numbers."""
+    return Table(spark, f"{output}/models", ["model_id"], Buckets("version", F.col("version_no").cast("string")))
 
 
 def _eligible(models: DataFrame, version: int | None, stage: str | None) -> DataFrame:
@@ -91,11 +91,7 @@ def next_versions(known: DataFrame | None, models: DataFrame, key: str, stage: s
 
 def register(registry: Table, models: DataFrame, key: str) -> DataFrame:
     """Store each row of ``models`` as the next version of its ``key``, and return the stored rows."""
-    if not registry.exists():
-        return registry.read_commit(registry.append(next_versions(None, models, key)))
-    known = registry.read()
-    rows = next_versions(known, models, key).unionByName(known.limit(0), allowMissingColumns=True)
-    return registry.read_commit(registry.append(rows))
+    return registry.upsert(next_versions(registry.read() if registry.exists() else None, models, key))
 
 
 def register_shared(registry: Table, name: str, weights: Sequence[float], settings: Mapping[str, object]) -> DataFrame:

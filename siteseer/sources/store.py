@@ -1,29 +1,30 @@
-"""Output tables that a stopped job can never leave half-written.
+"""Job outputs: plain Parquet or CSV folders that hold the current result and nothing else.
 
-Every write is an ordinary Spark write into a new ``commit=<n>`` folder, followed by a small pointer file that names
-the folders which now make up the table. Readers follow the newest pointer, so a write is visible whole or not at all,
-also on object stores. Runs of small folders are merged as they pile up, so that neither reading nor writing gets
-dearer with the number of earlier writes. Nothing is ever deleted: superseded folders are left to the owner's
-retention policy. A table has one writer at a time.
+:func:`store` replaces an output, a :class:`Log` gains a folder per batch, and a :class:`Table` takes upserts by a join
+that rewrites only the buckets that it touches. An output has one writer at a time. As after any overwrite, a DataFrame
+that was opened before its files were replaced must be opened again.
 """
 
 from __future__ import annotations
 
-import bisect
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from siteseer.operators.series import dedup_ordered, join_null_safe, sort_series
-from siteseer.sources import files
+from siteseer.functions.clock import HOUR, MICROS, floor_div, floor_multiple, utc_date
+from siteseer.operators.series import join_null_safe, sort_series
+from siteseer.session import materialize
+from siteseer.sources import files, staging
 
-# This many folders that hold equally many writes are merged into one.
-_MERGED_AT_ONCE = 8
+# Spark writes no schema for CSV or for an empty partitioned folder, so this file in each output records it.
+_DESCRIPTION = "_schema.json"
+_BATCH = "batch"
 
 
 @dataclass(frozen=True)
@@ -55,161 +56,169 @@ def write_table(df: DataFrame, path: str, file_format: FileFormat = PARQUET, par
     df.write.format(file_format.name).options(**file_format.options).partitionBy(*partition_by).save(path)
 
 
-class Commit(NamedTuple):
-    """One folder of a table: how many ``writes`` it holds, and whether its rows may override those before it."""
+def _describe(df: DataFrame, folder: str, file_format: FileFormat = PARQUET, levels: Sequence[str] = ()) -> None:
+    description = {"schema": df.schema.jsonValue(), "format": asdict(file_format), "levels": list(levels)}
+    files.write_text(df.sparkSession, f"{folder}/{_DESCRIPTION}", json.dumps(description))
 
-    number: int
-    overrides: bool
-    writes: int = 1
 
+def read_stored(spark: SparkSession, path: str, subfolders: Collection[str] | None = None) -> DataFrame:
+    """An output, or some of its subfolders, in the columns and types that it was written with."""
+    if not files.exists(spark, f"{path}/{_DESCRIPTION}"):
+        raise FileNotFoundError(f"Nothing has been stored at {path}.")
+    description = json.loads(files.read_text(spark, f"{path}/{_DESCRIPTION}"))
+    schema, file_format = StructType.fromJson(description["schema"]), FileFormat(**description["format"])
+    levels = [StructField(name, StringType()) for name in description["levels"]]
+    reader = spark.read.format(file_format.name).options(basePath=path, **file_format.options)
+    folders = [path] if subfolders is None else [f"{path}/{name}" for name in subfolders]
+    return reader.schema(StructType([*schema, *levels])).load(folders).select(*schema.names)
 
-@dataclass(frozen=True)
-class Table:
-    """A stored table. ``keys`` identify a row for :meth:`upsert` and :meth:`insert_new`.
 
-    A write may carry a ``tag``, such as the number of a micro-batch, by which :meth:`find` tells after a restart
-    whether it was the last to happen.
-    """
+def overwrite(df: DataFrame, path: str, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()) -> None:
+    """Make ``df`` the whole content of the output at ``path``. The earlier content is set aside."""
+    spark, draft = df.sparkSession, staging.new_draft(path)
+    write_table(df, draft, file_format, partition_by)
+    _describe(df, draft, file_format)
+    staging.publish(spark, draft, path, staging.written_by_spark(spark, path))
 
-    spark: SparkSession
-    path: str
-    keys: Sequence[str] = ()
-    file_format: FileFormat = PARQUET
-    partition_by: Sequence[str] = ()
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Table:
-        """An existing table, with the keys and the format that it was last written with."""
-        pointer = cls(spark, path)._pointer()
-        return cls(spark, path, pointer["keys"], FileFormat(**pointer["format"]), pointer["partition_by"])
+def store(df: DataFrame, path: str) -> DataFrame:
+    """:func:`overwrite` with Parquet, and return the stored rows."""
+    overwrite(df, path)
+    return read_stored(df.sparkSession, path)
 
-    def replace(self, df: DataFrame, tag: str = "") -> Commit:
-        """Make ``df`` the whole content."""
-        return self._commit(df, [], False, tag)
 
-    def append(self, df: DataFrame, tag: str = "") -> Commit:
-        return self._commit(df, self._merged(), False, tag)
+def write_per_key(df: DataFrame, path: str, key: str) -> None:
+    """Replace the output at ``path`` by one CSV folder per key, in time order. ``df`` is read twice."""
+    overwrite(sort_series(df, [key]), path, csv_format(), [key])
 
-    def upsert(self, df: DataFrame, tag: str = "") -> Commit:
-        """Add rows that win over stored rows with the same key."""
-        return self._commit(df, self._merged(), True, tag)
 
-    def insert_new(self, df: DataFrame, where: Column | None = None, tag: str = "") -> Commit:
-        """Add the :meth:`unseen` rows, so that running a job again doubles nothing."""
-        return self.append(self.unseen(df, where), tag)
+class Buckets(NamedTuple):
+    """Divides an output into the folders ``<name>=<label>``, so that a job can open just those that concern it."""
 
-    def compact(self) -> Commit:
-        """Rewrite the content as one folder, so that readers have nothing to merge."""
-        return self.replace(self.read())
+    name: str
+    label: Column
 
-    def unseen(self, df: DataFrame, where: Column | None = None) -> DataFrame:
-        """The rows of ``df`` whose key is not stored. ``where`` narrows the stored rows that need looking at."""
-        if not self.exists():
-            return df
-        stored = self._scan(self.commits())
-        stored = stored if where is None else stored.where(where)
-        return join_null_safe(df, stored.select(*self.keys), self.keys, "left_anti")
+    def of(self, df: DataFrame) -> list[str]:
+        """The labels that occur in ``df``."""
+        return sorted(label for (label,) in df.select(self.label).distinct().collect())
 
-    def exists(self) -> bool:
-        return self._has_pointer(1)
-
-    def commits(self) -> list[Commit]:
-        """The folders of the current content, oldest first. The last holds the last write alone."""
-        return [Commit(*commit) for commit in self._pointer()["commits"]] if self.exists() else []
-
-    def find(self, tag: str) -> Commit | None:
-        """The last write, if it carried this tag."""
-        return self.commits()[-1] if self.exists() and self._pointer()["tag"] == tag else None
-
-    def read(self) -> DataFrame:
-        """The current content. Filters on key columns reach the files."""
-        return self._content(self.commits())
-
-    def read_commit(self, commit: Commit) -> DataFrame:
-        """The rows of one write."""
-        return self._content([commit])
-
-    def folder(self, commit: Commit) -> str:
-        """Where the files of one write lie, for readers outside Spark."""
-        return f"{self.path}/commit={commit.number}"
-
-    def _has_pointer(self, version: int) -> bool:
-        return files.exists(self.spark, f"{self.path}/_pointers/{version}.json")
-
-    def _version(self) -> int:
-        """The number of writes so far. Pointers are numbered without gaps, so bisection finds it without a listing."""
-        beyond = 1
-        while self._has_pointer(beyond):
-            beyond *= 2
-        versions = range(beyond // 2 + 1, beyond)
-        return beyond // 2 + bisect.bisect_left(versions, True, key=lambda version: not self._has_pointer(version))
-
-    def _pointer(self) -> dict:
-        if not (version := self._version()):
-            raise FileNotFoundError(f"Nothing has been written to the table at {self.path}.")
-        return json.loads(files.read_text(self.spark, f"{self.path}/_pointers/{version}.json"))
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType.fromJson(self._pointer()["schema"]).add("commit", "long")
-        reader = self.spark.read.format(self.file_format.name).options(basePath=self.path, **self.file_format.options)
-        return reader.schema(schema).load([self.folder(commit) for commit in commits]).select(*schema.names)
-
-    def _content(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self._scan(commits)
-        if any(commit.overrides for commit in commits[1:]):
-            rows = dedup_ordered(rows, self.keys, ["commit"], keep="last")
-        return rows.drop("commit")
-
-    def _merged(self) -> list[Commit]:
-        """The current folders, after merging the newest if enough of one size have gathered."""
-        commits = self.commits()
-        while len(run := commits[-_MERGED_AT_ONCE:]) == _MERGED_AT_ONCE and run[0].writes == run[-1].writes:
-            overrides, writes = any(commit.overrides for commit in run), sum(commit.writes for commit in run)
-            commits[-_MERGED_AT_ONCE:] = [self._write(self._content(run), Commit(run[-1].number, overrides, writes))]
-        return commits
-
-    def _write(self, df: DataFrame, commit: Commit) -> Commit:
-        """Write into the first free folder from ``commit`` on. Those of failed attempts are skipped."""
-        while files.exists(self.spark, self.folder(commit)):
-            commit = commit._replace(number=commit.number + 1)
-        write_table(df, self.folder(commit), self.file_format, self.partition_by)
-        return commit
-
-    def _commit(self, df: DataFrame, kept: Sequence[Commit], overrides: bool, tag: str) -> Commit:
-        commit = self._write(df, Commit(max((earlier.number for earlier in self.commits()), default=1), overrides))
-        pointer = {
-            "commits": [*kept, commit],
-            "tag": tag,
-            "schema": df.schema.jsonValue(),
-            "keys": list(self.keys),
-            "format": asdict(self.file_format),
-            "partition_by": list(self.partition_by),
-        }
-        files.write_text(self.spark, f"{self.path}/_pointers/{self._version() + 1}.json", json.dumps(pointer))
-        return commit
 
+def by_day(time: str) -> Buckets:
+    """By UTC day. A row without a time goes with the first day of 1970."""
+    return Buckets("day", utc_date(F.coalesce(time, F.timestamp_seconds(F.lit(0)))).cast("string"))
 
-def content_tag(df: DataFrame) -> str:
-    """A tag that is the same for the same rows in any order."""
-    count, checksum = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38)"))).first()
-    return f"{count}/{checksum}"
 
+def by_hour(time: str) -> Buckets:
+    hour = F.pmod(floor_div(F.coalesce(F.unix_micros(time), F.lit(0)), HOUR * MICROS), 24)
+    return Buckets("hour", F.concat_ws("T", by_day(time).label, F.lpad(hour.cast("string"), 2, "0")))
+
+
+def by_hash(column: str, count: int) -> Buckets:
+    return Buckets("shard", F.pmod(F.xxhash64(column), count).cast("string"))
 
-def store(df: DataFrame, path: str) -> DataFrame:
-    """Make ``df`` the content of the table at ``path``, and return the stored rows."""
-    table = Table(df.sparkSession, path)
-    return table.read_commit(table.replace(df))
 
+def hours_near(changes: DataFrame, seconds: int, time: str = "ts") -> list[str]:
+    """The hours within ``seconds`` of the times in ``changes``, without those between a late row and the others."""
+    micros, reach, hour = F.unix_micros(time), seconds * MICROS, HOUR * MICROS
+    starts = changes.select(F.explode(F.sequence(floor_multiple(micros - reach, hour), micros + reach, F.lit(hour))))
+    return by_hour(time).of(starts.distinct().select(F.timestamp_micros(starts[0]).alias(time)))
 
-def store_new(df: DataFrame, path: str, keys: Sequence[str], where: Column | None = None) -> DataFrame:
-    """Add the rows with new keys to the table at ``path``, and return the whole table."""
-    table = Table(df.sparkSession, path, keys)
-    table.insert_new(df, where)
-    return table.read()
+
+@dataclass(frozen=True, eq=False)
+class _Output:
+    spark: SparkSession
+    path: str
+    keys: Sequence[str] = ()
+    buckets: Buckets | None = None
+
+    def exists(self) -> bool:
+        staging.settle(self.spark, self.path)
+        return files.exists(self.spark, f"{self.path}/{_DESCRIPTION}")
+
+    def read(self, labels: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some buckets. The other buckets are not even listed."""
+        staging.settle(self.spark, self.path)
+        if labels is None:
+            return read_stored(self.spark, self.path)
+        present = [name for name in self._folders(labels) if files.exists(self.spark, f"{self.path}/{name}")]
+        return read_stored(self.spark, self.path, present)
+
+    def during(self, first: datetime | None = None, last: datetime | None = None) -> list[str]:
+        """The stored days or hours that overlap ``[first, last]``, oldest first."""
+        low, high = (time and time.astimezone(UTC).isoformat() for time in (first, last))
+        labels = sorted(name.partition("=")[2] for name in staging.written_by_spark(self.spark, self.path))
+        return [label for label in labels if (low or label)[: len(label)] <= label <= (high or label)]
+
+    def unseen(self, df: DataFrame, labels: Collection[str] | None = None) -> DataFrame:
+        """The rows of ``df`` whose key is not stored, or not in the given buckets."""
+        if not self.exists():
+            return df
+        return join_null_safe(df, self.read(labels).select(*self.keys), self.keys, "left_anti")
+
+    def _folders(self, labels: Collection[str]) -> list[str]:
+        return [f"{self.buckets.name}={label}" for label in labels]
+
+    def _draft(self, df: DataFrame, **inner_levels: Column) -> str:
+        """Write the rows into a draft. Rebalancing gives a small bucket one file, and splits a large one."""
+        draft, rows, levels = staging.new_draft(self.path), df, list(inner_levels)
+        if self.buckets is not None:
+            rows = df.withColumn(*self.buckets).hint("rebalance", self.buckets.name)
+            levels.insert(0, self.buckets.name)
+        write_table(rows.withColumns(inner_levels), draft, partition_by=levels)
+        _describe(df, draft, levels=levels)
+        return draft
+
+
+class Log(_Output):
+    """An output that only grows, by a ``batch=<tag>`` folder per write and bucket. ``keys`` identify a row."""
+
+    def append(self, df: DataFrame, tag: str | None = None) -> DataFrame:
+        """Add the rows and return them as stored. A batch that comes again under its ``tag`` supersedes itself."""
+        tag = tag or staging.unique_name()
+        draft = self._draft(df, **{_BATCH: F.lit(tag)})
+        folders = staging.written_by_spark(self.spark, draft)
+        folders = folders if self.buckets is None else [f"{bucket}/{_BATCH}={tag}" for bucket in folders]
+        staging.publish(self.spark, draft, self.path, folders)
+        return read_stored(self.spark, self.path, folders)
+
+    def insert_new(self, df: DataFrame, labels: Collection[str] | None = None) -> DataFrame:
+        """Add and return the :meth:`unseen` rows, so that running a job again doubles nothing."""
+        return self.append(self.unseen(df, labels))
+
+    def has_batch(self, tag: str, labels: Collection[str] = ()) -> bool:
+        """Whether rows were added under ``tag``. If the log has buckets, only the given ones are searched."""
+        folders = [self.path] if self.buckets is None else [f"{self.path}/{name}" for name in self._folders(labels)]
+        return self.exists() and any(files.exists(self.spark, f"{folder}/{_BATCH}={tag}") for folder in folders)
+
+
+class Table(_Output):
+    """An output whose rows change. ``keys`` identify a row, and a key must stay in its bucket."""
+
+    def replace(self, df: DataFrame, labels: Collection[str] | None = None) -> None:
+        """Make ``df`` the whole content, or that of some buckets, which must include those of its rows."""
+        superseded = staging.written_by_spark(self.spark, self.path) if labels is None else self._folders(labels)
+        staging.publish(self.spark, self._draft(df), self.path, superseded)
+
+    def upsert(self, df: DataFrame) -> DataFrame:
+        """Store rows in place of those with the same key, and return them. Doing so twice changes nothing."""
+        rows = materialize(df)
+        if self.exists():
+            labels = self.buckets and self.buckets.of(rows)
+            kept = join_null_safe(self.read(labels), rows.select(*self.keys), self.keys, "left_anti")
+            self.replace(rows.unionByName(kept, allowMissingColumns=True), labels)
+        else:
+            self.replace(rows)
+        return rows
+
+
+def content_tag(df: DataFrame) -> str:
+    """A tag that is the same for the same rows in any order."""
+    count, checksum = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38)"))).first()
+    return f"{count}_{checksum}"
 
 
-def write_per_key(df: DataFrame, path: str, key: str) -> Table:
-    """Replace the table at ``path`` by one CSV folder per key, in time order. ``df`` is read twice."""
-    table = Table(df.sparkSession, path, file_format=csv_format(), partition_by=[key])
-    table.replace(sort_series(df, [key]))
-    return table
+def store_new(df: DataFrame, path: str, keys: Sequence[str], time: str, since: datetime | None = None) -> DataFrame:
+    """Add the rows with new keys, none before ``since``, to a log by day of ``time``. Returns the whole log."""
+    log = Log(df.sparkSession, path, keys, by_day(time))
+    log.insert_new(df, log.during(since))
+    return log.read()

@@ -1,10 +1,10 @@
-"""Streams on a landing folder: every export file is taken up once, or accounted for with a reason."""
+"""Streams on a landing folder: every state of an export file is taken up once, or accounted for with a reason."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,25 +12,33 @@ from siteseer.functions.quality import DEFAULT_THRESHOLDS, Thresholds
 from siteseer.operators import placement
 from siteseer.session import materialize_columns, scratch_folder
 from siteseer.sources import exports, landing
-from siteseer.sources.store import Table, content_tag
+from siteseer.sources.ledger import FileLedger
+from siteseer.sources.store import Table, by_hour
 from siteseer.streaming.runner import StreamJob, start
 
 
 def watch_folder(
-    folder: str, ledger: Table, take_up: Callable[[DataFrame, str], DataFrame], every_seconds: int | None
+    folder: str,
+    ledger: FileLedger,
+    wanted: Column,
+    take_up: Callable[[DataFrame], None],
+    every_seconds: int | None,
+    quiet_seconds: int,
 ) -> StreamingQuery:
-    """Call ``take_up(listing, tag)`` with the ``.csv`` files that are not in ``ledger``, and add its result there.
+    """Call ``take_up`` with the ``.csv`` files that are due by ``ledger`` and have been quiet for ``quiet_seconds``.
 
-    Spark's file stream passes over empty files and some names, so the stream here only keeps time. After a stop the
-    unrecorded files come again: with the same tag, or with a new one if more have landed since.
+    Only those with a ``wanted`` header are read beyond it. Spark's file stream passes over empty files and some names,
+    and never returns to a file that has grown, so the stream here only keeps time.
     """
-    spark = ledger.spark
+    spark = ledger.table.spark
     landing.existing(spark, folder)
 
     def look_for_files(tick: DataFrame, tag: str) -> None:
-        new = materialize_columns(ledger.unseen(exports.list_folder(spark, folder)))
-        if not (ledger.exists() and new.isEmpty()):
-            ledger.append(take_up(new, content_tag(new)))
+        due = ledger.due(exports.quiet_files(exports.list_folder(spark, folder), quiet_seconds))
+        if ledger.table.exists() and due.isEmpty():
+            return
+        if ledger.has_news(files := landing.with_texts(due, folder, wanted)):
+            take_up(files)
 
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     return start(ticks, scratch_folder(spark, "ticks"), look_for_files, every_seconds)
@@ -43,32 +51,32 @@ def decide_landed_files(
     output: str,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     every_seconds: int | None = None,
+    quiet_seconds: int = 0,
 ) -> StreamJob:
     """Decide the migrations of each ``.csv`` file that lands under ``folder``, from the latencies in it.
 
     Keeps the ``latencies``, the ``decisions``, and in ``files`` every file taken up, with the ``reason`` if it was
-    rejected. That table is written last, and the others take each key once.
+    rejected. A file that changes is decided again. Where files are written in place, ``quiet_seconds`` keeps a
+    half-written one from causing a move.
     """
-    spark, key = sites.sparkSession, ["file_path", "cluster_id"]
-    ledger = Table(spark, f"{output}/files", ["file_path"])
-    latencies, decisions = Table(spark, f"{output}/latencies", key), Table(spark, f"{output}/decisions", key)
+    spark, key, export = sites.sparkSession, ["file_path", "cluster_id"], ["file_path", "app", "modified_at"]
+    ledger, reason = FileLedger(spark, output), F.coalesce("problem", exports.skip_reason(["cluster"]))
+    latencies = Table(spark, f"{output}/latencies", key, by_hour("modified_at"))
+    decisions = Table(spark, f"{output}/decisions", key, by_hour("modified_at"))
 
-    def decide(new: DataFrame, tag: str) -> DataFrame:
-        texts = landing.with_texts(new, folder).withColumn("reason", exports.skip_reason(["cluster"]))
-        judged = materialize_columns(texts)
-        lines = exports.read_latencies(judged.where(F.col("reason").isNull()).drop("reason"))
-        means = placement.qos_by_cluster(lines, ["file_path", "app"]).withColumnRenamed("avg_latency", "latency")
-        means = materialize_columns(means)
-        latencies.insert_new(means)
+    def decide(files: DataFrame) -> None:
+        lines = exports.read_latencies(files.where(reason.isNull()))
+        means = materialize_columns(placement.qos_by_cluster(lines, export).withColumnRenamed("avg_latency", "latency"))
         outcome = F.when(F.col("migrate"), "migrate").otherwise("stay").alias("outcome")
         decided = placement.decide_migrations(means, sites, services, thresholds)
-        decisions.insert_new(decided.select(*key, "app", "latency", outcome, "destination"))
-        return judged.drop("file_text")
+        decided = materialize_columns(decided.select(*export, "cluster_id", "latency", outcome, "destination"))
+        listed = files.where(F.col("lines_before") == 0).withColumn("reason", reason).drop("file_text", "lines_before")
+        ledger.take_up(listed, {latencies: means, decisions: decided})
 
     def outcomes() -> DataFrame:
         undecided = F.when(F.col("reason").isNull(), "no decision").otherwise("rejected")
-        accounted = ledger.read().join(decisions.read().drop("app"), "file_path", "left")
+        accounted = ledger.table.read().join(decisions.read().drop("app"), "file_path", "left")
         outcome = F.coalesce("outcome", undecided).alias("outcome")
         return accounted.select(*key, "app", "latency", outcome, "destination")
 
-    return StreamJob(watch_folder(folder, ledger, decide, every_seconds), outcomes)
+    return StreamJob(watch_folder(folder, ledger, reason.isNull(), decide, every_seconds, quiet_seconds), outcomes)

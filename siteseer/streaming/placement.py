@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteseer.functions.clock import MICROS, floor_div, seconds_between
+from siteseer.functions.clock import MICROS, floor_div, seconds_between, time_of
 from siteseer.functions.quality import DEFAULT_THRESHOLDS, Thresholds
 from siteseer.operators import placement
 from siteseer.operators.series import Series
 from siteseer.schema import CYCLE_SECONDS
 from siteseer.session import materialize
-from siteseer.sources.store import Table
-from siteseer.streaming.runner import StreamJob, start, write_once
+from siteseer.sources.store import Table, by_hour
+from siteseer.streaming.runner import StreamJob, start
 from siteseer.streaming.telemetry import windowed_latency
 
 _KEY = ("app", "window_start")
@@ -124,40 +124,44 @@ def track_placement(
     ``positions`` has one row per application with its current site, so a batch reads the stored latencies and
     decisions only from its own oldest window on.
     """
-    latencies = Table(telemetry.sparkSession, f"{output}/latencies", [*_KEY, "cluster_id"])
-    decisions = Table(telemetry.sparkSession, f"{output}/decisions", _KEY)
+    latencies = Table(telemetry.sparkSession, f"{output}/latencies", [*_KEY, "cluster_id"], by_hour("window_start"))
+    decisions = Table(telemetry.sparkSession, f"{output}/decisions", _KEY, by_hour("window_start"))
     positions = Table(telemetry.sparkSession, f"{output}/positions", ["app"])
     ring = materialize(placement.next_site(placement.worker_sites(sites)))
 
-    def standing() -> DataFrame:
-        return decisions.read().where(~F.col("withdrawn")).drop("withdrawn")
+    def standing(hours: list[str] | None = None) -> DataFrame:
+        return decisions.read(hours).where(~F.col("withdrawn")).drop("withdrawn")
 
     def decide(means: DataFrame) -> DataFrame:
         return follow_moves(means, ring, thresholds, seconds).withColumn("withdrawn", F.lit(False))
 
     def revise(changed: DataFrame) -> DataFrame:
-        oldest = changed.agg(F.unix_micros(F.min("window_start"))).first()[0]
-        is_recent = F.col("window_start") >= F.timestamp_micros(F.lit(oldest).cast("long"))
+        oldest = time_of(changed, F.min("window_start"))
+        is_recent = F.col("window_start") >= oldest
         is_replayed = F.col("window_start") >= F.col("_from")
         replay = changed.groupBy("app").agg(F.min("window_start").alias("_from"))
-        undone = materialize(standing().where(is_recent).join(replay, "app").where(is_replayed).select(*_DECISION))
+        recent = standing(decisions.during(oldest)).where(is_recent)
+        undone = materialize(recent.join(replay, "app").where(is_replayed).select(*_DECISION))
         # Between two decisions an application stays put, so the first one undone shows where it was before.
         former = undone.groupBy("app").agg(F.min_by("cluster_id", "window_start").alias("_former"))
         site = F.when(F.col("first_window") < F.col("_from"), F.coalesce("_former", "site")).alias("site")
         resumed = replay.join(positions.read(), "app", "left").join(former, "app", "left").select("app", "_from", site)
-        means = materialize(latencies.read().where(is_recent).join(resumed, "app").where(is_replayed))
+        means = latencies.read(latencies.during(oldest)).where(is_recent)
+        means = materialize(means.join(resumed, "app").where(is_replayed))
         redone = materialize(decide(means))
         return redone.unionByName(undone.join(redone, list(_KEY), "left_anti").withColumn("withdrawn", F.lit(True)))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        changed = write_once(latencies, batch, tag)
+        changed = latencies.upsert(batch)
+        if positions.exists() and changed.isEmpty():
+            return
         unplaced = changed.withColumn("site", F.lit(None).cast("string"))
-        decided = write_once(decisions, revise(changed) if positions.exists() else decide(unplaced), tag)
+        decided = decisions.upsert(revise(changed) if positions.exists() else decide(unplaced))
         moved = current_sites(decided.where(~F.col("withdrawn")))
         if positions.exists():
             known = moved.join(positions.read().select("app", F.col("first_window").alias("_known")), "app", "left")
             moved = known.withColumn("first_window", F.least("first_window", "_known")).drop("_known")
-        write_once(positions, moved, tag)
+        positions.upsert(moved)
 
     updates = windowed_latency(telemetry.where(F.col("cluster_id").isNotNull()), seconds, lateness)
     means = updates.select(*_KEY, "cluster_id", F.col("avg_latency").alias("latency"))

@@ -1,29 +1,20 @@
 """Starting a stream that maintains stored tables exactly once.
 
-Spark may hand a micro-batch over again after a stop. Every write therefore carries the batch's tag, and a write whose
-tag is already committed is not repeated.
+Spark may hand a micro-batch over again after a stop. Appends therefore carry the batch's tag, under which a repeat
+supersedes the first attempt, and upserts give the same table however often they are done.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain, pairwise
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from siteseer.functions.clock import HOUR, MICROS, floor_time
-from siteseer.functions.numbers import any_of
-from siteseer.sources.store import Table
-
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# A scan's condition leaves out this many of the longest stretches that a batch does not touch.
-_MAX_GAPS = 8
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -49,46 +40,24 @@ def start(
 
     Late rows always count, so state only grows. Unless the session chooses a store it is kept off the heap.
     """
-    settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None) is None:
-        settings.set(_STATE_STORE_SETTING, _ROCKSDB)
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{output}/checkpoint")
-        .foreachBatch(lambda batch, number: handle(batch, f"batch{number}"))
+        .foreachBatch(lambda batch, number: handle(batch, str(number)))
         .trigger(**trigger)
-        .start()
     )
-
-
-def write_once(table: Table, rows: DataFrame, tag: str) -> DataFrame:
-    """Upsert into a table with keys, or append to one without, unless that was done already. Returns the rows."""
-    commit = table.find(tag)
-    if commit is None:
-        commit = table.upsert(rows, tag) if table.keys else table.append(rows, tag)
-    else:
-        # A stateful stream saves its state only while its batch is computed, so a replayed batch must still run.
-        rows.write.format("noop").mode("append").save()
-    return table.read_commit(commit)
+    settings = stream.sparkSession.conf
+    if settings.get(_STATE_STORE_SETTING, None) is not None:
+        return writer.start()
+    # A query copies the settings as it starts, so the caller's session can have its own back at once.
+    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        settings.unset(_STATE_STORE_SETTING)
 
 
 def with_lateness(stream: DataFrame, time: str, lateness: str | None) -> DataFrame:
     """Bound the state by ignoring rows more than ``lateness``, such as ``"2 days"``, behind. None keeps every row."""
     return stream if lateness is None else stream.withWatermark(time, lateness)
-
-
-def near_in_time(changes: DataFrame, seconds: int, time: str = "ts", other: str | None = None) -> Column:
-    """A condition for the times, in column ``other`` if given, that lie within ``seconds`` of those in ``changes``.
-
-    It lets a scan skip the rest of a history, also what lies between a late row and the current ones.
-    """
-    micros = F.unix_micros(time)
-    hours = changes.dropna(subset=time).groupBy(floor_time(time, HOUR)).agg(F.min(micros), F.max(micros))
-    spans = sorted((first - seconds * MICROS, last + seconds * MICROS) for _, first, last in hours.collect())
-    if not spans:
-        return F.lit(False)
-    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans) if end < start]
-    skipped = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_MAX_GAPS])
-    bounds = [F.timestamp_micros(F.lit(bound)) for bound in (spans[0][0], *chain(*skipped), spans[-1][1])]
-    return any_of(F.col(other or time).between(start, end) for start, end in zip(bounds[::2], bounds[1::2]))

@@ -13,34 +13,35 @@ from siteseer.functions.quality import sla_breach
 from siteseer.operators.runs import ANALYSED, OPERATIONS, WORST_CLUSTER, has_param
 from siteseer.operators.series import dedup_ordered
 from siteseer.session import materialize
-from siteseer.sources.store import Table
-from siteseer.streaming.runner import StreamJob, near_in_time, start, write_once
+from siteseer.sources.store import Log, Table, by_hour, hours_near
+from siteseer.streaming.runner import StreamJob, start
 
 Sensor = Callable[[DataFrame], DataFrame]
 
 _STEP = ["run_id", "step"]
 
 
-def _store_first_deliveries(table: Table, steps: DataFrame, lateness: str | None, tag: str) -> DataFrame:
-    """Add and return the steps that the table lacks. With ``lateness`` only that much of it is searched."""
-    commit = table.find(tag)
-    if commit is None:
-        nearby = None
-        if lateness is not None:
-            reach = F.unix_seconds(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL '{lateness}'"))
-            nearby = near_in_time(steps, table.spark.range(1).select(reach).first()[0], "logged_at")
-        commit = table.insert_new(dedup_ordered(steps, _STEP, ["logged_at"]), nearby, tag)
-    return table.read_commit(commit)
+def _store_first_deliveries(log: Log, steps: DataFrame, lateness: str | None) -> None:
+    """Add the steps that the log lacks. Only the hours within ``lateness`` of their ``logged_at`` are read."""
+    reach = 0
+    if lateness is not None:
+        seconds = F.unix_seconds(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL '{lateness}'"))
+        reach = log.spark.range(1).select(seconds).first()[0]
+    log.insert_new(dedup_ordered(steps, _STEP, ["logged_at"]), hours_near(steps, reach, "logged_at"))
 
 
 def handle_once(
     forecast_log: DataFrame, output: str, lateness: str | None = None, every_seconds: int | None = None
 ) -> StreamJob:
-    """Append every forecast step to ``handled`` exactly once, however often its file is delivered."""
-    handled = Table(forecast_log.sparkSession, f"{output}/handled", _STEP)
+    """Append every forecast step to ``handled`` exactly once, however often and late its file is delivered.
+
+    A repeat is a copy and keeps its ``logged_at``. If repeats are stamped anew, ``lateness``, such as ``"2 days"``,
+    says by how much the stamps may differ.
+    """
+    handled = Log(forecast_log.sparkSession, f"{output}/handled", _STEP, by_hour("logged_at"))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        _store_first_deliveries(handled, batch, lateness, tag)
+        _store_first_deliveries(handled, batch, lateness)
 
     return StreamJob(start(forecast_log, output, handle, every_seconds), handled.read)
 
@@ -61,8 +62,9 @@ def await_results(
     of which a batch reads only the times that it touches.
     """
     spark = runs.sparkSession
-    starts, arrivals = Table(spark, f"{output}/starts"), Table(spark, f"{output}/arrivals", _STEP)
-    outcomes = Table(spark, f"{output}/outcomes", ["run_id", "started_at"])
+    starts = Log(spark, f"{output}/starts", buckets=by_hour("started_at"))
+    arrivals = Log(spark, f"{output}/arrivals", _STEP, by_hour("logged_at"))
+    outcomes = Table(spark, f"{output}/outcomes", ["run_id", "started_at"], by_hour("started_at"))
     begun = runs.where(F.col("run_name") == team).select("run_id", F.timestamp_millis("start_time").alias("started_at"))
     events = begun.unionByName(forecast_log.select(*_STEP, "logged_at"), allowMissingColumns=True)
     waited = F.unix_micros("logged_at") - F.unix_micros("started_at")
@@ -70,17 +72,19 @@ def await_results(
 
     def handle(batch: DataFrame, tag: str) -> None:
         batch = materialize(batch.withColumn("ts", F.coalesce("started_at", "logged_at")))
-        write_once(starts, batch.dropna(subset="started_at").select(*outcomes.keys), tag)
-        _store_first_deliveries(arrivals, batch.dropna(subset="logged_at").select(*_STEP, "logged_at"), lateness, tag)
-        touched = starts.read().where(near_in_time(batch, timeout_seconds, other="started_at"))
-        nearby = arrivals.read().where(near_in_time(batch, 2 * timeout_seconds, other="logged_at"))
-        paired = touched.join(batch, "run_id", "left_semi").distinct().join(nearby, "run_id", "left")
+        starts.append(batch.dropna(subset="started_at").select(*outcomes.keys), tag)
+        _store_first_deliveries(arrivals, batch.dropna(subset="logged_at").select(*_STEP, "logged_at"), lateness)
+        touched = starts.read(hours_near(batch, timeout_seconds))
+        nearby = arrivals.read(hours_near(batch, 2 * timeout_seconds))
+        news = batch.select(F.col("run_id").alias("_run_id"), F.col("ts").alias("logged_at"))
+        revised = touched.join(news, (F.col("run_id") == F.col("_run_id")) & in_time, "left_semi")
+        paired = revised.distinct().join(nearby, "run_id", "left")
         tallies = paired.groupBy(*outcomes.keys).agg(
             F.when(F.count_if(in_time) > 0, "ready").otherwise("timed out").alias("outcome"),
             F.count_if(in_time).alias("steps_received"),
             floor_div(F.min(F.when(in_time, waited)), 1000).alias("wait_ms"),
         )
-        write_once(outcomes, tallies, tag)
+        outcomes.upsert(tallies)
 
     return StreamJob(start(events, output, handle, every_seconds), outcomes.read)
 
@@ -100,12 +104,12 @@ def audit_decisions(
     runs: DataFrame, output: str, sensor: Sensor = watch_qos, every_seconds: int | None = None
 ) -> StreamJob:
     """Call ``sensor`` on each batch of runs and append its ``run_id``, ``nodes`` and ``message_value`` to ``audit``."""
-    audit = Table(runs.sparkSession, f"{output}/audit")
+    audit = Log(runs.sparkSession, f"{output}/audit")
     name = getattr(sensor, "__name__", type(sensor).__name__)
     origin = F.lit("sensor").alias("message_type"), F.lit(name).alias("function_name")
 
     def handle(batch: DataFrame, tag: str) -> None:
-        if audit.find(tag) is None:
+        if not audit.has_batch(tag):
             audit.append(sensor(batch).select("run_id", *origin, "nodes", "message_value"), tag)
 
     return StreamJob(start(runs, output, handle, every_seconds), audit.read)

@@ -6,7 +6,7 @@ single readings, the readings are kept in a table instead, and each batch recomp
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,45 +22,67 @@ from siteseer.operators.placement import qos_by_cluster
 from siteseer.operators.sampling import latest_window
 from siteseer.operators.timeline import merge_timeline, stream_latencies
 from siteseer.schema import CYCLE_SECONDS, LATENCY
-from siteseer.sources import exports, landing
-from siteseer.sources.store import Table
+from siteseer.session import materialize
+from siteseer.sources import exports
+from siteseer.sources.ledger import FileLedger
+from siteseer.sources.store import Log, Table, by_hour, hours_near
 from siteseer.streaming.landing import watch_folder
-from siteseer.streaming.runner import StreamJob, near_in_time, start, with_lateness, write_once
+from siteseer.streaming.runner import StreamJob, start, with_lateness
 
 DEFAULT_FORECASTER = Smoothing()
 
+_READING = ("app", "ts", "cluster_id", "pipeline_id")
+_RECENCY = ("modified_at", "file_path", "line_no")
 
-def ingest_exports(files: DataFrame | str, output: str, every_seconds: int | None = None) -> StreamJob:
+
+def _newest_readings(lines: DataFrame, *within: str) -> DataFrame:
+    newest = F.max(F.struct(*_RECENCY, "latency")).alias("_newest")
+    return lines.groupBy(*_READING, *within).agg(newest).select(*_READING, "_newest.*")
+
+
+def _readings_per_file(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The last line that each file has for a reading, and all files with their verdicts."""
+    cells, listed = exports.read_full_lines(files, ["timestamp", "cluster", "pipeline_id", LATENCY])
+    lines = fill_qos_defaults(coerce_columns(cells, [LATENCY], ["ts"])).withColumnRenamed(LATENCY, "latency")
+    return materialize(_newest_readings(lines.dropna(subset=list(_READING)), "file_path")), listed
+
+
+def _rejected(listed: DataFrame) -> DataFrame:
+    return listed.where(F.col("verdict") != "full").select("file_path", "verdict", "modified_at")
+
+
+def ingest_exports(
+    files: DataFrame | str, output: str, every_seconds: int | None = None, quiet_seconds: int = 0
+) -> StreamJob:
     """Keep in ``readings`` the newest latency of every video stream and time, and list the ``rejected_files``.
 
-    Newest means from the file modified last, not from the one that arrived last. ``files`` is a stream of files or a
-    landing folder. Of a folder every ``.csv`` file is taken up, also an empty or hidden one, and recorded in ``files``.
+    Newest means from the file modified last, not from the one that arrived last. ``files`` is a stream of finished
+    files or a landing folder. Of a folder every ``.csv`` file that has been quiet for ``quiet_seconds`` is taken up,
+    also an empty or hidden one, and again whenever it changes. What each file says is then kept in ``file_readings``,
+    so that a reading which a file no longer has falls back to the next newest.
     """
     spark = SparkSession.active() if isinstance(files, str) else files.sparkSession
-    key = ["app", "ts", "cluster_id", "pipeline_id"]
-    readings = Table(spark, f"{output}/readings", key)
-    rejected = Table(spark, f"{output}/rejected_files", ["file_path"])
-    recency = ("modified_at", "file_path", "line_no")
+    readings = Table(spark, f"{output}/readings", _READING, by_hour("ts"))
+    per_file = Table(spark, f"{output}/file_readings", [*_READING, "file_path"], by_hour("ts"))
+    rejected = Table(spark, f"{output}/rejected_files", ["file_path"], by_hour("modified_at"))
+    ledger = FileLedger(spark, output)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        cells, other_files = exports.read_full_lines(batch, ["timestamp", "cluster", "pipeline_id", LATENCY])
-        write_once(rejected, other_files, tag)
-        lines = fill_qos_defaults(coerce_columns(cells, [LATENCY], ["ts"]))
-        newest = F.max(F.struct(*recency, F.col(LATENCY).alias("latency"))).alias("_newest")
-        news = lines.na.drop(subset=key).groupBy(*key).agg(newest).select(*key, "_newest.*")
-        if readings.exists():
-            stored = readings.read().where(near_in_time(lines, 0)).select(*key, F.struct(*recency).alias("_stored"))
-            is_newer = F.col("_stored").isNull() | (F.struct(*recency) > F.col("_stored"))
-            news = news.join(stored, key, "left").where(is_newer).drop("_stored")
-        write_once(readings, news, tag)
-
-    def take_up(listing: DataFrame, tag: str) -> DataFrame:
-        handle(landing.with_texts(listing, files), tag)
-        return listing
+        news, listed = _readings_per_file(batch)
+        rejected.upsert(_rejected(listed))
+        hours = readings.buckets.of(news)
+        readings.replace(_newest_readings(news.unionByName(readings.read(hours)) if readings.exists() else news), hours)
+
+    def choose_newest(hours: Sequence[str]) -> None:
+        readings.replace(_newest_readings(per_file.read(hours)), hours)
+
+    def take_up(landed: DataFrame) -> None:
+        news, listed = _readings_per_file(landed)
+        ledger.take_up(listed, {per_file: news, rejected: _rejected(listed)}, choose_newest)
 
     if isinstance(files, str):
-        ledger = Table(spark, f"{output}/files", ["file_path"])
-        return StreamJob(watch_folder(files, ledger, take_up, every_seconds), readings.read)
+        is_full = exports.header_verdict() == "full"
+        return StreamJob(watch_folder(files, ledger, is_full, take_up, every_seconds, quiet_seconds), readings.read)
     return StreamJob(start(files, output, handle, every_seconds), readings.read)
 
 
@@ -68,17 +90,17 @@ def track_cluster_cpu(
     samples: DataFrame, output: str, seconds: int = 60, every_seconds: int | None = None
 ) -> StreamJob:
     """Keep in ``usage`` the cores that each cluster spends in user mode, per window of ``seconds``."""
-    points = Table(samples.sparkSession, f"{output}/points")
-    usage = Table(samples.sparkSession, f"{output}/usage", ["window_start", "cluster_id"])
+    points = Log(samples.sparkSession, f"{output}/points", buckets=by_hour("ts"))
+    usage = Table(samples.sparkSession, f"{output}/usage", ["window_start", "cluster_id"], by_hour("window_start"))
     window = F.unix_micros(floor_time("ts", seconds))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        news = write_once(points, metrics.series_points(batch, "cluster_id", metrics.label_digest()), tag)
+        news = points.append(metrics.series_points(batch, "cluster_id", metrics.label_digest()), tag)
         touched = news.select("cluster_id", window.alias("_window")).distinct()
-        nearby = points.read().where(near_in_time(news, seconds)).withColumn("_window", window)
+        nearby = points.read(hours_near(news, seconds)).withColumn("_window", window)
         merged = metrics.series_points(nearby.join(touched, touched.columns, "left_semi"), "cluster_id", "label_digest")
         totals = metrics.aggregate_by_labels(metrics.rate_per_period(merged, window), ["cluster_id"], NODE_CPU.combine)
-        write_once(usage, totals.withColumnsRenamed({"ts": "window_start", VALUE: NODE_CPU.column}), tag)
+        usage.upsert(totals.withColumnsRenamed({"ts": "window_start", VALUE: NODE_CPU.column}))
 
     counters = fill_qos_defaults(samples.where(NODE_CPU.matches()), latency=VALUE)
     return StreamJob(start(counters, output, handle, every_seconds), usage.read)
@@ -99,9 +121,11 @@ def track_cluster_latency(
     every_seconds: int | None = None,
 ) -> StreamJob:
     """Keep in ``latencies`` the mean and maximum latency per application, cluster and window of ``seconds``."""
-    latencies = Table(telemetry.sparkSession, f"{output}/latencies", ["window_start", "app", "cluster_id"])
+    key = ["window_start", "app", "cluster_id"]
+    latencies = Table(telemetry.sparkSession, f"{output}/latencies", key, by_hour("window_start"))
     updates = windowed_latency(telemetry, seconds, lateness)
-    return StreamJob(start(updates, output, partial(write_once, latencies), every_seconds, "update"), latencies.read)
+    query = start(updates, output, lambda batch, tag: latencies.upsert(batch), every_seconds, "update")
+    return StreamJob(query, latencies.read)
 
 
 def forecast_latency(
@@ -115,8 +139,8 @@ def forecast_latency(
 ) -> StreamJob:
     """Keep in ``forecasts`` each application's next latency per cycle, from its timeline in the ``lookback`` before."""
     by = ["app", "cycle_at"]
-    sums = Table(telemetry.sparkSession, f"{output}/sums")
-    forecasts = Table(telemetry.sparkSession, f"{output}/forecasts", by)
+    sums = Log(telemetry.sparkSession, f"{output}/sums", buckets=by_hour("ts"))
+    forecasts = Table(telemetry.sparkSession, f"{output}/forecasts", by, by_hour("cycle_at"))
 
     def in_cycles(rows: DataFrame) -> DataFrame:
         after = F.unix_micros("ts") + 1
@@ -125,13 +149,13 @@ def forecast_latency(
 
     def handle(batch: DataFrame, tag: str) -> None:
         totals = batch.groupBy("app", "cluster_id", "ts").agg(F.sum("latency").alias("total"), F.count("*").alias("n"))
-        news = write_once(sums, totals, tag)
-        nearby = sums.read().where(near_in_time(news, lookback))
+        news = sums.append(totals, tag)
+        nearby = sums.read(hours_near(news, lookback))
         means = nearby.groupBy("app", "cluster_id", "ts").agg((F.sum("total") / F.sum("n")).alias("latency"))
         touched = in_cycles(means).join(in_cycles(news).select(*by).distinct(), by, "left_semi")
         timeline = merge_timeline(touched, by)
         windows = latest_window(timeline, by, ["ts"], F.col("latency"), seq_len, newest=["ts", "cluster_id"])
         origin, prediction = F.col("ts").alias("origin_ts"), F.col("forecast")[0].alias("predicted_latency")
-        write_once(forecasts, forecaster(windows, 1).select(*by, origin, "cluster_id", prediction), tag)
+        forecasts.upsert(forecaster(windows, 1).select(*by, origin, "cluster_id", prediction))
 
     return StreamJob(start(stream_latencies(telemetry), output, handle, every_seconds), forecasts.read)

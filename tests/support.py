@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -19,7 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from siteseer.operators.series import BLOCK_ROWS_SETTING
-from siteseer.sources.store import Table
+from siteseer.sources import staging
+from siteseer.sources.store import read_stored
 from siteseer.sources.tables import SCHEMAS
 
 NAN, INF = math.nan, math.inf
@@ -44,16 +46,16 @@ def block_rows(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
 
 
 @contextmanager
-def stopping_before(table_name: str) -> Iterator[None]:
-    """Expect the code inside to reach a write of the named table, and stop it there."""
-    commit = Table._commit
+def stopping_before(table_name: str, write: int = 1) -> Iterator[None]:
+    """Expect the code inside to reach the first or a later ``write`` of the named table, and stop it there."""
+    publish, writes = staging.publish, itertools.count(1)
 
-    def stop_or_commit(table: Table, *arguments):
-        if table.path.endswith(f"/{table_name}"):
+    def stop_or_publish(spark: SparkSession, draft: str, path: str, *arguments):
+        if path.endswith(f"/{table_name}") and next(writes) == write:
             raise OSError("a stop made up for the test")
-        return commit(table, *arguments)
+        publish(spark, draft, path, *arguments)
 
-    with patch.object(Table, "_commit", stop_or_commit), pytest.raises(Exception, match="a stop made up"):
+    with patch.object(staging, "publish", stop_or_publish), pytest.raises(Exception, match="a stop made up"):
         yield
 
 
@@ -67,7 +69,7 @@ def table(spark: SparkSession, name: str, records: list[dict]) -> DataFrame:
 
 
 def stored(spark: SparkSession, path: Path) -> DataFrame:
-    return Table.open(spark, str(path)).read()
+    return read_stored(spark, str(path))
 
 
 def rows(df: DataFrame, *columns: str) -> list[tuple]:

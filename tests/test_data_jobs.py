@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pandas as pd
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from siteseer.jobs import archive, datasets, ingest, retention, training_cycle
-from siteseer.operators.scaling import StandardScaler
+from siteseer.operators.scaling import StandardScaler, standard_scale
+from siteseer.operators.series import Series
 from siteseer.schema import LATENCY, MEASURES, TARGET, USAGE, TelemetrySpec
+from siteseer.session import local_frame
 from siteseer.sources import exports
-from siteseer.sources.store import Table
 from siteseer.sources.tables import read_table
 from tests.builders import export, scrapes
 from tests.support import at, column, rows, stopping_before, stored, table
@@ -27,13 +26,27 @@ def test_snapshots_load_back_as_telemetry_and_can_be_scored(spark, tmp_path):
     assert rows(loaded, *shared) == rows(wide, *shared)
 
     ingest.collect_snapshot(samples, str(landing / "cam"), at(360), at(630), run_at=at(631))
-    with pytest.raises(AnalysisException, match="already exists"):
-        ingest.write_run_snapshot(wide, str(landing / "cam"), at(331))
     loaded = ingest.load_telemetry(str(landing), str(tmp_path))
     assert column(loaded, "run_at", "row_id") == [at(331)] * 20 + [at(631)] * 20
     assert rows(archive.score_and_archive(loaded, str(tmp_path)), "pipeline_id") == [("p",)] * 20
 
 
+def test_a_snapshot_can_be_retried_without_touching_others_or_loading_twice(spark, tmp_path):
+    def snapshot(run_at, latency):
+        wide = table(spark, "telemetry", export("a", 2)).drop("row_id", "app", "run_at").withColumn(LATENCY, latency)
+        ingest.write_run_snapshot(wide, str(tmp_path / "landing" / "cam"), at(run_at))
+        return rows(ingest.load_telemetry(str(tmp_path / "landing"), str(tmp_path)), "run_at", LATENCY)
+
+    snapshot(100, F.lit(0.125))
+    earlier = {file: file.stat().st_mtime_ns for file in (tmp_path / "landing").glob("cam/run_at_*/*")}
+    with pytest.raises(PySparkException, match="made up"):
+        snapshot(200, F.raise_error("a failure made up for the test").cast("double"))
+    assert len(list((tmp_path / "landing").glob("cam/run_at_*"))) == 1
+    for latency in (0.25, 0.5):
+        assert snapshot(200, F.lit(latency)) == [(at(100), 0.125)] * 4 + [(at(200), latency)] * 4
+    assert earlier and all(file.stat().st_mtime_ns == time for file, time in earlier.items())
+
+
 def test_loading_sets_aside_what_fails(spark, tmp_path):
     header = ";".join(exports.layouts()["usage_only"])
     # The damaged lines are made up for the test.
@@ -87,9 +100,9 @@ def test_merging_resumes_and_reports_refusals(spark, tmp_path):
 
 def test_the_model_input_is_ordered_across_its_files(spark, odd_dir, tmp_path):
     history = read_table(spark, str(odd_dir), "qos_history")
-    result = archive.export_model_input(history, str(tmp_path), features=MEASURES[-2:])
-    written = Table.open(spark, str(tmp_path / "model_input"))
-    lines = pd.concat(map(pd.read_csv, sorted(Path(written.folder(written.commits()[-1])).glob("*.csv"))))
+    for features in (MEASURES, MEASURES[-2:]):
+        result = archive.export_model_input(history, str(tmp_path), features=features)
+    lines = pd.concat(map(pd.read_csv, sorted((tmp_path / "model_input").rglob("*.csv"))))
     assert list(lines.columns) == ["cluster_id", "ts", "row_no", "source_rows", *MEASURES[-2:]]
     assert list(zip(lines.cluster_id, lines.row_no)) == rows(result, "cluster_id", "row_no")
 
@@ -113,6 +126,18 @@ def test_the_stored_scaler_restores_the_readings(spark, odd_dir, tmp_path):
     assert rows(stored(spark, tmp_path / "vocabulary")) == rows(dataset.select("node", "node_slot").distinct())
 
 
+def test_each_key_is_scaled_by_its_own_training_rows(spark, tmp_path, any_series_length):
+    series = {"a": [1.0, 3.0, 6.0], "flat": [5.0] * 7 + [9.0] * 3, "lone": [1.0], None: [1.0, 2.0]}
+    records = [(host, n, value, -value) for host, values in series.items() for n, value in enumerate(values)]
+    readings = local_frame(spark, [*records, ("a", -1, float("nan"), 0.0)], "host string, n int, v double, w double")
+    scaled = datasets.scale_per_key(readings, str(tmp_path), ["host"], ["v", "w"], ["n"])
+    assert column(scaled, "v", ["host", "n"]) == [-1, 1, 4] + [0] * 7 + [4] * 3
+    statistics = stored(spark, tmp_path / "statistics")
+    assert rows(statistics) == [("a", 2, 1, -2, 1), ("flat", 5, 1, -5, 1)]
+    restored = standard_scale(scaled, Series.of(scaled, ["host"], ["n"]), ["v"], statistics, inverse=True)
+    assert rows(restored.where("host = 'a'"), "v", "w") == [(1, 1), (3, -1), (6, -4)]
+
+
 def test_archiving_resumes_after_a_stop_before_the_consumed_mark(spark, tmp_path):
     telemetry = table(spark, "telemetry", export("a", 3))
     with stopping_before("consumed"):
@@ -128,7 +153,7 @@ def test_every_file_and_line_of_a_folder_is_accounted_for_once(spark, tmp_path):
     (folder := tmp_path / "landing" / "cam").mkdir(parents=True)
     for name, content in contents.items():
         (folder / name).write_bytes(content)
-    with stopping_before("files"):
+    with stopping_before("files", write=2):
         ingest.load_telemetry(str(folder.parent), str(tmp_path))
     assert rows(ingest.load_telemetry(str(folder.parent), str(tmp_path)), "file_path") == [("cam/_late.csv",)]
     assert column(stored(spark, tmp_path / "files"), "verdict", "file_path") == ["usage_only", "unreadable", "empty"]
@@ -145,6 +170,22 @@ def test_a_folder_of_exports_becomes_a_model_and_is_consumed(spark, tmp_path):
     assert rows(stored(spark, tmp_path / "refusals"), "reason") == [(archive.EMPTY,)]
 
 
+def test_a_training_cycle_that_stopped_after_consuming_its_exports_is_finished_by_the_next(spark, tmp_path):
+    wide = table(spark, "telemetry", export("a", 30)).drop("row_id", "app", "run_at")
+    ingest.write_run_snapshot(wide, str(tmp_path / "landing" / "cam"), at(900))
+    paths = str(tmp_path / "landing"), str(tmp_path)
+    with stopping_before("model_input"):
+        training_cycle.run_training_cycle(*paths)
+    assert rows(training_cycle.run_training_cycle(*paths), "archived_rows", "version_no") == [(30, 1)]
+
+
+def test_an_export_that_has_grown_is_offered_to_the_archive_again(spark, tmp_path):
+    records = export("a", 5)
+    for length in (4, 10):
+        archived = archive.score_and_archive(table(spark, "telemetry", records[:length]), str(tmp_path))
+    assert column(archived, "ts", "ts") == [at(30 * step) for step in range(5)]
+
+
 def test_retention_gives_the_first_reason_that_applies(spark, tmp_path):
     hour = 3600
     versions = [("Staging", -999), ("None", -999), ("None", -999), ("Archived", -240), ("None", -241), ("None", -999)]

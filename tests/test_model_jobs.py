@@ -239,6 +239,13 @@ def test_a_rollout_archives_what_it_replaces_and_resumes_without_a_second_versio
     assert rows(stored(spark, tmp_path / "errors")) == [("B", "too short to train")]
 
 
+def test_rolling_out_an_earlier_history_again_serves_its_models(spark, tmp_path):
+    for version, length in enumerate((40, 50, 40), 1):
+        inputs = waves(spark, length), table(spark, "cluster_models", []), str(tmp_path)
+        assert rows(cluster_models.roll_out_cluster_models(*inputs), "version_no") == [(version,)] * (length - 10)
+    assert rows(stored(spark, tmp_path / "errors")) == []
+
+
 def test_the_selected_latency_model_uses_the_load_and_forecasts_unknown_clusters_after_loading(spark, tmp_path):
     loads = np.random.default_rng(0).uniform(1, 5, 410)
     records = [

@@ -150,7 +150,7 @@ def test_the_planner_decides_on_published_forecasts(spark, tmp_path):
 def test_export_forecasts_are_published_as_text_and_the_rest_reported(spark, tmp_path):
     telemetry = table(spark, "telemetry", export("a", 10) + export("a", 4, begin=900))
     latency_models.forecast_exports(telemetry, str(tmp_path), forecast_naive)
-    parts = [file.read_text().splitlines() for file in (tmp_path / "forecasts").glob("*/*.csv")]
+    parts = [file.read_text().splitlines() for file in (tmp_path / "forecasts").glob("*.csv")]
     assert {lines[0] for lines in parts} == {f"timestamp;cluster;{LATENCY};app;run_at"}
     expected = [f"{at(time).timestamp():.0f};a;0.125;cam;2025-01-03 01:00:00" for time in range(300, 600, 30)]
     assert sorted(line for lines in parts for line in lines[1:]) == expected
@@ -186,7 +186,7 @@ def test_latency_that_rises_after_the_first_fit_leads_to_a_move(spark, tmp_path)
     planning.run_proactive_cycles(*inputs, last=at(4200))
     decisions = planning.run_proactive_cycles(*inputs, first=at(4500))
     moves = rows(decisions.where("migrate"), "cycle_at", "destination")
-    assert moves == [(at(cycle), "b") for cycle in range(3900, 7501, 300)]
+    assert moves == [(at(cycle), "b") for cycle in range(2700, 7501, 300)]
     cut_offs = [version.cut_off for version in latency_models.saved_models(spark, str(tmp_path)).versions()]
     assert cut_offs == [at(cycle).timestamp() * 1e6 for cycle in (2100, 3900, 7500)]
 

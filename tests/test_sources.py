@@ -1,67 +1,17 @@
-"""Stored tables, export folders and the scratch space."""
+"""Export folders and the scratch space."""
 
 from __future__ import annotations
 
 import os
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from siteseer.session import checkpoint_root, scratch_folder
 from siteseer.sources import exports
-from siteseer.sources.store import Table, csv_format, write_per_key
 from siteseer.sources.tables import read_table
-from tests.support import assert_same_rows, at, rows
-
-
-@pytest.fixture
-def pairs(spark):
-    return lambda *records: spark.createDataFrame(records, "key string, value int").coalesce(1)
-
-
-def test_upserts_win_and_inserts_do_not(spark, pairs, tmp_path):
-    stored = Table(spark, str(tmp_path), ["key"])
-    stored.insert_new(pairs(("a", 1), (None, 1)))
-    stored.insert_new(pairs(("a", 2), (None, 2), ("b", 2)))
-    stored.upsert(pairs(("b", None)))
-    assert rows(stored.read()) == [(None, 1), ("a", 1), ("b", None)]
-    assert rows(stored.read_commit(stored.compact())) == rows(Table.open(spark, str(tmp_path)).read())
-
-
-def test_replacing_hides_earlier_content_and_deletes_nothing(spark, pairs, tmp_path):
-    (tmp_path / "notes.txt").write_text("not ours")
-    stored = Table(spark, str(tmp_path), file_format=csv_format(";"))
-    first = stored.replace(pairs(("a", 1)))
-    stored.replace(pairs((" b ", 2)))
-    assert rows(Table.open(spark, str(tmp_path)).read()) == [(" b ", 2)]
-    assert rows(stored.read_commit(first)) == [("a", 1)]
-    assert (tmp_path / "notes.txt").exists()
-
-
-def test_a_failed_write_is_invisible(spark, pairs, tmp_path):
-    stored = Table(spark, str(tmp_path))
-    stored.append(pairs(("a", 1)))
-    with pytest.raises(PySparkException):
-        stored.replace(pairs(("b", 2)).withColumn("value", F.raise_error("stop").cast("int")))
-    pairs(("written but never marked", 0)).write.parquet(str(tmp_path / "commit=7"))
-    stored.append(pairs(("c", 3)))
-    assert rows(stored.read()) == [("a", 1), ("c", 3)]
-
-
-def test_a_table_without_commits_cannot_be_read(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        Table(spark, str(tmp_path)).read()
-
-
-def test_outputs_per_key_replace_all_earlier_keys(spark, pairs, tmp_path):
-    for records in ([("a", 1), ("b", 1)], [("007", 2)]):
-        stored = write_per_key(pairs(*records).withColumn("ts", F.lit(at(0))), str(tmp_path), "key")
-    assert rows(stored.read()) == [("007", 2, at(0))]
-    (file,) = Path(stored.folder(stored.commits()[-1])).glob("key=*/*.csv")
-    assert file.read_text() == "value,ts\n2,2025-01-03 00:00:00\n"
+from tests.support import assert_same_rows, rows
 
 
 def test_a_folder_of_files_reads_as_the_table_of_files(spark, odd_dir, tmp_path):
@@ -74,15 +24,8 @@ def test_a_folder_of_files_reads_as_the_table_of_files(spark, odd_dir, tmp_path)
         # Bytes that are not UTF-8 are made up to stand for an unreadable file.
         file.write_bytes(b"\xff\xfe" if row["file_text"] is None else row["file_text"].encode())
         os.utime(file, (0, row["modified_at"].timestamp()))
-    assert_same_rows(exports.scan_folder(spark, f"{folder}/").toArrow(), exports.csv_files(listed).toArrow())
-
-
-def test_plain_csv_is_typed_and_must_share_its_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("timestamp;cluster;node_cpu_usage;remark\n2025-01-03 00:00:30;a;1.5;dropped\n")
-    assert rows(exports.scan_csv(spark, str(tmp_path)), "ts", "cluster_id", "node_cpu_usage") == [(at(30), "a", 1.5)]
-    (tmp_path / "b.csv").write_text("cluster;timestamp;node_cpu_usage;remark\n1;2;3;4\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        exports.scan_csv(spark, str(tmp_path)).collect()
+    scanned = exports.scan_folder(spark, f"{folder}/").select(*listed.columns)
+    assert_same_rows(scanned.toArrow(), exports.csv_files(listed).toArrow())
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
@@ -124,12 +67,3 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_the_files_that_a_read_opens_do_not_pile_up_with_writes(spark, tmp_path):
-    stored, opened = Table(spark, str(tmp_path), ["key"]), []
-    for number in range(26):
-        stored.upsert(spark.range(1, numPartitions=1).select(F.lit(number % 11).alias("key"), F.lit(number).alias("n")))
-        opened.append(len(stored.read().inputFiles()))
-    assert (max(opened), opened[-1]) == (10, 5)
-    assert rows(stored.read(), "n") == [(number,) for number in range(15, 26)]

@@ -15,12 +15,10 @@ from siteseer.operators.placement import next_site, worker_sites
 from siteseer.plans import sql_statement
 from siteseer.schema import LATENCY
 from siteseer.session import local_frame, materialize
-from siteseer.sources import exports
-from siteseer.sources.store import Table
+from siteseer.sources import exports, staging
 from siteseer.sources.tables import read_table, stream_table
 from siteseer.streaming import placement, runs, telemetry
 from siteseer.streaming.landing import decide_landed_files
-from siteseer.streaming.runner import near_in_time
 from tests.builders import edge_and_cloud, export, site
 from tests.support import arrow_table, assert_same_rows, at, block_rows, rows, run_sql, stopping_before, stored, table
 
@@ -46,7 +44,7 @@ def deliver(folder: Path, name: str, records) -> None:
 @pytest.fixture
 def stop_after_next_write(monkeypatch):
     """Arms a failure between a write and the end of its micro-batch, so that Spark hands the batch over again."""
-    armed, commit = [], Table._commit
+    armed, commit = [], staging.publish
 
     def commit_then_stop(*arguments):
         done = commit(*arguments)
@@ -54,7 +52,7 @@ def stop_after_next_write(monkeypatch):
             raise OSError(armed.pop())
         return done
 
-    monkeypatch.setattr(Table, "_commit", commit_then_stop)
+    monkeypatch.setattr(staging, "publish", commit_then_stop)
     return lambda: armed.append("a stop made up for the test")
 
 
@@ -159,7 +157,7 @@ def test_files_are_taken_up_on_an_interval(spark, tmp_path):
     finally:
         job.query.stop()
     assert rows(job.read(), "app", "file_path", "latency") == [("cam", "cam/good.csv", 0.5)]
-    assert rows(stored(spark, tmp_path / "rejected_files")) == [("cam/other.csv", "keys_only")]
+    assert rows(stored(spark, tmp_path / "rejected_files"), "file_path", "verdict") == [("cam/other.csv", "keys_only")]
 
 
 def full_export(*seconds: int) -> bytes:
@@ -175,11 +173,11 @@ def test_ingesting_a_folder_loses_and_doubles_no_file_across_a_stop(spark, tmp_p
             (folder / f"{name}.csv").write_bytes(content)
         return telemetry.ingest_exports(str(folder.parent), str(tmp_path)).finish()
 
-    with stopping_before("files"):
+    with stopping_before("files", write=2):
         drain(_hidden=full_export(60), empty=b"")
     # The broken byte is made up for the test.
     assert rows(drain(torn=full_export(90) + b"\xff\n"), "file_path") == [("cam/_hidden.csv",), ("cam/torn.csv",)]
-    assert rows(stored(spark, tmp_path / "rejected_files")) == [("cam/empty.csv", "empty")]
+    assert rows(stored(spark, tmp_path / "rejected_files"), "file_path", "verdict") == [("cam/empty.csv", "empty")]
     assert drain().count() == 2 and stored(spark, tmp_path / "files").count() == 3
 
 
@@ -190,7 +188,8 @@ def test_a_broken_byte_rejects_a_streamed_file_only_in_its_header(spark, tmp_pat
     (folder / "binary.csv").write_bytes(b"\xff" + full_export(90))
     readings = telemetry.ingest_exports(exports.stream_folder(spark, str(folder.parent)), str(tmp_path)).finish()
     assert rows(readings, "file_path") == [("cam/torn.csv",)]
-    assert rows(stored(spark, tmp_path / "rejected_files")) == [("cam/binary.csv", "unreadable")]
+    rejected = rows(stored(spark, tmp_path / "rejected_files"), "file_path", "verdict")
+    assert rejected == [("cam/binary.csv", "unreadable")]
 
 
 def test_a_user_supplied_sensor_is_audited_under_its_name(spark, odd_dir, tmp_path):
@@ -215,7 +214,7 @@ def test_every_landed_file_is_decided_or_accounted_for_across_a_stop(spark, tmp_
         drain()
     folder.mkdir(parents=True)
     assert rows(drain()) == []
-    with stopping_before("files"):
+    with stopping_before("files", write=2):
         drain(_hidden=f"cluster;{LATENCY}\na;0.5\nb;0.25\n", empty="")
     assert rows(drain(elsewhere="cluster\nz\n")) == [
         ("cam/_hidden.csv", "a", "cam", 0.5, "migrate", "b"),
@@ -225,7 +224,23 @@ def test_every_landed_file_is_decided_or_accounted_for_across_a_stop(spark, tmp_
     ]
 
 
-def test_a_late_row_does_not_pull_in_the_times_between(spark):
-    times = spark.range(100).select(F.timestamp_seconds(F.col("id") * 3600).alias("ts"), "id")
-    nearby = times.where(near_in_time(times.where("id IN (3, 98, 99)"), 3600))
-    assert rows(nearby, "id") == [(hour,) for hour in (2, 3, 4, 97, 98, 99)]
+@pytest.mark.parametrize("name", ["stream_runs_once", "stream_await_results"])
+def test_a_batch_of_runs_opens_only_the_hours_that_it_touches(spark, tmp_path, name):
+    job, streamed, _ = STREAMS[name]
+
+    def arrive(*days):
+        begun = [{"run_id": str(day), "run_name": "operations", "start_time": day * 86_400_000} for day in days]
+        logged = [{"run_id": str(day), "step": 1, "logged_at": day * 86_400_000_000} for day in days]
+        deliver(tmp_path, "tracker_runs", arrow_table("tracker_runs", begun))
+        deliver(tmp_path, "forecast_log", arrow_table("forecast_log", logged))
+        return job(*(stream_table(spark, str(tmp_path), source) for source in streamed), str(tmp_path / "out")).finish()
+
+    arrive(1, 2)
+    # Emptying the first day's files is made up for the test, so that opening any of them would fail.
+    old = {file: file.read_bytes() for file in (tmp_path / "out").glob("*/hour=1970-01-02T*/**/*.parquet")}
+    for file in old:
+        file.write_bytes(b"gone")
+    arrive(2, 3)
+    for file, content in old.items():
+        file.write_bytes(content)
+    assert old and rows(arrive(1), "run_id") == [("1",), ("2",), ("3",)]
