@@ -11,6 +11,7 @@ from pathlib import Path
 from siteseer.config import call_with
 from siteseer.jobs import (
     archive,
+    checkpoints,
     cluster_models,
     datasets,
     ingest,
@@ -22,6 +23,7 @@ from siteseer.jobs import (
     publishing,
     retention,
     training_cycle,
+    window_store,
 )
 from siteseer.plans import catalog
 from siteseer.session import build_session
@@ -34,12 +36,14 @@ JOBS = {
         ingest.collect_snapshot,
         ingest.load_exports,
         ingest.salvage_exports,
+        ingest.backfill_dumps,
         ingest.load_telemetry,
         archive.score_and_archive,
         archive.merge_batches,
         archive.export_model_input,
         datasets.build_inference_table,
         datasets.build_global_dataset,
+        datasets.scale_per_key,
         datasets.encode_nodes,
         datasets.build_next_step_samples,
         cluster_models.train_cluster_models,
@@ -59,6 +63,10 @@ JOBS = {
         neural_models.train_neural_forecaster,
         neural_models.forecast_nodes,
         neural_models.publish_neural_forecasts,
+        checkpoints.save_checkpoints,
+        checkpoints.replay_checkpoints,
+        window_store.extend_window_store,
+        window_store.train_due_models,
         latency_models.train_latency_model,
         latency_models.forecast_exports,
         latency_selection.select_latency_model,
@@ -68,6 +76,7 @@ JOBS = {
         publishing.publish_node_scores,
         planning.plan_from_exports,
         planning.plan_from_forecasts,
+        planning.plan_with_selected_model,
         planning.run_reactive_cycles,
         planning.run_proactive_cycles,
         planning.decide_pending_runs,

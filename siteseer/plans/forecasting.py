@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteseer.jobs import linear_models
+from siteseer.jobs import checkpoints, linear_models
 from siteseer.models import smoothing
 from siteseer.models.arima import Arima
 from siteseer.models.boosting import BoostedTrees
@@ -25,6 +25,7 @@ SEQ_LEN = 10
 PRED_LEN = 3
 FIT_LEN = 96
 SEASON = 24
+DENSE = DenseShape(inputs=SEQ_LEN * len(CHANNELS), hidden=8, outputs=PRED_LEN)
 
 
 def _newest(spark: SparkSession, folder: str, channels: Sequence[str], rows: int, min_rows: int) -> DataFrame:
@@ -79,15 +80,24 @@ def forecast_dlinear(spark: SparkSession, folder: str) -> DataFrame:
 def custom_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Every multichannel window scored by a user-supplied function, here the registered dense network."""
     readings, models = read_tables(spark, folder, "node_series", "shared_models")
-    shape = DenseShape(inputs=SEQ_LEN * len(CHANNELS), hidden=8, outputs=PRED_LEN)
-    model = fetch_usable(models, "dense", shape.weight_count)
+    model = fetch_usable(models, "dense", DENSE.weight_count)
     if model is None:
         return _without_model(spark, ["prediction"])
     windows = sampling.node_windows(readings, CHANNELS, SEQ_LEN)
-    scored = forecasts.score_windows(windows, partial(shape.predict, model.weights))
+    scored = forecasts.score_windows(windows, partial(DENSE.predict, model.weights))
     return explode_forecast(scored).select("origin_id", "step", "node", "prediction")
 
 
+def checkpoint_replay_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the dense network, loaded from its checkpoint file: its errors and next steps per node."""
+    readings, models = read_tables(spark, folder, "node_series", "shared_models")
+    versions, output = models.where(F.col("model_name") == "dense"), scratch_folder(spark, "replay")
+    checkpoints.save_checkpoints(versions, f"{output}/checkpoints")
+    replayed = checkpoints.replay_checkpoints(readings, f"{output}/checkpoints", DENSE.load, output)
+    named = replayed.join(versions.select(checkpoints.checkpoint_name(), "model_id", "version_no"), "checkpoint")
+    return named.select("model_id", "node", "step", "version_no", "prediction", "windows", "mae", "mse")
+
+
 def global_forecast_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Three steps from each node's newest readings by the production linear model, published as run metrics."""
     readings, models = read_tables(spark, folder, "node_series", "shared_models")
