@@ -86,11 +86,14 @@ def _changes_and_level(inputs: str, seq_len: int) -> Column:
 
 
 def _in_fixed_layout(windows: DataFrame, count: int) -> DataFrame:
-    """Deal the windows out in the order of their hashes. Equal windows are spread too, and may change places freely."""
+    """Deal the windows out in turn, by last input and hash. Equal windows are spread too, and may change places.
+
+    Neighbours in this order take like paths through the trees, which suits the processor's caches.
+    """
     most, fewest = (math.ceil(count / size) for size in _PARTITION_WINDOWS)
     partitions = max(fewest, min(most, _USUAL_PARTITIONS))
-    drawn = windows.withColumn("_draw", F.xxhash64("history", "future"))
-    numbered = Series.of(drawn, [], ["_draw"]).number(drawn)
+    drawn = windows.withColumns({"_last": F.element_at("history", -1), "_draw": F.xxhash64("history", "future")})
+    numbered = Series.of(drawn, [], ["_last", "_draw"]).number(drawn)
     dealt = numbered.repartitionById(partitions, (F.col(ROW_NO) % partitions).cast("int"))
     return materialize(dealt.sortWithinPartitions(ROW_NO).select("history", "future"))
 
