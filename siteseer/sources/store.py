@@ -25,6 +25,7 @@ from siteseer.sources import files, staging
 # Spark writes no schema for CSV or for an empty partitioned folder, so this file in each output records it.
 _DESCRIPTION = "_schema.json"
 _BATCH = "batch"
+_MANY_BUCKETS = 8
 
 
 @dataclass(frozen=True)
@@ -158,12 +159,16 @@ class _Output:
     def _folders(self, labels: Collection[str]) -> list[str]:
         return [f"{self.buckets.name}={label}" for label in labels]
 
-    def _draft(self, df: DataFrame, **inner_levels: Column) -> str:
-        """Write the rows into a draft. Rebalancing gives a small bucket one file, and splits a large one."""
+    def _draft(self, df: DataFrame, in_ranges: bool = False, **inner_levels: Column) -> str:
+        """Write the rows into a draft. Rebalancing gives a small bucket one file, and splits a large one.
+
+        It would leave many small buckets to one task, whereas ranges share them out but read ``df`` twice.
+        """
         draft, rows, levels = staging.new_draft(self.path), df, list(inner_levels)
         if self.buckets is not None:
-            rows = df.withColumn(*self.buckets).hint("rebalance", self.buckets.name)
-            levels.insert(0, self.buckets.name)
+            rows, name = df.withColumn(*self.buckets), self.buckets.name
+            rows = sort_series(rows, [name], self.keys) if in_ranges else rows.hint("rebalance", name)
+            levels.insert(0, name)
         write_table(rows.withColumns(inner_levels), draft, partition_by=levels)
         _describe(df, draft, levels=levels)
         return draft
@@ -196,20 +201,22 @@ class Table(_Output):
 
     def replace(self, df: DataFrame, labels: Collection[str] | None = None) -> None:
         """Make ``df`` the whole content, or that of some buckets, which must include those of its rows."""
-        superseded = staging.written_by_spark(self.spark, self.path) if labels is None else self._folders(labels)
-        staging.publish(self.spark, self._draft(df), self.path, superseded)
+        self._publish(self._draft(df), labels)
 
     def upsert(self, df: DataFrame) -> DataFrame:
         """Store rows in place of those with the same key, and return them. Doing so twice changes nothing."""
-        rows = materialize(df)
+        content = rows = materialize(df)
+        labels = self.buckets and self.buckets.of(rows)
         if self.exists():
-            labels = self.buckets and self.buckets.of(rows)
             kept = join_null_safe(self.read(labels), rows.select(*self.keys), self.keys, "left_anti")
-            self.replace(rows.unionByName(kept, allowMissingColumns=True), labels)
-        else:
-            self.replace(rows)
+            content = rows.unionByName(kept, allowMissingColumns=True)
+        self._publish(self._draft(content, in_ranges=len(labels or ()) > _MANY_BUCKETS), labels)
         return rows
 
+    def _publish(self, draft: str, labels: Collection[str] | None) -> None:
+        superseded = staging.written_by_spark(self.spark, self.path) if labels is None else self._folders(labels)
+        staging.publish(self.spark, draft, self.path, superseded)
+
 
 def content_tag(df: DataFrame) -> str:
     """A tag that is the same for the same rows in any order."""
