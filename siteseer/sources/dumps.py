@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import warnings
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -73,6 +74,7 @@ def scan_csv(
         try:
             parts.append(materialize_columns(reader.parse(reader.split_lines(files))))
         except (PySparkException, Py4JJavaError):
+            warnings.warn(f"A scan of {folder} failed; its files are read again one by one.", stacklevel=2)
             read_in_pieces(files)
     if not parts or not accepted.where(is_hidden).isEmpty():
         read_in_pieces(accepted.where(is_hidden))

@@ -75,7 +75,8 @@ def test_a_file_that_vanishes_under_the_scan_fails_alone(spark, folder, monkeypa
         return lines
 
     monkeypatch.setattr(dumps._Reader, "split_lines", plan_and_lose_a_file)
-    scan = dumps.scan_csv(spark, str(folder))
+    with pytest.warns(UserWarning, match="read again"):
+        scan = dumps.scan_csv(spark, str(folder))
     assert (rows(scan.rows, "cluster_id"), rows(scan.skipped)) == ([("kept",)], [("gone.csv", "vanished")])
 
 
