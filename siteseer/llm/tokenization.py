@@ -12,9 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from siteseer.llm.arrays import binary_array, binary_parts
+from siteseer.llm.arrays import binary_array, binary_parts, owners
 
 ID_TYPE = "<u4"
 
@@ -86,16 +87,24 @@ def _word_bounds(utf8: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes texts and closes each with ``end_id``. Strings of special tokens inside a text are ordinary text.
+    """Encodes texts and closes each with ``end_id``. The ids are those of the unmodified library.
+
+    It turns the string of a special token inside a text into that token. With ``special_as_text`` such a string is
+    ordinary text instead, so that a document cannot forge a boundary.
 
     Most words of a corpus are repeats, so the library is asked once per distinct word, and up to ``cached_words``
     answers are kept. A vocabulary for which that might change the ids is given whole texts instead. The file is read
     where the job starts and travels inside this object.
     """
 
-    def __init__(self, vocabulary: str, end_id: int, cached_words: int = 600_000) -> None:
+    def __init__(
+        self, vocabulary: str, end_id: int, cached_words: int = 600_000, special_as_text: bool = False
+    ) -> None:
         self._definition = Path(vocabulary).read_text(encoding="utf-8")
-        self._rules = _WordRules.of(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._rules = _WordRules.of(definition)
+        self._special_as_text = special_as_text
+        self._specials = "|".join(re.escape(token["content"]) for token in definition["added_tokens"])
         self.word_by_word = self._rules is not None
         self._end_id = end_id
         self._cached_words = cached_words
@@ -106,6 +115,11 @@ class TextEncoder:
         """The ids of some texts, none of them null, end to end, and the offsets of the texts."""
         utf8, offsets = binary_parts(texts, np.uint8)
         bounds = _word_bounds(utf8, offsets) if self.word_by_word else np.unique(offsets)
+        if self.word_by_word and self._specials and not self._special_as_text:
+            # Word bounds would cut a special token apart, so the few texts that hold one go to the library whole.
+            whole = pc.match_substring_regex(texts, self._specials, ignore_case=True).to_numpy(zero_copy_only=False)
+            if whole.any():
+                bounds = np.union1d(bounds[:-1][~whole[owners(np.searchsorted(bounds, offsets))]], offsets)
         parts = binary_array(utf8, bounds).dictionary_encode()
         encoded = self._encode_parts(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, part_offsets = binary_parts(pa.array(encoded, pa.binary()).take(parts.indices), np.uint32)
@@ -134,5 +148,5 @@ class TextEncoder:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-            self._tokenizer.encode_special_tokens = True
+            self._tokenizer.encode_special_tokens = self._special_as_text
         return self._tokenizer

@@ -34,9 +34,10 @@ FRAGMENTS = [*"aS1'.<= \n\t\xa0\N{EM SPACE}é×Σ中\r😀\x1c", "  ", "'s", "'l
 FRAGMENTS += ["\N{COMBINING ACUTE ACCENT}", "\N{COMBINING LONG SOLIDUS OVERLAY}"]
 
 
-def library_ids(path: str, end_id: int):
+def library_ids(path: str, end_id: int, special_as_text: bool = False):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    if special_as_text:
+        tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
 
 
@@ -55,12 +56,15 @@ def count_sequences(rows: list[dict], capacity: int) -> int:
 
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
-def test_encoding_word_by_word_changes_no_id(name):
-    encoder, expected = TextEncoder(vocabulary_file(name), 7, cached_words=50), library_ids(vocabulary_file(name), 7)
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_encoding_word_by_word_changes_no_id(name, special_as_text):
+    encoder = TextEncoder(vocabulary_file(name), 7, 50, special_as_text)
+    expected = library_ids(vocabulary_file(name), 7, special_as_text)
     assert encoder.word_by_word
 
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), min_size=1, max_size=6))
     @example(["ends in white space\n\n", "next"])
+    @example(["", "a <|endoftext|> b", "", "plain words", "<|STARTOFTEXT|>x", ""])
     @settings(deadline=None, max_examples=300)
     def check(texts):
         ids, offsets = encoder.encode(pa.array(["skipped", *texts])[1:])
