@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -41,13 +42,13 @@ _Match = tuple[int, int | None, tuple[int, int, int]]
 class LeakSearch:
     """What counts as a leak, and how hard to look.
 
-    A stretch of a document matches a passage of ``n`` words within ``floor(edit_share * n)`` word edits. An item is
-    one passage, or several of equal length if it has over ``passage_words``. Hashing is repeated until it finds
-    ``recall`` of trial copies that have the most edits allowed; exact copies are always found. One index covers about
-    ``block_chars`` of the benchmark.
+    A stretch of a document matches an item of ``n`` words within ``floor(edit_share * n)`` word edits, however long the
+    item is. One of over ``passage_words`` is searched for by its passages, of which one must match as closely, and then
+    verified whole. Hashing is repeated until it finds ``recall`` of trial copies that have the most edits allowed;
+    exact copies are always found. One index covers about ``block_chars`` of the benchmark.
 
-    Items under ``min_words`` must be copied word for word. A phrase such as "of the", with neither ``min_words`` runs
-    of letters and digits nor ``min_letters`` of them in all, is too common to be evidence and matches nothing.
+    Items under ``min_words`` must be copied word for word. Every item with a word is searched for, unless
+    ``min_letters`` is set to ignore phrases such as "of the", with fewer letters and under ``min_words`` runs of them.
     """
 
     edit_share: float = 0.2
@@ -56,7 +57,7 @@ class LeakSearch:
     passage_words: int = 64
     block_chars: int = 1_000_000
     seed: int = 0
-    min_letters: int = 16
+    min_letters: int = 0
 
 
 class _HashSet:
@@ -135,7 +136,8 @@ class BenchmarkIndex:
     def __init__(self, item_ids: list[int | None], texts: list[str], search: LeakSearch) -> None:
         batch = Texts(texts)
         words, runs = batch.words(str.isalnum, is_unspaced), np.diff(batch.words(str.isalnum).offsets)
-        self._item_ids, self._passages, short = [], [], {}
+        self._edit_share, self._items = search.edit_share, []
+        self._item_numbers, self._passages, short = [], [], {}
         for number, (item_id, text) in enumerate(zip(item_ids, texts, strict=True)):
             item = words.hashes[words.offsets[number] : words.offsets[number + 1]]
             if not len(item) or (runs[number] < search.min_words and _letters(text) < search.min_letters):
@@ -145,7 +147,8 @@ class BenchmarkIndex:
             else:
                 parts = np.array_split(item, math.ceil(len(item) / search.passage_words))
                 self._passages += parts
-                self._item_ids += [item_id] * len(parts)
+                self._item_numbers += [len(self._items)] * len(parts)
+                self._items.append((item_id, item))
         self._short = _ShortItems(short)
         self._lengths = np.array([len(passage) for passage in self._passages], np.int64)
         self._edits = np.floor(self._lengths * search.edit_share + 1e-9).astype(np.int64)
@@ -204,19 +207,38 @@ class BenchmarkIndex:
         return np.array(words, np.uint64)
 
     def find(self, strings: list[str]) -> pa.Array:
-        """The leaks of each text: per item its closest passage, the earliest among equals."""
+        """The leaks of each text: per item its closest copy, the earliest among equals."""
         leaks: list[dict] = [{} for _ in strings]
         words = Texts(strings).words(str.isalnum, is_unspaced)
-        for text, item_id, match in chain(self._passage_matches(words), self._short.matches(words)):
+        for text, item_id, match in chain(self._hashed_matches(words), self._short.matches(words)):
             leaks[text][item_id] = min(match, leaks[text].get(item_id, match))
         return pa.array([[(item, *match) for item, match in found.items()] for found in leaks], _ARROW_LEAKS)
 
-    def _passage_matches(self, words: Words) -> Iterator[_Match]:
+    def _hashed_matches(self, words: Words) -> Iterator[_Match]:
+        surroundings = defaultdict(list)
         for passage, text, start, end in self._stretches_to_verify(words.hashes, words.offsets):
             edits, stop = best_match(self._passages[passage].tolist(), words.hashes[start:end].tolist())
             if edits <= self._edits[passage]:
-                match = (edits, int(self._lengths[passage]), start + stop - int(words.offsets[text]))
-                yield text, self._item_ids[passage], match
+                item_id, item = self._items[self._item_numbers[passage]]
+                end_word = start + stop - int(words.offsets[text])
+                if len(item) == self._lengths[passage]:
+                    yield text, item_id, (edits, len(item), end_word)
+                else:
+                    surroundings[text, self._item_numbers[passage]].append(end_word)
+        for (text, number), places in surroundings.items():
+            own = words.hashes[words.offsets[text] : words.offsets[text + 1]]
+            item_id, item = self._items[number]
+            yield from ((text, item_id, match) for match in self._copies_around(item, own, np.sort(places)))
+
+    def _copies_around(self, item: np.ndarray, text: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Verify a long item whole, once for each cluster of the places where its passages end."""
+        allowed = math.floor(len(item) * self._edit_share + 1e-9)
+        reach = len(item) + allowed
+        for cluster in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1):
+            start = max(int(cluster[0]) - reach, 0)
+            edits, stop = best_match(item.tolist(), text[start : cluster[-1] + reach].tolist())
+            if edits <= allowed:
+                yield edits, len(item), start + stop
 
     def _stretches_to_verify(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Passage, text, and the words around windows that collide with the passage. Overlaps are merged."""
@@ -254,7 +276,7 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each row of ``docs(doc_id, text)`` and each item of ``benchmark(item_id, text)`` found in it.
 
-    The columns are ``doc_id``, ``item_id``, ``edits``, ``item_words`` (the length of the passage that matched) and
+    The columns are ``doc_id``, ``item_id``, ``edits``, ``item_words`` (the length of the item, to filter by) and
     ``end_word`` (how many words of the document lie before the end of the match). Clean documents give no row, and
     null or empty texts on either side match nothing. Ids are passed on as they are, null or repeated.
     """

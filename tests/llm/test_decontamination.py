@@ -4,6 +4,7 @@ import re
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -59,17 +60,36 @@ def test_edited_copies_are_found_as_a_full_scan_would_and_nothing_else():
     assert len(found) >= 0.99 * len(expected) and 250 < len(expected) < len(texts)
 
 
-def leaks_of(items: list[str], texts: list[str]) -> list[list[tuple]]:
-    found = BenchmarkIndex(list(range(len(items))), items, LeakSearch()).find(texts)
+def leaks_of(items: list[str], texts: list[str], **search) -> list[list[tuple]]:
+    found = BenchmarkIndex(list(range(len(items))), items, LeakSearch(**search)).find(texts)
     return [[tuple(leak.values()) for leak in leaks] for leaks in found.to_pylist()]
 
 
+def test_every_item_with_a_word_is_searched_for_by_default():
+    items = ["What is 17 * 23?", "Who wrote Hamlet?", "Define entropy.", "?!"]
+    texts = [f"Quiz: {item} Go." for item in items]
+    assert leaks_of(items, texts) == [[(0, 0, 4, 5)], [(1, 0, 3, 4)], [(2, 0, 2, 3)], []]
+
+
+@pytest.mark.parametrize("length", [64, 65, 200])
+def test_a_leak_means_the_same_at_every_length(length):
+    random = Random(length)
+    item, padding = words(random, length), words(random, 300)
+    copies = [item[:27], item[: length - length // 5 - 1], item[: length - length // 5], item[length // 5 :], item]
+    copies.append(replace_words(random, " ".join(item), length // 10).split())
+    texts = [padding + copy + ["zzz"] for copy in copies]
+    expected = [[edits] if (edits := least_edits(item, text)) <= length // 5 else [] for text in texts]
+    found = leaks_of([" ".join(item)], list(map(" ".join, texts)))
+    assert [[leak[1] for leak in leaks] for leaks in found] == expected and expected[:2] == [[], []]
+
+
 def test_items_of_few_but_long_words_are_found_word_for_word():
     # The items and documents are made up for the test.
     items = ["Define oxidative phosphorylation.", "Electroencephalography", "of the", "electroencephalography?"]
     texts = ["Quiz: DEFINE oxidative\nphosphorylation! " * 2, "of the electroencephalography"]
     misses = ["define oxidative", "phosphorylation", "define oxidative stress", ""]
-    assert leaks_of(items, texts + misses) == [[(0, 0, 3, 4)], [(1, 0, 1, 3), (3, 0, 1, 3)], [], [], [], []]
+    found = leaks_of(items, texts + misses, min_letters=16)
+    assert found == [[(0, 0, 3, 4)], [(1, 0, 1, 3), (3, 0, 1, 3)], [], [], [], []]
 
 
 def test_items_in_scripts_without_spaces_are_found_within_running_text():
@@ -77,7 +97,8 @@ def test_items_in_scripts_without_spaces_are_found_within_running_text():
     items = ["小明有3个苹果，吃了一个，还剩几个？", "เมืองหลวงของประเทศไทยคืออะไร", "ありがとう"]
     texts = ["请问小明有3个苹果吃了一个还剩几个呢", "小红有3个苹果，吃了一个，还剩几个？", f"ถาม{items[1]}นะ"]
     misses = ["小明今天没有去学校", "どうもありがとう"]
-    assert leaks_of(items, texts + misses) == [[(0, 0, 15, 17)], [(0, 1, 15, 15)], [(1, 0, 26, 29)], [], []]
+    found = leaks_of(items, texts + misses, min_letters=16)
+    assert found == [[(0, 0, 15, 17)], [(0, 1, 15, 15)], [(1, 0, 26, 29)], [], []]
 
 
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
@@ -98,7 +119,7 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
         None: item,
     }
     docs = documents(spark, [*texts.values(), item], [*texts, None]).withColumn("item_id", F.lit("mine"))
-    benchmark, search = local_frame(spark, items, ITEMS), LeakSearch(block_chars=1500)
+    benchmark, search = local_frame(spark, items, ITEMS), LeakSearch(block_chars=1500, min_letters=16)
     found = records(find_leaks(docs, benchmark, search), "doc_id")
     assert [(row["doc_id"], row["item_id"], row["edits"]) for row in found] == [
         *[(4, 1, 0), (5, 1, 3), (6, 1, 0), (7, 2, 0), (8, None, 0)],
