@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import re
 from collections import ChainMap
-from collections.abc import Iterator
+from collections.abc import Callable, Generator, Iterator
 from typing import NamedTuple
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TEXT_TYPE = r"(?:&?str|[sS]tring|bytes|(?:Final|Optional)(?:\[\w++\])?)"
 _TARGET = re.compile(
     rf"""
-      (?<![\w.-]) (?:--?)? (?P<plain>{_NAME})
+      ^ [ \t]*+ (?P<several>\w++ (?: ,[ \t]*+ \w++ )++) [ \t]++ :?=(?!=)     # user, password = ...
+    | (?<![\w.-]) (?:--?)? (?P<plain>{_NAME})
         (?: ["']? \]? (?: [ \t]*+ : [ \t]*+ {_TEXT_TYPE} (?=[ \t]*=) )?   # name, "name", x["name"], name: type
             [ \t]*+ (?: := | => | (?P<append>\+=) | =(?!=) | :(?![:/]) )
           | \( (?: ["'] (?P<keyed>{_NAME}) ["'] [ \t]*+ , | (?=["']) )   # put("name", ...) and setName("...")
@@ -23,7 +24,7 @@ _TARGET = re.compile(
     re.VERBOSE | re.MULTILINE | re.ASCII,
 )
 _OPERAND = re.compile(
-    r"""[ \t]*+
+    r"""[ \t]*+ (?: (?P<opened>\()? \s*+ (?=[bfru]{0,2}["']) (?!["'][\w.-]++["'][ \t]*+:) )?
     (?: (?P<prefix>[bfru]{0,2})
         (?: (?P<fence>"{3}|'{3}) \s*+ (?P<long>(?:\s*+(?:\\[\s\S]|(?!(?P=fence))[^\\]))*+) \s*+ (?P=fence)
           | (?P<quote>["'`]) (?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
@@ -33,12 +34,14 @@ _OPERAND = re.compile(
     )""",
     re.VERBOSE,
 )
+_BLOCK_START = re.compile(r"[ \t]*+[|>][+-]?[ \t]*+\r?\n(?P<indent>[ \t]++)")
 _MAYBE_NAME = re.compile(_NAME + "[:=]?")
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?(?=[ \t$"'])|\|\|)|[ \t]++(?=["'])""")
 _VARIABLE = re.compile(r"\$\{([\w.]+)\}|\$([A-Za-z_]\w*)")
 _FORMAT_FIELD = re.compile(r"\{([\w.]+)\}")
-# Values within values are lexed this deep, so that no character is read more than a few times.
-_MAX_NESTING = 3
+_JOINER_IN_PARENTHESES = re.compile(r"""\s*+\+|\s++(?=["'])""")
+_COMMA = re.compile(r"[ \t]*+,")
+_LOOKUP_WITH_DEFAULT = ("getenv", ".get", ".fetch", "getProperty", "getOrDefault")
 
 
 class Literal(NamedTuple):
@@ -57,63 +60,108 @@ class Assignment(NamedTuple):
     sources: list[int]
 
 
-def assignments(text: str) -> list[Assignment]:
+def assignments(text: str, sensitivity: Callable[[str], float]) -> list[Assignment]:
     """All assignments of a text, in the order of their ends. A name in a value stands for its last assignment before.
 
-    It knows ``=``, ``:``, ``:=``, ``=>`` and ``+=``, quoted and subscripted keys, type annotations, command line
-    options, setter calls, ``#define``, ``ENV``, XML elements and the password of a URL. In values it knows
-    concatenation, interpolation, triple quotes and YAML blocks. A value may hold assignments of its own, as connection
-    strings and embedded scripts do; those see the names outside, but not the other way round.
+    It knows ``=``, ``:``, ``:=``, ``=>`` and ``+=``, quoted and subscripted keys, type annotations, tuples, command
+    line options, setter calls, defaults of lookups, pairs of ``name`` and ``value``, ``#define``, ``ENV``, XML elements
+    and the password of a URL. In values it knows concatenation, interpolation, triple quotes and YAML blocks.
+
+    A value may hold assignments of its own, to any depth, as connection strings and embedded scripts do; those see the
+    names outside, but not the other way round. In an unquoted chain such as ``a=b=c`` each value ends the one before,
+    so a name there is listed only if its ``sensitivity`` exceeds that of the earlier names within the chain.
     """
-    lexer = _Lexer(text)
-    lexer.read(0, len(text), ChainMap(), _VARIABLE)
+    lexer = _Lexer(text, sensitivity)
+    readers = [lexer.read(_Stretch(0, len(text), ChainMap(), _VARIABLE))]
+    while readers:
+        if (inner := next(readers[-1], None)) is None:
+            readers.pop()
+        else:
+            readers.append(lexer.read(inner))
     return lexer.found
 
 
+class _Stretch(NamedTuple):
+    """A part of the text. ``latest`` numbers the last assignment to each name in scope."""
+
+    start: int
+    end: int
+    latest: ChainMap[str, int]
+    references: re.Pattern
+    is_bare: bool = False
+    indent: int = 0
+
+
 class _Lexer:
-    def __init__(self, text: str) -> None:
-        self._text = text
+    def __init__(self, text: str, sensitivity: Callable[[str], float]) -> None:
+        self._text, self._sensitivity = text, sensitivity
         self.found: list[Assignment] = []
 
-    def read(self, position: int, end: int, latest: ChainMap[str, int], references: re.Pattern) -> None:
-        """Add the assignments of a stretch. ``latest`` numbers the last one to each name in scope."""
+    def read(self, stretch: _Stretch) -> Iterator[_Stretch]:
+        """Add the assignments of a stretch. Each value is yielded, and must be read before this goes on."""
+        position, end, latest, references, is_bare, _ = stretch
+        previous, strongest = Assignment("", [], []), 0.0
         while target := _TARGET.search(self._text, position, end):
-            position = target.end()
+            follows_directly, position = target.start() <= position + 1, target.end()
             if target["login"]:
-                assignment = Assignment("password", [], [])
-                self._interpolate(Literal(*target.span("login"), True), latest, references, assignment)
-            else:
-                name = target["keyed"] or target["plain"] or target["declared"] or target["element"]
-                assignment = Assignment(name, [], [latest[name]] if target["append"] and name in latest else [])
-                for operand in self._operands(position, end):
-                    position = self._read_operand(operand, latest, references, assignment)
-                latest[name] = len(self.found)
-            self.found.append(assignment)
-
-    def _operands(self, position: int, end: int) -> Iterator[re.Match]:
+                self.found.append(login := Assignment("password", [], []))
+                self._interpolate(Literal(*target.span("login"), True), latest, references, login)
+                continue
+            named = target["several"] or target["keyed"] or target["plain"] or target["declared"] or target["element"]
+            if is_bare:
+                if self._sensitivity(named) <= strongest:
+                    continue
+                strongest = self._sensitivity(named)
+            for place, name in enumerate(map(str.strip, named.split(","))):
+                if place and not (comma := _COMMA.match(self._text, position, end)):
+                    break
+                sources = [latest[name]] if target["append"] and name in latest else []
+                assignment = Assignment(self._meant(name, previous), [], sources)
+                for operand in self._operands(comma.end() if place else position, stretch):
+                    position = yield from self._read_operand(operand, stretch, assignment)
+                self._add(assignment, latest)
+            if target["keyed"] and follows_directly and target["plain"].endswith(_LOOKUP_WITH_DEFAULT):
+                self._add(Assignment(previous.name, [], [len(self.found) - 1]), latest)
+            previous = assignment
+
+    def _add(self, assignment: Assignment, latest: ChainMap[str, int]) -> None:
+        latest[assignment.name] = len(self.found)
+        self.found.append(assignment)
+
+    def _meant(self, name: str, previous: Assignment) -> str:
+        """A ``value`` belongs to what the ``name`` or ``key`` just before it says."""
+        if name.lower() == "value" and previous.name.lower() in ("name", "key") and previous.literals:
+            return self._text[previous.literals[0].start : previous.literals[0].end]
+        return name
+
+    def _operands(self, position: int, stretch: _Stretch) -> Iterator[re.Match]:
         """The operands of a concatenation. One that is computed by a call or a lookup is the last."""
-        while operand := _OPERAND.match(self._text, position, end):
+        joining = _JOINER
+        while True:
+            block = _BLOCK_START.match(self._text, position, stretch.end)
+            is_empty_block = block and len(block["indent"]) <= stretch.indent
+            if is_empty_block or not (operand := _OPERAND.match(self._text, position, stretch.end)):
+                return
             yield operand
-            if operand["called"] or not (joiner := _JOINER.match(self._text, operand.end(), end)):
+            joining = _JOINER_IN_PARENTHESES if operand["opened"] else joining
+            if operand["called"] or not (joiner := joining.match(self._text, operand.end(), stretch.end)):
                 return
             position = joiner.end()
 
-    def _read_operand(
-        self, operand: re.Match, latest: ChainMap[str, int], references: re.Pattern, into: Assignment
-    ) -> int:
+    def _read_operand(self, operand: re.Match, around: _Stretch, into: Assignment) -> Generator[_Stretch, None, int]:
         """Take an operand into an assignment, and return where the search for the next one goes on."""
         form = next(form for form in ("bare", "quoted", "long", "block") if operand[form] is not None)
-        references = _FORMAT_FIELD if "f" in (operand["prefix"] or "") else references
+        latest, references = around.latest, _FORMAT_FIELD if "f" in (operand["prefix"] or "") else around.references
         if not operand["called"]:
             if operand["bare"] in latest:
                 into.sources.append(latest[operand["bare"]])
             else:
                 self._interpolate(Literal(*operand.span(form), form != "bare"), latest, references, into)
         # An unquoted word may also be the next name, as in "Note: key = ...".
-        if _MAYBE_NAME.fullmatch(operand["bare"] or ""):
+        if around.is_bare or _MAYBE_NAME.fullmatch(operand["bare"] or ""):
             return operand.start()
-        if len(latest.maps) <= _MAX_NESTING:
-            self.read(*operand.span(form), latest.new_child(), references)
+        indent = len(operand["indent"] or "")
+        yield _Stretch(*operand.span(form), latest.new_child(), references, form == "bare", indent)
         return operand.end()
 
     def _interpolate(

@@ -89,7 +89,7 @@ def _assigned_secrets(text: str) -> Iterator[Secret]:
     """Score every literal by the most sensitive name that it reaches, directly or through other names."""
     if not any(mark in text for mark in ("=", ":", '("', "('", "</", "#define", "ENV")):
         return
-    found = assignments(text)
+    found = assignments(text, name_sensitivity)
     inherited = [0.0] * len(found)
     for number, (name, literals, sources) in reversed(list(enumerate(found))):
         own = name_sensitivity(name)
@@ -118,7 +118,8 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5, text: str = "text") ->
     The patterns always count, with score 1: ``assign`` is a value of six or more characters after a password, secret,
     token or API key; ``access`` a cloud access key id; ``hex`` a run of 24 or more hexadecimal digits. The lexer adds
     literals that score at least ``min_score`` and are not such a span already: ``literal`` if assigned to a sensitive
-    name, ``propagated`` if they reach one through other names. A null or empty text has no secrets.
+    name, ``propagated`` if they reach one through other names. A null or empty text has no secrets, a column of
+    that name is replaced, and an empty table stays empty.
     """
 
     def scan(strings: list[str]) -> pa.Array:

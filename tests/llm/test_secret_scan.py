@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import time
 
 import duckdb
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from siteseer.llm.queries import SECRET_COUNTS_SQL, secret_spans
 from siteseer.llm.secret_scan import find_secrets, redact_secrets, secrets_in
-from tests.llm.support import documents, records
+from tests.llm.support import documents, records, sample_table
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP00" * 2
 
@@ -55,6 +56,13 @@ def test_patterns(text, expected):
         'database = "Server=db;Uid=app;Pwd={};Pooling=true"',
         "script: |\n  cd /srv\n  DB_PASS='{}' run\nname: deploy",
         'settings = """\n[db]\npwd = {}\n"""',
+        "env:\n  - name: DB_PASSWORD\n    value: {}\n  - name: COLOUR\n    value: q8$Lm2-other",
+        '<add key="DbPassword" value="{}"/>',
+        '{{\n  "db_pass":\n    "{}"\n}}',
+        'pwd = (\n    "{}"\n)',
+        'user, pwd, host = "q8$Lm2-other", "{}", "q8$Lm2-third"',
+        'os.getenv("DB_PASS", "{}")',
+        "a: |\n b: |\n  c: |\n   run = \"start args='opts=--db-pass={}'\"\nname: deploy",
     ],
 )
 def test_the_lexer_reads_many_syntaxes(template):
@@ -86,7 +94,8 @@ def test_a_literal_may_span_lines(template, kind):
 
 @pytest.mark.parametrize(
     "use",
-    ["c = a + b\nd = c\ndb_pass = d", 'db_pass = f"{a}{b}"', 'DB_PASS="${a}$b"', "c = a\nc += b\ndb_pass = c"],
+    ["c = a + b\nd = c\ndb_pass = d", 'db_pass = f"{a}{b}"', 'DB_PASS="${a}$b"', "c = a\nc += b\ndb_pass = c"]
+    + ['db_pass = os.environ.get("ELSEWHERE", a + b)'],
 )
 def test_constants_are_followed_into_sensitive_names(use):
     text = f'a = "stale!Qz#7vLp"\na = "x9!Qz#7vLp@2"\nb = "Tt5%w0Ne&k1j"\nunused = "r4^Yh8*Bc3(m"\n{use}'
@@ -113,7 +122,8 @@ def test_harmless_assignments_are_left_alone(text):
 
 @pytest.mark.parametrize(
     "piece",
-    ["a", "a=", "a:", 'a="', "a=a+a\n", "a=(", "<a>", "a= a+", 'a="\\', "x-", "a: |\n ", 'a="""\n', "://a:", " \n"],
+    ["a", "a=", "a:", 'a="', "a=a+a\n", "a=(", "<a>", "a= a+", 'a="\\', "x-", "a: |\n ", 'a="""\n', "://a:", " \n"]
+    + ["pwd=", "a, ", "\na, b = ", "a = (\n"],
 )
 def test_hostile_texts_take_linear_time(piece):
     started = time.process_time()
@@ -121,6 +131,11 @@ def test_hostile_texts_take_linear_time(piece):
     assert time.process_time() - started < 5
 
 
+def test_values_are_lexed_to_any_depth():
+    blocks = "".join(f"{' ' * depth}a: |\n" for depth in range(1100))
+    assert found(f"{blocks}{' ' * 1100}pwd: x9!Qz#7vLp@2") == [("literal", "x9!Qz#7vLp@2")]
+
+
 def test_odd_rows_are_scanned_and_redacted(spark):
     long = "word " * 500_000
     texts = [None, "", f"token={HEX}Z and {ACCESS}.", long + "passwd: hunter22", "clean", "clean"]
@@ -140,6 +155,19 @@ def test_the_sample_corpus_matches_sql(spark, data_dir):
         expected = sorted(connection.sql(SECRET_COUNTS_SQL).fetchall())
     rows = records(secret_spans(spark, str(folder)), "doc_id")
     assert [tuple(row.values())[:4] for row in rows] == expected
+    texts = {doc["doc_id"]: doc["text"] for doc in sample_table(data_dir, "documents")}
+    forms = {
+        "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
     for row in rows:
-        base = [span for span in row["spans"].split(",") if span.startswith(("assign", "access", "hex"))]
+        spans = [
+            (match.start(1), f"{kind}:{match.start(1)}:{match.end(1)}")
+            for kind, (form, least) in forms.items()
+            for match in re.finditer(form, texts[row["doc_id"]])
+            if len(match[1]) >= least
+        ]
+        base = [span for _, span in sorted(spans, key=lambda span: span[0])]
+        assert [span for span in row["spans"].split(",") if span.startswith(tuple(forms))] == base
         assert row["base_sha256"] == hashlib.sha256(",".join(base).encode()).hexdigest()
