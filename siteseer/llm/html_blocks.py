@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -44,8 +45,11 @@ _ENDED_BY_START_OF = {
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Names such as "has-sidebar" describe the page, and generated ones such as "x3ad9" spell words by chance.
 _SAYS_NOTHING = re.compile(r"^(has|no|with|tag|category)[-_]|\d[A-Za-z]")
+_LETTER_OR_DIGIT = re.compile(r"\w")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_MAX_PATH = 256
+_KNOWN_CUES = BLOCK_TAGS.union(ALL_FURNITURE_CUES, *CONTENT_CUES)
+# A path of this many tokens takes in only those that are known to matter, or deep pages would take quadratic time.
+_CROWDED_PATH = 256
 
 
 class Block(NamedTuple):
@@ -72,9 +76,15 @@ class _Element:
 
 
 class _BlockParser:
-    """Keeps a stack of the open block elements. Inline elements count only if they are hidden or furniture."""
+    """Keeps a stack of the open block elements. Inline elements count if they are hidden, or lone furniture.
 
-    def __init__(self) -> None:
+    One that has running text before or after it stays in that text's block, whatever its class says.
+    """
+
+    def __init__(self, wanted: Container[str]) -> None:
+        self._wanted = wanted
+        self._in_running_text = False
+        self._ended_inline: tuple[list[str], int, int] | None = None
         self._stack = [_Element("", frozenset(), False)]
         self._open: Counter[str] = Counter()
         self._texts: list[str] = []
@@ -111,15 +121,18 @@ class _BlockParser:
                 names = " ".join(part for part in value.split() if not _SAYS_NOTHING.search(part))
                 cues.update("." + word.lower() for word in _NAME_WORD.findall(names))
             hidden = hidden or name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value))
-        if tag in BLOCK_TAGS or hidden or not cues.isdisjoint(ALL_FURNITURE_CUES) and not self._open["pre"]:
+        may_stand_alone = not (self._in_running_text or self._open["pre"])
+        if tag in BLOCK_TAGS or hidden or may_stand_alone and not cues.isdisjoint(ALL_FURNITURE_CUES):
             if tag in BLOCK_TAGS and tag not in ("button", "label"):
                 while self._stack[-1].tag == "p" or self._stack[-1].tag in _ENDED_BY_START_OF.get(tag, ()):
                     self._pop()
             parent = self._stack[-1]
             if not (hidden or parent.hidden):
                 self._end_block()
-            grows = not cues <= parent.path and len(parent.path) < _MAX_PATH
-            self._stack.append(_Element(tag, parent.path | cues if grows else parent.path, hidden or parent.hidden))
+            if len(parent.path) + len(cues) > _CROWDED_PATH:
+                cues = {cue for cue in cues if cue in _KNOWN_CUES or cue in self._wanted}
+            path = parent.path if cues <= parent.path else parent.path | cues
+            self._stack.append(_Element(tag, path, hidden or parent.hidden))
             self._open[tag] += 1
         elif tag == self._stack[-1].tag:
             self._stack[-1].namesakes += 1
@@ -138,13 +151,30 @@ class _BlockParser:
             self._add_text(" ")
 
     def _add_text(self, text: str) -> None:
-        if not self._stack[-1].hidden:
-            self._texts.append(text)
-            self._link_chars += len(text) if self._link_depth else 0
+        if self._stack[-1].hidden:
+            return
+        # A mere separator, such as the bar between two links of a menu, is no running text.
+        if not self._in_running_text and _LETTER_OR_DIGIT.search(text):
+            self._in_running_text = True
+            if self._ended_inline:
+                self._reopen_inline()
+        self._texts.append(text)
+        self._link_chars += len(text) if self._link_depth else 0
+
+    def _reopen_inline(self) -> None:
+        """Take back the last block, which has turned out to be the first words of a longer one."""
+        (texts, link_chars, prose_chars), self._ended_inline = self._ended_inline, None
+        self._leaves.pop()
+        self._texts[:0] = texts
+        self._link_chars += link_chars
+        self._stack[-1].prose_chars -= prose_chars
 
     def _pop(self) -> str:
-        if not self._stack[-1].hidden:
+        if not (top := self._stack[-1]).hidden:
+            held, had_words, counted = (self._texts, self._link_chars), self._in_running_text, top.prose_chars
             self._end_block()
+            if had_words and top.tag not in BLOCK_TAGS:
+                self._ended_inline = (*held, top.prose_chars - counted)
         closed, parent = self._stack.pop(), self._stack[-1]
         parent.prose_chars += closed.prose_chars
         parent.holds_title |= closed.holds_title or closed.tag == "h1"
@@ -169,14 +199,15 @@ class _BlockParser:
             )
             self._leaves.append((text, self._stack[-1], self._stack[max(depth - 2, 0)], shape))
             self._last_depth = self._least_depth = depth
-        self._texts, self._link_chars = [], 0
+        self._texts, self._link_chars, self._in_running_text, self._ended_inline = [], 0, False, None
 
 
-def leaf_blocks(html: str) -> list[Block]:
+def leaf_blocks(html: str, wanted: Container[str] = ()) -> list[Block]:
     """The blocks in page order, with character references decoded and white space reduced to single spaces.
 
     A block's ``shape`` gives its share of link text, its length and depth, how many elements ended and began since
     the block before, whether it has a copyright sign, and for its container the share of the page's prose and
-    whether it holds the title. Unclosed and stray tags are tolerated.
+    whether it holds the title. Unclosed and stray tags are tolerated. However many names surround a block, its path
+    has all that are cues of content or furniture, and all that are ``wanted``.
     """
-    return _BlockParser().blocks(html)
+    return _BlockParser(wanted).blocks(html)

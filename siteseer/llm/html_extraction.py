@@ -28,8 +28,6 @@ from siteseer.models.adam import Adam
 WORD_BUCKETS = 32
 PATH_TOKENS = 384
 _BLOCKS_AT_ONCE = 4096
-_SAMPLED_BLOCKS_PER_END = 24
-_SAMPLED_CHARS = 600
 _SAMPLE = "array<struct<text string, path array<string>, shape array<double>, label boolean>>"
 _ARROW_SAMPLE = pa.list_(
     pa.struct(dict(text=pa.string(), path=pa.list_(pa.string()), shape=pa.list_(pa.float64()), label=pa.bool_()))
@@ -37,12 +35,11 @@ _ARROW_SAMPLE = pa.list_(
 
 
 def _sampled_blocks(pages: list[str]) -> pa.Array:
-    """A bounded part of each page: both its ends, with the labels that the markup of the whole page gives."""
+    """The blocks of each page, with the labels that its markup gives."""
     sampled = []
     for blocks in map(leaf_blocks, pages):
-        labelled = list(zip(blocks, labels_from_markup(blocks) or [None] * len(blocks), strict=True))
-        del labelled[_SAMPLED_BLOCKS_PER_END:-_SAMPLED_BLOCKS_PER_END]
-        sampled.append([(text[:_SAMPLED_CHARS], sorted(path), shape, label) for (text, path, shape), label in labelled])
+        labelled = zip(blocks, labels_from_markup(blocks) or [None] * len(blocks), strict=True)
+        sampled.append([(text, sorted(path), shape, label) for (text, path, shape), label in labelled])
     return pa.array(sampled, _ARROW_SAMPLE)
 
 
@@ -77,14 +74,20 @@ class BlockLabeller:
 
     @classmethod
     def fit(
-        cls, pages: DataFrame, max_pages: int = 400, shuffled_pages: int = 1600, epochs: int = 6, seed: int = 0
+        cls,
+        pages: DataFrame,
+        max_pages: int = 400,
+        shuffled_pages: int = 1600,
+        epochs: int = 6,
+        seed: int = 0,
+        max_page_bytes: int = 1 << 19,
     ) -> BlockLabeller:
         """Learn from ``pages(page_id, html)``, which need no labels.
 
-        The sample holds at most ``max_pages`` pages, spread evenly over the layouts of the whole table, and a
-        bounded part of each. Its texts are also set in ``shuffled_pages`` random layouts.
+        The sample holds at most ``max_pages`` whole pages of at most ``max_page_bytes``, spread evenly over the layouts
+        of the whole table. Its texts are also set in ``shuffled_pages`` random layouts.
         """
-        examples, prose = _sample(pages, max_pages)
+        examples, prose = _sample(pages.where(F.octet_length("html") <= max_page_bytes), max_pages)
         shuffler = LayoutShuffler(prose, seed)
         return cls.fit_examples(examples + [shuffler.example() for _ in range(shuffled_pages)], epochs, seed)
 
@@ -113,14 +116,15 @@ class BlockLabeller:
         """Add ``text``, the article's blocks in page order with a space between them, and its length ``n_chars``.
 
         Scripts, styles and hidden elements are no blocks. A null or empty page, or one without an article, gives an
-        empty text. No markup, however broken, is an error.
+        empty text. No markup, however broken, is an error. Columns of those names are replaced, and an empty table
+        stays empty.
         """
         extracted = pages.withColumn("text", per_text(self.main_texts, "string", html))
         return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
     def main_texts(self, pages: list[str]) -> pa.Array:
         """The ``text`` of :meth:`extract` for a batch of pages."""
-        parsed = [leaf_blocks(page) for page in pages]
+        parsed = [leaf_blocks(page, self.path_columns) for page in pages]
         offsets = offsets_of([len(blocks) for blocks in parsed])
         embedded = self._in_parts([block for blocks in parsed for block in blocks], embedded=True)
         in_article = np.split(self.network.log_odds(embedded, offsets) > 0, offsets[1:-1])

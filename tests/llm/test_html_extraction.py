@@ -86,7 +86,10 @@ def test_blocks_are_visible_text_with_the_elements_around_it():
         ("<script>if (a<b) x = '</scripts>'</SCRIPT >a<style>p {", ["a"]),
         ("<svg/>a<iframe src=x />b<span hidden title=/x/>c</span>d", ["abd"]),
         ("a<span hidden><span>b</span>c</span>d", ["ad"]),
-        ("a <span class=ad><span>b</span>c</span> d", ["a", "bc", "d"]),
+        ("a <span class=ad><span>b</span>c</span> d", ["a bc d"]),
+        ('<p>We use a <span class="search-hit">binary</span> tree', ["We use a binary tree"]),
+        ('<p><b class="search-hit">Binary</b>, then trees', ["Binary, then trees"]),
+        ("<p>a</p><a class=share>b</a> <a class=share><span>c</span></a><p>d", ["a", "b", "c", "d"]),
     ],
 )
 def test_broken_and_nested_markup_gives_defined_blocks(page, expected):
@@ -122,6 +125,15 @@ def test_articles_are_found_in_unseen_layouts(labeller, layout):
     assert np.mean([text == " ".join(lines) for text, lines in zip(found.to_pylist(), articles, strict=True)]) >= 0.95
 
 
+def test_comments_are_left_out_under_any_number_of_class_names(labeller):
+    random = Random(1)
+    names = " ".join(f"zz{first}{second}" for first in "abcdefghijklmnopqrst" for second in "abcdefghijklmnopqrst")
+    articles = [[prose(random, 40) for _ in range(3)] for _ in range(20)]
+    pages = [LAYOUTS[0].format(article="<p>" + "<p>".join(lines), other=prose(random, 40)) for lines in articles]
+    found = labeller.main_texts([f'<div class="{names}">{page}</div>' for page in pages])
+    assert found.to_pylist() == list(map(" ".join, articles))
+
+
 def test_odd_pages_have_defined_texts(spark, labeller):
     lines = [prose(Random(i), 12) + " 😀" for i in range(9000)]
     long = "<article><p>" + "<p>".join(lines)
