@@ -6,6 +6,7 @@ gets the language whose codeword has the least weighted loss (Escalera, Pujol an
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -114,11 +115,18 @@ class LanguageIdentifier:
     trust: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_documents: int = 8000, seed: int = 0) -> LanguageIdentifier:
+    def fit(
+        cls,
+        docs: DataFrame,
+        max_documents: int = 8000,
+        seed: int = 0,
+        snippet_chars: Sequence[int] = (SNIPPET_CHARS, SNIPPET_CHARS // 4, SNIPPET_CHARS // 16),
+    ) -> LanguageIdentifier:
         """Learn from ``docs(doc_id, text, lang)``, ignoring rows without id or language.
 
         The sample holds at most ``max_documents`` documents, equally many per language if there are enough. Each
-        gives a long, a short and a very short snippet from places chosen by hash; those without a letter are ignored.
+        gives a snippet of every length in ``snippet_chars``, from places chosen by hash, so that short texts are
+        learned too. Snippets without a letter are ignored.
         """
         known = docs.select("doc_id", "lang").where(F.col("lang").isNotNull())
         width = F.col("width")
@@ -128,7 +136,7 @@ class LanguageIdentifier:
             .join(balanced_sample(known, "doc_id", "lang", max_documents), ["doc_id", "lang"])
             .groupBy("doc_id", "lang")
             .agg(F.max(whole_text("text")).alias("text"))
-            .withColumn("width", F.explode(F.lit([SNIPPET_CHARS, SNIPPET_CHARS // 4, SNIPPET_CHARS // 16])))
+            .withColumn("width", F.explode(F.lit(list(snippet_chars))))
             .select("lang", F.substring("text", start.cast("int"), width).alias("snippet"))
             .where(F.col("snippet").rlike(r"\p{L}"))
             .toArrow()
@@ -148,7 +156,8 @@ class LanguageIdentifier:
         """Add ``lang_pred``, its probability ``score``, and ``ambiguous``: it leads the next by under ``min_lead``.
 
         A text without letters, null included, is ``und`` with score 0 and ambiguous. So is every text if no
-        language was learned. Of languages that tie, the first by name wins.
+        language was learned. Of languages that tie, the first by name wins. Columns of those names are replaced, and
+        an empty table stays empty.
         """
         shared = Shared(docs.sparkSession, self)
         fields = "lang_pred string, score double, ambiguous boolean"

@@ -138,10 +138,14 @@ def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) ->
     return nodes.join(ends, list(NODE), "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
 
 
+def word_pieces(docs: DataFrame) -> DataFrame:
+    """The word-level token ids of ``docs``, in pieces that fit a sequence."""
+    return token_pieces(docs, TextEncoder(vocabulary_file("word_bpe_49k.json"), end_id=1), SEQUENCE_TOKENS)
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` goes among sequences of 4096 word-level tokens, with a checksum of its ids."""
-    pieces = token_pieces(docs, TextEncoder(vocabulary_file("word_bpe_49k.json"), end_id=1), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(word_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
