@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siteseer.llm.chosen_path import ChosenPathJoin
 from siteseer.llm.decontamination import drop_contaminated
+from siteseer.llm.packing import assemble_sequences, pack_pieces
 from siteseer.llm.quality import QualityClassifier
-from siteseer.llm.queries import packing_plan
+from siteseer.llm.queries import SEQUENCE_TOKENS, packing_plan, word_pieces
 from siteseer.llm.secret_scan import redact_secrets
 from siteseer.llm.tables import read_table
 from siteseer.session import materialize_columns
+from siteseer.sources.store import store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier learned from ``labels`` rejects. Null and blank texts go; repeated rows fare alike."""
+    """Drop what a classifier learned from ``labels`` rejects. Null and blank texts go; repeated rows fare alike.
+
+    Unless the labels have both a good and a bad document, nothing can be learned and every other text stays.
+    """
     return QualityClassifier.fit(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
@@ -57,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_columns(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_corpus(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Store the cleaned ``documents`` and their packed ``sequences`` of token ids under ``output``.
+
+    Where :func:`run` gives only the plan of the packing, this returns the sequences themselves.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    *filters, (_, mask), _ = STAGES
+    for _, stage in filters:
+        docs = materialize_columns(stage(spark, docs, sf_dir))
+    cleaned = store(mask(spark, docs, sf_dir), f"{output}/documents")
+    return store(assemble_sequences(pack_pieces(word_pieces(cleaned), SEQUENCE_TOKENS)), f"{output}/sequences")
