@@ -2,10 +2,13 @@ from __future__ import annotations
 
 from random import Random
 
+import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from siteseer.llm.tables import SCHEMAS
+from siteseer.llm.tokenization import vocabulary_file
 from siteseer.session import local_frame, materialize_columns
 from tests.llm.support import prose, records, replace_words, words
 
@@ -50,6 +53,17 @@ def test_every_stage_takes_effect_on_odd_rows_and_keeps_their_columns(spark, tmp
     assert [row["doc_id"] for row in pieces if row["piece"] == 0] == kept["secrets"]
 
 
+def test_the_written_sequences_hold_exactly_the_tokens_of_the_cleaned_documents(spark, data_dir, tmp_path):
+    sequences, pieces = records(corpus_pipeline.write_corpus(spark, str(data_dir / "sf0.001"), str(tmp_path))), []
+    for sequence in sequences:
+        parts = np.split(np.frombuffer(sequence["ids"], "<u4"), [piece["offset"] for piece in sequence["pieces"]][1:])
+        pieces += [(piece["doc_id"], piece["piece"], ids.tolist()) for piece, ids in zip(sequence["pieces"], parts)]
+    tokenizer = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json"))
+    cleaned = records(spark.read.parquet(str(tmp_path / "documents")), "doc_id")
+    expected = [i for doc in cleaned for i in [*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 1]]
+    assert 100 < len(cleaned) < 200 and [i for *_, ids in sorted(pieces) for i in ids] == expected
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     write_tables(spark, tmp_path, documents=[], labels=[], benchmark=[])
     packed = corpus_pipeline.run(spark, str(tmp_path))
