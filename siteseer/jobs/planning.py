@@ -291,4 +291,4 @@ def recommend_hosts(
     checks = run_history.recommend_node(runs.where(F.col("experiment") == run_history.PREDICTOR), hosts, service_level)
     last = _last_closed(runs.select(F.timestamp_millis("start_time").alias("ts")), None, final)
     closed = checks if last is None else checks.where(F.col("check_at") <= last)
-    return store_new(closed, f"{output}/recommendations", ["check_at"])
+    return store_new(closed, f"{output}/recommendations", ["check_at"], "check_at")
