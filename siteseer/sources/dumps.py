@@ -16,11 +16,11 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteseer.functions.numbers import all_of
-from siteseer.functions.parsing import NUMBER, non_empty, parse_time, whole
+from siteseer.functions.parsing import NUMBER, non_empty, whole
 from siteseer.operators.cleaning import union_frames
 from siteseer.schema import DEFAULT_SPEC, TelemetrySpec
 from siteseer.session import local_frame, materialize_columns
@@ -124,24 +124,19 @@ class _Reader(NamedTuple):
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """The typed columns of each data line. One that is not valid keeps its file and text, with a ``reason``."""
-        times, texts = ("timestamp", *self.spec.status_times), ("cluster", "pipeline_id")
-        numbers = [name for name in self.declared if name not in (*times, *texts)]
+        times = ("timestamp", *self.spec.status_times)
+        numbers = [name for name in self.declared if name not in (*times, *exports.TEXT_COLUMNS)]
         cells = {name: non_empty(F.get("_fields", F.col("positions")[i])) for i, name in enumerate(self.declared)}
-
-        def typed(name: str) -> Column:
-            if name in texts:
-                return cells[name]
-            return parse_time(cells[name]) if name in times else F.nanvl(cells[name].try_cast("double"), F.lit(None))
-
+        typed = {name: exports.typed_cell(name, cell, self.spec) for name, cell in cells.items()}
         reason = (
             F.when(F.size("_fields") != F.col("width"), "wrong number of fields")
             .when(F.col("line").contains(landing.UNDECODABLE), "not UTF-8")
             .when(cells["timestamp"].isNull(), "no timestamp")
             .when(~all_of(cells[name].rlike(whole(NUMBER)) for name in numbers), "malformed value")
-            .when(~all_of(cells[name].isNull() | typed(name).isNotNull() for name in times), "malformed time")
+            .when(~all_of(cells[name].isNull() | typed[name].isNotNull() for name in times), "malformed time")
         )
         data = lines.where((F.col("line") != "") & (F.col("line") != F.col("header")))
         split = exports.split_once(data.withColumn("line", F.make_valid_utf8("line")), self.separator)
         evidence = [F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in ("file_path", "line")]
-        values = [typed(name).alias(exports.TABLE_NAMES.get(name, name)) for name in self.declared]
+        values = [value.alias(exports.TABLE_NAMES.get(name, name)) for name, value in typed.items()]
         return split.withColumn("reason", reason).select(*values, "reason", *evidence)

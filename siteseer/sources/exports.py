@@ -27,6 +27,7 @@ SEPARATOR = ";"
 # What the key columns are called in a file, and in a table.
 TABLE_NAMES = {"timestamp": "ts", "cluster": "cluster_id"}
 
+TEXT_COLUMNS = ("cluster", "pipeline_id")
 ACCEPTED_LAYOUTS = ("full", "usage_only")
 
 LARGE_FILE_BYTES = 4 * 1024 * 1024
@@ -206,16 +207,23 @@ def _with_verdicts(files: DataFrame, spec: TelemetrySpec, separator: str) -> Dat
     return judged.withColumn("accepted", F.col("verdict").isin(*ACCEPTED_LAYOUTS))
 
 
+def typed_cell(name: str, cell: Column, spec: TelemetrySpec) -> Column:
+    """The text of the column ``name`` in its declared type. NaN is null, and the infinities stay."""
+    if name in TEXT_COLUMNS:
+        return cell
+    is_time = name in ("timestamp", *spec.status_times)
+    return parse_time(cell) if is_time else F.nanvl(cell.try_cast("double"), F.lit(None))
+
+
 def scan_strict(files: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR) -> StrictScan:
     """Load the exports with an accepted header, reading every text once."""
     full, usage_only = (layouts(spec)[name] for name in ACCEPTED_LAYOUTS)
     times = ("timestamp", *spec.status_times)
-    texts = ("cluster", "pipeline_id")
     gap = re.escape(separator)
     is_full = F.col("verdict") == "full"
 
     def well_formed(header: Sequence[str]) -> Column:
-        forms = {name: f"[^{gap}]+" for name in texts} | {name: f"{EPOCH_SECONDS}|{CLOCK_TIME}" for name in times}
+        forms = dict.fromkeys(TEXT_COLUMNS, f"[^{gap}]+") | dict.fromkeys(times, f"{EPOCH_SECONDS}|{CLOCK_TIME}")
         return F.col("line").rlike(whole(gap.join(f"(?:{forms.get(name, NUMBER)})?" for name in header)))
 
     def cell(name: str) -> Column:
@@ -223,9 +231,7 @@ def scan_strict(files: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, separator:
         return non_empty(F.get("_fields", position))
 
     def typed(name: str) -> Column:
-        if name in texts:
-            return cell(name)
-        return parse_time(cell(name)) if name in times else F.nanvl(cell(name).try_cast("double"), F.lit(None))
+        return typed_cell(name, cell(name), spec)
 
     reason = (
         F.when(F.size("_fields") != F.when(is_full, len(full)).otherwise(len(usage_only)), "wrong number of fields")
