@@ -21,6 +21,12 @@ T, U = TypeVar("T"), TypeVar("U")
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 _JOBS_AT_ONCE = 4
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 1 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 def build_session(name: str = "siteseer") -> SparkSession:
@@ -75,10 +81,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_columns(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """:func:`materialize` as Parquet, for bulky rows: readers skip unused columns, and joins see the true size."""
+def materialize_columns(df: DataFrame, partition_by: Sequence[str] = (), large_cells: bool = False) -> DataFrame:
+    """:func:`materialize` as Parquet, for bulky rows: readers skip unused columns, and joins see the true size.
+
+    Parquet's writer and reader hold hundreds of rows at once. With ``large_cells``, of megabytes, they hold a few.
+    """
     folder = scratch_folder(df.sparkSession, "table")
-    df.write.partitionBy(*partition_by).parquet(folder)
+    df.write.options(**_SMALL_ROW_GROUPS if large_cells else {}).partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -154,7 +154,7 @@ def with_bodies(headed: DataFrame, folder: str, wanted: Column | None = None) ->
         .withColumns({"_micros": F.unix_micros("modified_at"), "_lines": F.lit(0).cast("long")})
         .repartition(shuffle_partitions(headed.sparkSession), "file_path", "_start")
     )
-    pieces = materialize_columns(planned.mapInArrow(read, planned.schema))
+    pieces = materialize_columns(planned.mapInArrow(read, planned.schema), large_cells=True)
     is_large = F.col("size_bytes") > piece_bytes
     texts = pieces.where(~is_large).withColumn("lines_before", F.lit(0).cast("long"))
     if not pieces.where(is_large).isEmpty():
