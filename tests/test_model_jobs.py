@@ -200,6 +200,11 @@ def test_fitted_versions_are_numbered_after_those_of_a_given_registry(spark, odd
         assert column(staged, "version_no", "version_no") == [1, 2, 3, 4, 5, 6]
 
 
+def test_more_samples_buy_more_steps():
+    assert [Schedule().steps_per_epoch(samples) for samples in (0, 40_000, 4_000_000)] == [4, 4, 32]
+    assert Schedule(batch_size=1000).steps_per_epoch(40_000) == 40
+
+
 def test_an_untrained_network_is_not_registered(spark, tmp_path):
     with pytest.warns(UserWarning, match="newest value"):
         predictions = neural_models.train_neural_forecaster(ramp_of(spark, n=15), str(tmp_path))
