@@ -15,7 +15,7 @@ from siteseer.operators.series import Running, Series, sort_series
 from siteseer.schema import DEFAULT_SPEC, STEP_SECONDS, TelemetrySpec
 from siteseer.session import materialize, materialize_columns
 from siteseer.sources import dumps, exports, staging
-from siteseer.sources.files import move
+from siteseer.sources.files import move, write_text
 from siteseer.sources.ledger import FileLedger
 from siteseer.sources.store import Table, by_day, csv_format, store, write_table
 
@@ -25,6 +25,7 @@ def write_run_snapshot(wide: DataFrame, output: str, run_at: datetime, spec: Tel
 
     Nothing shows there until the write has succeeded, and no other extraction is touched. A retry supersedes the files
     of its ``run_at`` under the same names, so that a loader takes them for new states of the files that it knows.
+    Those that it has no rows for keep just their header.
     """
     named = exports.to_export_columns(wide)
     header = exports.layouts(spec)["full"]
@@ -38,7 +39,10 @@ def write_run_snapshot(wide: DataFrame, output: str, run_at: datetime, spec: Tel
     write_table(sort_series(lines, ["cluster"], ["timestamp", "pipeline_id"]), draft, csv_format(exports.SEPARATOR))
     for number, name in enumerate(sorted(staging.written_by_spark(spark, draft))):
         move(spark, f"{draft}/{name}", f"{draft}/part-{number:05}.csv")
-    staging.publish(spark, draft, folder, staging.written_by_spark(spark, folder))
+    earlier = staging.written_by_spark(spark, folder)
+    for name in set(earlier) - set(staging.written_by_spark(spark, draft)):
+        write_text(spark, f"{draft}/{name}", exports.SEPARATOR.join(lines.columns) + "\n")
+    staging.publish(spark, draft, folder, earlier)
     return folder
 
 

@@ -32,8 +32,8 @@ def test_snapshots_load_back_as_telemetry_and_can_be_scored(spark, tmp_path):
 
 
 def test_a_snapshot_can_be_retried_without_touching_others_or_loading_twice(spark, tmp_path):
-    def snapshot(run_at, latency):
-        wide = table(spark, "telemetry", export("a", 2)).drop("row_id", "app", "run_at").withColumn(LATENCY, latency)
+    def snapshot(run_at, latency, n=2):
+        wide = table(spark, "telemetry", export("a", n)).drop("row_id", "app", "run_at").withColumn(LATENCY, latency)
         ingest.write_run_snapshot(wide, str(tmp_path / "landing" / "cam"), at(run_at))
         return rows(ingest.load_telemetry(str(tmp_path / "landing"), str(tmp_path)), "run_at", LATENCY)
 
@@ -42,8 +42,8 @@ def test_a_snapshot_can_be_retried_without_touching_others_or_loading_twice(spar
     with pytest.raises(PySparkException, match="made up"):
         snapshot(200, F.raise_error("a failure made up for the test").cast("double"))
     assert len(list((tmp_path / "landing").glob("cam/run_at_*"))) == 1
-    for latency in (0.25, 0.5):
-        assert snapshot(200, F.lit(latency)) == [(at(100), 0.125)] * 4 + [(at(200), latency)] * 4
+    for latency, steps in ((0.25, 4), (0.5, 1)):
+        assert snapshot(200, F.lit(latency), steps) == [(at(100), 0.125)] * 4 + [(at(200), latency)] * 2 * steps
     assert earlier and all(file.stat().st_mtime_ns == time for file, time in earlier.items())
 
 
