@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 import zlib
 from itertools import combinations
 from random import Random
@@ -83,3 +84,23 @@ def test_held_out_languages_are_predicted(spark, data_dir):
     assert len(rows) == len(truth) and all(0 <= row["score"] <= 1 for row in rows)
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in rows)
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]) >= 0.97
+
+
+def test_predictions_equal_a_plain_loop_over_ngrams_and_codewords(spark, data_dir):
+    docs = sample_table(data_dir, "documents", "sf0.001")
+    labelled = local_frame(spark, [(doc["doc_id"], doc["text"], doc["lang"]) for doc in docs], LABELLED)
+    model, texts = LanguageIdentifier.fit(labelled), [doc["text"][: 3 + n] for n, doc in enumerate(docs)]
+    for text, row in zip(texts, records(model.predict(documents(spark, texts)), "doc_id"), strict=True):
+        symbols = [ord(c) + 2 if c != " " else 1 for word in re.findall(r"[^\W\d_]+", text.lower()) for c in f"{word} "]
+        if not symbols:
+            assert row["lang_pred"] == "und"
+            continue
+        margins, padded = np.zeros(model.code.shape[1]), [1, 1, 1, *symbols]
+        for ngram in (padded[end - n : end] for end in range(4, len(padded) + 1) for n in range(1, 5)):
+            hashed = 0
+            for symbol in ngram:
+                hashed = (hashed + symbol) * 0x9E3779B1 % 2**32
+            margins += model.weights[hashed >> 16] * min(len(symbols), 256) ** 0.5 / len(symbols)
+        odds = np.exp(-2 * np.average(np.logaddexp(0, -margins * model.code), axis=1, weights=model.trust))
+        assert row["lang_pred"] == model.languages[odds.argmax()]
+        assert row["score"] == pytest.approx(odds.max() / odds.sum(), abs=1e-4)

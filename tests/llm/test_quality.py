@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siteseer.llm.arrays import offsets_of
 from siteseer.llm.crf import ChainCrf
-from siteseer.llm.quality import QualityClassifier
+from siteseer.llm.quality import QualityClassifier, describe_lines, with_neighbours
 from siteseer.llm.queries import quality_scores
 from siteseer.session import local_frame
 from tests.llm.support import documents, prose, records, sample_table, words
@@ -51,6 +51,17 @@ def test_fitting_learns_that_states_persist():
     assert (guessed == states).mean() > 0.85 > 0.75 > ((features[:, 0] > 0.5) == states).mean()
 
 
+def test_scores_equal_an_enumeration_of_each_document_alone(spark, classifier):
+    random = Random(4)
+    texts = ["\n".join(random.choice([junk, prose])(random, 1 + k % 4) for k in range(n)) for n in range(1, 9)]
+    for text, row in zip(texts, records(classifier.score(documents(spark, texts)), "doc_id"), strict=True):
+        lines, field = describe_lines([text]), classifier.field
+        evidence = with_neighbours((lines.features - classifier.centre) / classifier.spread, lines.offsets)
+        paths = np.array(list(product([0, 1], repeat=len(evidence))))
+        odds = np.exp(paths @ (evidence @ field.emission) + field.transition[paths[:, :-1], paths[:, 1:]].sum(1))
+        assert row["score"] == pytest.approx(np.average(odds @ paths / odds.sum(), weights=lines.lengths), abs=1e-5)
+
+
 def test_lines_are_labelled_one_by_one_and_weighted_by_length(spark, classifier):
     random = Random(1)
     lines = [prose(random, 80), prose(random, 70), junk(random, 20), junk(random, 15), prose(random, 60)]

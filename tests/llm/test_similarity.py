@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from siteseer.llm.chosen_path import ChosenPathJoin
 from siteseer.llm.components import connected_components, local_components
 from siteseer.llm.queries import near_duplicate_classes
-from siteseer.llm.spotsigs import SpotSigs, fingerprint, pruned_jaccard
+from siteseer.llm.spotsigs import COMMON_WORDS, SpotSigs, fingerprint, pruned_jaccard
 from siteseer.session import local_frame
 from tests.llm.support import brute_force_classes, documents, prose, records, replace_words, sample_table
 
@@ -119,3 +120,18 @@ def test_matching_signatures_loses_no_link(spark, crowded_texts):
     expected = brute_force_classes(dict(enumerate(signatures(spark, SpotSigs(), texts))), 0.8)
     docs = documents(spark, [*texts, texts[0], "no id"], [*range(len(texts)), 0, None]).withColumn("tokens", F.lit(1))
     assert records(SpotSigs().classes(docs), "doc_id") == expected
+
+
+def test_likeness_equals_that_of_plainly_listed_chains(spark):
+    def chains(text):
+        said, common = re.findall(r"\w+", text.lower()), set(COMMON_WORDS.split())
+        spots = [place for place, word in enumerate(said) if place == 0 or word in common]
+        return {(said[place], *[word for word in said[place + 1 :] if word not in common][:3]) for place in spots}
+
+    random, signatures = Random(5), SpotSigs(max_gap=1000).signatures
+    pairs = [(n, text := prose(random, 150), replace_words(random, text, n)) for n in range(0, 150, 5)]
+    likeness = pruned_jaccard(signatures("one"), signatures("other"), 0.05).alias("likeness")
+    found = records(local_frame(spark, pairs, "n int, one string, other string").select("n", likeness), "n")
+    exact = [len(chains(one) & chains(other)) / len(chains(one) | chains(other)) for _, one, other in pairs]
+    for row, value in zip(found, exact, strict=True):
+        assert row["likeness"] == pytest.approx(value) or (row["likeness"] == 0 and value < 0.05)
