@@ -16,6 +16,10 @@ AGAINST, ABSTAIN, FOR = -1, 0, 1
 _PRIOR_ITEMS = 10.0
 _TOLERANCE = 1e-7
 
+# It takes three voters to tell which of them errs. With fewer items that three back, unopposed ones are this likely.
+_MIN_AGREEMENTS = 10
+_BENEFIT_OF_DOUBT = 0.9
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
@@ -23,10 +27,14 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The ``share`` of true items, and the ``rates`` of votes as ``[truth, voter, vote + 1]``."""
+    """The ``share`` of true items, and the ``rates`` of votes as ``[truth, voter, vote + 1]``.
+
+    An item that some voter backs and none opposes is at least as likely as ``unopposed``.
+    """
 
     share: float
     rates: np.ndarray
+    unopposed: float
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, max_misses: np.ndarray, max_steps: int = 500) -> LabelModel:
@@ -34,17 +42,21 @@ class LabelModel:
 
         A voter opposes at most the share ``max_misses`` of true items, and backs at most half of the false ones.
         Without such bounds the fit would also split items that are all false in two, and call one part true.
+        Where three voters hardly ever agree, it could as well take a lone vote for noise, so unopposed support then
+        stands and only the conflicts are left to the fit.
         """
         bounds = np.stack([np.full(len(max_misses), 0.5), max_misses])
         wrong, silent = max_misses / 4, np.full(len(max_misses), 0.5)
         of_true = np.stack([wrong, silent, 1 - silent - wrong], axis=1)
         belief = np.stack([of_true[:, ::-1], of_true])
-        model, cast = cls(0.5, belief), np.eye(3)[votes + 1]
+        agreements = counts[(votes == FOR).sum(axis=1) >= 3].sum()
+        unopposed = _BENEFIT_OF_DOUBT if agreements < _MIN_AGREEMENTS else 0.0
+        model, cast = cls(0.5, belief, unopposed), np.eye(3)[votes + 1]
         for _ in range(max_steps):
             true = counts * model.posterior(votes)
             tallies = np.einsum("tc,cvk->tvk", np.stack([counts - true, true]), cast) + _PRIOR_ITEMS * belief
             rates = np.stack([_bounded(tallies[0], FOR, bounds[0]), _bounded(tallies[1], AGAINST, bounds[1])])
-            previous, model = model, cls((true.sum() + 1) / (counts.sum() + 2), rates)
+            previous, model = model, cls((true.sum() + 1) / (counts.sum() + 2), rates, unopposed)
             if np.abs(model.rates - previous.rates).max() + abs(model.share - previous.share) < _TOLERANCE:
                 break
         return model
@@ -52,7 +64,8 @@ class LabelModel:
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """How likely each item is true. One that nobody votes for is false."""
         evidence = np.log(self.rates[1] / self.rates[0])[np.arange(votes.shape[1]), votes + 1].sum(axis=1)
-        return (votes == FOR).any(axis=1) * sigmoid(evidence + np.log(self.share / (1 - self.share)))
+        chances = sigmoid(evidence + np.log(self.share / (1 - self.share)))
+        return (votes == FOR).any(axis=1) * np.maximum(chances, self.unopposed * (votes != AGAINST).all(axis=1))
 
     def accuracies(self) -> np.ndarray:
         """For each voter, the share of its votes that are right."""

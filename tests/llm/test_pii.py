@@ -121,8 +121,16 @@ def test_items_that_are_all_false_are_not_split_in_two():
     assert LabelModel.fit(votes, np.array([8e5, 2e5]), np.array([0.02, 0.3])).posterior(votes).max() < 0.01
 
 
-def test_unseen_texts_get_their_planted_spans_and_few_others(spark, finder):
-    texts, truth = corpus(1, 1000)
+@pytest.mark.parametrize("backed", [1, 80, 1e6])
+def test_the_only_voter_that_can_back_an_item_is_believed_however_rarely_it_does(backed):
+    votes = np.array([[1, 0, 0], [0, 0, 0], [-1, 0, 0], [0, -1, 0]])
+    model = LabelModel.fit(votes, np.array([backed, 1e4, 1e3, 1e2]), np.full(3, 0.1))
+    assert (model.posterior(votes) > 0.5).tolist() == [True, False, False, False]
+
+
+@pytest.mark.parametrize(("seed", "size"), [(0, 1500), (2, 300), (3, 1500), (4, 8000)])
+def test_unseen_texts_get_their_planted_spans_and_few_others(spark, seed, size):
+    finder, (texts, truth) = PersonalDataFinder.fit(documents(spark, corpus(seed, size)[0])), corpus(1, 1000)
     rows = records(finder.find(documents(spark, texts)))
     found = {(row["doc_id"], s["kind"], s["start"], s["end"]) for row in rows for s in row["personal_data"]}
     assert {kind for _, kind, _, _ in found & truth} == {kind.name for kind in KINDS}
