@@ -8,8 +8,12 @@ read never fails a job: it gets a ``problem``, and the others go on.
 from __future__ import annotations
 
 import io
+import os
+import time
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import islice
+from pathlib import PurePath
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,6 +21,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from siteseer.functions.clock import MICROS
 from siteseer.session import local_frame, materialize_columns, shuffle_partitions
 from siteseer.sources import files
 from siteseer.sources.staging import WORK_FOLDER
@@ -24,16 +29,27 @@ from siteseer.sources.staging import WORK_FOLDER
 UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
 VANISHED = "vanished"
 STILL_CHANGING = "still being written"
+FOLDER_UNLISTED = "its folder cannot be listed"
+
+# In a listing, this name stands for the unknown files of a folder that cannot be listed.
+UNKNOWN_FILES = "*.csv"
 
 # Bodies are read in pieces of about this size. A file whose first line is longer than the other limit is no export.
 PIECE_BYTES = 3 * 1024 * 1024
 _MAX_HEADER_BYTES = 1024 * 1024
 
-_ENTRIES = "file_path string, is_folder boolean, modified_micros long, size_bytes long"
+_ANY_BYTES = "surrogateescape"
+_ENTRIES = "name binary, is_folder boolean, modified_micros long, size_bytes long"
 _LEVELS_DEALT_OUT = 2
 _ENTRIES_AT_ONCE = 10_000
 _HEADERS_AT_ONCE = 64
 
+# File systems that keep whole seconds advance a modification time in ticks of up to this many.
+_TICK_SECONDS = 2
+
+# A path, whether it is a folder, and its time and size if they are known yet.
+_Entry = tuple[str, bool, int | None, int | None]
+
 
 def file_system(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a path as Spark qualifies it, and the path within it."""
@@ -55,30 +71,88 @@ def problem_of(error: OSError) -> str:
     return VANISHED if isinstance(error, FileNotFoundError) else f"cannot be read: {error}"
 
 
+def _mounted_entries(folder: str) -> Iterator[_Entry]:
+    """The names in a mounted folder as they come, without a lookup for each. Links that lead back up are left out."""
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            if not entry.is_symlink():
+                yield entry.path, entry.is_dir(), None, None
+            elif not os.path.isdir(entry):
+                yield entry.path, False, None, None
+            elif not any(os.path.samefile(entry, parent) for parent in PurePath(entry).parents):
+                yield entry.path, True, None, None
+
+
+def _walk(system: fs.FileSystem, top: str, recursive: bool) -> Iterator[_Entry]:
+    """The entries of a folder, or all files under it. A fault in one folder costs only the names in that folder."""
+    waiting = [top]
+    while waiting:
+        folder = waiting.pop()
+        try:
+            if isinstance(system, fs.LocalFileSystem):
+                entries = _mounted_entries(folder)
+            else:
+                entries = ((f.path, not f.is_file, *_state(f)) for f in system.get_file_info(fs.FileSelector(folder)))
+            for path, is_folder, *state in entries:
+                if path.endswith(f"/{WORK_FOLDER}"):
+                    continue
+                if is_folder and recursive:
+                    waiting.append(path)
+                else:
+                    yield path, is_folder, *state
+        except FileNotFoundError:
+            continue
+        except OSError:
+            yield f"{folder}/{UNKNOWN_FILES}", False, 0, 0
+
+
+def _looked_up(system: fs.FileSystem, path: str) -> tuple[int, int]:
+    """The time and size of a file. They are zero if it has none, and reading it will then tell why."""
+    try:
+        micros, size = _state(system.get_file_info(path))
+    except OSError:
+        return 0, 0
+    return micros, size or 0
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path``, relative to the folder, ``modified_at`` and ``size_bytes`` of all files but this library's drafts.
 
-    Subfolders are walked in parallel.
+    Subfolders are walked in parallel. Of a mounted folder, however many files it has, one task only streams the names,
+    and all tasks share the lookups of times and sizes. A broken link is listed like a file, bytes of a name that are
+    not UTF-8 become U+FFFD, and a folder that cannot be listed gives one row named ``UNKNOWN_FILES``.
     """
-    location = existing(spark, folder)
+    location, tasks = existing(spark, folder), shuffle_partitions(spark)
 
     def expand(batches: Iterable[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
         system, root = file_system(location)
         for batch in batches:
             yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False))
-            for path in batch["file_path"].filter(batch["is_folder"]).to_pylist():
-                selector = fs.FileSelector(f"{root}/{path}".rstrip("/"), allow_not_found=True, recursive=recursive)
-                found = ((f.path[len(root) + 1 :], not f.is_file, *_state(f)) for f in system.get_file_info(selector))
-                delivered = (entry for entry in found if WORK_FOLDER not in entry[0].split("/"))
-                while rows := list(islice(delivered, _ENTRIES_AT_ONCE)):
+            for name in batch["name"].filter(batch["is_folder"]).to_pylist():
+                found = _walk(system, f"{root}/{name.decode(errors=_ANY_BYTES)}".rstrip("/"), recursive)
+                relative = ((path[len(root) + 1 :].encode(errors=_ANY_BYTES), *rest) for path, *rest in found)
+                while rows := list(islice(relative, _ENTRIES_AT_ONCE)):
                     yield pa.record_batch(list(map(list, zip(*rows))), schema=batch.schema)
 
-    entries = local_frame(spark, [("", True, 0, None)], _ENTRIES)
-    for _ in range(_LEVELS_DEALT_OUT):
-        entries = entries.mapInArrow(lambda batches: expand(batches, recursive=False), _ENTRIES)
-        entries = entries.repartition(shuffle_partitions(spark), "file_path")
-    entries = entries.mapInArrow(lambda batches: expand(batches, recursive=True), _ENTRIES).where(~F.col("is_folder"))
-    return entries.select("file_path", F.timestamp_micros("modified_micros").alias("modified_at"), "size_bytes")
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = file_system(location)
+        for batch in filter(len, batches):
+            states = [
+                _looked_up(system, f"{root}/{name.decode(errors='replace')}") if micros is None else (micros, size)
+                for name, _, micros, size in zip(*batch.to_pydict().values())
+            ]
+            times, sizes = zip(*states)
+            yield _filled(batch, modified_micros=times, size_bytes=sizes)
+
+    entries = local_frame(spark, [(b"", True, 0, None)], _ENTRIES)
+    for level in range(_LEVELS_DEALT_OUT + 1):
+        walk = partial(expand, recursive=level == _LEVELS_DEALT_OUT)
+        entries = entries.mapInArrow(walk, _ENTRIES).repartition(tasks, "name")
+    return entries.mapInArrow(look_up, _ENTRIES).select(
+        F.make_valid_utf8(F.col("name").cast("string")).alias("file_path"),
+        F.timestamp_micros("modified_micros").alias("modified_at"),
+        "size_bytes",
+    )
 
 
 def _filled(rows: pa.RecordBatch, **columns: Iterable) -> pa.RecordBatch:
@@ -99,7 +173,7 @@ def with_headers(listing: DataFrame, folder: str) -> DataFrame:
             with io.BufferedReader(system.open_input_file(path)) as stream:
                 line = stream.readline(_MAX_HEADER_BYTES)
         except OSError as error:
-            return None, 0, problem_of(error)
+            return None, 0, FOLDER_UNLISTED if path.endswith(f"/{UNKNOWN_FILES}") else problem_of(error)
         text = line.decode(errors="replace")
         return None if UNDECODABLE in text or len(line) == _MAX_HEADER_BYTES else text, len(line), None
 
@@ -127,6 +201,7 @@ def with_bodies(headed: DataFrame, folder: str, wanted: Column | None = None) ->
     location, piece_bytes = existing(headed.sparkSession, folder), PIECE_BYTES
 
     def body(system: fs.FileSystem, path: str, start: int, listed: tuple[int, int]) -> tuple[bytes, str | None]:
+        time.sleep(seconds_left_in_tick(listed[0], time.time()))
         try:
             with io.BufferedReader(system.open_input_file(path)) as stream:
                 lines = _lines_beginning_in(stream, start, min(start + piece_bytes, listed[1]))
@@ -162,6 +237,12 @@ def with_bodies(headed: DataFrame, folder: str, wanted: Column | None = None) ->
     return texts.drop("body_start", "_start", "_micros", "_lines")
 
 
+def seconds_left_in_tick(modified_micros: int, now: float) -> float:
+    """For how long a file could still be rewritten under the same time. A read before then might be stale for good."""
+    age = now - modified_micros / MICROS
+    return _TICK_SECONDS - age if modified_micros % MICROS == 0 and abs(age) < _TICK_SECONDS else 0
+
+
 def _lines_beginning_in(stream: io.BufferedReader, start: int, end: int) -> bytes:
     stream.seek(start - 1)
     stream.readline()
