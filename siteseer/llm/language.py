@@ -6,7 +6,7 @@ gets the language whose codeword has the least weighted loss (Escalera, Pujol an
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,28 +39,52 @@ def codewords(languages: int) -> np.ndarray:
     return np.where(np.bitwise_count(masks[:, None] & columns) % 2, -1, 1).astype(np.float32)
 
 
-class Ngrams:
-    """The hashed n-grams of some texts in lower case, where each run of other characters than letters is one gap."""
-
-    def __init__(self, strings: list[str]) -> None:
-        texts = Texts(strings)
-        letters = texts.map_chars(lambda char: folded_code(char) if char.isalpha() else 0, np.uint32)
-        kept = letters != 0
-        kept[1:] |= letters[:-1] != 0
-        self.offsets = offsets_of(segment_sums(kept, texts.offsets, np.int64))
-        symbols = letters[kept] + np.uint32(1)
-        firsts = self.offsets[:-1][np.diff(self.offsets) > 0]
-        # Row n - 1 holds the n-grams that end at each symbol. Before its start a text has nothing but gaps.
-        self.buckets = np.empty((LONGEST_NGRAM, len(symbols)), np.uint16)
+def _ngram_slices(strings: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slice by slice, the buckets of the n-grams that end at each symbol, a row per n, and the offsets of the texts."""
+    texts, after_letter = Texts(strings), False
+    begun, carried = np.zeros(len(strings), bool), np.zeros(LONGEST_NGRAM, np.uint32)
+    for part in texts.slices():
+        letters = part.map_chars(lambda char: folded_code(char) if char.isalpha() else 0, np.uint32)
+        is_letter = np.append(after_letter, letters != 0)
+        kept, after_letter = is_letter[1:] | is_letter[:-1], is_letter[-1]
+        counts = segment_sums(kept, part.within(texts.offsets), np.int64)
+        offsets, symbols = offsets_of(counts), letters[kept] + np.uint32(1)
+        firsts = offsets[:-1][(counts > 0) & ~begun]
+        begun |= counts > 0
+        buckets = np.empty((LONGEST_NGRAM, len(symbols)), np.uint16)
         multiplier, hashes, gaps = 0x9E3779B1, np.zeros_like(symbols), 0
-        for row in self.buckets:
-            hashes = np.roll(hashes, 1)
+        for shorter, row in enumerate(buckets):
+            shifted = np.append(carried[shorter], hashes)
+            hashes, carried[shorter] = shifted[:-1], shifted[-1]
+            # Before its start a text has nothing but gaps.
             hashes[firsts] = gaps
             hashes, gaps = (hashes + symbols) * np.uint32(multiplier), (gaps + 1) * multiplier % 2**32
             row[:] = hashes >> (32 - BUCKET_BITS)
-        # Evidence grows with the root of the length up to that of a training snippet, and is averaged beyond.
-        counts = np.maximum(np.diff(self.offsets), 1)
-        self.scale = (np.sqrt(np.minimum(counts, SNIPPET_CHARS)) / counts).astype(np.float32)[:, None]
+        yield buckets, offsets
+
+
+def _evidence_scale(counts: np.ndarray) -> np.ndarray:
+    """Evidence grows with the root of the length up to that of a training snippet, and is averaged beyond."""
+    counts = np.maximum(counts, 1)
+    return (np.sqrt(np.minimum(counts, SNIPPET_CHARS)) / counts).astype(np.float32)[:, None]
+
+
+def text_margins(strings: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:meth:`Ngrams.margins` without keeping the n-grams, and each text's number of symbols."""
+    sums, counts = np.zeros((len(strings), weights.shape[1])), np.zeros(len(strings), np.int64)
+    for buckets, offsets in _ngram_slices(strings):
+        sums += _summed_weights(weights, buckets, offsets)
+        counts += np.diff(offsets)
+    return sums * _evidence_scale(counts), counts
+
+
+class Ngrams:
+    """The hashed n-grams of some texts in lower case, where each run of other characters than letters is one gap."""
+
+    def __init__(self, strings: list[str]) -> None:
+        buckets, offsets = zip(*_ngram_slices(strings), strict=True)
+        self.buckets, self.offsets = np.hstack(buckets), np.sum(offsets, axis=0)
+        self.scale = _evidence_scale(np.diff(self.offsets))
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """The log odds of each bit for each text, from one row of ``weights`` per bucket."""
@@ -165,11 +189,10 @@ class LanguageIdentifier:
 
     def identify(self, strings: list[str], min_lead: float) -> pa.StructArray:
         """The columns of :meth:`predict` for a batch of texts."""
-        ngrams = Ngrams(strings)
         chances = np.zeros((len(strings), len(self.languages) + 2))
         if self.languages:
-            has_letters = np.diff(ngrams.offsets) > 0
-            chances[:, 2:] = decode(ngrams.margins(self.weights), self.code, self.trust) * has_letters[:, None]
+            margins, symbols = text_margins(strings, self.weights)
+            chances[:, 2:] = decode(margins, self.code, self.trust) * (symbols > 0)[:, None]
         second, best = np.sort(chances, axis=1)[:, -2:].T.copy()
         names = pa.array([UNDETERMINED, UNDETERMINED, *self.languages]).take(chances.argmax(axis=1))
         return struct_array(lang_pred=names, score=best, ambiguous=best - second < min_lead)

@@ -43,14 +43,25 @@ class Lines(NamedTuple):
     offsets: np.ndarray
 
 
+def _count_kinds(texts: Texts, bounds: np.ndarray) -> np.ndarray:
+    """How many characters of each kind every line has."""
+    kinds = np.zeros((len(bounds) - 1, len(CHAR_KINDS)), np.int64)
+    for part in texts.slices():
+        first, last = np.searchsorted(bounds, [part.start, part.start + len(part.codes) - 1], "right") - 1
+        cells = owners(part.within(bounds[first : last + 2])) * len(CHAR_KINDS) + part.map_chars(_char_kind, np.uint8)
+        touched = kinds[first : last + 1]
+        touched += np.bincount(cells, minlength=touched.size).reshape(touched.shape)
+    return kinds
+
+
 def describe_lines(strings: list[str]) -> Lines:
     """Measure each line's mix of characters, its length, and how it repeats its words or an earlier line."""
     texts = Texts(strings)
-    bounds = np.concatenate([[0], np.flatnonzero(texts.codes == ord("\n")) + 1])
+    line_ends = (part.start + np.flatnonzero(part.codes == ord("\n")) + 1 for part in texts.slices())
+    bounds = np.concatenate([[0], *line_ends])
     count = len(bounds) - 1
     text_lines = np.searchsorted(bounds, texts.offsets)
-    cells = owners(bounds) * len(CHAR_KINDS) + texts.map_chars(_char_kind, np.uint8)
-    kinds = np.bincount(cells, minlength=count * len(CHAR_KINDS)).reshape(count, -1)
+    kinds = _count_kinds(texts, bounds)
     lengths = np.diff(bounds) - kinds[:, SPACE]
 
     words = texts.words(str.isalnum)
@@ -89,8 +100,8 @@ def with_neighbours(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """
     line, text = np.arange(len(features)), owners(offsets)
     before, after = np.maximum(line - 1, offsets[text]), np.minimum(line + 1, offsets[text + 1] - 1)
-    columns = [features, features[before], features[after], np.ones(len(features)), 1 / np.diff(offsets)[text]]
-    return np.column_stack(columns).astype(features.dtype)
+    constants = np.column_stack([np.ones(len(features)), 1 / np.diff(offsets)[text]])
+    return np.hstack([features, features[before], features[after], constants], dtype=features.dtype)
 
 
 def _splice(lengths: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +176,10 @@ class QualityClassifier:
         return cls(field, centre, spread)
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``score`` (0 to 1) and ``line_scores``, the probability of being good for each line that is not blank."""
+        """Add ``score`` (0 to 1) and ``line_scores``, the probability of being good for each line that is not blank.
+
+        Columns of those names are replaced, and an empty table stays empty.
+        """
         return with_text_fields(docs, text, self._score, "score double, line_scores array<float>")
 
     def keep_good(self, docs: DataFrame, min_score: float = 0.5, text: str = "text") -> DataFrame:

@@ -1,15 +1,21 @@
-"""A batch of texts as one array of code points, so that a task can work on all of them at once."""
+"""A batch of texts as arrays of code points, so that a task can work on many of them at once.
+
+Such work takes tens of bytes per character. It is therefore done slice by slice, and what reaches across a cut is
+carried over, so that the result is the same wherever the cuts fall.
+"""
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from siteseer.llm.arrays import ODD_MULTIPLIER, mix, offsets_of
 
+SLICE_CHARS = 1 << 20
+
 # How the Unicode names of characters begin in the scripts that put no spaces between words.
 _UNSPACED = (
     *("CJK ", "IDEOGRAPHIC ", "HIRAGANA ", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO ", "YI "),
@@ -38,12 +44,12 @@ def folded_code(char: str) -> int:
     return ord(char.lower()[0]) + 1
 
 
-class Texts:
-    """The code points of some texts. Each text is followed by a line feed, which counts as part of it."""
+class Slice:
+    """The ``codes`` of the characters of a batch from ``start`` on."""
 
-    def __init__(self, strings: Sequence[str]) -> None:
-        self.codes = np.frombuffer("\n".join([*strings, ""]).encode("utf-32-le"), "<u4").astype(np.intp)
-        self.offsets = offsets_of([len(string) + 1 for string in strings])
+    def __init__(self, batch: str, start: int) -> None:
+        self.start = start
+        self.codes = np.frombuffer(batch[start : start + SLICE_CHARS].encode("utf-32-le"), "<u4").astype(np.intp)
         beyond_ascii = np.flatnonzero(np.bincount(self.codes[self.codes > 127]))
         self._alphabet = [*range(128), *beyond_ascii.tolist()]
 
@@ -53,19 +59,55 @@ class Texts:
         table[self._alphabet] = [function(chr(code)) for code in self._alphabet]
         return table.take(self.codes)
 
+    def within(self, offsets: np.ndarray) -> np.ndarray:
+        """Offsets into the batch as offsets into this slice. What lies outside becomes empty."""
+        return np.clip(offsets - self.start, 0, len(self.codes))
+
+
+def _polynomials(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For the stretch from each start to the next, the sum of its values times the powers of the multiplier."""
+    # One polynomial runs over all values. Dividing a stretch's terms by the power at its start makes their sum
+    # independent of where it stands.
+    powers = np.cumprod(np.full(len(values), ODD_MULTIPLIER))
+    divisor = powers[len(values) - 1 - starts] * np.uint64(pow(int(ODD_MULTIPLIER), -len(values), 2**64))
+    powers *= values
+    return np.add.reduceat(powers, starts) * divisor
+
+
+class Texts:
+    """Some texts end to end. Each is followed by a line feed, which counts as part of it."""
+
+    def __init__(self, strings: Sequence[str]) -> None:
+        self.offsets = offsets_of([len(string) + 1 for string in strings])
+        self._batch = "\n".join([*strings, ""])
+        self._first = Slice(self._batch, 0)
+
+    def slices(self) -> Iterator[Slice]:
+        yield self._first
+        for start in range(SLICE_CHARS, len(self._batch), SLICE_CHARS):
+            yield Slice(self._batch, start)
+
     def words(self, in_word: Callable[[str], bool], alone: Callable[[str], bool] | None = None) -> Words:
         """The longest runs of characters that ``in_word`` accepts. It must refuse the line feed.
 
         A character that ``alone`` accepts too is a word by itself.
         """
-        values = self.map_chars(lambda char: folded_code(char) if in_word(char) else 0, np.uint64)
-        begins = values != 0
-        joins = begins if alone is None else begins & ~self.map_chars(alone, bool)
-        begins[1:] &= ~(joins[1:] & joins[:-1])
-        starts = np.flatnonzero(begins)
-        # One polynomial runs over the whole batch. Dividing a word's terms by the power at its start makes their sum
-        # independent of where the word stands.
-        powers = np.cumprod(np.full(len(values), ODD_MULTIPLIER))
-        values *= powers
-        divisor = powers[len(values) - 1 - starts] * np.uint64(pow(int(ODD_MULTIPLIER), -len(values), 2**64))
-        return Words(mix(np.add.reduceat(values, starts) * divisor), starts, np.searchsorted(starts, self.offsets))
+        sums, starts, is_open = [np.zeros(0, np.uint64)], [np.zeros(0, np.intp)], False
+        for part in self.slices():
+            values = part.map_chars(lambda char: folded_code(char) if in_word(char) else 0, np.uint64)
+            begins = values != 0
+            joins = begins if alone is None else begins & ~part.map_chars(alone, bool)
+            goes_on, is_open = is_open and joins[0], joins[-1:].any()
+            begins[1:] &= ~(joins[1:] & joins[:-1])
+            places = np.flatnonzero(begins)
+            own = _polynomials(values, places)
+            if goes_on:
+                sums[-1][-1:] += own[:1] * np.uint64(pow(int(ODD_MULTIPLIER), part.start - int(starts[-1][-1]), 2**64))
+                own, places = own[1:], places[1:]
+            if len(places):
+                sums.append(own)
+                starts.append(places + part.start)
+        for own in sums:
+            own[:] = mix(own)
+        starts = np.concatenate(starts)
+        return Words(np.concatenate(sums), starts, np.searchsorted(starts, self.offsets))
