@@ -18,6 +18,7 @@ from siteseer.jobs import (
     latency_models,
     latency_selection,
     linear_models,
+    model_drift,
     neural_models,
     planning,
     publishing,
@@ -67,6 +68,7 @@ JOBS = {
         checkpoints.replay_checkpoints,
         window_store.extend_window_store,
         window_store.train_due_models,
+        model_drift.review_model_drift,
         latency_models.train_latency_model,
         latency_models.forecast_exports,
         latency_selection.select_latency_model,

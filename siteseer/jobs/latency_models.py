@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteseer.models.horizon import DEFAULT_FOREST, HorizonModel, RegressorSettings
+from siteseer.models.smoothing import forecast_naive
 from siteseer.operators.cleaning import project_configured
 from siteseer.operators.evaluation import forecast_errors
 from siteseer.operators.forecasts import Forecaster, explode_forecast, future_timestamps
@@ -18,7 +20,7 @@ from siteseer.operators.series import Series
 from siteseer.operators.timeline import app_timelines
 from siteseer.operators.training_data import WindowShape
 from siteseer.schema import DEFAULT_SPEC, EXPORT, TelemetrySpec
-from siteseer.session import materialize
+from siteseer.session import materialize, side_by_side
 from siteseer.sources.exports import SEPARATOR
 from siteseer.sources.registry import SavedModels, SavedVersion
 from siteseer.sources.store import csv_format, overwrite, store
@@ -67,6 +69,26 @@ def load_latency_model(spark: SparkSession, output: str) -> HorizonModel | None:
     return load_version(spark, versions[-1]) if versions else None
 
 
+def with_model_of_their_time(windows: DataFrame, output: str, time: str) -> list[tuple[DataFrame, Forecaster]]:
+    """Divide the windows by the newest saved model that knows nothing after their ``time``, and load only those models.
+
+    Windows from before the first model get the forecaster that repeats the newest value.
+    """
+    spark = windows.sparkSession
+    versions = saved_models(spark, output).versions()
+    known = (F.when(F.unix_micros(time) >= version.cut_off, version.number) for version in versions)
+    newest = F.array_max(F.array(F.lit(0), *known))
+    numbers = {number for (number,) in windows.select(newest).distinct().collect()}
+    used = [version for version in versions if version.number in numbers]
+    models = zip(used, side_by_side(spark, partial(load_version, spark), used), strict=True)
+    parts = [(windows.where(newest == version.number), model) for version, model in models]
+    return [*parts, (windows.where(newest == 0), forecast_naive)]
+
+
+def name_of(forecaster: Forecaster) -> str:
+    return getattr(forecaster, "name", None) or getattr(forecaster, "__name__", None) or repr(forecaster)
+
+
 def train_latency_model(
     telemetry: DataFrame, output: str, shape: WindowShape = LATENCY_SHAPE, settings: RegressorSettings = DEFAULT_FOREST
 ) -> DataFrame:
@@ -84,9 +106,8 @@ def train_latency_model(
 def forecast_steps(windows: DataFrame, by: Sequence[str], forecaster: Forecaster, pred_len: int) -> DataFrame:
     """The forecast of each timeline window as a stamped row per step, with its last cluster and the ``model``."""
     steps = future_timestamps(explode_forecast(forecaster(windows, pred_len)))
-    model = getattr(forecaster, "name", None) or getattr(forecaster, "__name__", None) or repr(forecaster)
-    predicted = F.col("prediction").alias("predicted_latency")
-    return steps.select(*by, "step", "target_epoch", "cluster_id", predicted, F.lit(model).alias("model"))
+    predicted, model = F.col("prediction").alias("predicted_latency"), F.lit(name_of(forecaster)).alias("model")
+    return steps.select(*by, "step", "target_epoch", "cluster_id", predicted, model)
 
 
 def forecast_exports(

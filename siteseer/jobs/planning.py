@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -18,10 +17,10 @@ from siteseer.functions.clock import EPOCH, ceil_time, time_of
 from siteseer.functions.numbers import any_present
 from siteseer.functions.quality import DEFAULT_THRESHOLDS, Thresholds
 from siteseer.jobs import latency_models
-from siteseer.jobs.latency_models import LATENCY_SHAPE
+from siteseer.jobs.latency_models import LATENCY_SHAPE, with_model_of_their_time
 from siteseer.jobs.latency_selection import load_selected_model
 from siteseer.jobs.window_store import WindowStore, train_due_models
-from siteseer.models.smoothing import Smoothing, forecast_naive
+from siteseer.models.smoothing import Smoothing
 from siteseer.operators import cycles, placement
 from siteseer.operators import runs as run_history
 from siteseer.operators.cleaning import union_frames
@@ -32,7 +31,7 @@ from siteseer.operators.preparation import DEFAULT_GATES, Gates, forecast_inputs
 from siteseer.operators.timeline import merge_timeline
 from siteseer.operators.training_data import WindowShape
 from siteseer.schema import CYCLE_SECONDS, EXPORT, USAGE
-from siteseer.session import local_frame, materialize, side_by_side
+from siteseer.session import local_frame, materialize
 from siteseer.sources.store import Log, Table, by_day, store, store_new
 
 Aggregate = Literal["avg", "max"]
@@ -228,7 +227,7 @@ def run_proactive_cycles(
             learned.add(merge_timeline(clean, ["app"]), unlearned, last)
         if train:
             train_due_models(output, shape, min_windows=min_windows)
-    parts = [(windows, forecaster)] if forecaster else _with_model_of_their_time(windows, output)
+    parts = [(windows, forecaster)] if forecaster else with_model_of_their_time(windows, output, "cycle_at")
     steps = union_frames(latency_models.forecast_steps(rows, key, model, shape.pred_len) for rows, model in parts)
     forecasts = Log(spark, f"{output}/forecasts", key, by_day("cycle_at"))
     forecasts.insert_new(steps, forecasts.during(first, last))
@@ -239,19 +238,6 @@ def run_proactive_cycles(
     return stored
 
 
-def _with_model_of_their_time(windows: DataFrame, output: str) -> list[tuple[DataFrame, Forecaster]]:
-    """Divide the windows by the newest saved model that their cycle may know, and load only those models."""
-    spark = windows.sparkSession
-    versions = latency_models.saved_models(spark, output).versions()
-    known = (F.when(F.unix_micros("cycle_at") >= version.cut_off, version.number) for version in versions)
-    newest = F.array_max(F.array(F.lit(0), *known))
-    numbers = {number for (number,) in windows.select(newest).distinct().collect()}
-    used = [version for version in versions if version.number in numbers]
-    models = zip(used, side_by_side(spark, partial(latency_models.load_version, spark), used), strict=True)
-    parts = [(windows.where(newest == version.number), model) for version, model in models]
-    return [*parts, (windows.where(newest == 0), forecast_naive)]
-
-
 def decide_pending_runs(
     runs: DataFrame,
     sites: DataFrame,
