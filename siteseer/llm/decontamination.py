@@ -1,8 +1,10 @@
 """Find benchmark items in documents, also with some words inserted, deleted or replaced.
 
-Words are runs of letters and digits, in any case; in a script without spaces each character is a word. The benchmark
-is indexed in blocks of bounded size, and documents are searched where they lie, without a shuffle: item-sized windows
-are embedded by CGK walks, looked up by sampled coordinates, and verified by their exact edit distance.
+Words are runs of letters and digits, in any case; in a script without spaces each character is a word. Item-sized
+windows are embedded by CGK walks, looked up by sampled coordinates, and verified by their exact edit distance.
+
+A benchmark that fits one index is broadcast, and documents are searched where they lie, without a shuffle. A larger one
+is indexed block by block on the executors, and each block is sent only the texts that may hold one of its items.
 """
 
 from __future__ import annotations
@@ -12,7 +14,6 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -21,10 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteseer.llm.arrays import ngram_hashes, offsets_of, ranges
+from siteseer.llm.bloom import may_be_among
 from siteseer.llm.cgk import PAD, Repetition, best_match, window_size
-from siteseer.llm.tasks import Shared, per_text, whole_text
+from siteseer.llm.leak_routing import meetings, seed_index, seeds_in
+from siteseer.llm.tasks import Shared, in_chunks, per_text, whole_text
 from siteseer.llm.texts import Texts, Words, is_unspaced
-from siteseer.session import materialize_columns
+from siteseer.session import materialize_columns, shuffle_partitions
 
 LEAKS = "array<struct<item_id bigint, edits int, item_words int, end_word bigint>>"
 _ARROW_LEAKS = pa.list_(
@@ -45,7 +48,8 @@ class LeakSearch:
     A stretch of a document matches an item of ``n`` words within ``floor(edit_share * n)`` word edits, however long the
     item is. One of over ``passage_words`` is searched for by its passages, of which one must match as closely, and then
     verified whole. Hashing is repeated until it finds ``recall`` of trial copies that have the most edits allowed;
-    exact copies are always found. One index covers about ``block_chars`` of the benchmark.
+    exact copies are always found. One index covers about ``block_chars`` of the benchmark. If there are several, each
+    searches about ``part_chars`` of documents at a time.
 
     Items under ``min_words`` must be copied word for word. Every item with a word is searched for, unless
     ``min_letters`` is set to ignore phrases such as "of the", with fewer letters and under ``min_words`` runs of them.
@@ -58,6 +62,11 @@ class LeakSearch:
     block_chars: int = 1_000_000
     seed: int = 0
     min_letters: int = 0
+    part_chars: int = 32_000_000
+
+    def allowed_edits(self, lengths: np.ndarray) -> np.ndarray:
+        """The most edits that still make a leak, for items of these numbers of words."""
+        return np.floor(lengths * self.edit_share + 1e-9).astype(np.int64) * (lengths >= self.min_words)
 
 
 class _HashSet:
@@ -259,16 +268,54 @@ class BenchmarkIndex:
         yield from np.column_stack([passages[first], texts[first], lows[first], highs[last]]).tolist()
 
 
-def _leak_columns(benchmark: DataFrame, search: LeakSearch, text: str) -> Iterator[Column]:
-    """For each block of the benchmark, the leaks of its items in ``text``. One block is collected at a time."""
+def _distinct_items(benchmark: DataFrame, search: LeakSearch) -> tuple[DataFrame, int]:
+    """The items, and the number of blocks that they fill."""
     items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text")).distinct()
-    blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / search.block_chars))
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        rows = rows.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        index = BenchmarkIndex(rows["item_id"].to_pylist(), rows["text"].to_pylist(), search)
-        shared = Shared(benchmark.sparkSession, index)
-        yield per_text(lambda strings, shared=shared: shared.value.find(strings), LEAKS, text)
+    return items, math.ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) / search.block_chars)
+
+
+def _index_of(items: pa.Table, search: LeakSearch) -> BenchmarkIndex:
+    rows = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
+    return BenchmarkIndex(rows["item_id"].to_pylist(), rows["text"].to_pylist(), search)
+
+
+def _broadcast_leaks(items: DataFrame, search: LeakSearch, text: str) -> Column:
+    """The leaks in ``text`` of items that fit one block."""
+    shared = Shared(items.sparkSession, _index_of(items.toArrow(), search))
+    return per_text(lambda strings: shared.value.find(strings), LEAKS, text)
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(whole_text(text), 256))
+
+
+def _routed_leaks(docs: DataFrame, items: DataFrame, blocks: int, search: LeakSearch) -> tuple[DataFrame, DataFrame]:
+    """The leaks by ``digest`` of their text, and the rows of ``docs(text, ...)`` with that digest for their text.
+
+    However many blocks there are, the corpus is split into words once. A second read fetches the suspect texts, and
+    only these are shuffled, each once however many copies it has.
+    """
+    block, cell = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)), ["block", "part"]
+    tasks = shuffle_partitions(docs.sparkSession)
+    numbered = items.repartition(tasks, "item_id", "text").withColumn("item", F.monotonically_increasing_id())
+    items = materialize_columns(numbered.withColumn("block", block))
+    index = seed_index(items, search.allowed_edits)
+    keyed = docs.withColumns({"key": F.xxhash64("text"), "digest": _digest("text"), "chars": F.length("text")})
+    probed = materialize_columns(keyed.withColumn("seeds", seeds_in("text", index)).drop("text"))
+    routes = meetings(probed, index, search.part_chars)
+
+    def search_cell(texts: pa.Table, own_items: pa.Table) -> pa.Table:
+        leaks = pa.array([], _ARROW_LEAKS)
+        if len(texts):
+            leaks = in_chunks(_index_of(own_items, search).find, texts["text"])
+        return pa.table({"digest": texts["digest"], "leaks": leaks})
+
+    suspects = keyed.where(may_be_among(F.col("key"), routes.select("key"))).select("key", "digest", "text")
+    sent = suspects.dropDuplicates(["key", "digest"]).join(routes, "key")
+    indexed = items.join(materialize_columns(routes.select(*cell).distinct()), "block")
+    texts, own_items = (side.repartition(tasks, *cell).groupBy(*cell) for side in (sent, indexed))
+    found = texts.cogroup(own_items).applyInArrow(search_cell, f"digest binary, leaks {LEAKS}")
+    return materialize_columns(found.select("digest", F.inline("leaks"))), probed.drop("key", "chars", "seeds")
 
 
 def find_leaks(
@@ -278,11 +325,15 @@ def find_leaks(
 
     The columns are ``doc_id``, ``item_id``, ``edits``, ``item_words`` (the length of the item, to filter by) and
     ``end_word`` (how many words of the document lie before the end of the match). Clean documents give no row, and
-    null or empty texts on either side match nothing. Ids are passed on as they are, null or repeated.
+    null or empty texts on either side match nothing. Ids are passed on as they are, null or repeated; of items that
+    share an id, the closest copy is reported.
     """
-    found = (docs.select("doc_id", F.inline(leaks)) for leaks in _leak_columns(benchmark, search, text))
-    # Storing each block's few rows frees its index before the next one is built.
-    return reduce(DataFrame.unionByName, map(materialize_columns, found))
+    items, blocks = _distinct_items(benchmark, search)
+    if blocks <= 1:
+        return materialize_columns(docs.select("doc_id", F.inline(_broadcast_leaks(items, search, text))))
+    leaks, rows = _routed_leaks(docs.select("doc_id", whole_text(text).alias("text")), items, blocks, search)
+    closest = leaks.groupBy("digest", "item_id").agg(F.min(F.struct("edits", "item_words", "end_word")).alias("match"))
+    return rows.join(materialize_columns(closest), "digest").select("doc_id", "item_id", "match.*")
 
 
 def drop_contaminated(
@@ -290,14 +341,11 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, unchanged.
 
-    The first block of the benchmark is a filter. Each further one stores only digests of the texts that it is found
-    in, so the corpus is never copied, however many blocks there are.
+    A benchmark of one block is a filter. Of a larger one only digests of the leaking texts are stored and joined.
     """
-    blocks = _leak_columns(benchmark, search, text)
-    clean = docs.where(F.size(next(blocks)) == 0)
-    digest = F.unhex(F.sha2(whole_text(text), 256))
-    found = [materialize_columns(docs.where(F.size(leaks) > 0).select(digest.alias("digest"))) for leaks in blocks]
-    if not found:
-        return clean
-    leaked = reduce(DataFrame.unionByName, found).distinct()
-    return clean.join(leaked, digest == leaked["digest"], "left_anti")
+    items, blocks = _distinct_items(benchmark, search)
+    if blocks <= 1:
+        return docs.where(F.size(_broadcast_leaks(items, search, text)) == 0)
+    leaks, _ = _routed_leaks(docs.select(whole_text(text).alias("text")), items, blocks, search)
+    leaked = materialize_columns(leaks.select("digest").distinct())
+    return docs.join(leaked, _digest(text) == leaked["digest"], "left_anti")

@@ -37,14 +37,19 @@ def chunk_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(chunks, prepend=-1)).tolist(), len(sizes)])
 
 
+def in_chunks(function: Callable[[list[str]], pa.Array], texts: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """``function`` of at least one text, called on a few hundred kilobytes of them at a time."""
+    bounds = chunk_bounds(pc.binary_length(texts).to_numpy() + 1, CHUNK_BYTES)
+    return pa.concat_arrays([function(texts[start:end].to_pylist()) for start, end in bounds])
+
+
 def per_text(function: Callable[[list[str]], pa.Array], returns: str, text: Column | str) -> Column:
     """A column made by ``function``, which turns a list of texts into one Arrow value of type ``returns`` each."""
     limit_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def apply(texts: pa.Array) -> pa.Array:
-        bounds = chunk_bounds(pc.binary_length(texts).to_numpy() + 1, CHUNK_BYTES)
-        return pa.concat_arrays([function(texts[start:end].to_pylist()) for start, end in bounds])
+        return in_chunks(function, texts)
 
     return apply(whole_text(text))
 
