@@ -1,13 +1,16 @@
 """Language identification by error-correcting output codes (Dietterich and Bakiri, 1995).
 
 Every language has a codeword. One logistic classifier over hashed character n-grams predicts each bit, and the text
-gets the language whose codeword has the least weighted loss (Escalera, Pujol and Radeva, 2010).
+gets the language whose codeword has the least weighted loss (Escalera, Pujol and Radeva, 2010). Tasks train the
+classifiers on shards of the sampled texts, and their weights are averaged (Mann and others, 2009).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, cycle, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +19,10 @@ from pyspark.sql import functions as F
 
 from siteseer.llm.arrays import offsets_of, ranges, segment_sums
 from siteseer.llm.tables import balanced_sample
-from siteseer.llm.tasks import Shared, struct_array, whole_text, with_text_fields
+from siteseer.llm.tasks import Shared, per_text, struct_array, with_text_fields
 from siteseer.llm.texts import Texts, folded_code
+from siteseer.operators.tensors import sum_batches
+from siteseer.session import local_frame, materialize_columns
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -116,6 +121,41 @@ def _fit_bits(ngrams: Ngrams, targets: np.ndarray, random: np.random.Generator,
     return weights
 
 
+def cut_snippets(text: str, lengths: Sequence[int]) -> list[str]:
+    """The whole text, in pieces that have these lengths in turn."""
+    starts = takewhile(lambda start: start < len(text), accumulate(cycle(lengths), initial=0))
+    return [text[start:end] for start, end in pairwise([*starts, len(text)])]
+
+
+def _deal_snippets(snippets: DataFrame, counts: Mapping[str, int], shard_snippets: int) -> tuple[DataFrame, int]:
+    """Every ``snippet`` with its ``language`` by number in at least one ``shard``, and the number of shards.
+
+    Each shard has room for equally much of every language. One with too little text for all shards is repeated, so
+    that a very long text in another cannot crowd it out.
+    """
+    parts = [math.ceil(count * len(counts) / shard_snippets) for count in counts.values()]
+    plan = zip(counts, range(len(counts)), parts, strict=True)
+    languages = F.broadcast(local_frame(snippets.sparkSession, plan, "lang string, language int, parts int"))
+    shards = F.sequence(F.pmod(F.hash("snippet"), "parts"), F.lit(max(parts) - 1), "parts")
+    dealt = snippets.join(languages, "lang").select("language", "snippet", F.explode(shards).alias("shard"))
+    return dealt.repartitionById(max(parts), "shard"), max(parts)
+
+
+def _fit_shards(dealt: DataFrame, code: np.ndarray, seed: int) -> list[np.ndarray]:
+    """Summed over the shards: the weights, and how many snippets of each language each bit gets right."""
+
+    def fit_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("language", "ascending"), ("snippet", "ascending")])
+        ngrams, classes = Ngrams(shard["snippet"].to_pylist()), shard["language"].to_numpy()
+        weights, right = _fit_bits(ngrams, code[classes], np.random.default_rng(seed)), np.zeros(code.shape)
+        np.add.at(right, classes, ngrams.margins(weights) * code[classes] > 0)
+        return pa.table({"fitted": [np.vstack([weights, right]).ravel()]})
+
+    shape = ((1 << BUCKET_BITS) + len(code), code.shape[1])
+    fitted = dealt.groupBy("shard").applyInArrow(fit_shard, "fitted array<double>")
+    return np.split(sum_batches(fitted, lambda rows: rows.sum(axis=0).reshape(shape), shape), [1 << BUCKET_BITS])
+
+
 def decode(margins: np.ndarray, code: np.ndarray, trust: np.ndarray) -> np.ndarray:
     """Each text's probability of each language, from the logistic loss of its margins against the codewords.
 
@@ -145,36 +185,34 @@ class LanguageIdentifier:
         max_documents: int = 8000,
         seed: int = 0,
         snippet_chars: Sequence[int] = (SNIPPET_CHARS, SNIPPET_CHARS // 4, SNIPPET_CHARS // 16),
+        shard_snippets: int = 24_000,
     ) -> LanguageIdentifier:
         """Learn from ``docs(doc_id, text, lang)``, ignoring rows without id or language.
 
-        The sample holds at most ``max_documents`` documents, equally many per language if there are enough. Each
-        gives a snippet of every length in ``snippet_chars``, from places chosen by hash, so that short texts are
-        learned too. Snippets without a letter are ignored.
+        The sample holds at most ``max_documents`` documents, equally many per language if there are enough. Their
+        whole texts are learned, as snippets with the lengths of ``snippet_chars`` in turn, so that short texts are
+        recognised too. A repeated snippet counts once, and one without a letter not at all. A task trains on about
+        ``shard_snippets``, and no text leaves the executors.
         """
+
+        def cut(strings: list[str]) -> pa.Array:
+            return pa.array((cut_snippets(string, snippet_chars) for string in strings), pa.list_(pa.string()))
+
         known = docs.select("doc_id", "lang").where(F.col("lang").isNotNull())
-        width = F.col("width")
-        start = F.pmod(F.xxhash64("text", width, F.lit(seed)), F.greatest(F.length("text") - width + 1, F.lit(1))) + 1
-        sample = (
+        snippets = materialize_columns(
             docs.select("doc_id", "lang", "text")
             .join(balanced_sample(known, "doc_id", "lang", max_documents), ["doc_id", "lang"])
-            .groupBy("doc_id", "lang")
-            .agg(F.max(whole_text("text")).alias("text"))
-            .withColumn("width", F.explode(F.lit(list(snippet_chars))))
-            .select("lang", F.substring("text", start.cast("int"), width).alias("snippet"))
+            .select("lang", F.explode(per_text(cut, "array<string>", "text")).alias("snippet"))
             .where(F.col("snippet").rlike(r"\p{L}"))
-            .toArrow()
-            .sort_by([("lang", "ascending"), ("snippet", "ascending")])
+            .distinct()
         )
-        languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-        code = codewords(len(languages))
-        if len(languages) < 2:
-            return cls(tuple(languages), code, np.zeros((1 << BUCKET_BITS, 1), np.float32), np.ones_like(code))
-        ngrams = Ngrams(sample["snippet"].to_pylist())
-        weights = _fit_bits(ngrams, code[classes], np.random.default_rng(seed))
-        right = ngrams.margins(weights) * code[classes] > 0
-        trust = np.array([right[classes == k].sum(axis=0) + 1.0 for k in range(len(languages))])
-        return cls(tuple(languages), code, weights, trust)
+        counts = dict(sorted(snippets.groupBy("lang").count().collect()))
+        code = codewords(len(counts))
+        if len(counts) < 2:
+            return cls(tuple(counts), code, np.zeros((1 << BUCKET_BITS, 1), np.float32), np.ones_like(code))
+        dealt, shards = _deal_snippets(snippets, counts, shard_snippets)
+        weights, right = _fit_shards(dealt, code, seed)
+        return cls(tuple(counts), code, (weights / shards).astype(np.float32), right + 1)
 
     def predict(self, docs: DataFrame, min_lead: float = 0.5, text: str = "text") -> DataFrame:
         """Add ``lang_pred``, its probability ``score``, and ``ambiguous``: it leads the next by under ``min_lead``.

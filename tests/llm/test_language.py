@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from siteseer.llm.language import LanguageIdentifier, Ngrams, codewords, decode
+from siteseer.llm.language import LanguageIdentifier, Ngrams, codewords, cut_snippets, decode
 from siteseer.llm.queries import document_languages
 from siteseer.session import local_frame
 from tests.llm.support import documents, records, sample_table
@@ -71,6 +71,25 @@ def test_odd_rows_have_defined_languages(spark, identifier):
     assert [row["score"] for row in rows[:3]] == [0, 0, 0] and rows[4] == rows[5]
 
 
+@pytest.mark.parametrize("length", [0, 1, 4, 7, 8, 100])
+def test_snippets_hold_every_character_once(length):
+    text = speak(Random(3), "f", 20)[:length]
+    snippets = cut_snippets(text, (4, 2, 1))
+    assert "".join(snippets) == text and all(snippets)
+    assert all(len(snippet) == (4, 2, 1)[n % 3] for n, snippet in enumerate(snippets[:-1]))
+
+
+def test_all_of_a_text_is_learned_and_a_long_one_crowds_no_language_out(spark):
+    random = Random(4)
+    buried = "0 " * 30_000 + speak(random, "d", 300) + " 1" * 30_000
+    rows = [(1, speak(random, "a", 40_000), "a"), (2, buried, "d"), (3, speak(random, "e", 300), "e")]
+    docs = local_frame(spark, rows, LABELLED)
+    model, again = (LanguageIdentifier.fit(docs.repartition(parts), shard_snippets=900) for parts in (1, 5))
+    predicted = records(model.predict(documents(spark, [speak(random, language, 8) for language in "ade"])), "doc_id")
+    assert [row["lang_pred"] for row in predicted] == list("ade")
+    np.testing.assert_allclose(model.weights, again.weights, atol=1e-6)
+
+
 def test_no_or_one_language_to_learn(spark):
     for rows, expected in (([], "und"), ([(1, "abc", "en")], "en")):
         model = LanguageIdentifier.fit(local_frame(spark, rows, LABELLED))
