@@ -2,8 +2,8 @@
 
 Only the first line of each file is read to judge it. The accepted files then go through one of Spark's own splittable
 scans per distinct header, so a large file spans many tasks and its lines never leave the JVM. Such a scan cannot open
-hidden names and fails as a whole if one file does. In those cases the files are read piece by piece instead, which
-keeps a fault to its own file.
+hidden names, which are read piece by piece instead. It also fails as a whole if one file does. It is then repeated
+without the files that no longer open, and if all still do they are read in pieces, which keeps a fault to its own file.
 """
 
 from __future__ import annotations
@@ -69,13 +69,19 @@ def scan_csv(
         parts.append(materialize_columns(reader.parse(exports.data_lines(pieces))))
         skipped.append(pieces.dropna(subset="problem").select("file_path", F.col("problem").alias("reason")))
 
-    for scan in range(scans):
-        files = accepted.where(~is_hidden & (F.pmod(F.xxhash64("file_path"), scans) == scan))
+    def read_natively(files: DataFrame) -> None:
         try:
             parts.append(materialize_columns(reader.parse(reader.split_lines(files))))
         except (PySparkException, Py4JJavaError):
-            warnings.warn(f"A scan of {folder} failed; its files are read again one by one.", stacklevel=2)
-            read_in_pieces(files)
+            warnings.warn(f"A scan of {folder} failed; its files are checked and read again.", stacklevel=2)
+            reopened = landing.with_headers(files.select("file_path"), folder).dropna(subset="problem")
+            lost = materialize_columns(reopened.select("file_path", F.col("problem").alias("reason")))
+            skipped.append(lost)
+            read = read_in_pieces if lost.isEmpty() else read_natively
+            read(files.join(lost, "file_path", "left_anti"))
+
+    for scan in range(scans):
+        read_natively(accepted.where(~is_hidden & (F.pmod(F.xxhash64("file_path"), scans) == scan)))
     if not parts or not accepted.where(is_hidden).isEmpty():
         read_in_pieces(accepted.where(is_hidden))
 

@@ -71,15 +71,24 @@ def test_a_file_that_vanishes_under_the_scan_fails_alone(spark, folder, monkeypa
 
     def plan_and_lose_a_file(*arguments):
         lines = plan_scan(*arguments)
-        (folder / "gone.csv").unlink()
+        (folder / "gone.csv").unlink(missing_ok=True)
         return lines
 
+    monkeypatch.delattr(dumps.landing, "with_bodies")
     monkeypatch.setattr(dumps._Reader, "split_lines", plan_and_lose_a_file)
     with pytest.warns(UserWarning, match="read again"):
         scan = dumps.scan_csv(spark, str(folder))
     assert (rows(scan.rows, "cluster_id"), rows(scan.skipped)) == ([("kept",)], [("gone.csv", "vanished")])
 
 
+def test_files_that_all_open_after_a_failed_scan_are_read_in_pieces(spark, folder, monkeypatch):
+    (folder / "a.csv").write_text(f"{USAGE_ONLY}\n0;a;1;2;3;4\n")
+    monkeypatch.setattr(dumps._Reader, "split_lines", lambda *_: spark.read.text(str(folder / "absent")))
+    with pytest.warns(UserWarning, match="read again"):
+        scan = dumps.scan_csv(spark, str(folder))
+    assert (rows(scan.rows, "cluster_id"), rows(scan.skipped)) == ([("a",)], [])
+
+
 def test_an_empty_folder_gives_no_rows_and_a_missing_one_is_an_error(spark, folder, tmp_path):
     assert ingest.backfill_dumps(str(folder), str(tmp_path)).count() == 0
     with pytest.raises(FileNotFoundError):
