@@ -35,6 +35,7 @@ JOBS = {
     job.__name__: job
     for job in (
         ingest.collect_snapshot,
+        ingest.audit_headers,
         ingest.load_exports,
         ingest.salvage_exports,
         ingest.backfill_dumps,

@@ -14,8 +14,9 @@ from siteseer.operators.collection import DEFAULT_SELECTIONS, Selection
 from siteseer.operators.series import Running, Series, sort_series
 from siteseer.schema import DEFAULT_SPEC, STEP_SECONDS, TelemetrySpec
 from siteseer.session import materialize, materialize_columns
-from siteseer.sources import dumps, exports, staging
+from siteseer.sources import dumps, exports, landing, staging
 from siteseer.sources.files import move, write_text
+from siteseer.sources.headers import diagnose_headers
 from siteseer.sources.ledger import FileLedger
 from siteseer.sources.store import Table, by_day, csv_format, store, write_table
 
@@ -61,6 +62,27 @@ def collect_snapshot(
     return wide
 
 
+def audit_headers(
+    folder: str, output: str, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = exports.SEPARATOR
+) -> DataFrame:
+    """Say for every export in a folder whether it can be loaded and, if not, what is wrong with its header.
+
+    Only first lines are read, so the cost follows the number of files and not their size. Returns the stored
+    ``headers``. ``faults`` tells each application's owner how many files and bytes a fault holds up, and since when.
+    """
+    headed = landing.with_headers(exports.list_folder(SparkSession.active(), folder), folder)
+    headers = store(diagnose_headers(headed, spec, separator), f"{output}/headers")
+    faults = headers.withColumn("fault", F.explode("faults")).groupBy("app", "fault").agg(
+        F.count("*").alias("files"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.min("modified_at").alias("first_at"),
+        F.max("modified_at").alias("last_at"),
+        F.max_by("file_path", F.struct("modified_at", "file_path")).alias("newest_file"),
+    )
+    store(faults, f"{output}/faults")
+    return headers
+
+
 def load_exports(
     files: DataFrame | str, output: str, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = exports.SEPARATOR
 ) -> DataFrame:
@@ -105,13 +127,15 @@ def load_telemetry(
     spec: TelemetrySpec = DEFAULT_SPEC,
     separator: str = exports.SEPARATOR,
     quiet_seconds: int = 0,
+    mirror: bool = False,
 ) -> DataFrame:
     """Load the valid lines of new and changed exports into ``telemetry``, the input of the cleaning jobs.
 
     Those jobs depend on load order, so ``row_id`` counts the lines of these files by export time and path. An export's
     time, ``run_at``, is read from its ``run_at_<epoch>`` folder, or else is its modification time. A file waits until
     it has not been written to for ``quiet_seconds``; if it changes later all the same, its rows are replaced. It is
-    listed in ``files`` with the verdict on its header, and its bad lines go to ``quarantine``.
+    listed in ``files`` with the verdict on its header, and its bad lines go to ``quarantine``. With ``mirror``, all
+    rows of a file are withdrawn once it is no longer among ``files``.
     """
     spark = SparkSession.active()
     ledger = FileLedger(spark, output)
@@ -121,6 +145,9 @@ def load_telemetry(
     def due(listing: DataFrame) -> DataFrame:
         return ledger.due(exports.quiet_files(listing, quiet_seconds))
 
+    if mirror:
+        present = exports.list_folder(spark, files) if isinstance(files, str) else files
+        ledger.withdraw_gone(present, [telemetry, quarantine])
     files = exports.as_files(files, choose=due, wanted=exports.is_accepted(spec, separator))
     rows, bad_lines, verdicts = exports.scan_strict(files, spec, separator)
     if telemetry.exists() and not ledger.has_news(verdicts):

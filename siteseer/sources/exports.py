@@ -193,14 +193,14 @@ def is_accepted(spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR)
 def validate_headers(files: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, separator: str = SEPARATOR) -> DataFrame:
     """One row per export: its ``verdict``, whether it can be loaded, and how many data lines it has."""
     filled = F.array_size(F.array_remove(_lines(), "")) - (first_line() != "").cast("int")
-    counted = _with_verdicts(files, spec, separator).withColumn("data_lines", F.coalesce(filled, F.lit(0)).cast("long"))
+    counted = with_verdicts(files, spec, separator).withColumn("data_lines", F.coalesce(filled, F.lit(0)).cast("long"))
     described = ["file_path", "verdict", "accepted"]
     if "lines_before" in files.columns:
         return counted.groupBy(*described).agg(F.sum("data_lines").alias("data_lines"))
     return counted.select(*described, "data_lines")
 
 
-def _with_verdicts(files: DataFrame, spec: TelemetrySpec, separator: str) -> DataFrame:
+def with_verdicts(files: DataFrame, spec: TelemetrySpec, separator: str) -> DataFrame:
     """The verdict on a file that could not be read is its problem."""
     verdict = F.coalesce("problem", header_verdict(spec, separator))
     judged = csv_files(_as_if_from_folder(files)).withColumn("verdict", verdict)
@@ -241,7 +241,7 @@ def scan_strict(files: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, separator:
     )
     cells = [typed(name).alias(TABLE_NAMES.get(name, name)) for name in full]
     columns = [*cells, reason.alias("reason"), F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")]
-    judged, verdicts = _parse_in_one_pass(_with_verdicts(files, spec, separator), F.col("accepted"), columns, separator)
+    judged, verdicts = _parse_in_one_pass(with_verdicts(files, spec, separator), F.col("accepted"), columns, separator)
     return StrictScan(
         judged.where(F.col("reason").isNull()).drop("reason", "line"),
         judged.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason", "line"),
@@ -303,7 +303,7 @@ def read_full_lines(
     header = layouts(spec)["full"]
     cells = [non_empty(F.get("_fields", header.index(name))).alias(TABLE_NAMES.get(name, name)) for name in names]
     columns = [*_descriptions(files), *cells, (F.size("_fields") == len(header)).alias("_complete")]
-    judged = _with_verdicts(files, spec, separator).drop("accepted")
+    judged = with_verdicts(files, spec, separator).drop("accepted")
     lines, listed = _parse_in_one_pass(judged, F.col("verdict") == "full", columns, separator)
     return lines.where("_complete").drop("_complete"), listed
 

@@ -155,6 +155,15 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def gone_from(listing: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``known`` files that a listing shows to be gone. It shows nothing about those in a folder closed to it."""
+    absent, names = known.join(listing, "file_path", "left_anti"), F.split("file_path", "/")
+    above = F.transform(names, lambda _, depth: F.concat_ws("/", F.slice(names, 1, depth), F.lit(UNKNOWN_FILES)))
+    closed = listing.where(F.col("file_path").endswith(UNKNOWN_FILES)).select(F.col("file_path").alias("_folder"))
+    unseen = absent.select("file_path", F.explode(above).alias("_folder")).join(closed, "_folder", "left_semi")
+    return absent.join(unseen, "file_path", "left_anti")
+
+
 def _filled(rows: pa.RecordBatch, **columns: Iterable) -> pa.RecordBatch:
     """The rows with new values in some of their columns."""
     arrays = [pa.array(columns[f.name], f.type) if f.name in columns else rows[f.name] for f in rows.schema]

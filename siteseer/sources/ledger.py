@@ -2,7 +2,8 @@
 
 A name says nothing about whether a file is finished. The ledger therefore keeps each file's size and modification
 time. When either changes, the file is taken up again and all rows made from its earlier state are withdrawn. However
-often a file was seen half-written, the outputs end up as those of a single run over the finished folder.
+often a file was seen half-written, the outputs end up as those of a single run over the finished folder. A job
+that mirrors its folder also withdraws the files that have left it, so a renamed one does not count under both names.
 """
 
 from __future__ import annotations
@@ -14,18 +15,21 @@ from pyspark.sql import functions as F
 
 from siteseer.operators.cleaning import union_frames
 from siteseer.operators.series import join_null_safe
-from siteseer.session import materialize
+from siteseer.session import materialize, materialize_columns
+from siteseer.sources.landing import gone_from
 from siteseer.sources.store import Table, by_day
 
 INTERRUPTED = "interrupted"
 
 _STATE = ("file_path", "modified_at", "size_bytes")
 
+Derive = Callable[[Sequence[str]], object]
+
 
 class FileLedger:
     """The table ``files`` of a job: a row per file with its last state, and the ``problem`` if it could not be read.
 
-    ``buckets`` lists where the job's outputs may hold rows of the file. Removing a file withdraws nothing.
+    ``buckets`` lists where the job's outputs may hold rows of the file.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -45,12 +49,7 @@ class FileLedger:
         outcome = [*_STATE, "problem"]
         return not join_null_safe(files, self.table.read().select(*outcome), outcome, "left_anti").isEmpty()
 
-    def take_up(
-        self,
-        files: DataFrame,
-        outputs: Mapping[Table, DataFrame],
-        derive: Callable[[Sequence[str]], object] = lambda labels: None,
-    ) -> None:
+    def take_up(self, files: DataFrame, outputs: Mapping[Table, DataFrame], derive: Derive = lambda _: None) -> None:
         """Make ``outputs`` the only rows that their tables have with the ``file_path`` of these files.
 
         ``derive`` is called with the changed buckets, to update whatever depends on them. Each output is read twice.
@@ -58,6 +57,22 @@ class FileLedger:
         between is cleaned up by the next, even if the files have changed again.
         """
         entries = materialize(self._entries(files, outputs))
+        self._replace_rows(entries, outputs, derive)
+        self.table.upsert(entries)
+
+    def withdraw_gone(self, listing: DataFrame, tables: Sequence[Table], derive: Derive = lambda _: None) -> None:
+        """Take the rows of the files that are gone from ``listing`` out of the ``tables``, and then forget the files.
+
+        Only their buckets are rewritten. A stop is as harmless as in :meth:`take_up`, also if a file then comes back.
+        """
+        if not self.table.exists() or self.table.read().join(listing, "file_path", "left_anti").isEmpty():
+            return
+        gone = materialize(gone_from(materialize_columns(listing.select("file_path")), self.table.read()))
+        if days := self.table.buckets.of(gone):
+            self._replace_rows(gone, {table: table.read([]) for table in tables if table.exists()}, derive)
+            self.table.replace(self.table.read(days).join(gone, "file_path", "left_anti"), days)
+
+    def _replace_rows(self, entries: DataFrame, outputs: Mapping[Table, DataFrame], derive: Derive) -> None:
         labels = [label for (label,) in entries.select(F.explode("buckets")).distinct().collect()]
         if labels:
             self.table.upsert(entries.withColumn("problem", F.lit(INTERRUPTED)))
@@ -66,7 +81,6 @@ class FileLedger:
                 rows = rows.unionByName(table.read(labels).join(entries, "file_path", "left_anti"))
             table.replace(rows, labels)
         derive(labels)
-        self.table.upsert(entries)
 
     def _entries(self, files: DataFrame, outputs: Mapping[Table, DataFrame]) -> DataFrame:
         places = [rows.select("file_path", table.buckets.label.alias("_label")) for table, rows in outputs.items()]

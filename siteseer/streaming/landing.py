@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,21 +25,25 @@ def watch_folder(
     take_up: Callable[[DataFrame], None],
     every_seconds: int | None,
     quiet_seconds: int,
+    withdraw: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Call ``take_up`` with the ``.csv`` files that are due by ``ledger`` and have been quiet for ``quiet_seconds``.
 
     Only those with a ``wanted`` header are read beyond it. Spark's file stream passes over empty files and some names,
-    and never returns to a file that has grown, so the stream here only keeps time.
+    and never returns to a file that has grown, so the stream here only keeps time. ``withdraw`` is called with the
+    listing after the new files are in, so that the rows of a renamed file are not missing in between.
     """
     spark = ledger.table.spark
     landing.existing(spark, folder)
 
     def look_for_files(tick: DataFrame, tag: str) -> None:
-        due = ledger.due(exports.quiet_files(exports.list_folder(spark, folder), quiet_seconds))
-        if ledger.table.exists() and due.isEmpty():
-            return
-        if ledger.has_news(files := landing.with_texts(due, folder, wanted)):
+        listing = exports.list_folder(spark, folder)
+        due = ledger.due(exports.quiet_files(listing, quiet_seconds))
+        is_idle = ledger.table.exists() and due.isEmpty()
+        if not is_idle and ledger.has_news(files := landing.with_texts(due, folder, wanted)):
             take_up(files)
+        if withdraw is not None:
+            withdraw(listing)
 
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     return start(ticks, scratch_folder(spark, "ticks"), look_for_files, every_seconds)
@@ -52,12 +57,13 @@ def decide_landed_files(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     every_seconds: int | None = None,
     quiet_seconds: int = 0,
+    mirror: bool = False,
 ) -> StreamJob:
     """Decide the migrations of each ``.csv`` file that lands under ``folder``, from the latencies in it.
 
     Keeps the ``latencies``, the ``decisions``, and in ``files`` every file taken up, with the ``reason`` if it was
     rejected. A file that changes is decided again. Where files are written in place, ``quiet_seconds`` keeps a
-    half-written one from causing a move.
+    half-written one from causing a move. With ``mirror``, a file that leaves the folder takes its decisions with it.
     """
     spark, key, export = sites.sparkSession, ["file_path", "cluster_id"], ["file_path", "app", "modified_at"]
     ledger, reason = FileLedger(spark, output), F.coalesce("problem", exports.skip_reason(["cluster"]))
@@ -79,4 +85,6 @@ def decide_landed_files(
         outcome = F.coalesce("outcome", undecided).alias("outcome")
         return accounted.select(*key, "app", "latency", outcome, "destination")
 
-    return StreamJob(watch_folder(folder, ledger, reason.isNull(), decide, every_seconds, quiet_seconds), outcomes)
+    withdraw = partial(ledger.withdraw_gone, tables=[latencies, decisions]) if mirror else None
+    query = watch_folder(folder, ledger, reason.isNull(), decide, every_seconds, quiet_seconds, withdraw)
+    return StreamJob(query, outcomes)

@@ -52,14 +52,15 @@ def _rejected(listed: DataFrame) -> DataFrame:
 
 
 def ingest_exports(
-    files: DataFrame | str, output: str, every_seconds: int | None = None, quiet_seconds: int = 0
+    files: DataFrame | str, output: str, every_seconds: int | None = None, quiet_seconds: int = 0, mirror: bool = False
 ) -> StreamJob:
     """Keep in ``readings`` the newest latency of every video stream and time, and list the ``rejected_files``.
 
     Newest means from the file modified last, not from the one that arrived last. ``files`` is a stream of finished
     files or a landing folder. Of a folder every ``.csv`` file that has been quiet for ``quiet_seconds`` is taken up,
     also an empty or hidden one, and again whenever it changes. What each file says is then kept in ``file_readings``,
-    so that a reading which a file no longer has falls back to the next newest.
+    so that a reading which a file no longer has falls back to the next newest. With ``mirror``, so do all readings of a
+    file that leaves the folder.
     """
     spark = SparkSession.active() if isinstance(files, str) else files.sparkSession
     readings = Table(spark, f"{output}/readings", _READING, by_hour("ts"))
@@ -74,15 +75,21 @@ def ingest_exports(
         readings.replace(_newest_readings(news.unionByName(readings.read(hours)) if readings.exists() else news), hours)
 
     def choose_newest(hours: Sequence[str]) -> None:
-        readings.replace(_newest_readings(per_file.read(hours)), hours)
+        if per_file.exists():
+            readings.replace(_newest_readings(per_file.read(hours)), hours)
 
     def take_up(landed: DataFrame) -> None:
         news, listed = _readings_per_file(landed)
         ledger.take_up(listed, {per_file: news, rejected: _rejected(listed)}, choose_newest)
 
+    def withdraw(listing: DataFrame) -> None:
+        ledger.withdraw_gone(listing, [per_file, rejected], choose_newest)
+
     if isinstance(files, str):
         is_full = exports.header_verdict() == "full"
-        return StreamJob(watch_folder(files, ledger, is_full, take_up, every_seconds, quiet_seconds), readings.read)
+        on_gone = withdraw if mirror else None
+        query = watch_folder(files, ledger, is_full, take_up, every_seconds, quiet_seconds, on_gone)
+        return StreamJob(query, readings.read)
     return StreamJob(start(files, output, handle, every_seconds), readings.read)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siteseer.jobs import ingest
-from siteseer.session import materialize
+from siteseer.session import local_frame, materialize
 from siteseer.sources import exports, landing
 from siteseer.streaming.landing import decide_landed_files
 from siteseer.streaming.telemetry import ingest_exports
@@ -69,6 +69,45 @@ def test_files_seen_unfinished_end_as_in_a_fresh_run_even_across_a_stop(spark, f
     assert rows(stored(spark, tmp_path / "steps" / "files"), "problem") == [(None,)] * 4
 
 
+@pytest.mark.parametrize("job", [decide_landed_files, ingest_exports, ingest.load_telemetry])
+def test_a_mirror_of_renamed_and_removed_files_ends_as_in_a_fresh_run(spark, folder, tmp_path, job):
+    land(folder, "first", export_text((60, "a", 0.125)), 10)
+    land(folder, "revision", export_text((60, "a", 0.875)), 20)
+    land(folder, "upload", export_text((2 * DAY, "b", 0.5)), 2 * DAY)
+    drain(spark, job, folder, tmp_path / "steps", mirror=True)
+
+    (folder / "cam" / "revision.csv").unlink()
+    (folder / "cam" / "upload.csv").rename(folder / "cam" / "final.csv")
+    resumed, fresh = (drain(spark, job, folder, tmp_path / name, mirror=True) for name in ("steps", "fresh"))
+    assert rows(resumed) == rows(fresh) and len(rows(fresh)) == 2
+    assert rows(stored(spark, tmp_path / "steps" / "files"), "file_path") == [("cam/final.csv",), ("cam/first.csv",)]
+
+
+def test_only_a_mirror_withdraws_and_a_file_back_after_a_stop_is_loaded_again(spark, folder, tmp_path):
+    def load(**settings):
+        return ingest.load_telemetry(str(folder), str(tmp_path), **settings).count()
+
+    land(folder, "m", export_text((60, "a", 0.5)), 10)
+    load()
+    (folder / "cam" / "m.csv").unlink()
+    assert load() == 1
+    with stopping_before("files", write=2):
+        load(mirror=True)
+    assert stored(spark, tmp_path / "telemetry").count() == 0
+    land(folder, "m", export_text((60, "a", 0.5)), 10)
+    assert load(mirror=True) == 1
+
+
+def test_files_in_a_folder_that_cannot_be_listed_are_not_gone(spark):
+    def paths(*names):
+        return local_frame(spark, zip(names), "file_path string")
+
+    known = paths("a/kept.csv", "a/gone.csv", "b/closed.csv", "b/c/closed.csv", "bb/gone.csv")
+    listing = paths("a/kept.csv", f"b/{landing.UNKNOWN_FILES}")
+    assert rows(landing.gone_from(listing, known)) == [("a/gone.csv",), ("bb/gone.csv",)]
+    assert rows(landing.gone_from(paths(landing.UNKNOWN_FILES), known)) == []
+
+
 def test_a_file_waits_until_it_is_quiet_and_an_idle_run_writes_nothing(spark, folder, tmp_path):
     def run():
         return rows(drain(spark, ingest_exports, folder, tmp_path / "out", quiet_seconds=3600), "latency")
