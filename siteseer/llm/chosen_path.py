@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteseer.llm import arrays
+from siteseer.llm.bloom import may_be_among
 from siteseer.llm.components import local_components
 from siteseer.llm.links import BLOCK_SETS, classes_and_links
 from siteseer.llm.tasks import chunk_bounds, per_text, struct_array, whole_text, with_text_fields
@@ -79,8 +80,10 @@ class ChosenPathJoin:
         )
 
         def with_tokens(wanted: DataFrame) -> DataFrame:
-            found = wanted.join(sets.select("id", "copies"), "id").join(texts.toDF("id", "text"), "id")
-            once = found.groupBy(*wanted.columns, "copies").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+            wanted = materialize_columns(wanted.join(sets.select("id", "copies"), "id"))
+            suspects = texts.toDF("id", "text").where(may_be_among(F.col("id"), wanted.select("id")))
+            found = wanted.join(suspects, "id")
+            once = found.groupBy(*wanted.columns).agg(F.min_by("text", F.xxhash64("text")).alias("text"))
             return once.withColumn("tokens", per_text(self._shingle_sets, "array<bigint>", "text")).drop("text")
 
         documents = sketched.select("doc_id", "digest").join(sets.drop("sketch"), "digest")
