@@ -78,11 +78,12 @@ def value_plausibility(value: str, quoted: bool) -> float:
     return min(1.0, 0.45 + 0.55 * bits / 64) * (0.6 if value.count(" ") > 1 else 1.0)
 
 
-def _pattern_secrets(text: str) -> Iterator[Secret]:
+def _pattern_matches(text: str) -> Iterator[tuple[str, re.Match[str], int]]:
+    """Each match with its kind, and the group that holds the credential itself."""
     if "=" in text or ":" in text:
-        yield from (Secret("assign", *match.span(2), 1.0) for match in _ASSIGN.finditer(text) if len(match[2]) >= 6)
-    yield from (Secret("access", *match.span(), 1.0) for match in _ACCESS.finditer(text))
-    yield from (Secret("hex", *match.span(), 1.0) for match in _HEX.finditer(text))
+        yield from (("assign", match, 2) for match in _ASSIGN.finditer(text) if len(match[2]) >= 6)
+    yield from (("access", match, 0) for match in _ACCESS.finditer(text))
+    yield from (("hex", match, 0) for match in _HEX.finditer(text))
 
 
 def _assigned_secrets(text: str) -> Iterator[Secret]:
@@ -101,10 +102,12 @@ def _assigned_secrets(text: str) -> Iterator[Secret]:
             yield Secret("literal" if own == sensitivity else "propagated", start, end, score)
 
 
-def secrets_in(text: str, min_score: float) -> list[Secret]:
+def secrets_in(text: str, min_score: float, whole_matches: bool = False) -> list[Secret]:
     """The spans of :func:`find_secrets` for one text."""
-    found = list(_pattern_secrets(text))
-    known = {(secret.start, secret.end) for secret in found}
+    found, known = [], set()
+    for kind, match, value in _pattern_matches(text):
+        found.append(Secret(kind, *match.span(0 if whole_matches else value), 1.0))
+        known.add(match.span(value))
     for secret in _assigned_secrets(text):
         if secret.score >= min_score and (secret.start, secret.end) not in known:
             known.add((secret.start, secret.end))
@@ -112,7 +115,7 @@ def secrets_in(text: str, min_score: float) -> list[Secret]:
     return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind)))
 
 
-def find_secrets(docs: DataFrame, min_score: float = 0.5, text: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, min_score: float = 0.5, text: str = "text", whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: kind, start, end (code points, exclusive) and score of each, by start and then kind.
 
     The patterns always count, with score 1: ``assign`` is a value of six or more characters after a password, secret,
@@ -120,10 +123,12 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5, text: str = "text") ->
     literals that score at least ``min_score`` and are not such a span already: ``literal`` if assigned to a sensitive
     name, ``propagated`` if they reach one through other names. A null or empty text has no secrets, a column of
     that name is replaced, and an empty table stays empty.
+
+    An ``assign`` span is the value, which is what to mask. With ``whole_matches`` it starts at the keyword.
     """
 
     def scan(strings: list[str]) -> pa.Array:
-        return pa.array([secrets_in(string, min_score) for string in strings], _ARROW_SECRETS)
+        return pa.array([secrets_in(string, min_score, whole_matches) for string in strings], _ARROW_SECRETS)
 
     return docs.withColumn("secrets", per_text(scan, SECRETS, text))
 

@@ -163,7 +163,7 @@ def test_the_sample_corpus_matches_sql(spark, data_dir):
     }
     for row in rows:
         spans = [
-            (match.start(1), f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), f"{kind}:{match.start()}:{match.end()}")
             for kind, (form, least) in forms.items()
             for match in re.finditer(form, texts[row["doc_id"]])
             if len(match[1]) >= least
@@ -171,3 +171,10 @@ def test_the_sample_corpus_matches_sql(spark, data_dir):
         base = [span for _, span in sorted(spans, key=lambda span: span[0])]
         assert [span for span in row["spans"].split(",") if span.startswith(tuple(forms))] == base
         assert row["base_sha256"] == hashlib.sha256(",".join(base).encode()).hexdigest()
+
+
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    documents(spark, [f'😀 "token": "{HEX}" secret=abc'], [0]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = records(secret_spans(spark, str(tmp_path)))
+    assert (row["n_assign"], row["n_access"], row["n_hex"], row["spans"]) == (1, 0, 1, "assign:3:44,hex:12:44")
+    assert row["base_sha256"] == hashlib.sha256(b"assign:3:44,hex:12:44").hexdigest()
