@@ -43,7 +43,7 @@ def run_training_cycle(
         return local_frame(spark, [], _SUMMARY)
     history = archived.read().withColumnsRenamed({"latency": LATENCY, "fps": FPS}).withColumn("batch_no", F.lit(0))
     model_input = archive.export_model_input(history, output, features=settings.measures)
-    models, _ = cluster_models.fit_cluster_models(model_input.withColumn("batch_no", F.lit(0)), settings, trainer)
+    models = cluster_models.fit_cluster_models(model_input.withColumn("batch_no", F.lit(0)), settings, trainer)
     register(registry, models.withColumn(_LEARNED_UNTIL, F.timestamp_micros(F.lit(reach))), CLUSTER)
     newest = resolve_models(registry.read(), CLUSTER, stage=None)
     sizes = model_input.groupBy(CLUSTER).agg(F.sum("source_rows").alias("archived_rows"), F.count("*").alias("buckets"))
