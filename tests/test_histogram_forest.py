@@ -25,3 +25,12 @@ def test_each_step_is_learned_from_its_own_input_among_many(spark):
     assert isinstance(model.forest, HistogramForest)
     forecasts = column(model(windows_of(spark, histories[:50], futures[:50]), 2), "forecast", "id")
     assert np.array(forecasts) == pytest.approx(futures[:50], abs=1e-6)
+
+
+def test_a_forest_of_many_windows_forecasts_alike_after_loading(spark, tmp_path):
+    histories = np.random.default_rng(2).normal(size=(10_001, 3))
+    model = HorizonModel.fit(windows_of(spark, histories, histories), 3, 3, RegressorSettings(trees=2, depth=2))
+    model.save(spark, str(tmp_path))
+    loaded, twice = HorizonModel.load(spark, str(tmp_path)), histories[[0, 0, 1, 2]]
+    forecasts = column(loaded(windows_of(spark, twice, twice), 2), "forecast", "id")
+    assert forecasts == model.forest.predict(twice)[:, :2].tolist()
