@@ -34,3 +34,14 @@ def test_a_forest_of_many_windows_forecasts_alike_after_loading(spark, tmp_path)
     loaded, twice = HorizonModel.load(spark, str(tmp_path)), histories[[0, 0, 1, 2]]
     forecasts = column(loaded(windows_of(spark, twice, twice), 2), "forecast", "id")
     assert forecasts == model.forest.predict(twice)[:, :2].tolist()
+
+
+def test_blocks_add_up_alike_on_any_partitioning_and_every_copy_counts(spark, monkeypatch):
+    monkeypatch.setattr(forest, "_CHUNK_WINDOWS", 150)
+    random = np.random.default_rng(3)
+    histories = np.repeat([[0.0], [0.0], [1.0]], [4_500, 500, 1_000], axis=0)
+    futures = np.concatenate([np.ones((4_500, 1)), random.normal(scale=0.01, size=(1_500, 1))])
+    windows, grower = windows_of(spark, histories, futures), ForestGrower(2, 1, 20, 1.0, 12, seed=42)
+    one, many = (grower.fit(windows.repartition(partitions), len(histories), 1) for partitions in (1, 7))
+    assert all(np.array_equal(part, vars(many)[name]) for name, part in vars(one).items())
+    assert one.predict(np.array([[0.0], [1.0]]))[:, 0] == pytest.approx([0.9, 0.0], abs=0.01)
