@@ -45,3 +45,12 @@ def test_blocks_add_up_alike_on_any_partitioning_and_every_copy_counts(spark, mo
     one, many = (grower.fit(windows.repartition(partitions), len(histories), 1) for partitions in (1, 7))
     assert all(np.array_equal(part, vars(many)[name]) for name, part in vars(one).items())
     assert one.predict(np.array([[0.0], [1.0]]))[:, 0] == pytest.approx([0.9, 0.0], abs=0.01)
+
+
+def test_a_forest_of_many_changes_follows_a_level_that_it_has_never_seen(spark):
+    def rising(starts):
+        return windows_of(spark, starts[:, None] + [0.0, 1.0], starts[:, None] + [2.0, 3.0])
+
+    model = HorizonModel.fit(rising(np.arange(10_001)), 2, 2, RegressorSettings(trees=2, depth=2, from_last=True))
+    assert isinstance(model.forest, HistogramForest)
+    assert column(model(rising(np.array([50_000])), 2), "forecast", "id") == [[50_002, 50_003]]
