@@ -17,3 +17,26 @@ def test_no_gradient_is_computed_for_the_input():
     tape, x = Tape(np.arange(3.0)), Signal(np.array([[2.0, 5.0]]))
     assert tape.backward(tape.dense(x, 1), np.ones((1, 1))).tolist() == [2, 5, 1]
     assert isinstance(x.gradient, float)
+
+
+def test_samples_from_one_partition_are_dealt_evenly_and_none_is_lost(spark):
+    x, record = np.arange(8_000.0), np.dtype([("x", float, (1, 1)), ("y", float, (1,)), ("lot", np.int64)])
+    columns = {"origin_id": x, "x": tensors.from_tensor(x[:, None, None]), "y": tensors.from_tensor(-x[:, None])}
+    samples = spark.createDataFrame(pa.table(columns)).withColumn("split_name", F.lit("train")).coalesce(1)
+    batches = data_parallel._deal(samples, len(x), record, data_parallel.Schedule())
+    sums = sum(batch.sum(lambda x, y, lot: np.array([len(lot), x.sum(), y.sum()]), 3) for batch in batches)
+    assert sums.tolist() == [len(x), x.sum(), -x.sum()]
+    tasks = min(2, spark.sparkContext.defaultParallelism)
+    sizes = [size for _, size in batches[0].samples.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == pytest.approx([2_000 / tasks] * tasks, rel=0.15)
+
+
+def test_the_sums_of_few_partitions_take_one_stage(spark):
+    context, numbers = spark.sparkContext, spark.range(0, 100, 1, 4)
+    context.setJobGroup("few sums", "")
+    try:
+        total = tensors.sum_partitions(numbers, lambda batches: sum(ids.sum() for (ids,) in batches), 1, few=True)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    (job,) = context.statusTracker().getJobIdsForGroup("few sums")
+    assert (total.tolist(), len(context.statusTracker().getJobInfo(job).stageIds)) == ([4950], 1)
