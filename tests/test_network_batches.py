@@ -40,3 +40,16 @@ def test_the_sums_of_few_partitions_take_one_stage(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     (job,) = context.statusTracker().getJobIdsForGroup("few sums")
     assert (total.tolist(), len(context.statusTracker().getJobInfo(job).stageIds)) == ([4950], 1)
+
+
+def test_many_samples_in_single_precision_give_the_same_losses(spark, monkeypatch):
+    x = np.random.default_rng(0).normal(size=(400, 10, 2))
+    columns = {"origin_id": np.arange(len(x)), "x": tensors.from_tensor(x), "y": tensors.from_tensor(x[:, 4, :1])}
+    samples = spark.createDataFrame(pa.table(columns)).withColumn("split_name", F.lit("train"))
+    network = PatchNetwork(pred_len=1)
+    start = samples, network, network.initial_weights((10, 2), 1), data_parallel.Schedule(epochs=1)
+    (double,) = data_parallel.train_network(*start)
+    monkeypatch.setattr(data_parallel, "_MANY_SAMPLES", 100)
+    (single,) = data_parallel.train_network(*start)
+    assert single.train_loss != double.train_loss
+    assert single.train_loss == pytest.approx(double.train_loss, rel=1e-4)
