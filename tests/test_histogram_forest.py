@@ -54,3 +54,10 @@ def test_a_forest_of_many_changes_follows_a_level_that_it_has_never_seen(spark):
     model = HorizonModel.fit(rising(np.arange(10_001)), 2, 2, RegressorSettings(trees=2, depth=2, from_last=True))
     assert isinstance(model.forest, HistogramForest)
     assert column(model(rising(np.array([50_000])), 2), "forecast", "id") == [[50_002, 50_003]]
+
+
+def test_a_latency_that_never_changes_is_forecast_without_error(spark):
+    windows = windows_of(spark, *np.full((2, 30_000, 2), 0.25))
+    model = HorizonModel.fit(windows, 2, 2, RegressorSettings(trees=2, depth=1, from_last=True))
+    assert np.isinf(model.forest.thresholds).all()
+    assert column(model(windows.limit(2), 2), "forecast", "id") == [[0.25, 0.25]] * 2
