@@ -61,3 +61,18 @@ def test_a_latency_that_never_changes_is_forecast_without_error(spark):
     model = HorizonModel.fit(windows, 2, 2, RegressorSettings(trees=2, depth=1, from_last=True))
     assert np.isinf(model.forest.thresholds).all()
     assert column(model(windows.limit(2), 2), "forecast", "id") == [[0.25, 0.25]] * 2
+
+
+@pytest.mark.parametrize("level", [0, 1, 4, 5, 9])
+def test_windows_stored_by_feature_reach_the_nodes_of_a_plain_walk(level):
+    random = np.random.default_rng(4)
+    columns, rows = random.integers(0, 32, (7, 300), np.uint8), np.arange(0, 300, 2)
+    features, cuts = random.integers(0, 7, 512), random.integers(0, 32, 512, np.uint8)
+
+    def walk(window):
+        node = 1
+        for _ in range(level):
+            node = 2 * node + int(window[features[node]] > cuts[node])
+        return node - 2**level
+
+    assert forest._descend(columns, rows, features, cuts, level).tolist() == list(map(walk, columns.T[rows]))
