@@ -76,3 +76,18 @@ def test_windows_stored_by_feature_reach_the_nodes_of_a_plain_walk(level):
         return node - 2**level
 
     assert forest._descend(columns, rows, features, cuts, level).tolist() == list(map(walk, columns.T[rows]))
+
+
+def test_many_blocks_are_read_by_few_tasks_whose_histograms_stay_bounded():
+    assert forest._team_count(trees=100, nodes=1, blocks=1, cores=12) == 12
+    assert forest._team_count(trees=100, nodes=1, blocks=72, cores=12) == 1
+    assert forest._team_count(trees=100, nodes=512, blocks=72, cores=12) == 4
+
+
+def test_a_forest_is_the_same_however_its_trees_are_divided_among_tasks(spark, monkeypatch):
+    histories = np.random.default_rng(5).normal(size=(500, 4))
+    windows, grown = windows_of(spark, histories, histories[:, :2]), []
+    for teams in (1, 3):
+        monkeypatch.setattr(forest, "_team_count", lambda *_, teams=teams: teams)
+        grown.append(vars(ForestGrower(3, 2, 20, 1.0, 2, seed=42).fit(windows, 500, 2)))
+    assert all(np.array_equal(part, grown[1][name]) for name, part in grown[0].items())
